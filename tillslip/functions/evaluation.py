@@ -1,16 +1,9 @@
-"""Ways to have Spark evaluate a costly expression only once per row."""
-
-from collections.abc import Callable
+"""A way to have Spark evaluate a costly expression only once per row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters read instead of computing it again.
 

@@ -19,9 +19,9 @@ def price_literal(value: Column) -> Column:
     Numbers count as written and booleans as 1 and 0. A string may hold the currency sign ``R``,
     thousands commas and padding, as in ``" R1,023.50"``.
     """
-    bare = F.replace(F.replace(strict_json.string_value(value), F.lit("R")), F.lit(","))
+    bare = F.replace(F.replace(F.substr(value, F.lit(2)), F.lit("R")), F.lit(","))
     return (
-        F.when(strict_json.is_string(value), F.nullif(F.regexp_extract(bare, _PADDED_DECIMAL, 1), F.lit("")))
+        F.when(strict_json.is_string(value), F.get(F.regexp_extract_all(bare, F.lit(_PADDED_DECIMAL)), 0))
         .when(value == "true", "1")
         .when(value == "false", "0")
         .otherwise(strict_json.number_literal(value))
@@ -37,13 +37,18 @@ def to_money(literal: Column) -> Column:
     return F.when(magnitude < 0.001, F.lit(0).cast(MONEY)).when(magnitude < 1e9, literal.try_cast(MONEY))
 
 
-def exact_mean(amount: Column | str, result_type: str = MONEY) -> Column:
-    """The mean of an amount, rounded to cents.
+def quotient(amount: Column, count: Column) -> Column:
+    """A total over a count, to sixteen decimals: too many for any real row count to tip a later rounding."""
+    return amount.cast("decimal(24,2)") / count
 
-    ``avg`` rounds to six decimals first, which can tip the second rounding. The quotient here keeps
-    at least sixteen, too many for any real row count to do that.
-    """
-    return F.round(F.sum(amount) / F.count(amount), 2).cast(result_type)
+
+def mean_in_cents(amount: Column, count: Column, result_type: str = MONEY) -> Column:
+    return F.round(quotient(amount, count), 2).cast(result_type)
+
+
+def exact_mean(amount: Column | str, result_type: str = MONEY) -> Column:
+    """The mean of an amount, rounded to cents. ``avg`` would round to six decimals first, and so twice."""
+    return mean_in_cents(F.sum(amount), F.count(amount), result_type)
 
 
 def share(part: Column, whole: Column) -> Column:

@@ -16,10 +16,10 @@ rewritten as a *tagged* string, and ``from_json`` then reads objects as ``map<st
     =============  ==========================================
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillslip.functions.evaluation import bind
+from tillslip.functions.evaluation import with_evaluated
 
 TYPE_NAMES = ("str", "int", "float", "bool", "NoneType", "list", "dict")
 
@@ -30,57 +30,67 @@ _COLON = r"[ \t\r\n]*+:"
 # tagging stops at the first malformed token and leaves it for the parser to refuse.
 _NEXT_VALUE = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"{_COLON})*+)(?:"({_CHARACTERS})"|({_NUMBER})(?!{_COLON}))'
 _NEXT_TAGGED = rf'\G((?:[^"]++|"{_CHARACTERS}":)*+)(?:("):({_CHARACTERS}")|"([^":]++):")'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
 # No tagged text can produce this untagged string.
-_END = '{"end":"!"}'
+_END_MARK = '{"_end":"!"}'
+_MEMBERS = "map<string,string>"
 
 
-def _parse_before_end_mark(text: Column, element_type: str) -> Column:
-    """Parse ``[text, end mark]``. The mark comes second only if the text is exactly one value."""
+def _read_with_end_mark(text: Column, value_type: str) -> Column:
+    """Parse the pair ``[text, end mark]``. The mark comes second only if the text is exactly one value."""
     tagged = F.regexp_replace(text, _NEXT_VALUE, '$1"$3:$2"')
-    return F.from_json(F.concat(F.lit("["), tagged, F.lit(f",{_END}]")), f"array<{element_type}>", _STRICT)
+    wrapped = F.concat(F.lit('{"pair":['), tagged, F.lit(f",{_END_MARK}]}}"))
+    return F.from_json(wrapped, f"pair array<{value_type}>, malformed string", _STRICT)
+
+
+def _checked_object(read: Column) -> Column:
+    return F.when(read["malformed"].isNull() & (F.get(read["pair"], 1)["_end"] == "!"), F.get(read["pair"], 0))
 
 
 def is_valid(text: Column) -> Column:
     """Whether the text is exactly one JSON value."""
-    return F.get(_parse_before_end_mark(text, "string"), 1).eqNullSafe(_END)
+    read = _read_with_end_mark(text, "string")
+    return F.get(read["pair"], 1).eqNullSafe(_END_MARK) & read["malformed"].isNull()
 
 
-def last_per_key(keys: Column, values: Column) -> Column:
-    """A map in which a repeated key has its first position and its last value."""
-    distinct = F.array_distinct(keys)
-    from_end = F.transform(distinct, lambda key: F.array_position(F.reverse(keys), key).cast("int"))
-    return F.map_from_arrays(distinct, F.transform(from_end, lambda place: F.element_at(values, -place)))
+def with_struct(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add the members of a JSON object that ``schema`` declares, as tagged values; null for any other text."""
+    read = rows.withColumn("_read", _read_with_end_mark(text, f"struct<{schema}, _end string>"))
+    return with_evaluated(read, name, _checked_object(F.col("_read"))).drop("_read")
+
 
+def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add all members of a JSON object, as a map of tagged values in written order; null for any other text."""
+    read = rows.withColumn("_read", _read_with_end_mark(text, _MEMBERS))
+    return _with_map(read, name, _checked_object(F.col("_read"))).drop("_read")
 
-def _without_repeats(parsed: Column) -> Column:
-    def resolve(entries: Column) -> Column:
-        keys = F.map_keys(entries)
-        repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-        return F.when(repeats, last_per_key(keys, F.map_values(entries))).otherwise(entries)
 
-    return bind(parsed, resolve)
+def with_members(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``with_object`` for a value that is tagged already."""
+    return _with_map(rows, name, _entries(value))
 
 
-def parse_object(text: Column) -> Column:
-    """The members of a JSON object as tagged values in written order; null for any other text."""
-    parsed = _parse_before_end_mark(text, "map<string,string>")
-    return _without_repeats(bind(parsed, lambda pair: F.when(member(F.get(pair, 1), "end") == "!", F.get(pair, 0))))
+def _with_map(rows: DataFrame, name: str, entries: Column) -> DataFrame:
+    parsed = rows.withColumn("_entries", entries)
+    return with_evaluated(parsed, name, _without_repeats(F.col("_entries"))).drop("_entries")
 
 
-def member(entries: Column, key: Column | str) -> Column:
-    """One member of a parsed object; null if it is absent."""
-    return F.try_element_at(entries, F.lit(key))
+def _entries(value: Column) -> Column:
+    return F.from_json(F.when(value.startswith("{"), value), _MEMBERS)
 
 
-def member_of_text(text: Column, key: str) -> Column:
-    """One member of a JSON object given as text. Texts that cannot hold the key are not parsed."""
-    return F.when(text.contains(key) | text.contains("\\"), member(parse_object(text), key))
+def _without_repeats(entries: Column) -> Column:
+    """The map in which a repeated key has its first position and its last value."""
+    keys = F.map_keys(entries)
+    distinct = F.array_distinct(keys)
+    from_end = F.transform(distinct, lambda key: F.array_position(F.reverse(keys), key).cast("int"))
+    last_values = F.transform(from_end, lambda place: F.element_at(F.map_values(entries), -place))
+    return F.when(F.size(distinct) < F.size(keys), F.map_from_arrays(distinct, last_values)).otherwise(entries)
 
 
 def members(value: Column) -> Column:
-    """The members of a tagged object; null for other values."""
-    return _without_repeats(F.from_json(F.when(value.startswith("{"), value), "map<string,string>"))
+    """The members of a tagged object, for use inside other expressions; null for other values."""
+    return F.transform(F.array(_entries(value)), _without_repeats)[0]
 
 
 def elements(value: Column) -> Column:
@@ -151,11 +161,3 @@ def render(value: Column) -> Column:
         .when(is_nested(value), F.regexp_replace(value, _NEXT_TAGGED, "$1$2$3$4"))
         .otherwise(F.substring_index(value, ":", 1))
     )
-
-
-def render_object(entries: Column) -> Column:
-    """A map of tagged values as the text of a JSON object."""
-    pairs = F.zip_with(
-        F.map_keys(entries), F.map_values(entries), lambda key, value: F.concat(quote(key), F.lit(": "), render(value))
-    )
-    return F.concat(F.lit("{"), F.array_join(pairs, ", "), F.lit("}"))

@@ -4,49 +4,73 @@ The field map is joined as one small row per vendor and all else happens within
 harmonizing needs no shuffle.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.functions import money, strict_json, utc
-from tillslip.functions.evaluation import with_evaluated
-from tillslip.operators.records import parse_lines, shape
+from tillslip.operators.records import field_values, parse_lines, shape
 from tillslip.schemas import CANONICAL_COLUMNS, MAX_NAME_LENGTH, MAX_VENDOR_LENGTH, PRICE_COLUMNS
 
 
 def _with_mapping(records: DataFrame, field_map: DataFrame) -> DataFrame:
-    entry = F.struct("raw_field", "canonical_field")
-    mappings = field_map.groupBy("vendor").agg(F.map_from_entries(F.collect_set(entry)).alias("mapping"))
-    return records.join(mappings, "vendor", "left")
+    """Add the vendor's ``mapping``.
+
+    It lists the raw fields of each silver column, those of the canonical fields ``without_column``,
+    and ``all`` of them.
+    """
+    target, sources = F.col("canonical_field"), F.col("sources")
+    targets = field_map.repartition("vendor").groupBy("vendor", target).agg(F.collect_set("raw_field").alias("sources"))
+    mapping = F.struct(
+        *(F.flatten(F.collect_list(F.when(target == name, sources))).alias(name) for name in CANONICAL_COLUMNS),
+        F.sort_array(F.collect_list(F.when(~target.isin(*CANONICAL_COLUMNS), F.struct(target, sources)))).alias(
+            "without_column"
+        ),
+        F.flatten(F.collect_list(sources)).alias("all"),
+    )
+    return records.join(targets.groupBy("vendor").agg(mapping.alias("mapping")), "vendor", "left")
+
 
+def _last_value(sources: Column) -> Column:
+    """The value of the payload's last field among ``sources``. It wins even if it is null."""
+    last_present = F.try_element_at(F.array_intersect(F.map_keys("fields"), sources), F.lit(-1))
+    return F.try_element_at("fields", F.when(F.size(sources) > 1, last_present).otherwise(F.get(sources, 0)))
 
-def _target(field: Column) -> Column:
-    return strict_json.member(F.col("mapping"), field)
 
+def _is_unmapped(field: Column) -> Column:
+    return ~F.array_contains("mapping.all", field).eqNullSafe(True)
 
-def _with_split_fields(records: DataFrame, field_map: DataFrame) -> DataFrame:
-    """Split ``fields`` into the maps ``canonical``, ``unmapped`` and ``folded``.
 
-    Of several fields with one target the payload's last wins, even if it is null. A canonical field
-    without a silver column is read as a number and folded in beside the unmapped fields, unless one
-    of those has its name.
+def _extras() -> Column:
+    """All that has no silver column, as a list of ``key``, tagged ``value`` and ``folded``.
+
+    Unmapped fields stay as sent. A canonical field without a column is read as a number and folded
+    in beside them, unless one of them has its name.
     """
-    fields, targets = F.col("fields"), F.col("targets")
-    targeted = _with_mapping(records, field_map).withColumn(
-        "targets", F.transform(F.map_keys(fields), lambda field: _target(field))
-    )
-    canonical = strict_json.last_per_key(
-        F.array_compact(targets), F.filter(F.map_values(fields), lambda _, place: F.get(targets, place).isNotNull())
-    )
-    split = with_evaluated(targeted, "canonical", canonical).withColumn(
-        "unmapped", F.map_filter(fields, lambda field, _: _target(field).isNull())
-    )
-    without_column = F.map_filter(
-        "canonical", lambda field, _: ~field.isin(*CANONICAL_COLUMNS) & ~F.array_contains(F.map_keys("unmapped"), field)
-    )
-    folded = F.transform_values(
-        without_column, lambda _, value: strict_json.tag_float(money.price_literal(value).cast("double"))
+    names = F.map_keys("fields")
+
+    def entry(key: Column, value: Column, folded: bool) -> Column:
+        return F.struct(key.alias("key"), value.alias("value"), F.lit(folded).alias("folded"))
+
+    def is_folded(target: Column) -> Column:
+        name = target["canonical_field"]
+        return F.arrays_overlap(names, target["sources"]) & ~(F.array_contains(names, name) & _is_unmapped(name))
+
+    def fold(target: Column) -> Column:
+        number = money.price_literal(_last_value(target["sources"])).cast("double")
+        return entry(target["canonical_field"], strict_json.tag_float(number), True)
+
+    unmapped = F.filter(F.map_entries("fields"), lambda field: _is_unmapped(field["key"]))
+    kept = F.transform(unmapped, lambda field: entry(field["key"], field["value"], False))
+    return F.concat(kept, F.transform(F.filter(F.coalesce("mapping.without_column", F.array()), is_folded), fold))
+
+
+def _as_json_object(entries: Column) -> Column:
+    members = F.transform(
+        entries, lambda entry: F.concat(strict_json.quote(entry["key"]), F.lit(": "), strict_json.render(entry["value"]))
     )
-    return split.withColumn("folded", folded).drop("mapping", "targets")
+    return F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))
 
 
 def harmonize(records: DataFrame, field_map: DataFrame) -> DataFrame:
@@ -55,17 +79,16 @@ def harmonize(records: DataFrame, field_map: DataFrame) -> DataFrame:
     No record is dropped. A name that is no string and a price that cannot be read become null, and
     a vendor without a mapping has all its fields in ``extras``.
     """
-    split = _with_split_fields(records, field_map)
-    raw = split.withColumns({name: strict_json.member(F.col("canonical"), name) for name in CANONICAL_COLUMNS})
+    mapped = _with_mapping(records, field_map)
+    raw = mapped.withColumns({name: _last_value(F.col("mapping")[name]) for name in CANONICAL_COLUMNS})
     literals = raw.withColumns({name: money.price_literal(F.col(name)) for name in PRICE_COLUMNS})
-    extras = literals.withColumn("extras", F.map_concat("unmapped", "folded"))
-    return extras.withColumns(
+    return literals.withColumns(
         {
             "product_name": strict_json.string_value(F.col("product_name")),
             **{name: money.to_money(F.col(name)) for name in PRICE_COLUMNS},
-            "extras": strict_json.render_object(F.col("extras")),
+            "extras": _as_json_object(_extras()),
         }
-    ).drop("canonical", "unmapped", "folded")
+    ).drop("mapping")
 
 
 def extra_keys(extras: Column) -> Column:
@@ -87,8 +110,6 @@ def transform_lines(lines: DataFrame, field_map: DataFrame) -> DataFrame:
     replayed. A row that silver cannot take has a ``reason`` and keeps its ``text``. ``shape`` is
     null only if the line is no record.
     """
-    if "record_id" not in lines.columns:
-        lines = lines.withColumn("record_id", F.lit(None).cast("bigint"))
     harmonized = harmonize(parse_lines(lines), field_map).withColumn("reason", F.coalesce("problem", oversize_reason()))
     return harmonized.withColumns(
         {
@@ -102,8 +123,8 @@ def transform_lines(lines: DataFrame, field_map: DataFrame) -> DataFrame:
 def price_readings(records: DataFrame, field_map: DataFrame) -> DataFrame:
     """One row per record and field mapped to a price column: the ``price``, or why there is none."""
     value, literal = F.col("value"), F.col("literal")
-    price_fields = field_map.where(F.col("canonical_field").isin(*PRICE_COLUMNS)).withColumnRenamed("raw_field", "field")
-    raw = records.select("*", F.explode("fields").alias("field", "value")).join(price_fields, ["vendor", "field"])
+    price_fields = field_map.where(F.col("canonical_field").isin(*PRICE_COLUMNS))
+    raw = field_values(records).join(price_fields.withColumnRenamed("raw_field", "field"), ["vendor", "field"])
     read = raw.withColumn("literal", money.price_literal(value)).withColumn("price", money.to_money(literal))
     outcome = (
         F.when(value.isNull(), "null")
@@ -115,7 +136,7 @@ def price_readings(records: DataFrame, field_map: DataFrame) -> DataFrame:
         *records.drop("fields").columns,
         "field",
         "canonical_field",
-        strict_json.type_name(value).alias("raw_type"),
+        F.col("value_type").alias("raw_type"),
         "price",
         outcome.alias("outcome"),
     )
@@ -125,16 +146,19 @@ def extras_fields(records: DataFrame, field_map: DataFrame) -> DataFrame:
     """One row per record and key of its extras, with the value's type and its text or number."""
     kept = records.drop("fields").columns
     value = F.col("value")
-    entries = _with_split_fields(records, field_map).select(
-        *kept,
-        F.size("unmapped").alias("unmapped_count"),
-        F.posexplode(F.map_concat("unmapped", "folded")).alias("place", "extra_key", "value"),
-    )
+    entries = _with_mapping(records, field_map).select(*kept, F.inline(_extras()))
     return entries.select(
         *kept,
-        "extra_key",
-        (F.col("place") >= F.col("unmapped_count")).alias("folded"),
+        F.col("key").alias("extra_key"),
+        "folded",
         strict_json.type_name(value).alias("value_type"),
         F.when(strict_json.is_boolean(value), value).otherwise(strict_json.string_value(value)).alias("text_value"),
         strict_json.number_value(value).alias("number_value"),
     )
+
+
+def extend_field_map(field_map: DataFrame, additions: Mapping[str, str]) -> DataFrame:
+    """Map further raw fields for every mapped vendor, except where the vendor maps them already."""
+    entries = F.map_from_arrays(F.lit(list(additions)), F.lit(list(additions.values())))
+    offered = field_map.select("vendor").distinct().select("*", F.explode(entries).alias("raw_field", "canonical_field"))
+    return field_map.unionByName(offered.join(field_map, ["vendor", "raw_field"], "left_anti"))

@@ -7,18 +7,19 @@ order, of the tagged values that ``functions.strict_json`` describes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillslip import schemas
 from tillslip.functions import strict_json, utc
-from tillslip.functions.evaluation import with_evaluated
 from tillslip.functions.text import is_blank
 
 
-def _payload_fields(envelope: Column) -> Column:
-    return strict_json.members(strict_json.member(envelope, "raw_payload"))
+def _open_envelopes(lines: DataFrame) -> DataFrame:
+    opened = strict_json.with_struct(lines, "envelope", F.col("line"), schemas.ENVELOPE)
+    return strict_json.with_members(opened, "fields", F.col("envelope.raw_payload"))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields`` to bronze lines; null unless the line is an envelope around an object."""
-    return with_evaluated(lines, "fields", _payload_fields(strict_json.parse_object(F.col("line"))))
+    return _open_envelopes(lines).drop("envelope")
 
 
 def bronze_records(lines: DataFrame) -> DataFrame:
@@ -36,19 +37,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``problem`` is null for a record, ``bad_json`` for a line that is not one JSON value, and
     ``no_payload`` for any other. Vendor and day are the folder's, whatever the envelope says.
     """
-    line, envelope = F.col("line"), F.col("envelope")
-    opened = with_evaluated(lines.where(~is_blank(line)), "envelope", strict_json.parse_object(line))
-    parsed = with_evaluated(opened, "fields", _payload_fields(envelope))
-    scraped_at = utc.parse_iso(strict_json.string_value(strict_json.member(envelope, "scraped_at")))
-    return parsed.withColumns(
-        {"scraped_at": F.when(F.col("fields").isNotNull(), scraped_at), "problem": _problem(line)}
-    ).drop("envelope")
+    line = F.col("line")
+    scraped_at = utc.parse_iso(strict_json.string_value(F.col("envelope.scraped_at")))
+    verdict = {"scraped_at": F.when(F.col("fields").isNotNull(), scraped_at), "problem": _problem(line)}
+    return _open_envelopes(lines.where(~is_blank(line))).withColumns(verdict).drop("envelope")
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every fetched row, with ``fields`` and ``problem`` as in ``parse_lines``."""
     payload = F.col("payload")
-    parsed = with_evaluated(feed, "fields", strict_json.parse_object(payload))
+    parsed = strict_json.with_object(feed, "fields", payload)
     return parsed.withColumn("problem", F.when(payload.isNull(), "no_payload").otherwise(_problem(payload)))
 
 
@@ -64,3 +62,20 @@ def shape(fields: Column) -> Column:
 def record_shapes(lines: DataFrame) -> DataFrame:
     """The bronze lines that are records, with their ``shape`` in place of their text."""
     return bronze_records(lines).withColumn("shape", shape(F.col("fields"))).drop("fields")
+
+
+def field_values(records: DataFrame) -> DataFrame:
+    """One row per record and ``field``, with its tagged ``value`` and ``value_type``."""
+    values = records.select("*", F.explode("fields").alias("field", "value")).drop("fields")
+    return values.withColumn("value_type", strict_json.type_name(F.col("value")))
+
+
+def may_hold(extras: Column, key: str) -> Column:
+    """False only for extras that cannot have this key, which spares parsing them."""
+    return extras.contains(f'"{key}"') | extras.contains("\\")
+
+
+def with_extras(rows: DataFrame, *keys: str) -> DataFrame:
+    """Replace silver's ``extras`` by the tagged values of some of its top-level keys."""
+    parsed = strict_json.with_struct(rows, "parsed", F.col("extras"), ", ".join(f"{key} string" for key in keys))
+    return parsed.withColumns({key: F.col("parsed")[key] for key in keys}).drop("parsed", "extras")

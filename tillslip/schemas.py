@@ -1,19 +1,24 @@
 """Declared schemas of the tables that the jobs read and write."""
 
-POSITION = ("vendor", "dt", "file_name", "line_no")
+FILE = ("vendor", "dt", "file_name")
+POSITION = (*FILE, "line_no")
 PRICE_COLUMNS = ("price_rand", "discounted_price_rand", "original_price_rand")
 CANONICAL_COLUMNS = ("product_name", *PRICE_COLUMNS)
 DRIFT_KINDS = ("new_field", "type_change")
 
-# The widths of silver's text columns in the warehouse, in characters.
+# The widths of the text columns of silver and the drift log in the warehouse, in characters.
 MAX_VENDOR_LENGTH = 50
 MAX_NAME_LENGTH = 200
+MAX_FIELD_LENGTH = 100
+MAX_LABEL_LENGTH = 20
 
 VENDOR_CONNECTORS = "vendor string, segment string"
 FIELD_MAP = "vendor string, raw_field string, canonical_field string"
 SCHEMA_REGISTRY = "vendor string, field string, known_type string"
 VENDOR_FEED = "record_id bigint, vendor string, run_date date, fetched_at timestamp, payload string"
 BRONZE_LINES = "vendor string, dt date, file_name string, line_no bigint, line string"
+# The members of a bronze line. Each is read as text, so that one of the wrong type spoils no other.
+ENVELOPE = "vendor string, scraped_at string, raw_payload string"
 CRAWL_REQUESTS = "request_id bigint, run_date date, url string, requested_at timestamp"
 ROBOTS_FILES = "host string, run_date date, status int, body string"
 
@@ -29,11 +34,12 @@ SCHEMA_DRIFT_LOG = (
     "id bigint, vendor string, field string, kind string, old_type string, new_type string, detected_at timestamp"
 )
 
-# The line that a stored row came from. Null in history that was adopted rather than loaded.
+# The line that a stored row came from, and its place in the feed if it was landed here.
+# All are null in history that was adopted rather than loaded.
 _ORIGIN = "dt date, file_name string, line_no bigint, record_id bigint"
 SILVER = f"{PRODUCT_PRICE}, {_ORIGIN}"
 DRIFT_LOG = f"{SCHEMA_DRIFT_LOG}, {_ORIGIN}"
-QUARANTINE = f"vendor string, {_ORIGIN}, reason string, text string"
+QUARANTINE = f"vendor string, {_ORIGIN}, fetched_at timestamp, reason string, text string"
 LOADED_FILES = "vendor string, dt date, file_name string"
 STAGED_LINES = (
     f"vendor string, {_ORIGIN}, {_CANONICAL}, observed_at timestamp, "
@@ -71,9 +77,25 @@ MATCHED_COMPARISON = (
 )
 PRODUCT_SKETCHES = "vendor string, week date, observations bigint, sketch binary"
 REMOVED_ROWS = f"{SILVER}, kept_id bigint"
-REJECTED_SOURCE_ROWS = "source string, id bigint, vendor string, reason string, row_json string"
+REJECTED_ROWS = "source string, id bigint, vendor string, reason string, row_json string"
 CRAWL_PLAN = (
     "request_id bigint, run_date date, host string, url string, reason string, slot bigint, "
     "planned_at timestamp, wait_seconds double"
 )
 BLOCKED_URLS = "request_id bigint, run_date date, host string, url string, reason string"
+
+FIRST_FETCHES = "vendor string, run_date date, fingerprint binary, first_fetched_at timestamp"
+FEED_QUALITY = (
+    "vendor string, window_start timestamp, feed_rows bigint, bad_payloads bigint, no_name bigint, "
+    "no_price bigint, usable_share double"
+)
+LAST_LOADS = "vendor string, ingested_at timestamp"
+LOAD_GAPS = "vendor string, silent_from timestamp, resumed_at timestamp, silent_seconds bigint, severity string"
+WATCHED_PRICES = (
+    "product_name string, vendor string, observed_at timestamp, ingested_at timestamp, id bigint, "
+    "effective_price_rand decimal(10,2)"
+)
+PRICE_DROPS = (
+    "id bigint, vendor string, product_name string, observed_at timestamp, previous_id bigint, "
+    "old_price_rand decimal(10,2), new_price_rand decimal(10,2)"
+)
