@@ -39,7 +39,7 @@ def to_money(literal: Column) -> Column:
 
 def quotient(amount: Column, count: Column) -> Column:
     """A total over a count, to sixteen decimals: too many for any real row count to tip a later rounding."""
-    return amount.cast("decimal(24,2)") / count
+    return F.try_divide(amount.cast("decimal(24,2)"), count)
 
 
 def mean_in_cents(amount: Column, count: Column, result_type: str = MONEY) -> Column:

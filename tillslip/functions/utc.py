@@ -1,6 +1,11 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +13,8 @@ from pyspark.sql import functions as F
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
 DAY = 24 * HOUR
+# Has Spark's JSON writer give times in ISO 8601, in UTC and to the microsecond.
+ISO_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ISO_WITH_OFFSET = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
@@ -46,8 +53,31 @@ def month(timestamp: Column | str) -> Column:
     return F.trunc(day(timestamp), "month")
 
 
-def midnight(date: Column | str) -> Column:
-    return F.timestamp_micros(F.unix_date(date).cast("bigint") * DAY)
+def midnight(of_day: Column | str) -> Column:
+    return F.timestamp_micros(F.unix_date(of_day).cast("bigint") * DAY)
+
+
+def within(day_column: str, start: date | None, end: date | None) -> Column:
+    """Whether a day lies from ``start`` to ``end``, both included. ``None`` leaves that side open."""
+    from_start = F.lit(True) if start is None else F.col(day_column) >= start
+    return from_start if end is None else from_start & (F.col(day_column) <= end)
+
+
+def covering(timestamp: str, day_numbers: Collection[int], max_spans: int = 16) -> Column:
+    """A filter that keeps these days since 1970, in a form that Parquet can skip files by.
+
+    It leaves out the widest gaps between them, so it may keep some other days too, but only whole.
+    """
+    days = sorted(day_numbers)
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    widest = sorted(nlargest(max_spans - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    spans = zip([days[0], *(after for _, after in widest)], [*(before for before, _ in widest), days[-1]])
+
+    def start_of(number: int) -> Column:
+        return F.timestamp_micros(F.lit(number * DAY))
+
+    moment = F.col(timestamp)
+    return reduce(or_, ((moment >= start_of(first)) & (moment < start_of(last + 1)) for first, last in spans))
 
 
 def parse_iso(text: Column) -> Column:

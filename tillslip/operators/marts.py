@@ -17,7 +17,7 @@ def is_usable() -> Column:
     return F.col("product_name").isNotNull() & F.col("price_rand").isNotNull()
 
 
-def stage_prices(silver: DataFrame) -> DataFrame:
+def stage_prices(silver: DataFrame, *also: str) -> DataFrame:
     """The observations that have a name and a price, with the price that a shopper really pays."""
     return silver.where(is_usable()).select(
         "id",
@@ -30,6 +30,7 @@ def stage_prices(silver: DataFrame) -> DataFrame:
         "schema_drift_fields",
         "observed_at",
         "ingested_at",
+        *also,
     )
 
 
@@ -69,9 +70,16 @@ def price_comparison(staged: DataFrame) -> DataFrame:
     return with_premium(latest_offers(staged))
 
 
-def discount_depth(comparison: DataFrame) -> DataFrame:
-    """How much of each vendor's current range is discounted."""
-    return vendor_position(comparison).select("vendor", "products_listed", "products_discounted", "discounted_share")
+def discount_depth(staged: DataFrame) -> DataFrame:
+    """How much of each vendor's current range is discounted, and by how much where it is."""
+    offers = latest(staged, OFFER, (F.col("price_rand") - F.col("discounted_price_rand")).alias("discount"))
+    return offers.groupBy("vendor").agg(
+        F.count("*").alias("products_listed"),
+        F.count("discount").alias("products_discounted"),
+        money.share(F.count("discount"), F.count("*")).alias("discounted_share"),
+        money.exact_mean("discount", money.DIFFERENCE).alias("avg_discount_rand"),
+        F.max("discount").alias("max_discount_rand"),
+    )
 
 
 def vendor_position(comparison: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 ``evaluate`` counts the failures of many tests together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -11,6 +11,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillslip.functions import utc
 from tillslip.operators.marts import OFFER, PREMIUM, PRICE
 
 
@@ -131,11 +132,34 @@ def evaluate(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
 
 
 class DataTestError(Exception):
-    """Data failed a test that it has to pass."""
+    """Data failed tests that it has to pass."""
+
+    def __init__(self, failures: Sequence[str]):
+        super().__init__("; ".join(failures))
+
+
+def failed_tests(rows: DataFrame, tests: Sequence[DataTest]) -> list[str]:
+    """A description of each test that fails."""
+    results = evaluate(rows, tests).collect()
+    return [f"{row.test}({row.column_name}): {row.failures} failures" for row in results if row.failures]
 
 
 def require(rows: DataFrame, tests: Sequence[DataTest]) -> None:
     """Raise ``DataTestError`` unless all tests pass."""
-    failed = [result for result in evaluate(rows, tests).collect() if result.failures]
-    if failed:
-        raise DataTestError("; ".join(f"{row.test}({row.column_name}): {row.failures} failures" for row in failed))
+    if failed := failed_tests(rows, tests):
+        raise DataTestError(failed)
+
+
+def accepted_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have no ``reason`` to be rejected."""
+    return rows.where(F.col("reason").isNull()).drop("reason")
+
+
+def rejected_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several named tables that have a ``reason``, in one shape and each whole as JSON."""
+
+    def rejected(name: str, rows: DataFrame) -> DataFrame:
+        as_json = F.to_json(F.struct(*rows.drop("reason").columns), utc.ISO_OPTIONS).alias("row_json")
+        return rows.dropna(subset="reason").select(F.lit(name).alias("source"), "id", "vendor", "reason", as_json)
+
+    return reduce(DataFrame.unionByName, (rejected(name, rows) for name, rows in sources.items()))

@@ -11,6 +11,8 @@ from tillslip import schemas
 from tillslip.functions import strict_json, utc
 from tillslip.functions.text import is_blank
 
+PROBLEMS = ("bad_json", "no_payload")
+
 
 def _open_envelopes(lines: DataFrame) -> DataFrame:
     opened = strict_json.with_struct(lines, "envelope", F.col("line"), schemas.ENVELOPE)
@@ -79,3 +81,15 @@ def with_extras(rows: DataFrame, *keys: str) -> DataFrame:
     """Replace silver's ``extras`` by the tagged values of some of its top-level keys."""
     parsed = strict_json.with_struct(rows, "parsed", F.col("extras"), ", ".join(f"{key} string" for key in keys))
     return parsed.withColumns({key: F.col("parsed")[key] for key in keys}).drop("parsed", "extras")
+
+
+def name_attribute(silver: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` and their ``first_id`` per product name and text at ``key`` in extras, null if there is none.
+
+    A product's extras repeat day after day, so each distinct text is parsed only once.
+    """
+    extras = F.col("extras")
+    texts = silver.dropna(subset="product_name").groupBy("product_name", F.when(may_hold(extras, key), extras).alias("extras"))
+    parsed = with_extras(texts.agg(F.count("*").alias("rows"), F.min("id").alias("first_id")), key)
+    values = parsed.groupBy("product_name", strict_json.string_value(F.col(key)).alias(key))
+    return values.agg(F.sum("rows").alias("rows"), F.min("first_id").alias("first_id"))

@@ -1,0 +1,18 @@
+"""Overlap Spark actions that do not depend on each other."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps at once, in the caller's job group, and wait for all before raising any failure."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -36,6 +36,7 @@ SCHEMA_DRIFT_LOG = (
 
 # The line that a stored row came from, and its place in the feed if it was landed here.
 # All are null in history that was adopted rather than loaded.
+ORIGIN_COLUMNS = ("dt", "file_name", "line_no", "record_id", "fetched_at")
 _ORIGIN = "dt date, file_name string, line_no bigint, record_id bigint"
 SILVER = f"{PRODUCT_PRICE}, {_ORIGIN}"
 DRIFT_LOG = f"{SCHEMA_DRIFT_LOG}, {_ORIGIN}"

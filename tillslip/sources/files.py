@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop reaches."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -56,3 +58,13 @@ class Files:
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
         return folder.toString()
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder with a new name below ``parent``, and remove that folder when the block ends."""
+        folder = self.create_temporary_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+            self._system.cancelDeleteOnExit(self._path(folder))

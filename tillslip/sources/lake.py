@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillslip import schemas
@@ -10,14 +10,16 @@ from tillslip.functions import utc
 from tillslip.sources.scratch import new_folder
 from tillslip.sources.table import Partitioning, Table, hash_buckets
 
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 4
+SOURCES = {"product_price": "silver", "schema_drift_log": "drift_log", "schema_registry": "registry"}
 
 
 class Lake:
     """The tables below ``root``. The object holds no state: all that a job knows is stored.
 
     Tables keyed by product are spread over ``buckets`` folders, and an update rewrites only the
-    buckets it touches. Choose the number for the size of the catalogue, and keep it for good.
+    buckets it touches. Choose the number for the size of the catalogue, and keep it for good. It
+    does not limit parallelism, as a large bucket is written by many tasks.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
@@ -30,11 +32,18 @@ class Lake:
         """An empty lake that lasts as long as the application."""
         return cls(spark, new_folder(spark, "lake"))
 
-    def table(self, name: str, schema: str, partitioning: Partitioning | None = None, **marks) -> Table:
+    def table(self, name: str, schema: str, partitioning: Partitioning | None = None, **marks: Column) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partitioning, marks)
 
-    def bucketed_table(self, name: str, schema: str, *columns: str, **marks) -> Table:
-        return self.table(name, schema, hash_buckets(columns, self.buckets), **marks)
+    def product_table(self, name: str, schema: str, **marks: Column) -> Table:
+        return self.table(name, schema, hash_buckets("product_name", self.buckets), **marks)
+
+    def source(self, name: str) -> Table:
+        """One of the silver tables, by its name in ``SOURCES``."""
+        return getattr(self, SOURCES[name])
+
+    def checkpoint_path(self, stream: str) -> str:
+        return f"{self.root}/checkpoints/{stream}"
 
     @property
     def bronze_path(self) -> str:
@@ -43,7 +52,9 @@ class Lake:
 
     @cached_property
     def bronze_archive(self) -> Table:
-        return self.table("bronze/archive", schemas.BRONZE_LINES, Partitioning("day", F.col("dt")))
+        """Bronze lines compacted into Parquet."""
+        by_day = Partitioning("day", F.col("dt"), ["vendor", "file_name", "line_no"])
+        return self.table("bronze/archive", schemas.BRONZE_LINES, by_day)
 
     @cached_property
     def quarantine(self) -> Table:
@@ -52,14 +63,17 @@ class Lake:
 
     @cached_property
     def loaded_files(self) -> Table:
+        """The bronze files whose load has finished."""
         return self.table("load/files", schemas.LOADED_FILES)
 
     @cached_property
     def staged_lines(self) -> Table:
+        """The transformed lines of the latest load."""
         return self.table("load/staged_lines", schemas.STAGED_LINES)
 
     @cached_property
     def staged_events(self) -> Table:
+        """The drift events of the latest load."""
         return self.table("load/staged_events", schemas.STAGED_EVENTS)
 
     @cached_property
@@ -78,15 +92,22 @@ class Lake:
 
     @cached_property
     def removed_rows(self) -> Table:
+        """Rows taken out of silver because their load had run before."""
         return self.table("audit/removed_rows", schemas.REMOVED_ROWS)
 
     @cached_property
-    def rejected_source_rows(self) -> Table:
-        return self.table("audit/rejected_source_rows", schemas.REJECTED_SOURCE_ROWS)
+    def rejected_by_gold(self) -> Table:
+        """Source rows kept out of the latest gold build."""
+        return self.table("audit/rejected_by_gold", schemas.REJECTED_ROWS)
+
+    @cached_property
+    def rejected_by_warehouse(self) -> Table:
+        """Source rows that do not fit the warehouse's columns."""
+        return self.table("audit/rejected_by_warehouse", schemas.REJECTED_ROWS)
 
     @cached_property
     def price_comparison(self) -> Table:
-        return self.bucketed_table("gold/price_comparison", schemas.PRICE_COMPARISON, "product_name")
+        return self.product_table("gold/price_comparison", schemas.PRICE_COMPARISON)
 
     @cached_property
     def vendor_position(self) -> Table:
@@ -95,7 +116,8 @@ class Lake:
     @cached_property
     def price_trend(self) -> Table:
         by_month = Partitioning("month", F.trunc("price_date", "month"))
-        return self.table("gold/price_trend", schemas.PRICE_TREND, by_month, watermark=F.unix_micros("last_ingested_at"))
+        watermark = F.unix_micros("last_ingested_at")
+        return self.table("gold/price_trend", schemas.PRICE_TREND, by_month, watermark=watermark)
 
     @cached_property
     def drift_summary(self) -> Table:
@@ -103,12 +125,12 @@ class Lake:
 
     @cached_property
     def current_price(self) -> Table:
-        return self.bucketed_table("gold/current_price", schemas.CURRENT_PRICE, "product_name")
+        return self.product_table("gold/current_price", schemas.CURRENT_PRICE)
 
     @cached_property
     def price_history(self) -> Table:
         watermark = F.unix_micros("last_ingested_at")
-        return self.bucketed_table("gold/price_history", schemas.PRICE_HISTORY, "product_name", watermark=watermark)
+        return self.product_table("gold/price_history", schemas.PRICE_HISTORY, watermark=watermark)
 
     @cached_property
     def product_clusters(self) -> Table:
@@ -124,8 +146,39 @@ class Lake:
 
     @cached_property
     def crawl_plan(self) -> Table:
-        return self.table("crawl/plan", schemas.CRAWL_PLAN, Partitioning("run", F.col("run_date")))
+        return self.table("crawl/plan", schemas.CRAWL_PLAN, Partitioning("run", F.col("run_date"), ["host", "slot"]))
 
     @cached_property
     def blocked_urls(self) -> Table:
         return self.table("crawl/blocked", schemas.BLOCKED_URLS, Partitioning("run", F.col("run_date")))
+
+    @cached_property
+    def deduplicated_feed(self) -> Table:
+        """Fetched records without those that a retry delivered again."""
+        return self.table("feed/deduplicated", schemas.VENDOR_FEED)
+
+    @cached_property
+    def first_fetches(self) -> Table:
+        """When each payload of a run was first fetched."""
+        return self.table("feed/first_fetches", schemas.FIRST_FETCHES, Partitioning("run", F.col("run_date")))
+
+    @cached_property
+    def feed_quality(self) -> Table:
+        return self.table("feed/quality", schemas.FEED_QUALITY, Partitioning("month", utc.month("window_start")))
+
+    @cached_property
+    def last_loads(self) -> Table:
+        return self.table("alerts/last_loads", schemas.LAST_LOADS)
+
+    @cached_property
+    def load_gaps(self) -> Table:
+        return self.table("alerts/load_gaps", schemas.LOAD_GAPS)
+
+    @cached_property
+    def watched_prices(self) -> Table:
+        """The price of each offer that the next one is held against."""
+        return self.product_table("alerts/watched_prices", schemas.WATCHED_PRICES)
+
+    @cached_property
+    def price_drops(self) -> Table:
+        return self.table("alerts/price_drops", schemas.PRICE_DROPS)

@@ -1,7 +1,11 @@
 """Intermediate results, stored where every executor can reach them and none is needed to keep them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +14,8 @@ from tillslip.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").split("[")[0] == "local"
@@ -31,6 +37,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark, parent).create_temporary_folder(parent, f"tillslip-{purpose}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized within the block at its end, and not only when the application ends."""
+    parent = shared_folder(spark)
+    with Files(spark, parent).temporary_folder(parent, "tillslip-job") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{_scope_folder.get() or new_folder(spark, 'rows')}/{uuid4().hex}"
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: list[str], metrics: dict[str, Column]) -> dict[str, Any]:
     """Write to a new folder and measure the rows on their way; ``rows`` is always measured."""
     observation = Observation()
@@ -39,13 +61,6 @@ def write_parquet(rows: DataFrame, path: str, partition_by: list[str], metrics:
     return observation.get
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and the aggregates of the stored rows at no extra pass."""
-    path = f"{new_folder(rows.sparkSession, 'rows')}/data"
-    measured = write_parquet(rows, path, [], metrics)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
@@ -53,6 +68,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     well, so Spark broadcasts them in a join only while they are small, and otherwise shuffles both
     sides in the form in which it can split a hot key.
     """
-    path = f"{new_folder(rows.sparkSession, 'rows')}/data"
+    path = _new_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the aggregates of the stored rows at no extra pass."""
+    path = _new_path(rows.sparkSession)
+    measured = write_parquet(rows, path, [], metrics)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured

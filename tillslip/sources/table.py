@@ -1,14 +1,15 @@
-"""Parquet tables that change in one step.
+"""Publish Parquet folders in one step.
 
 Overwriting a folder in place leaves half a table behind if the job stops, and appending twice
-doubles rows. So every write goes to a new folder, and counts only once a small numbered manifest
-lists it. No published file is ever changed or deleted. This is the one class to replace where a
-transactional table format is available. A table has one writer at a time.
+doubles rows. So Spark writes each change to a new folder, which counts only once a small numbered
+manifest lists it. No published file is ever changed or deleted. This is the one class to replace
+where a transactional table format is available. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,38 +17,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillslip.sources.files import Files
-from tillslip.sources.scratch import materialize_measured, write_parquet
+from tillslip.sources.scratch import materialize_measured, scratch_scope, write_parquet
 
 Audit = Callable[[DataFrame], None]
 
-_UNPARTITIONED = ""
+
+class Batch(NamedTuple):
+    """Names one write. Each writer numbers its batches in rising order."""
+
+    writer: str
+    number: int
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders named ``name=value``. Values are dates or whole numbers, and never null."""
+    """Folders named ``name=value``, their files sorted by ``order``. Values are dates or whole numbers."""
 
     name: str
     value: Column
+    order: Sequence[str] = ()
 
-    @property
-    def label(self) -> Column:
-        return self.value.cast("string")
 
+def hash_buckets(column: str, count: int) -> Partitioning:
+    """Sorted within its bucket, a key can be looked up by Parquet's statistics as by an index."""
+    return Partitioning("bucket", F.pmod(F.xxhash64(column), F.lit(count)), [column])
 
-def hash_buckets(columns: Sequence[str], count: int) -> Partitioning:
-    return Partitioning("bucket", F.pmod(F.xxhash64(*columns), F.lit(count)))
 
-
-@dataclass(frozen=True)
+@dataclass
 class _Manifest:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    adopted: list[str] = field(default_factory=list)
+    adopted: str | None = None
     replaced_in_adopted: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    def has(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.last_batches.get(batch.writer, -1)
+
+    def drop(self, labels: Collection[str]) -> None:
+        self.folders = {label: paths for label, paths in self.folders.items() if label not in labels}
+        if self.adopted:
+            self.replaced_in_adopted = sorted({*self.replaced_in_adopted, *labels})
+
+
+class _Written(NamedTuple):
+    rows: int
+    folders: dict[str, str]
+    marks: dict[str, int | None]
+
 
 class Table:
     """A table with a declared schema, empty until something is published to it.
@@ -70,7 +88,8 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
-        self._marks = dict(marks or {})
+        self._label = partitioning.value.cast("string") if partitioning else F.lit("")
+        self._marks = {name: F.max(value) for name, value in (marks or {}).items()}
         self._files = Files(spark, path)
 
     @property
@@ -78,8 +97,8 @@ class Table:
         """The number of changes published so far."""
         return self._manifest().version
 
-    def has_batch(self, batch: str) -> bool:
-        return batch in self._manifest().batches
+    def has_batch(self, batch: Batch | None) -> bool:
+        return self._manifest().has(batch)
 
     def mark(self, name: str) -> int | None:
         return self._manifest().marks.get(name)
@@ -92,53 +111,55 @@ class Table:
         """Start the table from existing Parquet files, which stay where they are."""
         if self.version:
             raise ValueError(f"{self.path} already has contents")
-        manifest = _Manifest(version=1, adopted=[path])
-        greatest = self._read(manifest).agg(*self._mark_metrics().values()).first() if self._marks else ()
-        marks = {name: value for name, value in zip(self._marks, greatest) if value is not None}
-        self._publish(replace(manifest, marks=marks))
+        manifest = _Manifest(adopted=path)
+        greatest = self._read(manifest).agg(*self._marks.values()).first() if self._marks else ()
+        self._publish(manifest, _Written(0, {}, dict(zip(self._marks, greatest))))
 
-    def append(self, rows: DataFrame, batch: str | None = None, clustered: bool = False) -> int:
+    def append(self, rows: DataFrame, batch: Batch | None = None, clustered: bool = False) -> int:
         """Add rows. Pass ``clustered`` if they already come grouped by partition, to save a shuffle."""
-        return self._change(rows, batch, None, lambda current, written: current if written else None, clustered)
+        manifest = self._manifest()
+        if manifest.has(batch):
+            return 0
+        written = self._write(rows, clustered)
+        return self._publish(manifest, written, batch) if written.rows else 0
 
-    def replace(self, rows: DataFrame, batch: str | None = None, audit: Audit | None = None) -> int:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None) -> int:
         """Make these rows the whole table."""
-        return self._change(rows, batch, audit, lambda current, _: _Manifest(current.version, batches=current.batches))
+        manifest = self._manifest()
+        if manifest.has(batch):
+            return 0
+        emptied = _Manifest(manifest.version, last_batches=manifest.last_batches)
+        return self._publish(emptied, self._write(rows), batch, audit)
 
     def replace_partitions(
-        self, rows: DataFrame, also: Iterable[object] = (), batch: str | None = None, audit: Audit | None = None
+        self, rows: DataFrame, also: Iterable[object] = (), batch: Batch | None = None, audit: Audit | None = None
     ) -> int:
         """Replace the partitions that the rows fall into, and ``also`` those named even if they get none."""
-
-        def without_replaced(current: _Manifest, written: set[str]) -> _Manifest | None:
-            replaced = written | {str(value) for value in also}
-            if not replaced:
-                return None
-            return replace(
-                current,
-                folders={label: paths for label, paths in current.folders.items() if label not in replaced},
-                replaced_in_adopted=sorted({*current.replaced_in_adopted, *replaced}) if current.adopted else [],
-            )
-
-        return self._change(rows, batch, audit, without_replaced)
+        manifest = self._manifest()
+        if manifest.has(batch):
+            return 0
+        written = self._write(rows)
+        replaced = {*written.folders, *map(str, also)}
+        manifest.drop(replaced)
+        return self._publish(manifest, written, batch, audit) if replaced else 0
 
     def merge(
         self,
         updates: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: str | None = None,
+        batch: Batch | None = None,
         audit: Audit | None = None,
     ) -> int:
         """Rewrite the partitions that updates fall into as ``combine(stored rows, updates)``."""
-        if batch is not None and self.has_batch(batch):
+        if self.has_batch(batch):
             return 0
-        updates, measured = materialize_measured(updates, partitions=F.collect_set(self._label()))
-        if measured["rows"]:
-            touched = measured["partitions"]
-            self.replace_partitions(combine(self.read(touched), updates), touched, batch, audit)
+        with scratch_scope(self.spark):
+            updates, measured = materialize_measured(updates, partitions=F.collect_set(self._label))
+            if touched := measured["partitions"]:
+                self.replace_partitions(combine(self.read(touched), updates), touched, batch, audit)
         return measured["rows"]
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None, audit: Audit | None = None) -> int:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None, audit: Audit | None = None) -> int:
         """Replace the stored rows that share their keys with any of these rows, and keep the others.
 
         The keys must decide a row's partition.
@@ -153,73 +174,52 @@ class Table:
 
     def unreferenced_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, for a retention policy to remove."""
-        live = {path.split("/")[1] for paths in self._manifest().folders.values() for path in paths}
-        return [path for path in self._files.matches(f"{self.path}/data/*") if path.rsplit("/", 1)[1] not in live]
+        live = {path.split("/")[0] for paths in self._manifest().folders.values() for path in paths}
+        return [path for path in self._files.matches(f"{self.path}/data-*") if path.rsplit("/", 1)[1] not in live]
 
-    def _change(
-        self,
-        rows: DataFrame,
-        batch: str | None,
-        audit: Audit | None,
-        keep: Callable[[_Manifest, set[str]], _Manifest | None],
-        clustered: bool = False,
-    ) -> int:
-        """Write rows, and publish them beside what ``keep`` retains, unless it returns ``None``."""
-        current = self._manifest()
-        if batch in current.batches:
-            return 0
-        folder = f"data/{current.version + 1:08d}-{uuid4().hex[:12]}"
-        rows, layout = self._conform(rows), []
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).to(self.schema)
+
+    def _write(self, rows: DataFrame, clustered: bool = False) -> _Written:
+        folder, rows, layout = f"data-{uuid4().hex}", self._conform(rows), []
         if self.partitioning:
-            layout = [self.partitioning.name]
-            rows = rows.withColumn(self.partitioning.name, self.partitioning.value)
-            # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-            rows = rows if clustered else rows.hint("rebalance", self.partitioning.name)
-        metrics = {"partitions": F.collect_set(self._label()), **self._mark_metrics()}
+            name = self.partitioning.name
+            rows, layout = rows.withColumn(name, self.partitioning.value), [name]
+            if not clustered:
+                # Rebalancing merges small partitions into few files and splits large ones over many tasks.
+                rows = rows.hint("rebalance", name).sortWithinPartitions(name, *self.partitioning.order)
+        metrics = {"partitions": F.collect_set(self._label), **self._marks}
         measured = write_parquet(rows, f"{self.path}/{folder}", layout, metrics)
-
-        kept = keep(current, set(measured["partitions"]))
-        if kept is None:
-            return 0
-        folders = dict(kept.folders)
-        for label in measured["partitions"]:
-            folders[label] = [*folders.get(label, []), f"{folder}/{layout[0]}={label}" if layout else folder]
-        marks = dict(kept.marks)
-        for name in self._marks:
-            if measured[name] is not None:
-                marks[name] = max(measured[name], marks.get(name, measured[name]))
-        batches = kept.batches if batch is None else [*kept.batches, batch]
-        changed = replace(kept, version=current.version + 1, folders=folders, batches=batches, marks=marks)
+        folders = {label: f"{folder}/{layout[0]}={label}" if layout else folder for label in measured["partitions"]}
+        return _Written(measured["rows"], folders, {name: measured[name] for name in self._marks})
+
+    def _publish(self, manifest: _Manifest, written: _Written, batch: Batch | None = None, audit: Audit | None = None) -> int:
+        for label, folder in written.folders.items():
+            manifest.folders.setdefault(label, []).append(folder)
+        for name, value in written.marks.items():
+            if value is not None:
+                manifest.marks[name] = max(value, manifest.marks.get(name, value))
+        if batch:
+            manifest.last_batches[batch.writer] = batch.number
+        manifest.version += 1
         if audit:
-            audit(self._read(changed))
-        self._publish(changed)
-        return measured["rows"]
+            audit(self._read(manifest))
+        self._files.create_text(f"{self.path}/_manifests/{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+        return written.rows
+
+    def _manifest(self) -> _Manifest:
+        newest = self._files.last_match(f"{self.path}/_manifests/*.json")
+        return _Manifest(**json.loads(self._files.read_text(newest))) if newest else _Manifest()
 
     def _read(self, manifest: _Manifest, labels: set[str] | None = None) -> DataFrame:
         wanted = [paths for label, paths in manifest.folders.items() if labels is None or label in labels]
         reader = self.spark.read.schema(self.schema)
         rows = reader.parquet(*(f"{self.path}/{path}" for paths in wanted for path in paths)) if wanted else None
         if manifest.adopted:
-            adopted = reader.parquet(*manifest.adopted).select(*self.schema.names)
+            adopted = reader.parquet(manifest.adopted).selectExpr(*self.schema.names)
             if manifest.replaced_in_adopted:
-                adopted = adopted.where(~self._label().isin(manifest.replaced_in_adopted))
+                adopted = adopted.where(~self._label.isin(manifest.replaced_in_adopted))
             if labels is not None:
-                adopted = adopted.where(self._label().isin(sorted(labels)))
+                adopted = adopted.where(self._label.isin(sorted(labels)))
             rows = adopted if rows is None else rows.unionByName(adopted)
         return self.spark.createDataFrame([], self.schema).limit(0) if rows is None else rows
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
-
-    def _label(self) -> Column:
-        return self.partitioning.label if self.partitioning else F.lit(_UNPARTITIONED)
-
-    def _mark_metrics(self) -> dict[str, Column]:
-        return {name: F.max(value) for name, value in self._marks.items()}
-
-    def _manifest(self) -> _Manifest:
-        newest = self._files.last_match(f"{self.path}/_manifests/*.json")
-        return _Manifest(**json.loads(self._files.read_text(newest))) if newest else _Manifest()
-
-    def _publish(self, manifest: _Manifest) -> None:
-        self._files.create_text(f"{self.path}/_manifests/{manifest.version:012d}.json", json.dumps(asdict(manifest)))
