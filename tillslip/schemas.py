@@ -77,6 +77,7 @@ MATCHED_COMPARISON = (
     "cheapest_price_rand decimal(10,2), premium_over_cheapest_rand decimal(11,2), vendors bigint"
 )
 PRODUCT_SKETCHES = "vendor string, week date, observations bigint, sketch binary"
+CATEGORY_MODEL = "word string, category string, weight double"
 REMOVED_ROWS = f"{SILVER}, kept_id bigint"
 REJECTED_ROWS = "source string, id bigint, vendor string, reason string, row_json string"
 CRAWL_PLAN = (

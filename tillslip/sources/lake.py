@@ -144,6 +144,10 @@ class Lake:
     def product_sketches(self) -> Table:
         return self.table("gold/product_sketches", schemas.PRODUCT_SKETCHES)
 
+    @cached_property
+    def category_model(self) -> Table:
+        return self.table("models/product_category", schemas.CATEGORY_MODEL)
+
     @cached_property
     def crawl_plan(self) -> Table:
         return self.table("crawl/plan", schemas.CRAWL_PLAN, Partitioning("run", F.col("run_date"), ["host", "slot"]))
