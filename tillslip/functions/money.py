@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillslip.functions import strict_json
-from tillslip.functions.text import SPACE
+from tillslip.functions.text import SPACE, replace
 
 MONEY = "decimal(10,2)"
 DIFFERENCE = "decimal(11,2)"
@@ -19,7 +19,7 @@ def price_literal(value: Column) -> Column:
     Numbers count as written and booleans as 1 and 0. A string may hold the currency sign ``R``,
     thousands commas and padding, as in ``" R1,023.50"``.
     """
-    bare = F.replace(F.replace(F.substr(value, F.lit(2)), F.lit("R")), F.lit(","))
+    bare = replace(F.substr(value, F.lit(2)), {"R": "", ",": ""})
     return (
         F.when(strict_json.is_string(value), F.get(F.regexp_extract_all(bare, F.lit(_PADDED_DECIMAL)), 0))
         .when(value == "true", "1")

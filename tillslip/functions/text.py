@@ -1,5 +1,7 @@
 """Text helpers that know all of Unicode's white space, not only the ASCII blank."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ def words(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{NOT_SPACE}+"), 0)))
 
 
+def replace(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Apply literal replacements one after another."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def on_one_line(text: Column) -> Column:
     """The text with a space for each carriage return and line feed."""
-    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    return replace(text, {"\r": " ", "\n": " "})

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from functools import reduce
 from heapq import nlargest
 from itertools import pairwise
@@ -39,6 +40,14 @@ def elapsed(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def then_by(timestamp: str, tie_breaker: str) -> Column:
+    """One exact number that sorts like a time and then a bigint.
+
+    Spark aggregates numbers in a hash table, whereas a struct of the two makes it sort every row.
+    """
+    return F.unix_micros(timestamp).cast("decimal(19,0)") * F.lit(Decimal(2**64)) + F.col(tie_breaker)
+
+
 def day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(timestamp), DAY).cast("int"))
 

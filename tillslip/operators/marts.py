@@ -42,20 +42,23 @@ def is_discounted() -> Column:
     return F.col("discounted_price_rand").isNotNull()
 
 
-def latest(rows: DataFrame, keys: Sequence[Column | str], *columns: Column | str, **aggregates: Column) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[Column | str], *columns: str, **aggregates: Column) -> DataFrame:
     """Per key, ``observed_at``, ``id`` and ``columns`` of the latest row, and any further aggregates.
 
     The rows of a scheduled run share their event time, so ties are common; the one loaded last wins.
     As an aggregate this shrinks a hot key to one row per task before the shuffle.
     """
-    newest = F.max(F.struct("observed_at", "id", *columns)).alias("newest")
-    grouped = rows.groupBy(*keys).agg(newest, *(value.alias(name) for name, value in aggregates.items()))
-    return grouped.select("*", "newest.*").drop("newest")
+    ranked = rows.withColumn("recency", utc.then_by("observed_at", "id"))
+    return ranked.groupBy(*keys).agg(
+        F.max("observed_at").alias("observed_at"),
+        *(F.max_by(name, "recency").alias(name) for name in ("id", *columns)),
+        *(value.alias(name) for name, value in aggregates.items()),
+    )
 
 
 def latest_offers(staged: DataFrame) -> DataFrame:
     """Each vendor's latest price for each product."""
-    return latest(staged, OFFER, PRICE, is_discounted().alias("is_discounted"))
+    return latest(staged.withColumn("is_discounted", is_discounted()), OFFER, PRICE, "is_discounted")
 
 
 def with_premium(offers: DataFrame, *product: str) -> DataFrame:
@@ -72,7 +75,7 @@ def price_comparison(staged: DataFrame) -> DataFrame:
 
 def discount_depth(staged: DataFrame) -> DataFrame:
     """How much of each vendor's current range is discounted, and by how much where it is."""
-    offers = latest(staged, OFFER, (F.col("price_rand") - F.col("discounted_price_rand")).alias("discount"))
+    offers = latest(staged.withColumn("discount", F.col("price_rand") - F.col("discounted_price_rand")), OFFER, "discount")
     return offers.groupBy("vendor").agg(
         F.count("*").alias("products_listed"),
         F.count("discount").alias("products_discounted"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillslip.functions import strict_json
+from tillslip.functions.text import replace
 from tillslip.operators.drift import BY_LOGICAL_DAY
 from tillslip.operators.marts import is_usable
 from tillslip.operators.ordering import with_row_number
@@ -106,7 +107,7 @@ def _node(path: Column, value: Column) -> Column:
 
 def _member_nodes(path: Column, members: Column) -> Column:
     def below(member: Column) -> Column:
-        step = F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        step = replace(member["key"], {"~": "~0", "/": "~1"})
         return _node(F.concat(path, F.lit("/"), step), member["value"])
 
     return F.transform(F.map_entries(members), below)

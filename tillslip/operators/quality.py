@@ -35,9 +35,9 @@ class UniqueTest:
     column_name: str
     key: Sequence[str]
 
-    def offenders(self, rows: DataFrame) -> DataFrame:
+    def offenders(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         keyed = rows.where(reduce(and_, (F.col(column).isNotNull() for column in self.key)))
-        return keyed.groupBy(*self.key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+        return keyed.groupBy(*self.key).agg(F.count("*").alias("row_count"), *aggregates).where(F.col("row_count") > 1)
 
 
 @dataclass(frozen=True)

@@ -70,4 +70,4 @@ class Inputs:
     @property
     def robots_files(self) -> DataFrame:
         """Each host's robots.txt, as fetched once per run."""
-        return self._read("robots_files", schemas.ROBOTS_FILES)
+        return self._read_for_parsing("robots_files", schemas.ROBOTS_FILES, "host")
