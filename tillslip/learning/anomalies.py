@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillslip.operators.harmonize import harmonize
 from tillslip.operators.marts import OFFER
 from tillslip.operators.records import shape
+from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
 
 THRESHOLD = 4.0
@@ -34,11 +35,8 @@ def _volume_and_price_level(rows: DataFrame, staged: DataFrame) -> DataFrame:
     """Each delivery's records, and the median ratio of its shelf prices to those of the same offers in history."""
     price = F.when(F.col("price_rand") > 0, F.col("price_rand").cast("double"))
     history = materialize(staged.groupBy(*OFFER).agg(F.percentile_approx(price, 0.5, 100).alias("price_before")))
-    # Rows without a name find no history, and would otherwise all meet in one task.
-    named = rows.dropna(subset="product_name").join(history, list(OFFER), "left")
-    compared = named.unionByName(rows.where(F.col("product_name").isNull()), allowMissingColumns=True)
     ratio = price / F.col("price_before")
-    return compared.groupBy(*_DELIVERY).agg(
+    return lookup(rows, history, OFFER, "left").groupBy(*_DELIVERY).agg(
         F.count("*").alias("records"), F.count(ratio).alias("compared"), F.percentile_approx(ratio, 0.5).alias("price_level")
     )
 

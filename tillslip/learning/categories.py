@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillslip.functions.text import words
 from tillslip.learning.labels import best
+from tillslip.operators.skew import lookup
 
 # A word that every name has. It gives names of only unknown words the commonest category.
 _ANY_NAME = ""
@@ -33,7 +34,7 @@ def fit(train: DataFrame) -> DataFrame:
 
 def predict(names: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``predicted`` category to distinct names; null only if the model is empty."""
-    votes = _word_uses(names.select("product_name")).join(model, "word")
+    votes = lookup(_word_uses(names.select("product_name")), model, ["word"])
     scores = votes.repartition("product_name").groupBy("product_name", "category").agg(F.sum("weight").alias("score"))
     winners = scores.groupBy("product_name").agg(best("category", F.round("score", 9)).alias("predicted"))
     return names.join(winners, "product_name", "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillslip.functions.text import SPACE, words
 from tillslip.learning.labels import best
+from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
 
 # A word never seen has odds of one half. Omitting such a word passes, and swapping two of them does not.
@@ -41,7 +42,8 @@ def _agreement(train: DataFrame) -> DataFrame:
         counts = [F.count_if(is_whole).alias(f"{prefix}_whole"), F.count_if(~is_whole).alias(f"{prefix}_short")]
         return materialize(keys.groupBy(*group).agg(*counts))
 
-    return keys.join(counted("agreeing", "key", "label"), ["key", "label"]).join(counted("all", "key"), "key")
+    agreeing = lookup(keys, counted("agreeing", "key", "label"), ["key", "label"])
+    return materialize(lookup(agreeing, counted("all", "key"), ["key"]))
 
 
 def _word_odds(agreement: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ def match_names(train: DataFrame, names: DataFrame, min_confidence: float = MIN_
         "by_omission": F.when(~is_whole, offer(short_share * F.col("omitted"), F.col("label"))),
         "by_swap": F.when(~is_whole, offer(short_share * F.col("swapped"), F.col("label"))),
     }
-    index = agreement.join(odds, "dropped", "left").groupBy("key").agg(*(F.max(made).alias(way) for way, made in offers.items()))
+    known = lookup(agreement, odds, ["dropped"], "left").groupBy("key")
+    index = materialize(known.agg(*(F.max(made).alias(way) for way, made in offers.items())))
 
     def taken(way: str, own_odds: str | None = None) -> Column:
         factor = F.coalesce(own_odds, F.lit(0.5)) if own_odds else F.lit(1.0)
@@ -77,7 +80,7 @@ def match_names(train: DataFrame, names: DataFrame, min_confidence: float = MIN_
 
     whole_name = F.array(taken("as_whole"), taken("by_omission"))
     shortened_name = F.array(taken("as_whole", "omitted"), taken("by_swap", "swapped"))
-    found = _shortenings(names.select("product_name")).join(materialize(index), "key").join(odds, "dropped", "left")
+    found = lookup(lookup(_shortenings(names.select("product_name")), index, ["key"]), odds, ["dropped"], "left")
     candidates = found.select("product_name", F.inline(F.when(is_whole, whole_name).otherwise(shortened_name)))
     confident = candidates.where(F.col("confidence") >= min_confidence).groupBy("product_name")
     return names.join(confident.agg(best("label", F.col("confidence")).alias("predicted")), "product_name", "left")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillslip.functions import money, pack_size, strict_json, utc
 from tillslip.operators.marts import OFFER, PREMIUM, PRICE, TREND_GROUP, latest, with_premium
 from tillslip.operators.records import may_hold, with_extras
+from tillslip.operators.skew import lookup
+from tillslip.sources.scratch import materialize
 
 
 def price_dashboard(comparison: DataFrame, position: DataFrame, trend: DataFrame) -> DataFrame:
@@ -21,8 +23,8 @@ def price_dashboard(comparison: DataFrame, position: DataFrame, trend: DataFrame
         F.max(PRICE).alias("dearest_price_rand"),
         F.max(PREMIUM).alias("max_saving_rand"),
     )
-    joined = products.select("*", "best.*").join(position, "vendor", "left").join(trend, list(TREND_GROUP), "left")
-    return joined.select(
+    standing = trend.join(position, "vendor").select(*TREND_GROUP, "cheapest_win_share", f"avg_{PRICE}")
+    return lookup(products.select("*", "best.*"), materialize(standing), TREND_GROUP, "left").select(
         "product_name",
         "vendors",
         F.col("vendor").alias("cheapest_vendor"),

@@ -8,6 +8,7 @@ passes and a star of any size needs one. No neighbourhood is ever gathered in on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize, materialize_measured
 
 
@@ -23,7 +24,7 @@ def _leaders(links: DataFrame) -> DataFrame:
     both_ways = links.union(links.select("other_id", "id"))
     nearest = F.least(F.xxhash64("id"), F.min(F.xxhash64("other_id"))).alias("leader")
     one_step = materialize(both_ways.groupBy("id").agg(nearest))
-    two_steps = both_ways.join(one_step.toDF("other_id", "leader"), "other_id")
+    two_steps = lookup(both_ways, one_step.toDF("other_id", "leader"), ["other_id"])
     return materialize(two_steps.groupBy("id").agg(F.min("leader").alias("leader")))
 
 
@@ -37,7 +38,7 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while remaining:
         leaders = _leaders(links)
         passes.append(leaders)
-        led = links.join(leaders, "id").join(leaders.toDF("other_id", "other_leader"), "other_id")
+        led = lookup(lookup(links, leaders, ["id"]), leaders.toDF("other_id", "other_leader"), ["other_id"])
         links, remaining = _simple(led.select(F.col("leader").alias("id"), F.col("other_leader").alias("other_id")))
 
     # From the smallest graph back to the first: a leader without further links names its component.
@@ -45,7 +46,7 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for number, leaders in reversed(list(enumerate(passes))):
         component = F.struct(F.lit(number).alias("pass_no"), "leader")
         if labelled is not None:
-            leaders = leaders.join(labelled.toDF("leader", "later"), "leader", "left")
+            leaders = lookup(leaders, labelled.toDF("leader", "later"), ["leader"], "left")
             component = F.coalesce("later", component)
         labelled = leaders.withColumn("component", component).drop("leader", "later")
     return labelled

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillslip.functions import money, strict_json, utc
 from tillslip.operators.records import field_values, parse_lines, shape
+from tillslip.operators.skew import broadcast_if_small
 from tillslip.schemas import CANONICAL_COLUMNS, MAX_NAME_LENGTH, MAX_VENDOR_LENGTH, PRICE_COLUMNS
 
 
@@ -29,7 +30,7 @@ def _with_mapping(records: DataFrame, field_map: DataFrame) -> DataFrame:
         ),
         F.flatten(F.collect_list(sources)).alias("all"),
     )
-    return records.join(targets.groupBy("vendor").agg(mapping.alias("mapping")), "vendor", "left")
+    return records.join(broadcast_if_small(targets.groupBy("vendor").agg(mapping.alias("mapping"))), "vendor", "left")
 
 
 def _last_value(sources: Column) -> Column:
@@ -123,7 +124,7 @@ def transform_lines(lines: DataFrame, field_map: DataFrame) -> DataFrame:
 def price_readings(records: DataFrame, field_map: DataFrame) -> DataFrame:
     """One row per record and field mapped to a price column: the ``price``, or why there is none."""
     value, literal = F.col("value"), F.col("literal")
-    price_fields = field_map.where(F.col("canonical_field").isin(*PRICE_COLUMNS))
+    price_fields = broadcast_if_small(field_map.where(F.col("canonical_field").isin(*PRICE_COLUMNS)))
     raw = field_values(records).join(price_fields.withColumnRenamed("raw_field", "field"), ["vendor", "field"])
     read = raw.withColumn("literal", money.price_literal(value)).withColumn("price", money.to_money(literal))
     outcome = (

@@ -10,6 +10,7 @@ from tillslip.operators.components import with_component
 from tillslip.operators.marts import PREMIUM, PRICE, latest, with_premium
 from tillslip.operators.records import name_attribute
 from tillslip.operators.similarity import DEFAULT_THRESHOLD, similar_pairs, spanning_links
+from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
 
 
@@ -34,13 +35,13 @@ def name_clusters(silver: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) ->
         return materialize(listings.where(F.size("words") > 0).dropna(subset=key).groupBy(key).agg(F.min("id").alias("id")))
 
     def links_to(first: DataFrame) -> DataFrame:
-        return listings.join(first.withColumnRenamed("id", "other_id"), first.columns[0]).select("id", "other_id")
+        return lookup(listings, first.withColumnRenamed("id", "other_id"), first.columns[:1]).select("id", "other_id")
 
     word_sets = firsts("words")
     links = links_to(word_sets).union(links_to(firsts("barcode"))).union(spanning_links(word_sets, threshold))
     members = materialize(with_component(listings.select("id", name), links).select(name, "component").distinct())
     clusters = members.groupBy("component").agg(F.min(name).alias("cluster_name"), F.count("*").alias("cluster_size"))
-    return members.join(materialize(clusters), "component").drop("component")
+    return lookup(members, materialize(clusters), ["component"]).drop("component")
 
 
 def matched_comparison(offers: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[
     return sliced, Window.partitionBy(SLICE, *keys).orderBy(*order)
 
 
+def ends_part(window: WindowSpec) -> Column:
+    """Whether a row is its group's last in the slice, and so the one whose running values sum that part up."""
+    return F.lead(SLICE).over(window).isNull()
+
+
 def earlier_slices(keys: Sequence[str]) -> WindowSpec:
     """The window, over one summary row per group and slice, of the group's earlier slices."""
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -39,28 +44,35 @@ def carry_in(sliced: DataFrame, carried: DataFrame, name: str) -> DataFrame:
 
 
 def _over_earlier_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, aggregate: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+    name: str,
 ) -> DataFrame:
-    """Add the aggregate of the group's earlier rows in two parts, ``in_slice`` and ``before_slice``."""
+    """Add the aggregate of the group's earlier rows. ``combine`` joins two partial ones, which may be null."""
     sliced, window = slices(rows, keys, order)
-    earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
-    sliced = materialize(sliced.withColumn("in_slice", aggregate(value).over(earlier_rows)))
-    summaries = sliced.groupBy(*keys, SLICE).agg(aggregate(value).alias("whole_slice"))
-    before = aggregate(F.col("whole_slice")).over(earlier_slices(keys)).alias("before_slice")
-    return carry_in(sliced, summaries.select(*keys, SLICE, before), "before_slice")
+    in_slice = aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    sliced = materialize(sliced.withColumns({"in_slice": in_slice, "ends_part": ends_part(window)}))
+    before = aggregate(combine(F.col("in_slice"), value)).over(earlier_slices(keys)).alias("before_slice")
+    carried = carry_in(sliced, sliced.where("ends_part").select(*keys, SLICE, before), "before_slice")
+    return carried.select(*rows.columns, combine(F.col("before_slice"), F.col("in_slice")).alias(name))
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1. The keys must not be null."""
-    counted = _over_earlier_rows(rows, keys, order, F.lit(1), F.sum)
-    number = F.coalesce("in_slice", F.lit(0)) + F.coalesce("before_slice", F.lit(0)) + 1
-    return counted.select(*rows.columns, number.alias(name))
+
+    def add(first: Column, second: Column) -> Column:
+        return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
+
+    return _over_earlier_rows(rows, keys, order, F.lit(1), F.sum, add, name).withColumn(name, F.col(name) + 1)
 
 
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the greatest ``value`` among the group's earlier rows. The keys must not be null."""
-    scanned = _over_earlier_rows(rows, keys, order, value, F.max)
-    return scanned.select(*rows.columns, F.greatest("in_slice", "before_slice").alias(name))
+    return _over_earlier_rows(rows, keys, order, value, F.max, F.greatest, name)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:

@@ -24,11 +24,11 @@ def pace(requests: DataFrame, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
     step, slot, lead = utc.micros(delay), F.col("slot"), F.col("lead")
     sliced, in_slice = ordering.slices(requests.dropna(subset="host"), _QUEUE, ["requested_at", "request_id"])
     numbered = sliced.withColumn("slot", F.row_number().over(in_slice).cast("bigint"))
-    local = materialize(numbered.withColumn("lead", F.max(F.unix_micros("requested_at") - slot * step).over(in_slice)))
+    running_lead = F.max(F.unix_micros("requested_at") - slot * step).over(in_slice)
+    local = materialize(numbered.withColumns({"lead": running_lead, "ends_part": ordering.ends_part(in_slice)}))
 
     earlier = ordering.earlier_slices(_QUEUE)
-    summaries = local.groupBy(*_QUEUE, ordering.SLICE).agg(F.max(slot).alias("slot"), F.max(lead).alias("lead"))
-    counted = summaries.withColumn("slots", F.coalesce(F.sum(slot).over(earlier), F.lit(0)))
+    counted = local.where("ends_part").withColumn("slots", F.coalesce(F.sum(slot).over(earlier), F.lit(0)))
     before = F.struct("slots", F.max(lead - F.col("slots") * step).over(earlier).alias("lead"))
     carried = counted.select(*_QUEUE, ordering.SLICE, F.when(F.col("slots") > 0, before).alias("before"))
 

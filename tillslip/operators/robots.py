@@ -1,7 +1,7 @@
 """Which URLs a host's robots.txt lets an agent fetch. In doubt, a URL is blocked.
 
-A file is parsed within its row, and becomes one ``policy``. Requests meet it in a plain equi-join,
-which Spark broadcasts while the files are small and otherwise splits where one host is hot.
+A file is parsed within its row, and becomes one ``policy``. A request meets just that one row,
+however many rules it has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillslip.functions import urls
 from tillslip.functions.evaluation import with_evaluated
 from tillslip.functions.text import strip
+from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
 
 ALLOWING_REASONS = ("no_file", "allow_rule", "no_rule")
@@ -93,7 +94,7 @@ def _reason(policy: Column) -> Column:
 
 def robots_gate(requests: DataFrame, files: DataFrame, agent: str) -> DataFrame:
     """Add ``host``, ``reason`` and ``allowed`` to each request, by the file fetched for its own run."""
-    paired = _with_host_and_target(requests).join(_policies(files, agent), ["host", "run_date"], "left")
+    paired = lookup(_with_host_and_target(requests), materialize(_policies(files, agent)), ["host", "run_date"], "left")
     decided = paired.withColumn("reason", _reason(F.col("policy"))).drop("policy", "target")
     return decided.withColumn("allowed", F.col("reason").isin(*ALLOWING_REASONS))
 
@@ -108,7 +109,7 @@ def decision_changes(requests: DataFrame, files: DataFrame, agent: str) -> DataF
         {"previous_run_date": F.lag("run_date").over(by_run), "previous_policy": F.lag("policy").over(by_run)}
     )
     changes = materialize(successive.where(F.col("policy") != F.col("previous_policy")))
-    exposed = _with_host_and_target(requests.select("url").distinct()).join(changes, "host")
+    exposed = lookup(_with_host_and_target(requests.select("url").distinct()), changes, ["host"])
     decided = with_evaluated(exposed, "reason", _reason(F.col("policy")))
     allowed = F.col("reason").isin(*ALLOWING_REASONS)
     flipped = decided.where(allowed != _reason(F.col("previous_policy")).isin(*ALLOWING_REASONS))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillslip.functions import money, utc
 from tillslip.operators.marts import OFFER, PRICE, is_discounted, latest
+from tillslip.operators.skew import broadcast_if_small
 
 ALL = "ALL"
 
@@ -149,7 +150,7 @@ def trend_rollup(staged: DataFrame, connectors: DataFrame) -> DataFrame:
         F.min(PRICE).alias("lowest"),
         F.max(PRICE).alias("highest"),
     )
-    labelled = offers.join(connectors, "vendor", "left").withColumns(
+    labelled = offers.join(broadcast_if_small(connectors), "vendor", "left").withColumns(
         {
             "segment": F.coalesce("segment", F.lit("unlisted")),
             "month": F.substring_index(F.col("month").cast("string"), "-", 2),

@@ -14,6 +14,7 @@ from math import ceil, comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = Fraction(3, 4)
@@ -43,7 +44,7 @@ def _times(number: Column, factor: Fraction, round_up: bool) -> Column:
 def _rarest_first(sets: DataFrame) -> DataFrame:
     uses = sets.select("id", F.explode("words").alias("word"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    return uses.join(materialize(uses.groupBy("word").count()), "word").groupBy("id").agg(ranked.alias("words"))
+    return lookup(uses, materialize(uses.groupBy("word").count()), ["word"]).groupBy("id").agg(ranked.alias("words"))
 
 
 def _choices(seed: Column, width: Column, slack: Column) -> Column:
@@ -112,7 +113,7 @@ def _as_other(signatures: DataFrame) -> DataFrame:
 def similar_pairs(sets: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) -> DataFrame:
     """Every two rows whose ``words`` have at least this Jaccard similarity, by their unique ``id``."""
     signatures = _signatures(sets, threshold)
-    met = signatures.where("as_larger").join(_as_other(signatures), ["signature", "as_larger"])
+    met = lookup(signatures.where("as_larger"), _as_other(signatures), ["signature", "as_larger"])
     shared = _shared_words()
     pairs = met.where((F.col("id") != F.col("other_id")) & _is_similar(threshold)).select(
         F.least("id", "other_id").alias("id_a"),
@@ -136,7 +137,7 @@ def spanning_links(sets: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) ->
         smallest.alias("hub"), ((F.min("id") < F.max("id")) & (F.min("as_larger") < F.max("as_larger"))).alias("shared")
     )
     hubs = materialize(hubs.where("shared").select("signature", "hub.other_id", "hub.other_words"))
-    compared, similar = signatures.join(hubs, "signature"), _is_similar(threshold)
-    unsettled = compared.where(~similar).drop("other_id", "other_words")
-    met = unsettled.join(_as_other(signatures), ["signature", "as_larger"])
+    compared, similar = lookup(signatures, hubs, ["signature"]), _is_similar(threshold)
+    unsettled = materialize(_as_other(compared.where(~similar)))
+    met = lookup(signatures, unsettled, ["signature", "as_larger"])
     return compared.unionByName(met).where(similar).select("id", "other_id")

@@ -3,8 +3,6 @@
 Values are hashed before they are counted, because the sketches would ignore an empty text.
 """
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +10,12 @@ from tillslip.functions import strict_json, utc
 from tillslip.operators.marts import PRICE
 from tillslip.operators.records import field_values
 from tillslip.operators.series import ALL
+from tillslip.operators.skew import frequent_values
 
 # With 2^14 entries, the standard error is 0.8% of a distinct count and at most 0.004 of an overlap.
 _LOG_ENTRIES = 14
 # Quantiles are off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1000
-_MERGE_GROUPS = 256
 
 
 def weekly_product_sketches(silver: DataFrame) -> DataFrame:
@@ -49,24 +47,9 @@ def price_quantiles(staged: DataFrame) -> DataFrame:
 
 
 def top_products(silver: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """Every product with at least ``share`` of the observations, and none with less than ``share - error``.
-
-    The tasks' sketches are merged in two steps, so that no task receives them all.
-    """
-    # A frequent-items sketch that tracks n items is off by less than 3.5 / n of all rows.
-    tracked, reported = F.lit(ceil(7 / error)), F.lit(ceil(1 / (share - error)))
-    groups = silver.dropna(subset="product_name").groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-    partial = groups.agg(
-        F.call_function("approx_top_k_accumulate", F.col("product_name"), tracked).alias("sketch"),
-        F.count("*").alias("rows"),
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("rows").alias("total_observations"),
-    )
-    top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported))
-    estimates = merged.select(top.alias("product_name", "approx_observations"), "total_observations")
-    return estimates.where(F.col("approx_observations") >= (share - error / 2) * F.col("total_observations"))
+    """Every product with at least ``share`` of the observations, and none with less than ``share - error``."""
+    frequent = frequent_values(silver.dropna(subset="product_name"), F.col("product_name"), share, error)
+    return frequent.toDF("product_name", "approx_observations", "total_observations")
 
 
 def assortment_overlap(silver: DataFrame) -> DataFrame:

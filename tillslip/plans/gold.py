@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tillslip.operators import marts, quality
 from tillslip.operators.marts import OFFER, PREMIUM, PRICE
+from tillslip.operators.skew import broadcast_if_small
 from tillslip.plans.incremental import refresh_trend
 from tillslip.plans.parallel import in_parallel
 from tillslip.schemas import DRIFT_KINDS
-from tillslip.sources.lake import Lake
+from tillslip.sources.lake import SOURCES, Lake
 from tillslip.sources.table import Audit, Table
 
 logger = logging.getLogger(__name__)
@@ -45,6 +46,24 @@ def staging_view(silver: DataFrame) -> DataFrame:
     return silver.sparkSession.table(STAGING)
 
 
+def register_views(lake: Lake) -> None:
+    """Make the lake's sources and models, as published now, available to SQL by name."""
+    staging_view(lake.silver.read())
+    for name in SOURCES:
+        lake.source(name).read().createOrReplaceTempView(name)
+    for model, table in _mart_tables(lake).items():
+        table.read().createOrReplaceTempView(model)
+
+
+def _mart_tables(lake: Lake) -> dict[str, Table]:
+    return {
+        COMPARISON: lake.price_comparison,
+        TREND: lake.price_trend,
+        POSITION: lake.vendor_position,
+        DRIFT: lake.drift_summary,
+    }
+
+
 def _rebuild(table: Table, rows: DataFrame, audit: Audit | None) -> DataFrame:
     table.replace(rows, audit=audit)
     return table.read()
@@ -125,13 +144,8 @@ def run_models(lake: Lake, silver: DataFrame, drift_log: DataFrame, full_refresh
 
 def check_models(lake: Lake, silver: DataFrame, connectors: DataFrame) -> DataFrame:
     """One row per declared test, evaluated on the models as published. A failing test stops no other."""
-    published = {
-        STAGING: marts.stage_prices(silver),
-        COMPARISON: lake.price_comparison.read(),
-        TREND: lake.price_trend.read(),
-        POSITION: lake.vendor_position.read(),
-        DRIFT: lake.drift_summary.read(),
-    }
+    published = {model: table.read() for model, table in _mart_tables(lake).items()}
+    published[STAGING] = marts.stage_prices(silver)
     reports = (
         quality.evaluate(published[model], tests).select(F.lit(model).alias("model"), "*")
         for model, tests in declared_tests(connectors).items()
@@ -181,7 +195,7 @@ def build_gold(
 
 def screen_sources(lake: Lake, silver: DataFrame, drift_log: DataFrame, connectors: DataFrame) -> list[DataFrame]:
     """Silver and the drift log without the rows that would fail the tests, which go to an audit table."""
-    listed = connectors.select("vendor", F.lit(True).alias("listed"))
+    listed = broadcast_if_small(connectors.select("vendor", F.lit(True).alias("listed")))
     unlisted = F.when(F.col("listed").isNull(), "unknown_vendor")
     undiagnosable = unlisted.when(~F.col("kind").isin(*DRIFT_KINDS), "unknown_kind").when(
         quality.drift_types_present().offends, "missing_type"

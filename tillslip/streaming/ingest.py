@@ -11,8 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillslip.operators import drift
 from tillslip.operators.harmonize import transform_lines
 from tillslip.operators.records import record_shapes
+from tillslip.operators.skew import lookup
 from tillslip.plans import ingest
 from tillslip.plans.parallel import in_parallel
+from tillslip.sources.bronze import number_lines
 from tillslip.sources.lake import Lake
 from tillslip.sources.scratch import materialize
 from tillslip.sources.table import Batch
@@ -32,7 +34,7 @@ def deduplicate_feed(lake: Lake, feed: DataFrame) -> DataStreamWriter:
         marked = rows.withColumn("fingerprint", F.unhex(F.sha2("payload", 256)))
         earliest = marked.groupBy(*key).agg(F.min("fetched_at").alias("earliest"))
         firsts = materialize(earliest.join(seen, key, "left"))
-        passed = marked.join(firsts, key).where(F.col("fetched_at") == F.least("earliest", "first_fetched_at"))
+        passed = lookup(marked, firsts, key).where(F.col("fetched_at") == F.least("earliest", "first_fetched_at"))
         unseen = firsts.where(F.col("first_fetched_at").isNull()).withColumn("first_fetched_at", F.col("earliest"))
         in_parallel(
             lake.spark,
@@ -47,7 +49,7 @@ def bronze_to_silver(lake: Lake, lines: DataFrame, field_map: DataFrame) -> Data
     """Harmonize bronze lines in any order of arrival. Each goes to silver or the quarantine exactly once."""
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        transformed = materialize(transform_lines(rows, field_map).drop("shape"))
+        transformed = materialize(transform_lines(number_lines(rows), field_map).drop("shape"))
         in_parallel(
             lake.spark,
             lambda: ingest.append_silver(lake, transformed.where(F.col("reason").isNull()), batch),
@@ -63,7 +65,8 @@ def drift_events(lake: Lake, lines: DataFrame) -> DataStreamWriter:
     def process(rows: DataFrame, batch: Batch) -> None:
         if lake.registry.has_batch(batch):
             return
-        events = materialize(drift.drift_events(record_shapes(rows), lake.registry.read(), drift.BY_LANDING))
+        shapes = record_shapes(number_lines(rows))
+        events = materialize(drift.drift_events(shapes, lake.registry.read(), drift.BY_LANDING))
         ingest.append_drift_log(lake, events, batch)
         ingest.save_registry(lake, events, batch, drift.BY_LANDING)
 
