@@ -52,7 +52,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
     partial = groups.agg(
         F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"), F.count("*").alias("rows")
     )
-    merged = partial.agg(
+    # Without a key, an empty partition would have to emit an empty sketch, which Spark cannot serialize.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total")
     )
     top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported))
