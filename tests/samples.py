@@ -99,9 +99,9 @@ NAMES = (
     "Acme Rice 2kg",
     "Rice Acme 2kg Promo",
     "1.5l Oil 2 pk",
-    "Crème 1kg",
-    "Crème 1kg",
-    "￮",
+    "Cr\N{LATIN SMALL LETTER E WITH GRAVE}me 1kg",
+    "Cre\N{COMBINING GRAVE ACCENT}me 1kg",
+    "\N{HALFWIDTH WHITE CIRCLE}",
     "🍞" * 200,
     "",
     "  ",
@@ -117,10 +117,10 @@ RAW_EXTRAS = (
     *('"shelf_price": 3.5', '"long_name": "Renamed"', '"note": "true"', '"note": "{\\"a\\": 1}"', '"note": ":1:"'),
     '"stock": {"a/b": [[], [1, "1", {"~": null}]], "n": 1, "n": {"deep": 2.0}}',
 )
-NO_RECORDS = ("", " \t　", "null", "7", "[{}]", '"{}"', '{"a": NaN}', '{"a": 1,}', '{"a": 1} x', '{"a": "cut', "{'a': 1}")
+NO_RECORDS = ("", " \t\N{IDEOGRAPHIC SPACE}", "null", "7", "[{}]", '"{}"', '{"a": NaN}', '{"a": 1,}', '{"a": 1} x', '{"a": "cut', "{'a': 1}")
 SILVER_EXTRAS = (
     *("{}", None, "not json", "[1]", '{"barcode": "1", "category": "dry"}', '{"barcode": "", "category": ""}'),
-    *('{"barcode": 2}', r'{"barcode": "3"}', '{"shop_area": "East", "loyalty_discount_pct": 100}'),
+    *('{"barcode": 2}', r'{"b\u0061rcode": "3"}', '{"shop_area": "East", "loyalty_discount_pct": 100}'),
     *('{"shop_area": 4, "loyalty_discount_pct": -1}', '{"shop_area": "West", "loyalty_discount_pct": "500"}'),
     '{"shop_area": "West", "shop_area": "East", "loyalty_discount_pct": 5, "loyalty_discount_pct": 100.5}',
 )

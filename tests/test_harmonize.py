@@ -14,7 +14,7 @@ READINGS = {
     "-2.675": ("-2.68", "ok"),
     "1.00499999999999999999": ("1.00", "ok"),
     "0.00499999999999999999999999999999999999999999": ("0.00", "ok"),
-    r'" R .5 "': ("0.50", "ok"),
+    r'"\u00a0R .5\u2003"': ("0.50", "ok"),
     '"+5.e1"': ("50.00", "ok"),
     '"000000000000000000000000000000000000000000012"': ("12.00", "ok"),
     "1e-999999999999": ("0.00", "ok"),

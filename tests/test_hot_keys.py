@@ -50,18 +50,27 @@ def test_a_lookup_spreads_the_hot_key(wide):
     assert largest_task(skew.lookup(rows, table, ["key"])) < ROWS / 4
 
 
-def test_only_a_table_of_checked_size_is_broadcast(spark, wide):
-    def is_hinted(table):
-        return not skew.broadcast_if_small(table).sameSemantics(table)
+def test_only_a_table_of_checked_size_is_broadcast(wide, capsys):
+    session = wide.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(skew.BROADCAST_BYTES_SETTING, "50000")
+
+    def is_broadcast(table):
+        skew.lookup(session.range(10), table, ["id"]).explain()
+        return "Broadcast" in capsys.readouterr().out
+
+    assert is_broadcast(materialize(session.range(10)))
+    assert not is_broadcast(materialize(session.range(100_000)))
+    assert not is_broadcast(session.range(10**12))
 
-    assert is_hinted(materialize(spark.range(10)))
-    assert not is_hinted(materialize(wide.range(10)))
-    assert not is_hinted(spark.range(10**12))
 
+def test_a_running_calculation_spreads_the_hot_group(wide):
+    def count_part(part, window):
+        return part.withColumn("seen", F.count("*").over(window))
 
-def test_slices_spread_the_hot_group(wide):
-    sliced, _ = ordering.slices(skewed(wide), ["key"], ["id"])
-    assert largest_task(sliced) < ROWS / 8
+    counted = ordering.running(skewed(wide), ["key"], ["id"], count_part, lambda ends, _: ends.withColumn("before", F.lit(0)))
+    assert counted.count() == ROWS
+    assert counted.agg(F.max("seen")).first()[0] < ROWS / 8
 
 
 def test_running_calculations_equal_plain_windows(wide):

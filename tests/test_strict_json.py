@@ -2,7 +2,7 @@
 
 import json
 import random
-from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
@@ -13,9 +13,13 @@ INVALID = object()
 SCALARS = (
     *("0", "-0", "20", "20.0", "1e3", "-1.5E-7", "1e999", "123456789012345678901234567890", "1.00499999999999999999"),
     *("true", "false", "null", '""', '" "', '"20"', '"true"', '":"', '"1:"', '"{}"', '"[1"', '"!"', '"é🍞"'),
-    *(r'"a\"b"', r'"\\"', r'"\\\":"', r'"é\n\/"', r'"🍞"', r'"\u0000"', '"$1  "'),
+    *(r'"a\"b"', r'"\\"', r'"\\\":"', r'"\u00e9\n\/"', r'"\u0000"', '"$1  "'),
 )
-KEYS = ('"a"', '"a"', '"A"', r'"a"', '""', '"_end"', '"pair"', '"malformed"', '"1"', r'"q\":"')
+KEYS = ('"a"', '"a"', '"A"', r'"\u0061"', '""', '"_end"', '"pair"', '"malformed"', '"1"', r'"q\":"')
+
+
+class Float(NamedTuple):
+    as_written: str
 
 
 def document(chance: random.Random, depth: int = 0) -> str:
@@ -40,7 +44,7 @@ def python_reading(text: str) -> object:
         raise ValueError(constant)
 
     try:
-        return json.loads(text, parse_float=Decimal, parse_constant=refuse)
+        return json.loads(text, parse_float=Float, parse_constant=refuse)
     except ValueError:
         return INVALID
 
@@ -63,7 +67,7 @@ def assert_agrees_with_python(row) -> None:
         assert row.keys is None, row.text
         return
     assert row.keys == list(expected), row.text
-    assert row.types == [type(value).__name__.replace("Decimal", "float") for value in expected.values()], row.text
+    assert row.types == [type(value).__name__.replace("Float", "float") for value in expected.values()], row.text
     assert repr([python_reading(text) for text in row.rendered]) == repr(list(expected.values())), row.text
 
 
@@ -78,7 +82,7 @@ def test_random_and_damaged_documents_read_as_in_python(spark):
 
 def test_large_and_deep_documents_are_read_whole(spark):
     texts = [
-        json.dumps({"description": 'a "long" text\n' * 100_000, "after": 1}),
+        json.dumps({"description": 'a "long" text\n' * 100_000, "after": "🍞"}),
         json.dumps({f"key {number}": number for number in range(20_000)}),
         '{"deep": ' + "[" * 300 + "1.0" + "]" * 300 + "}",
         '{"digits": 0.' + "3" * 5000 + "}",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillslip.functions import utc
 from tillslip.operators.ordering import with_previous
 from tillslip.schemas import DRIFT_KINDS
+from tillslip.sources.scratch import materialize
 
 _FIELD = ["vendor", "field"]
 _IN_ORDER = ["detected_at", "id"]
@@ -20,7 +21,7 @@ def drift_monitor(log: DataFrame, recent: timedelta = timedelta(days=7)) -> Data
     """
     kind = F.col("kind")
     events = log.groupBy(*_FIELD, kind, "old_type", "new_type", "detected_at").agg(F.max("id").alias("id"))
-    linked = with_previous(events, _FIELD, _IN_ORDER, "old_type", "type_left_before")
+    linked = with_previous(materialize(events), _FIELD, _IN_ORDER, "old_type", "type_left_before")
     aged = linked.withColumn("age", utc.elapsed("detected_at", log.agg(F.max("detected_at")).scalar()))
     return aged.groupBy(*_FIELD).agg(
         F.count("*").alias("events"),

@@ -1,10 +1,12 @@
 """Running calculations over groups of any size.
 
 A plain window sends each group to one task, which fails when one vendor, host or product holds a
-large part of the data. Here the rows are range-partitioned into *slices* by group and order, so a
-large group spans many slices. Each slice is worked on alone and then corrected by what the
-earlier slices of its group carry in. Only a slice's first group can have begun in an earlier
-slice, so there is at most one such correction per shuffle partition, and they can be broadcast.
+large part of the data. So only ordinary groups get one. The rows of hot groups are range-partitioned
+into *slices*. Each slice is worked on alone, and then corrected by what the earlier slices of its
+group carry in. Only a slice's first group can have begun in an earlier slice, so there is at most one
+such correction per shuffle partition, and they can be broadcast.
+
+The rows are read more than once, so pass them materialized if they are costly.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,71 +14,62 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillslip.operators.skew import hot_keys
 from tillslip.sources.scratch import materialize
 
-SLICE = "slice_no"
+OverWindow = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
-def slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
-    """The rows with their slice, and the window over one group's part of a slice.
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: OverWindow, across: OverWindow) -> DataFrame:
+    """Calculate along each group in two parts, which the caller then combines.
 
-    ``order`` must be unique within a group. Materialize the result before using it twice: the
-    slices' bounds come from a sample and differ from one execution to the next.
+    ``within`` adds running values over an ordered part of a group. ``across`` gets the last row of
+    each part with the window of the group's earlier parts, and adds what those carry in as ``before``.
+    That is null for a first part. The keys must not be null, and ``order`` is unique within a group.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-    return sliced, Window.partitionBy(SLICE, *keys).orderBy(*order)
-
-
-def ends_part(window: WindowSpec) -> Column:
-    """Whether a row is its group's last in the slice, and so the one whose running values sum that part up."""
-    return F.lead(SLICE).over(window).isNull()
-
-
-def earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    """The window, over one summary row per group and slice, of the group's earlier slices."""
-    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def carry_in(sliced: DataFrame, carried: DataFrame, name: str) -> DataFrame:
-    """Give each row the column ``name`` of its group and slice in ``carried``, where that is not null."""
-    on = [column for column in carried.columns if column != name]
-    return sliced.join(F.broadcast(carried.where(F.col(name).isNotNull())), on, "left").drop(SLICE)
-
-
-def _over_earlier_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-    name: str,
-) -> DataFrame:
-    """Add the aggregate of the group's earlier rows. ``combine`` joins two partial ones, which may be null."""
-    sliced, window = slices(rows, keys, order)
-    in_slice = aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-    sliced = materialize(sliced.withColumns({"in_slice": in_slice, "ends_part": ends_part(window)}))
-    before = aggregate(combine(F.col("in_slice"), value)).over(earlier_slices(keys)).alias("before_slice")
-    carried = carry_in(sliced, sliced.where("ends_part").select(*keys, SLICE, before), "before_slice")
-    return carried.select(*rows.columns, combine(F.col("before_slice"), F.col("in_slice")).alias(name))
+    whole_group = Window.partitionBy(*keys).orderBy(*order)
+    earlier_parts = whole_group.rowsBetween(Window.unboundedPreceding, -1)
+    hot = hot_keys(rows, keys)
+    if not hot.shards:
+        whole = within(rows, whole_group)
+        return whole.withColumn("before", F.lit(None).cast(across(whole, earlier_parts).schema["before"].dataType))
+
+    part = [*keys, "slice_no"]
+    in_part = Window.partitionBy(*part).orderBy(*order)
+    sliced = rows.where(hot.is_hot).repartitionByRange(*keys, *order).withColumn("slice_no", F.spark_partition_id())
+    # The slices' bounds come from a sample, and would differ from one execution to the next.
+    sliced = materialize(within(sliced, in_part).withColumn("ends_part", F.lead("slice_no").over(in_part).isNull()))
+    carried = across(sliced.where("ends_part"), earlier_parts).select(*part, "before").where(F.col("before").isNotNull())
+    corrected = sliced.join(F.broadcast(carried), part, "left").drop("slice_no", "ends_part")
+    return within(rows.where(~hot.is_hot), whole_group).unionByName(corrected, allowMissingColumns=True)
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1. The keys must not be null."""
-
-    def add(first: Column, second: Column) -> Column:
-        return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
-
-    return _over_earlier_rows(rows, keys, order, F.lit(1), F.sum, add, name).withColumn(name, F.col(name) + 1)
+    """Number each group's rows from 1."""
+    counted = running(
+        rows,
+        keys,
+        order,
+        lambda part, window: part.withColumn(name, F.row_number().over(window)),
+        lambda ends, earlier: ends.withColumn("before", F.sum(name).over(earlier)),
+    )
+    return counted.withColumn(name, F.coalesce("before", F.lit(0)) + F.col(name)).drop("before")
 
 
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the greatest ``value`` among the group's earlier rows. The keys must not be null."""
-    return _over_earlier_rows(rows, keys, order, value, F.max, F.greatest, name)
+    """Add the greatest ``value`` among the group's earlier rows."""
+    scanned = running(
+        rows,
+        keys,
+        order,
+        lambda part, window: part.withColumn(name, F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))),
+        lambda ends, earlier: ends.withColumn("before", F.max(F.greatest(name, value)).over(earlier)),
+    )
+    return scanned.withColumn(name, F.greatest("before", name)).drop("before")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add ``column`` of the group's previous row, like ``lag``. The keys must not be null."""
+    """Add ``column`` of the group's previous row, like ``lag``."""
     scanned = with_earlier_max(rows, keys, order, F.struct(*order, F.col(column).alias("carried")), name)
     return scanned.withColumn(name, F.col(name)["carried"])
 

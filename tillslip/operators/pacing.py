@@ -7,34 +7,33 @@ maximum, which can be taken slice by slice, so that one busy host is spread over
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillslip.functions import utc
-from tillslip.operators import ordering
-from tillslip.sources.scratch import materialize
+from tillslip.operators.ordering import running
 
 DEFAULT_DELAY = timedelta(seconds=3)
 
-_QUEUE = ["host", "run_date"]
-
 
 def pace(requests: DataFrame, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
     """Add ``slot``, ``planned_at`` and ``wait_seconds`` to the requests that have a ``host``."""
-    step, slot, lead = utc.micros(delay), F.col("slot"), F.col("lead")
-    sliced, in_slice = ordering.slices(requests.dropna(subset="host"), _QUEUE, ["requested_at", "request_id"])
-    numbered = sliced.withColumn("slot", F.row_number().over(in_slice).cast("bigint"))
-    running_lead = F.max(F.unix_micros("requested_at") - slot * step).over(in_slice)
-    local = materialize(numbered.withColumns({"lead": running_lead, "ends_part": ordering.ends_part(in_slice)}))
+    step, slot, lead, slots = utc.micros(delay), F.col("slot"), F.col("lead"), F.col("slots")
+
+    def within(part: DataFrame, window: WindowSpec) -> DataFrame:
+        numbered = part.withColumn("slot", F.row_number().over(window).cast("bigint"))
+        return numbered.withColumn("lead", F.max(F.unix_micros("requested_at") - slot * step).over(window))
 
-    earlier = ordering.earlier_slices(_QUEUE)
-    counted = local.where("ends_part").withColumn("slots", F.coalesce(F.sum(slot).over(earlier), F.lit(0)))
-    before = F.struct("slots", F.max(lead - F.col("slots") * step).over(earlier).alias("lead"))
-    carried = counted.select(*_QUEUE, ordering.SLICE, F.when(F.col("slots") > 0, before).alias("before"))
+    def across(ends: DataFrame, earlier: WindowSpec) -> DataFrame:
+        counted = ends.withColumn("slots", F.coalesce(F.sum(slot).over(earlier), F.lit(0)))
+        before = F.struct(slots, F.max(lead - slots * step).over(earlier).alias("lead"))
+        return counted.withColumn("before", F.when(slots > 0, before))
 
+    addressed = requests.dropna(subset="host")
+    queued = running(addressed, ["host", "run_date"], ["requested_at", "request_id"], within, across)
     slots_before = F.coalesce("before.slots", F.lit(0))
     planned_at = F.timestamp_micros(slot * step + F.greatest(lead, F.col("before.lead") + slots_before * step))
-    return ordering.carry_in(local, carried, "before").select(
+    return queued.select(
         *requests.columns,
         (slots_before + slot).alias("slot"),
         planned_at.alias("planned_at"),

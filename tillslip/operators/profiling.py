@@ -97,7 +97,7 @@ def payload_shapes(shapes: DataFrame) -> DataFrame:
     versions = in_files.groupBy("vendor", "shape").agg(
         F.sum("records").alias("records"), F.min(F.struct(*BY_LOGICAL_DAY)).alias("first"), F.max("dt").alias("last_dt")
     )
-    numbered = with_row_number(versions, ["vendor"], ["first"], "version_no")
+    numbered = with_row_number(materialize(versions), ["vendor"], ["first"], "version_no")
     return numbered.select("vendor", "shape", "version_no", "records", F.col("first.dt").alias("first_dt"), "last_dt")
 
 

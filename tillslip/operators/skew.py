@@ -8,6 +8,7 @@ a sketch finds the hot keys, and just those are salted over as many tasks as the
 from collections.abc import Sequence
 from itertools import accumulate
 from math import ceil
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -60,13 +61,29 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
     return merged.select(top.alias("value", "rows"), "total").where(F.col("rows") >= (share - error / 2) * F.col("total"))
 
 
-def _shards_of_hot_keys(rows: DataFrame, digest: Column) -> dict[int, int]:
-    """For each key hash with more rows than one task should get, the number of tasks that it needs."""
-    share = max(1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 2, _FINEST_SHARE)
-    least_rows = _setting(rows, HOT_KEY_ROWS_SETTING)
+class HotKeys(NamedTuple):
+    """The hash of a row's key, and for the hashes of hot keys the number of tasks that each needs."""
+
+    digest: Column
+    shards: dict[int, int]
+
+    @property
+    def is_hot(self) -> Column:
+        return self.digest.isin(list(self.shards))
+
+    @property
+    def shard_count(self) -> Column:
+        digests, counts = F.lit(list(self.shards)).cast("array<bigint>"), F.lit(list(self.shards.values()))
+        return F.when(self.is_hot, F.map_from_arrays(digests, counts)[self.digest]).otherwise(1)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the keys that would fill more than half a shuffle partition, in one pass that shuffles no rows."""
+    share = max(0.5 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FINEST_SHARE)
+    digest, least_rows = F.xxhash64(*keys), _setting(rows, HOT_KEY_ROWS_SETTING)
     frequent = frequent_values(rows, digest, share, share / 2).collect()
     shards = {key.value: ceil(key.rows / max(least_rows, key.total * share / 2)) for key in frequent}
-    return {value: count for value, count in shards.items() if count > 1}
+    return HotKeys(digest, {value: count for value, count in shards.items() if count > 1})
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,13 +94,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    digest = F.xxhash64(*keys)
-    hot = _shards_of_hot_keys(rows, digest) if table.inputFiles() else {}
-    if not hot:
+    hot = hot_keys(rows, keys) if table.inputFiles() else None
+    if not (hot and hot.shards):
         return rows.join(table, list(keys), how)
-    by_digest = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    shards = F.when(digest.isin(list(hot)), by_digest[digest]).otherwise(1)
     # Salted by partition, a hot key stays as spread out as it came, and a retried task repeats itself.
-    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), shards))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), hot.shard_count))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.shard_count - 1)))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
