@@ -28,7 +28,9 @@ def _exact_values(table: pa.Table, name: str) -> list[str]:
     column = table[name]
     if name == "extras":
         return [json.dumps(json.loads(text), sort_keys=True) for text in column.to_pylist()]
-    return [repr(value) for value in (column.cast("int64") if pa.types.is_timestamp(column.type) else column).to_pylist()]
+    return [
+        repr(value) for value in (column.cast("int64") if pa.types.is_timestamp(column.type) else column).to_pylist()
+    ]
 
 
 def _rows(table: pa.Table) -> list[tuple[tuple, tuple]]:
@@ -40,7 +42,9 @@ def _rows(table: pa.Table) -> list[tuple[tuple, tuple]]:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    found_columns, wanted_columns = ([(f.name, _type_name(f.type)) for f in table.schema] for table in (actual, expected))
+    found_columns, wanted_columns = (
+        [(f.name, _type_name(f.type)) for f in table.schema] for table in (actual, expected)
+    )
     assert found_columns == wanted_columns, f"{found_columns} instead of {wanted_columns}"
     found, wanted = _rows(actual), _rows(expected)
     found_keys, wanted_keys = Counter(row[0] for row in found), Counter(row[0] for row in wanted)

@@ -92,7 +92,7 @@ VENDORS = ("corner", "corner", "corner", "Corner", "a/b=c %41*{x}", "007", "", "
 NAMES = (
     "Bread 700g",
     "Bread 700g",
-    "bread 700G",
+    "bread\N{NO-BREAK SPACE}700G",
     "Fizz 6x250 ML",
     "Fizz 0l",
     "Acme Best Rice 2kg",
@@ -104,12 +104,12 @@ NAMES = (
     "\N{HALFWIDTH WHITE CIRCLE}",
     "🍞" * 200,
     "",
-    "  ",
+    " \N{EM SPACE}",
     None,
 )
 RAW_PRICES = (
     *("18.99", "20", "20.0", "1e3", "2.675", "-0.005", "99999999.995", "true", "false", "null", "[1, 2.5]", "{}"),
-    *('"R1,234.505"', '" R 5. "', r'" .5\t"', '"r9"', '"9d"', '"NaN"', '""', '"+1E2"', '"20"', '"١٢"'),
+    *('"R1,234.505"', '" R 5. "', r'"\u00a0.5\t"', '"r9"', '"9d"', '"NaN"', '""', '"+1E2"', '"20"', '"١٢"'),
 )
 RAW_EXTRAS = (
     *('"aisle": "A1"', '"aisle": 7', '"aisle": null', '"": "nameless"', r'"a\"b.c": "x\\y\n"', '"größe": true'),
@@ -117,7 +117,19 @@ RAW_EXTRAS = (
     *('"shelf_price": 3.5', '"long_name": "Renamed"', '"note": "true"', '"note": "{\\"a\\": 1}"', '"note": ":1:"'),
     '"stock": {"a/b": [[], [1, "1", {"~": null}]], "n": 1, "n": {"deep": 2.0}}',
 )
-NO_RECORDS = ("", " \t\N{IDEOGRAPHIC SPACE}", "null", "7", "[{}]", '"{}"', '{"a": NaN}', '{"a": 1,}', '{"a": 1} x', '{"a": "cut', "{'a': 1}")
+NO_RECORDS = (
+    "",
+    " \t\N{IDEOGRAPHIC SPACE}",
+    "null",
+    "7",
+    "[{}]",
+    '"{}"',
+    '{"a": NaN}',
+    '{"a": 1,}',
+    '{"a": 1} x',
+    '{"a": "cut',
+    "{'a': 1}",
+)
 SILVER_EXTRAS = (
     *("{}", None, "not json", "[1]", '{"barcode": "1", "category": "dry"}', '{"barcode": "", "category": ""}'),
     *('{"barcode": 2}', r'{"b\u0061rcode": "3"}', '{"shop_area": "East", "loyalty_discount_pct": 100}'),
@@ -137,7 +149,9 @@ TYPE_NAMES = ("str", "int", "float", "NoneType")
 def _payload(chance: random.Random, renamed: bool) -> str:
     name = json.dumps(chance.choice([*NAMES, "x" * 201, 5]), ensure_ascii=chance.random() < 0.5)
     members = [f'"name": {name}', *chance.choices(RAW_EXTRAS, k=chance.randrange(3))]
-    members += [f'"{key}": {chance.choice(RAW_PRICES)}' for key in chance.choices(["price", "cost", "promo", "was"], k=3)]
+    members += [
+        f'"{key}": {chance.choice(RAW_PRICES)}' for key in chance.choices(["price", "cost", "promo", "was"], k=3)
+    ]
     chance.shuffle(members)
     members.append('"new_code": 1' if renamed else '"old_code": 1')
     return "{}" if chance.random() < 0.03 else "{" + chance.choice([", ", ",", " ,\r\n\t"]).join(members) + "}"

@@ -10,7 +10,9 @@ def inputs(spark, tmp_path):
         tmp_path / "inputs",
         vendor_connectors=[("corner", "informal")],
         field_map=[("corner", "item", "product_name"), ("corner", "price", "price_rand")],
-        vendor_feed=[(number, "corner", DAY, at("2025-04-02"), f'{{"item": "Rice", "price": {number}}}') for number in (8, 9)],
+        vendor_feed=[
+            (number, "corner", DAY, at("2025-04-02"), f'{{"item": "Rice", "price": {number}}}') for number in (8, 9)
+        ],
         product_price=[observation(1, "stranger", "Rice", 5)],
     )
 

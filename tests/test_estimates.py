@@ -55,9 +55,13 @@ def test_field_cardinality(strained, folder):
 
 
 def test_price_quantiles(strained, folder):
-    statement = f"with {STAGED} select vendor, date_trunc('month', price_date)::date, list(effective_price_rand) from staged group by all"
+    statement = f"""
+        with {STAGED}
+        select vendor, date_trunc('month', price_date)::date, list(effective_price_rand) from staged group by all"""
     found = tuples(estimates.approx_price_quantiles(strained, folder))
-    for (*key, amounts), (*found_key, count, low, middle, high) in zip(sorted(exact(folder, statement)), found, strict=True):
+    for (*key, amounts), (*found_key, count, low, middle, high) in zip(
+        sorted(exact(folder, statement)), found, strict=True
+    ):
         assert (found_key, count) == (key, len(amounts))
         for quantile, estimate in ((0.05, low), (0.5, middle), (0.95, high)):
             assert estimate in amounts
@@ -74,8 +78,13 @@ def test_top_products(strained, folder):
 
 
 def test_assortment_overlap(strained, folder):
-    ranges = {vendor: set(names) for vendor, names in exact(folder, f"select vendor, list(product_name) from {NAMED} group by all")}
-    expected = {(a, b): len(ranges[a] & ranges[b]) / len(ranges[a] | ranges[b]) for a, b in combinations(sorted(ranges), 2)}
+    ranges = {
+        vendor: set(names)
+        for vendor, names in exact(folder, f"select vendor, list(product_name) from {NAMED} group by all")
+    }
+    expected = {
+        (a, b): len(ranges[a] & ranges[b]) / len(ranges[a] | ranges[b]) for a, b in combinations(sorted(ranges), 2)
+    }
     found = {(a, b): overlap for a, b, overlap in tuples(estimates.approx_assortment_overlap(strained, folder))}
     assert found == pytest.approx(expected, abs=0.01)
 
@@ -108,7 +117,15 @@ def test_price_levels_equal_a_dense_least_squares_fit(spark, folder):
 
 
 def test_price_levels_average_out_within_each_connected_group(spark, tmp_path):
-    offers = [("a", "x", 1), ("b", "x", 2), ("b", "y", 50), ("c", "y", 100), ("d", "z", 1), ("e", "z", 9), ("f", "own", 5)]
+    offers = [
+        ("a", "x", 1),
+        ("b", "x", 2),
+        ("b", "y", 50),
+        ("c", "y", 100),
+        ("d", "z", 1),
+        ("e", "z", 9),
+        ("f", "own", 5),
+    ]
     folder = write_tables(tmp_path, product_price=[observation(number, *offer) for number, offer in enumerate(offers)])
     found = tuples(prices.vendor_price_levels(spark, folder))
     assert [row[:3] for row in found] == [("a", 1, "a"), ("b", 2, "a"), ("c", 1, "a"), ("d", 1, "d"), ("e", 1, "d")]

@@ -34,7 +34,9 @@ def test_the_comparison_takes_the_latest_price_and_among_ties_the_one_loaded_las
 
 
 def test_a_mean_just_below_half_a_cent_is_not_rounded_twice(spark):
-    amounts = spark.range(20_001).select(F.when(F.col("id") < 10_000, 0.01).otherwise(0).cast(money.MONEY).alias("amount"))
+    amounts = spark.range(20_001).select(
+        F.when(F.col("id") < 10_000, 0.01).otherwise(0).cast(money.MONEY).alias("amount")
+    )
     assert amounts.agg(money.exact_mean("amount")).first()[0] == 0
 
 
@@ -78,18 +80,31 @@ def test_a_failed_test_keeps_the_last_good_marts(spark, lake):
     event = (1, "corner", "price", "new_field", None, "int", at("2025-03-01"))
     good = [silver(spark, observation(1)), frame(spark, [event], schemas.SCHEMA_DRIFT_LOG)]
     for _ in range(2):
-        assert {(result.status, result.row_count) for result in gold.build_gold(lake, *good, connectors)} == {("pass", 1)}
+        assert {
+            (result.status, result.row_count) for result in gold.build_gold(lake, *good, connectors)
+        } == {("pass", 1)}
 
     bad = [silver(spark, observation(2, "stranger")), good[1].withColumn("kind", F.lit("type_change"))]
     statuses = {result.model: result.status for result in gold.build_gold(lake, *bad, connectors)}
-    assert statuses == {gold.STAGING: "fail", gold.DRIFT: "fail"} | dict.fromkeys([gold.COMPARISON, gold.TREND, gold.POSITION], "skipped")
+    assert statuses == {gold.STAGING: "fail", gold.DRIFT: "fail"} | dict.fromkeys(
+        [gold.COMPARISON, gold.TREND, gold.POSITION], "skipped"
+    )
     assert tuples(lake.price_comparison.read(), "vendor") == [("corner",)]
     assert tuples(lake.drift_summary.read(), "kind") == [("new_field",)]
 
 
 def test_each_data_test_counts_its_own_failures_and_lets_nulls_pass(spark):
-    rows = frame(spark, [("a", 0.0), ("a", 1.0), ("b", 1.01), ("b", -0.01), (None, None), (None, None)], "key string, share double")
-    tests = [*quality.not_null("key"), quality.unique("key"), quality.accepted_values("key", ["a"]), quality.is_fraction("share")]
+    rows = frame(
+        spark,
+        [("a", 0.0), ("a", 1.0), ("b", 1.01), ("b", -0.01), (None, None), (None, None)],
+        "key string, share double",
+    )
+    tests = [
+        *quality.not_null("key"),
+        quality.unique("key"),
+        quality.accepted_values("key", ["a"]),
+        quality.is_fraction("share"),
+    ]
     report = quality.evaluate(rows, [*tests, quality.unique("key", "share")])
     assert tuples(report, "test", "failures", "status") == [
         ("accepted_values", 1, "fail"),
@@ -108,7 +123,12 @@ def test_each_data_test_counts_its_own_failures_and_lets_nulls_pass(spark):
         (quality.unique_pair, marts.OFFER, [(1, 2), (2, 1)], [(1, 1), (1, 1)]),
         (quality.premium_non_negative, [PREMIUM], [(0,), (None,)], [(-1,)]),
         (quality.wins_bounded, ["times_as_cheapest", "products_listed"], [(2, 2)], [(3, 2)]),
-        (quality.trend_consistent, ["observation_count", f"min_{PRICE}", f"avg_{PRICE}", f"max_{PRICE}"], [(1, 5, 5, 5)], [(2, 5, 7, 6)]),
+        (
+            quality.trend_consistent,
+            ["observation_count", f"min_{PRICE}", f"avg_{PRICE}", f"max_{PRICE}"],
+            [(1, 5, 5, 5)],
+            [(2, 5, 7, 6)],
+        ),
     ],
 )
 def test_the_assertions_on_marts_find_what_offends(spark, test, columns, passing, offending):

@@ -25,7 +25,9 @@ READINGS = {
     "99999999.995": (None, "too_wide"),
     "-1e999999999999": (None, "too_wide"),
     "null": (None, "null"),
-    **dict.fromkeys(['"Rabc"', '"r9"', '"9d"', '"NaN"', '"1_000"', '"1 000"', '"."', '""', "[1, 2]"], (None, "unreadable")),
+    **dict.fromkeys(
+        ['"Rabc"', '"r9"', '"9d"', '"NaN"', '"1_000"', '"1 000"', '"."', '""', "[1, 2]"], (None, "unreadable")
+    ),
 }
 
 
@@ -104,4 +106,7 @@ def test_rows_that_silver_cannot_take_keep_their_text_and_a_reason(transformed):
 
 def test_extending_the_map_keeps_what_a_vendor_maps_already(field_map):
     extended = extend_field_map(field_map, {"price": "discounted_price_rand", "label": "product_name"})
-    assert tuples(extended.exceptAll(field_map)) == [("chain", "label", "product_name"), ("corner", "label", "product_name")]
+    assert tuples(extended.exceptAll(field_map)) == [
+        ("chain", "label", "product_name"),
+        ("corner", "label", "product_name"),
+    ]

@@ -68,7 +68,9 @@ def test_a_running_calculation_spreads_the_hot_group(wide):
     def count_part(part, window):
         return part.withColumn("seen", F.count("*").over(window))
 
-    counted = ordering.running(skewed(wide), ["key"], ["id"], count_part, lambda ends, _: ends.withColumn("before", F.lit(0)))
+    counted = ordering.running(
+        skewed(wide), ["key"], ["id"], count_part, lambda ends, _: ends.withColumn("before", F.lit(0))
+    )
     assert counted.count() == ROWS
     assert counted.agg(F.max("seen")).first()[0] < ROWS / 8
 
@@ -88,7 +90,12 @@ def test_running_calculations_equal_plain_windows(wide):
 def test_pacing_a_hot_host_equals_waiting_request_by_request(wide, span_seconds):
     chance, start, delay = random.Random(5), at("2025-04-22"), timedelta(seconds=2.5)
     requests = [
-        (number, start.date(), chance.choice("hhhhab"), start + timedelta(seconds=chance.randrange(4 * span_seconds) / 4))
+        (
+            number,
+            start.date(),
+            chance.choice("hhhhab"),
+            start + timedelta(seconds=chance.randrange(4 * span_seconds) / 4),
+        )
         for number in range(3000)
     ]
     starts, expected = {}, []

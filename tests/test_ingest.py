@@ -34,7 +34,10 @@ def field_map(spark):
 
 
 def landed_files(lake):
-    return {path: path.read_text() for path in sorted(Path(lake.bronze_path).glob("vendor=*/dt=*/*.txt")) if path.name[0] != "."}
+    return {
+        path: path.read_text()
+        for path in sorted(Path(lake.bronze_path).glob("vendor=*/dt=*/*.txt")) if path.name[0] != "."
+    }
 
 
 def test_records_land_untouched_under_their_logical_day(lake, feed):
@@ -43,7 +46,9 @@ def test_records_land_untouched_under_their_logical_day(lake, feed):
     assert {path.parts[-3:-1] for path in files} == {("vendor=corner", "dt=2025-04-01")}
     landed = "".join(files.values()).splitlines()
     assert [json.loads(line)["record_id"] for line in landed] == [3, 5, 7]
-    assert landed[-1].endswith('"scraped_at":"2025-04-09T01:02:03.000004+00:00","raw_payload":{"item": "Rice",  "price": 20.0}}')
+    assert landed[-1].endswith(
+        '"scraped_at":"2025-04-09T01:02:03.000004+00:00","raw_payload":{"item": "Rice",  "price": 20.0}}'
+    )
     assert tuples(lake.quarantine.read(), "record_id", "reason", "text") == [(4, "bad_json", '{"item": "cut')]
 
 
@@ -94,8 +99,17 @@ def test_a_run_stopped_after_any_step_resumes_without_loss_or_repeats(spark, lak
     ingest.run_day(Lake(spark, lake.root), feed, field_map, DAY)
     assert tuples(lake.silver.read(), "record_id", "schema_drift_fields") == [(3, ["item", "price"]), (7, ["price"])]
     assert tuples(lake.quarantine.read(), "record_id", "reason") == [(4, "bad_json"), (5, "name_too_long")]
-    assert tuples(lake.drift_log.read(), "record_id", "field") == [(3, "item"), (3, "price"), (5, "aisle"), (7, "price")]
-    assert tuples(lake.registry.read(), "field", "known_type") == [("aisle", "int"), ("item", "str"), ("price", "float")]
+    assert tuples(lake.drift_log.read(), "record_id", "field") == [
+        (3, "item"),
+        (3, "price"),
+        (5, "aisle"),
+        (7, "price"),
+    ]
+    assert tuples(lake.registry.read(), "field", "known_type") == [
+        ("aisle", "int"),
+        ("item", "str"),
+        ("price", "float"),
+    ]
 
 
 def test_a_backfill_equals_the_days_one_after_another_and_runs_once(spark, lake, feed, field_map):
@@ -108,7 +122,9 @@ def test_a_backfill_equals_the_days_one_after_another_and_runs_once(spark, lake,
 
     run_specific = ("id", "file_name", "line_no", "ingested_at", "detected_at")
     for name in ("product_price", "schema_drift_log", "schema_registry"):
-        assert tuples(lake.source(name).read().drop(*run_specific)) == tuples(daily.source(name).read().drop(*run_specific))
+        assert tuples(lake.source(name).read().drop(*run_specific)) == tuples(
+            daily.source(name).read().drop(*run_specific)
+        )
 
 
 @pytest.mark.parametrize("start, end", [(DAY, None), (None, DAY), (NEXT_DAY, DAY)])

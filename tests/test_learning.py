@@ -54,7 +54,13 @@ def test_categories_of_held_out_names(spark, ordinary_dir):
 
 
 def test_a_saved_category_model_scores_later_names(spark, lake):
-    train = [("Acme Rice", "dry"), ("Best Rice", "dry"), ("Acme Oats", "dry"), ("Acme Milk", "dairy"), ("Milk 2l", "dairy")]
+    train = [
+        ("Acme Rice", "dry"),
+        ("Best Rice", "dry"),
+        ("Acme Oats", "dry"),
+        ("Acme Milk", "dairy"),
+        ("Milk 2l", "dairy"),
+    ]
     lake.category_model.replace(categories.fit(frame(spark, train, "product_name string, label string")))
     later = frame(spark, [("",), ("ACME Fresh MILK",), ("Unheard of",)], "product_name string")
     predicted = categories.predict(later, Lake(spark, lake.root).category_model.read())
@@ -75,7 +81,11 @@ def test_held_out_labels_are_never_learned(spark, tmp_path, query):
     def labelled(row_id, name, label):
         return observation(row_id, name=name, extras=json.dumps({"category": label, "barcode": label}))
 
-    rows = [labelled(1, "Acme Rice 2kg", "seen"), labelled(5, "acme rice 2 kg", "secret"), labelled(10, "ACME RICE 2KG", "secret")]
+    rows = [
+        labelled(1, "Acme Rice 2kg", "seen"),
+        labelled(5, "acme rice 2 kg", "secret"),
+        labelled(10, "ACME RICE 2KG", "secret"),
+    ]
     assert {row.predicted for row in query(spark, write_tables(tmp_path, product_price=rows)).collect()} == {"seen"}
 
 
@@ -88,7 +98,9 @@ def test_field_mappings_are_suggested_from_other_vendors_only(spark, ordinary_di
 
     inputs, vendor = Inputs(spark, ordinary_dir), fields.dropna().vendor.min()
     misleading = F.when(F.col("vendor") == vendor, "nonsense").otherwise(F.col("canonical_field"))
-    again = field_mapping.suggest_mapping(bronze_records(inputs.bronze_lines), inputs.field_map.withColumn("canonical_field", misleading))
+    again = field_mapping.suggest_mapping(
+        bronze_records(inputs.bronze_lines), inputs.field_map.withColumn("canonical_field", misleading)
+    )
     own = fields[fields.vendor == vendor].sort_values("field")
     expected = list(zip(own.field, own.predicted, map(pytest.approx, own.confidence)))
     assert tuples(again.where(F.col("vendor") == vendor), "field", "predicted", "confidence") == expected
@@ -135,9 +147,13 @@ def test_planted_anomalies_are_flagged_and_ordinary_days_are_not(spark):
             payload = {"item": "Bread 700g", "price": str(price) if day == 10 else price}
             rows.append(("corner", DAY + timedelta(days=day), "a.json", line_no, wrapped(json.dumps(payload))))
     field_map = frame(spark, [("corner", "item", "product_name"), ("corner", "price", "price_rand")], schemas.FIELD_MAP)
-    records, history = bronze_records(frame(spark, rows, schemas.BRONZE_LINES)), stage_prices(silver(spark, observation(1)))
+    records, history = bronze_records(
+        frame(spark, rows, schemas.BRONZE_LINES)
+    ), stage_prices(silver(spark, observation(1)))
     flagged = tuples(anomalies.feed_anomalies(records, field_map, history).where("is_anomaly"), "dt", "reasons")
-    assert [((day - DAY).days, reasons) for day, reasons in flagged] == [(5, ["volume"]), (10, ["field_mix"]), (15, ["price"])]
+    assert [
+        ((day - DAY).days, reasons) for day, reasons in flagged
+    ] == [(5, ["volume"]), (10, ["field_mix"]), (15, ["price"])]
 
 
 def test_every_delivery_is_scored(spark, awkward_dir, empty_dir):

@@ -61,7 +61,11 @@ def test_components_follow_long_chains_stars_and_tangles(spark):
     chance, size = random.Random(2), 3000
     nodes = chance.sample(range(size), size)
     chain, star, rest = nodes[:1000], nodes[1000:2000], nodes[2000:]
-    links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *(chance.choices(rest, k=2) for _ in range(500))]
+    links = [
+        *zip(chain, chain[1:]),
+        *((leaf, star[0]) for leaf in star),
+        *(chance.choices(rest, k=2) for _ in range(500)),
+    ]
     labelled = with_component(spark.range(size), frame(spark, links, "id bigint, other_id bigint"))
     found = labelled.groupBy("component").agg(F.collect_list("id").alias("ids")).collect()
     assert sorted(sorted(row.ids) for row in found) == sorted(map(sorted, groups(size, links)))

@@ -15,7 +15,9 @@ SCHEMA = "id bigint, text string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "my table"), SCHEMA, Partitioning("parity", F.col("id") % 2), {"id": F.col("id")})
+    return Table(
+        spark, str(tmp_path / "my table"), SCHEMA, Partitioning("parity", F.col("id") % 2), {"id": F.col("id")}
+    )
 
 
 @pytest.fixture

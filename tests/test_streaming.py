@@ -53,4 +53,6 @@ def test_live_marts_do_not_depend_on_the_order_of_arrival(spark, lake, awkward_d
         batches.replay(Inputs(spark, awkward_dir).product_price, partial(job, lake), ["price_rand", "id"], deliveries=4)
     assert lake.price_trend.version == lake.price_comparison.version == 4
     assert_matches_sql(lake.price_trend.read().drop("build_no"), marts_sql.PRICE_TREND, awkward_dir)
-    assert_matches_sql(lake.price_comparison.read().drop("is_discounted", "id"), marts_sql.PRICE_COMPARISON, awkward_dir)
+    assert_matches_sql(
+        lake.price_comparison.read().drop("is_discounted", "id"), marts_sql.PRICE_COMPARISON, awkward_dir
+    )

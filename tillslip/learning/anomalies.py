@@ -5,6 +5,8 @@ median absolute deviation, so that the anomalies themselves do not shift either.
 distance from the usual in units of that spread, widened by the chance variation of a small delivery.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +23,25 @@ _DELIVERY = ["vendor", "dt"]
 _MAD_TO_DEVIATION = 1.4826
 
 
+class _Measure(NamedTuple):
+    """A figure of a delivery, the spread that it is always allowed, and the variance that few records add."""
+
+    value: Column
+    least_spread: float
+    sampling_variance: Column
+
+
 def _field_mix_distance(rows: DataFrame) -> DataFrame:
     """The total variation distance of each delivery's typed fields from those of all the vendor's."""
     uses = rows.select(*_DELIVERY, F.inline("shape")).groupBy(*_DELIVERY, "field", "value_type").count()
-    counted = materialize(uses.withColumn("overall", F.sum("count").over(Window.partitionBy("vendor", "field", "value_type"))))
-    totals = counted.groupBy(*_DELIVERY).agg(F.sum("count").alias("day_total"))
-    totals = totals.withColumn("vendor_total", F.sum("day_total").over(Window.partitionBy("vendor")))
-    shared = F.least(F.col("count") / F.col("day_total"), F.col("overall") / F.col("vendor_total"))
-    return counted.join(totals, _DELIVERY).groupBy(*_DELIVERY).agg(F.round(1 - F.sum(shared), 9).alias("field_mix_distance"))
+    on_all_days = F.sum("count").over(Window.partitionBy("vendor", "field", "value_type"))
+    counted = materialize(uses.withColumn("on_all_days", on_all_days))
+
+    days = counted.groupBy(*_DELIVERY).agg(F.sum("count").alias("day_total"))
+    totals = days.withColumn("vendor_total", F.sum("day_total").over(Window.partitionBy("vendor")))
+    in_common = F.least(F.col("count") / F.col("day_total"), F.col("on_all_days") / F.col("vendor_total"))
+    distance = F.round(1 - F.sum(in_common), 9).alias("field_mix_distance")
+    return lookup(counted, totals, _DELIVERY).groupBy(*_DELIVERY).agg(distance)
 
 
 def _volume_and_price_level(rows: DataFrame, staged: DataFrame) -> DataFrame:
@@ -36,33 +49,40 @@ def _volume_and_price_level(rows: DataFrame, staged: DataFrame) -> DataFrame:
     price = F.when(F.col("price_rand") > 0, F.col("price_rand").cast("double"))
     history = materialize(staged.groupBy(*OFFER).agg(F.percentile_approx(price, 0.5, 100).alias("price_before")))
     ratio = price / F.col("price_before")
-    return lookup(rows, history, OFFER, "left").groupBy(*_DELIVERY).agg(
-        F.count("*").alias("records"), F.count(ratio).alias("compared"), F.percentile_approx(ratio, 0.5).alias("price_level")
+    deliveries = lookup(rows, history, OFFER, "left").groupBy(*_DELIVERY)
+    return deliveries.agg(
+        F.count("*").alias("records"),
+        F.count(ratio).alias("compared"),
+        F.percentile_approx(ratio, 0.5).alias("price_level"),
     )
 
 
-def feed_anomalies(records: DataFrame, field_map: DataFrame, staged: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def feed_anomalies(
+    records: DataFrame, field_map: DataFrame, staged: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per vendor and day with records: its measures, their scores, and the ``reasons`` to look at it."""
-    rows = materialize(harmonize(records, field_map).select(*_DELIVERY, "product_name", "price_rand", shape(F.col("fields")).alias("shape")))
-    deliveries = _volume_and_price_level(rows, staged).join(_field_mix_distance(rows), _DELIVERY, "left")
-    deliveries = deliveries.fillna(1.0, "field_mix_distance")
+    harmonized = harmonize(records, field_map).withColumn("shape", shape(F.col("fields")))
+    rows = materialize(harmonized.select(*_DELIVERY, "product_name", "price_rand", "shape"))
+    measured = _volume_and_price_level(rows, staged).join(_field_mix_distance(rows), _DELIVERY, "left")
+    deliveries = measured.fillna(1.0, "field_mix_distance")
 
-    # Each measure with the variance that chance alone gives it.
     measures = {
-        "volume": (F.log("records"), 0.01 + 1 / F.exp("usual_volume")),
-        "field_mix": (F.col("field_mix_distance"), 0.0002 + 0.01 / F.col("records")),
-        "price": (F.log("price_level"), 0.0004 + F.try_divide(F.lit(0.01), "compared")),
+        "volume": _Measure(F.log("records"), 0.1, 1 / F.exp("usual_volume")),
+        "field_mix": _Measure(F.col("field_mix_distance"), 0.015, 0.01 / F.col("records")),
+        "price": _Measure(F.log("price_level"), 0.02, F.try_divide(F.lit(0.01), "compared")),
     }
-    vendor_days = Window.partitionBy("vendor")
 
-    def score(name: str) -> Column:
-        measure, chance = measures[name]
-        departure = measure - F.col(f"usual_{name}")
-        spread = _MAD_TO_DEVIATION * F.median(F.abs(departure)).over(vendor_days)
-        return departure / F.sqrt(spread**2 + chance)
+    def usual(value: Column) -> Column:
+        return F.median(value).over(Window.partitionBy("vendor"))
+
+    def score(name: str, measure: _Measure) -> Column:
+        departure = measure.value - F.col(f"usual_{name}")
+        spread = _MAD_TO_DEVIATION * usual(F.abs(departure))
+        return departure / F.sqrt(spread**2 + measure.least_spread**2 + measure.sampling_variance)
 
-    learned = deliveries.withColumns({f"usual_{name}": F.median(measure).over(vendor_days) for name, (measure, _) in measures.items()})
-    scored = learned.withColumns({f"{name}_score": score(name) for name in measures})
+    learned = deliveries.withColumns({f"usual_{name}": usual(measure.value) for name, measure in measures.items()})
+    scored = learned.withColumns({f"{name}_score": score(name, measure) for name, measure in measures.items()})
+    # A delivery that is closer to the usual mix than most is no cause for concern.
     scored = scored.withColumn("field_mix_score", F.greatest("field_mix_score", F.lit(0.0)))
     reasons = F.array_compact(F.array(*(F.when(F.abs(f"{name}_score") > threshold, name) for name in measures)))
     return scored.select(

@@ -29,7 +29,8 @@ def fit(train: DataFrame) -> DataFrame:
     by_word = Window.partitionBy("word")
     shares = counts.withColumn("share", F.col("count") / (F.sum("count").over(by_word) + 1))
     telling = shares.withColumn("floor", F.least(F.max("share").over(by_word), F.lit(_MIN_SHARE)))
-    return telling.where(F.col("share") >= F.col("floor")).select("word", "category", (-F.log1p(-F.col("share"))).alias("weight"))
+    weight = -F.log1p(-F.col("share"))
+    return telling.where(F.col("share") >= F.col("floor")).select("word", "category", weight.alias("weight"))
 
 
 def predict(names: DataFrame, model: DataFrame) -> DataFrame:

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from tillslip.functions import money, strict_json
 from tillslip.learning.labels import best
+from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
 
 EXTRAS = "extras"
 
 _FIELD = ["vendor", "field"]
+_NAME_PART = r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})"
+# A trait that every field has, so that its counts are the sizes of the targets.
+_ANY_FIELD = ""
 # The chance that a target has a trait never seen with it. Being equal for all, it favours no small target.
 _UNSEEN = 0.01
 # Numbers from here on are codes, such as barcodes, and not amounts.
@@ -22,75 +26,88 @@ _LARGEST_AMOUNT = 1e8
 
 
 def _profiles(records: DataFrame) -> DataFrame:
-    """Per field, its number of occurrences and the shares of them that look a certain way."""
-
-    def as_amount(value: Column) -> Column:
-        return F.filter(F.array(money.price_literal(value).cast("double")), lambda number: F.abs(number) < _LARGEST_AMOUNT)
-
-    read = records.select("vendor", "fields", F.transform(F.map_values("fields"), as_amount).alias("amounts"))
+    """Per field, its occurrences, its mean place in the record, and the ``shares`` of values with each look."""
+    numbers = F.transform(F.map_values("fields"), lambda value: money.price_literal(value).cast("double"))
+    amounts = F.transform(numbers, lambda number: F.when(F.abs(number) < _LARGEST_AMOUNT, number))
+    read = records.select("vendor", "fields", amounts.alias("amounts"))
     values = read.select("vendor", "amounts", F.posexplode("fields").alias("place", "field", "value"))
-    value, amount, amounts = F.col("value"), F.get(F.get("amounts", "place"), 0), F.flatten("amounts")
+
+    value, amount = F.col("value"), F.get("amounts", "place")
     looks = {
-        "amount": amount.isNotNull(),
-        "cents": (amount % 1 != 0).eqNullSafe(True),
-        "whole_number": strict_json.type_name(value) == "int",
-        "phrase": (strict_json.is_string(value) & (F.regexp_count(value, F.lit(" ")) > 1)).eqNullSafe(True),
-        "below_another": (amount < F.array_max(amounts)).eqNullSafe(True),
-        "above_another": (amount > F.array_min(amounts)).eqNullSafe(True),
+        "an amount": amount.isNotNull(),
+        "with cents": amount % 1 != 0,
+        "a whole number": strict_json.type_name(value) == "int",
+        "a phrase": strict_json.is_string(value) & (F.regexp_count(value, F.lit(" ")) > 1),
+        "below another amount": amount < F.array_max("amounts"),
+        "above another amount": amount > F.array_min("amounts"),
     }
+    shares = F.array(*(F.count_if(look) / F.count("*") for look in looks.values()))
     return values.groupBy(*_FIELD).agg(
         F.count("*").alias("occurrences"),
         F.avg("place").alias("place"),
-        F.create_map(*(part for name, look in looks.items() for part in (F.lit(name), F.avg(look.cast("int"))))).alias("shares"),
+        F.map_from_arrays(F.lit(list(looks)), shares).alias("shares"),
     )
 
 
 def _traits(records: DataFrame) -> DataFrame:
-    def graded(name: Column, share: Column) -> Column:
-        return F.concat_ws(" ", F.when(share < 0.05, "never").when(share < 0.6, "sometimes").otherwise("mostly"), name)
+    """Each field's ``traits``, as texts such as "part price" or "mostly below another amount"."""
+
+    def graded(look: Column, share: Column) -> Column:
+        return F.concat(F.when(share < 0.05, "never ").when(share < 0.6, "sometimes ").otherwise("mostly "), look)
 
-    name_parts = F.regexp_extract_all("field", F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+(?!\p{Ll})"), 0)
-    presence = F.col("occurrences") / F.col("commonest")
+    name_parts = F.regexp_extract_all("field", F.lit(_NAME_PART), 0)
     traits = F.concat(
         F.transform(name_parts, lambda part: F.concat(F.lit("part "), F.lower(part))),
         F.map_values(F.transform_values("shares", graded)),
         F.array(
+            F.lit(_ANY_FIELD),
             F.concat(F.lit("name "), "field"),
             F.concat(F.lit("place "), F.least(F.round("place"), F.lit(3))),
-            graded(F.lit("present"), presence),
+            graded(F.lit("present"), (F.col("occurrences") - 1) / F.col("commonest")),
         ),
     )
     profiles = materialize(_profiles(records))
     commonest = profiles.groupBy("vendor").agg(F.max("occurrences").alias("commonest"))
-    return profiles.join(commonest, "vendor").select(*_FIELD, F.array_distinct(traits).alias("traits"))
+    return lookup(profiles, commonest, ["vendor"]).select(*_FIELD, F.array_distinct(traits).alias("traits"))
 
 
-def suggest_mapping(records: DataFrame, field_map: DataFrame) -> DataFrame:
-    """Each raw field with its current ``label``, the ``predicted`` one and the model's ``confidence``."""
+def _with_label(fields: DataFrame, field_map: DataFrame) -> DataFrame:
+    """Add each field's target. An unmapped field is an extra, unless its vendor has no mapping at all."""
     mapped_vendors = field_map.select("vendor", F.lit(EXTRAS).alias("unmapped")).distinct()
-    targeted = _traits(records).join(field_map.withColumnRenamed("raw_field", "field"), _FIELD, "left")
+    targeted = fields.join(field_map.withColumnRenamed("raw_field", "field"), _FIELD, "left")
     label = F.coalesce("canonical_field", "unmapped").alias("label")
-    fields = materialize(targeted.join(mapped_vendors, "vendor", "left").select(*_FIELD, label, "traits"))
+    return lookup(targeted, mapped_vendors, ["vendor"], "left").select(*fields.columns, label)
+
 
-    # Every field has the trait "", whose counts are therefore the sizes of the targets.
-    uses = fields.select(*_FIELD, "label", F.explode(F.array_append("traits", "")).alias("trait"))
+def _scores(fields: DataFrame, targets: list[str]) -> DataFrame:
+    """Each field's log-likelihood for each target, by the other vendors' fields; null if they never use it."""
+    uses = fields.select(*_FIELD, "label", F.explode("traits").alias("trait"))
 
-    def counts(name: str, *group: str) -> DataFrame:
-        counted = uses.dropna(subset="label").groupBy(*group, "label").count().groupBy(*group)
-        return counted.agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias(name))
+    def with_counts(rows: DataFrame, name: str, *group: str) -> DataFrame:
+        counted = uses.dropna(subset="label").groupBy(*group, "label").count()
+        by_label = F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias(name)
+        return lookup(rows, counted.groupBy(*group).agg(by_label), group, "left")
 
     def count_in(name: str) -> Column:
         return F.coalesce(F.try_element_at(name, F.col("target")), F.lit(0))
 
-    targets = sorted({EXTRAS, *field_map.agg(F.collect_set("canonical_field")).first()[0]})
-    counted = uses.join(counts("everyone", "trait"), "trait", "left").join(counts("own", "vendor", "trait"), ["vendor", "trait"], "left")
-    options = counted.withColumn("target", F.explode(F.lit(targets))).repartition(*_FIELD).groupBy(*_FIELD, "label", "target")
+    counted = with_counts(with_counts(uses, "everyone", "trait"), "own", "vendor", "trait")
+    options = counted.repartition(*_FIELD).withColumn("target", F.explode(F.lit(targets)))
     among_others, size = count_in("everyone") - count_in("own"), F.col("size")
-    evidence = options.agg(F.collect_list(among_others).alias("counts"), F.max(among_others).alias("size"))
+    evidence = options.groupBy(*_FIELD, "label", "target").agg(
+        F.collect_list(among_others).alias("counts"), F.max(among_others).alias("size")
+    )
     likelihood = F.aggregate("counts", F.log(size), lambda total, count: total + F.log(count / size + _UNSEEN))
-    scored = evidence.withColumn("score", F.when(size > 0, F.round(likelihood, 9)))
-    relative = scored.withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*_FIELD))))
-    return relative.groupBy(*_FIELD, "label").agg(
+    return evidence.withColumn("score", F.when(size > 0, F.round(likelihood, 9)))
+
+
+def suggest_mapping(records: DataFrame, field_map: DataFrame) -> DataFrame:
+    """Each raw field with its current ``label``, the ``predicted`` one and the model's ``confidence``."""
+    targets = sorted({EXTRAS, *field_map.agg(F.collect_set("canonical_field")).first()[0]})
+    scored = _scores(materialize(_with_label(_traits(records), field_map)), targets)
+    odds_against_best = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*_FIELD)))
+    fields = scored.withColumn("odds", odds_against_best).groupBy(*_FIELD, "label")
+    return fields.agg(
         F.coalesce(best("target", F.col("score")), F.lit(EXTRAS)).alias("predicted"),
         F.coalesce(1 / F.sum("odds"), F.lit(0.0)).alias("confidence"),
     )

@@ -7,25 +7,33 @@ rules on every earlier week, and learns which of them to follow in each situatio
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillslip.functions import utc
+from tillslip.learning.labels import best
 from tillslip.operators.audits import price_distribution
 from tillslip.operators.marts import OFFER, PRICE
+from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
 
-RULES = ("last_price", "recent_median", "shelf_price", "regular_price", "median_regular_price")
-
+_DEFAULT_RULE = "last price"
 _RECENT = 3
+# Paying more than this share of the shelf price is a standing member discount, and no promotion.
+_PROMOTED_UP_TO = 0.93
+_LONG_PROMOTION_WEEKS = 4
 # A rule replaces the last price only where its backtest wins by this many standard errors.
 _REQUIRED_MARGIN = 2
 
 
+def _by_week() -> WindowSpec:
+    return Window.partitionBy(*OFFER).orderBy("week")
+
+
 def _weeks(staged: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per offer and week, counted from the cutoff, the median price and the last few observations."""
+    """Per offer and week, the median price and the last few observations. Week 0 starts at the cutoff."""
     week = utc.floor_div(F.unix_micros("observed_at") - utc.micros(cutoff), 7 * utc.DAY)
-    priced, key = staged.where(F.col(PRICE) > 0).withColumn("week", week), [*OFFER, "week"]
+    priced, key = staged.where((F.col(PRICE) > 0) & (week <= 0)).withColumn("week", week), [*OFFER, "week"]
     # Spark applies this limit in every task before the shuffle, so a hot offer sends few rows.
     recency = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("observed_at"), F.desc("id")))
     shelf = F.when(F.col("price_rand") > 0, F.col("price_rand")).otherwise(F.col(PRICE))
@@ -36,44 +44,58 @@ def _weeks(staged: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _median(newest_first: Column) -> Column:
-    """The middle one of three values, or the newest of fewer."""
-    return F.when(F.size(newest_first) == _RECENT, F.sort_array(newest_first)[1]).otherwise(newest_first[0]).cast("double")
+    """The middle one of the recent values, or the newest if there are too few."""
+    middle = F.when(F.size(newest_first) == _RECENT, F.sort_array(newest_first)[_RECENT // 2])
+    return F.coalesce(middle, newest_first[0]).cast("double")
 
 
 def _origins(weeks: DataFrame) -> DataFrame:
-    """What was known after each week of history, what each rule makes of it, and how the next week turned out."""
-    by_week = Window.partitionBy(*OFFER).orderBy("week")
-    newest_first = F.sort_array(F.flatten(F.collect_list("recent").over(by_week.rowsBetween(1 - _RECENT, 0))), asc=False)
-    known = weeks.where(F.col("week") <= 0).select(
+    """What was known after each week of history, and how the offer's next week with prices turned out."""
+    observations = F.flatten(F.collect_list("recent").over(_by_week().rowsBetween(1 - _RECENT, 0)))
+    looking_ahead = weeks.select(
         *OFFER,
         "week",
-        F.slice(newest_first, 1, _RECENT).alias("recent"),
-        F.lead("week", default=0).over(by_week).alias("target_week"),
-        F.lead("median_price_rand").over(by_week).alias("actual_price_rand"),
+        F.slice(F.sort_array(observations, asc=False), 1, _RECENT).alias("recent"),
+        F.lead("week", default=0).over(_by_week()).alias("target_week"),
+        F.lead("median_price_rand").over(_by_week()).alias("actual_price_rand"),
     )
-    last, shelf = (F.col("recent")[0][name].cast("double") for name in ("paid", "shelf"))
-    paid_share = last / shelf
-    # Members' prices are a standing discount, so the regular price is the shelf price at the smallest one seen.
-    regular_share = F.coalesce(F.max(F.when(paid_share <= 1, paid_share)).over(by_week), F.lit(1.0))
-    last_unpromoted = F.coalesce(F.max(F.when(paid_share > 0.93, F.col("week"))).over(by_week), F.min("week").over(by_week) - 1)
-    recent_median = _median(F.col("recent.paid"))
-    jump = F.abs(F.log(last / recent_median))
-    situation = F.concat_ws(
-        ", ",
-        F.when(jump == 0, "steady").when(jump < 1, "moved").otherwise("leapt"),
-        F.when(paid_share > 1, "above shelf price").when(paid_share > 0.93, "not promoted").otherwise(
-            F.concat(F.lit("promotion week "), F.least(F.col("target_week") - last_unpromoted, F.lit(4)))
-        ),
-    )
-    proposals = F.array(last, recent_median, shelf, shelf * regular_share, _median(F.col("recent.shelf")) * regular_share)
-    return known.where(F.col("week") < 0).select(
-        *OFFER,
-        F.col("recent")[0]["paid"].alias("last_price_rand"),
-        "actual_price_rand",
-        "target_week",
-        situation.alias("situation"),
-        F.map_from_arrays(F.lit(list(RULES)), proposals).alias("proposals"),
+    paid, shelf = F.col("recent.paid"), F.col("recent.shelf")
+    paid_share = (paid[0] / shelf[0]).cast("double")
+    last_unpromoted = F.max(F.when(paid_share > _PROMOTED_UP_TO, F.col("week"))).over(_by_week())
+    promoted_since = F.coalesce(last_unpromoted + 1, F.min("week").over(_by_week()))
+    features = {
+        "last_price_rand": paid[0],
+        "last_shelf": shelf[0].cast("double"),
+        "median_paid": _median(paid),
+        "median_shelf": _median(shelf),
+        "paid_share": paid_share,
+        "regular_share": F.coalesce(F.max(F.when(paid_share <= 1, paid_share)).over(_by_week()), F.lit(1.0)),
+        "promotion_week": F.least(F.col("target_week") - promoted_since + 1, F.lit(_LONG_PROMOTION_WEEKS)),
+    }
+    return looking_ahead.where(F.col("week") < 0).withColumns(features).drop("recent")
+
+
+def _situation() -> Column:
+    jump, paid_share = F.abs(F.log(F.col("last_price_rand") / F.col("median_paid"))), F.col("paid_share")
+    movement = F.when(jump == 0, "steady").when(jump < 1, "moved").otherwise("leapt")
+    pricing = (
+        F.when(paid_share > 1, "above shelf price")
+        .when(paid_share > _PROMOTED_UP_TO, "not promoted")
+        .otherwise(F.concat(F.lit("promotion week "), "promotion_week"))
     )
+    return F.concat_ws(", ", movement, pricing)
+
+
+def _proposals() -> Column:
+    """Each rule's forecast, by the rule's name."""
+    rules = {
+        _DEFAULT_RULE: F.col("last_price_rand").cast("double"),
+        "recent median": F.col("median_paid"),
+        "shelf price": F.col("last_shelf"),
+        "regular price": F.col("last_shelf") * F.col("regular_share"),
+        "median regular price": F.col("median_shelf") * F.col("regular_share"),
+    }
+    return F.map_from_arrays(F.lit(list(rules)), F.array(*rules.values()))
 
 
 def _best_rules(backtests: DataFrame) -> DataFrame:
@@ -83,10 +105,10 @@ def _best_rules(backtests: DataFrame) -> DataFrame:
         return F.abs(F.log(F.col(price).cast("double") / F.col("actual_price_rand")))
 
     gain = error("last_price_rand") - error("proposal")
-    trials = backtests.select("*", F.explode("proposals").alias("rule", "proposal")).groupBy("situation", "rule")
-    judged = trials.agg(F.round(F.avg(gain) - _REQUIRED_MARGIN * F.stddev(gain) / F.sqrt(F.count("*")), 9).alias("sure_gain"))
-    winners = judged.where(F.col("sure_gain") > 0).groupBy("situation")
-    return winners.agg(F.max_by("rule", F.struct("sure_gain", "rule")).alias("rule"))
+    sure_gain = F.avg(gain) - _REQUIRED_MARGIN * F.stddev(gain) / F.sqrt(F.count("*"))
+    trials = backtests.select("*", F.explode(_proposals()).alias("rule", "proposal"))
+    judged = trials.groupBy("situation", "rule").agg(F.round(sure_gain, 9).alias("gain"))
+    return judged.where(F.col("gain") > 0).groupBy("situation").agg(best("rule", F.col("gain")).alias("rule"))
 
 
 def forecast_prices(staged: DataFrame, cutoff: datetime) -> DataFrame:
@@ -94,8 +116,9 @@ def forecast_prices(staged: DataFrame, cutoff: datetime) -> DataFrame:
 
     Only positive prices count. Nothing observed from the cutoff on influences a forecast.
     """
-    origins = materialize(_origins(_weeks(staged, cutoff)))
+    origins = materialize(_origins(_weeks(staged, cutoff)).withColumn("situation", _situation()))
     in_history = F.col("target_week") < 0
-    ruled = origins.where(~in_history).join(_best_rules(origins.where(in_history)), "situation", "left")
-    forecast = F.col("proposals")[F.coalesce("rule", F.lit(RULES[0]))].alias("forecast_rand")
+    model = materialize(_best_rules(origins.where(in_history)))
+    ruled = lookup(origins.where(~in_history), model, ["situation"], "left")
+    forecast = _proposals()[F.coalesce("rule", F.lit(_DEFAULT_RULE))].alias("forecast_rand")
     return ruled.select("vendor", "product_name", "last_price_rand", "actual_price_rand", forecast)

@@ -18,8 +18,10 @@ def labelled_names(silver: DataFrame, key: str, allow_empty: bool = True) -> Dat
     """Each name with its most frequent text at ``key`` as ``label``, and its ``split``: train, test or unlabelled."""
     label = F.col(key) if allow_empty else F.nullif(key, F.lit(""))
     names = name_attribute(silver, key).groupBy("product_name")
-    labelled = names.agg(best(label, F.when(label.isNotNull(), F.col("rows"))).alias("label"), F.min("first_id").alias("id"))
-    split = F.when(F.col("label").isNull(), "unlabelled").when(F.col("id") % HOLD_OUT_ONE_IN == 0, "test").otherwise("train")
+    commonest = best(label, F.when(label.isNotNull(), F.col("rows")))
+    labelled = names.agg(commonest.alias("label"), F.min("first_id").alias("id"))
+    held_out = F.col("id") % HOLD_OUT_ONE_IN == 0
+    split = F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
     return materialize(labelled.select("product_name", "label", split.alias("split")))
 
 

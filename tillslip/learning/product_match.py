@@ -28,7 +28,7 @@ def _shortenings(names: DataFrame) -> DataFrame:
     spelling = F.aggregate("words", F.lit(0).cast("bigint"), lambda digest, word: digest.bitwiseXOR(F.xxhash64(word)))
     count, nothing = F.size("words"), F.array(F.lit(None).cast("string"))
     droppable = F.when(count > 1, F.concat("words", nothing)).when(count == 1, nothing)
-    shortened = worded.select(*names.columns, spelling.alias("spelling"), "words").withColumn("dropped", F.explode(droppable))
+    shortened = worded.withColumn("spelling", spelling).withColumn("dropped", F.explode(droppable))
     left_out = F.when(F.col("dropped").isNotNull(), F.xxhash64("dropped")).otherwise(0)
     return shortened.withColumn("key", F.col("spelling").bitwiseXOR(left_out)).drop("words")
 

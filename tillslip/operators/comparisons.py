@@ -98,5 +98,6 @@ def area_loyalty_prices(staged: DataFrame) -> DataFrame:
         money.quotient(F.sum(total), F.sum(rows)).alias("avg_price_rand"),
         (F.sum(total * (1 - loyalty / 100)) / F.sum(rows)).alias("avg_net_price_rand"),
     )
-    ranked = averages.withColumn("area_rank", F.rank().over(Window.partitionBy("product_name").orderBy("avg_price_rand")))
+    cheapest_first = Window.partitionBy("product_name").orderBy("avg_price_rand")
+    ranked = averages.withColumn("area_rank", F.rank().over(cheapest_first))
     return ranked.withColumn("avg_price_rand", F.col("avg_price_rand").cast("double"))

@@ -69,7 +69,8 @@ def _extras() -> Column:
 
 def _as_json_object(entries: Column) -> Column:
     members = F.transform(
-        entries, lambda entry: F.concat(strict_json.quote(entry["key"]), F.lit(": "), strict_json.render(entry["value"]))
+        entries,
+        lambda entry: F.concat(strict_json.quote(entry["key"]), F.lit(": "), strict_json.render(entry["value"])),
     )
     return F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))
 
@@ -161,5 +162,6 @@ def extras_fields(records: DataFrame, field_map: DataFrame) -> DataFrame:
 def extend_field_map(field_map: DataFrame, additions: Mapping[str, str]) -> DataFrame:
     """Map further raw fields for every mapped vendor, except where the vendor maps them already."""
     entries = F.map_from_arrays(F.lit(list(additions)), F.lit(list(additions.values())))
-    offered = field_map.select("vendor").distinct().select("*", F.explode(entries).alias("raw_field", "canonical_field"))
+    vendors = field_map.select("vendor").distinct()
+    offered = vendors.select("vendor", F.explode(entries).alias("raw_field", "canonical_field"))
     return field_map.unionByName(offered.join(field_map, ["vendor", "raw_field"], "left_anti"))

@@ -32,7 +32,8 @@ def name_clusters(silver: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) ->
     listings = materialize(coded.withColumn("words", words(name)))
 
     def firsts(key: str) -> DataFrame:
-        return materialize(listings.where(F.size("words") > 0).dropna(subset=key).groupBy(key).agg(F.min("id").alias("id")))
+        linkable = listings.where(F.size("words") > 0).dropna(subset=key)
+        return materialize(linkable.groupBy(key).agg(F.min("id").alias("id")))
 
     def links_to(first: DataFrame) -> DataFrame:
         return lookup(listings, first.withColumnRenamed("id", "other_id"), first.columns[:1]).select("id", "other_id")

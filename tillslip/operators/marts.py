@@ -75,7 +75,8 @@ def price_comparison(staged: DataFrame) -> DataFrame:
 
 def discount_depth(staged: DataFrame) -> DataFrame:
     """How much of each vendor's current range is discounted, and by how much where it is."""
-    offers = latest(staged.withColumn("discount", F.col("price_rand") - F.col("discounted_price_rand")), OFFER, "discount")
+    discount = F.col("price_rand") - F.col("discounted_price_rand")
+    offers = latest(staged.withColumn("discount", discount), OFFER, "discount")
     return offers.groupBy("vendor").agg(
         F.count("*").alias("products_listed"),
         F.count("discount").alias("products_discounted"),

@@ -20,7 +20,13 @@ from tillslip.sources.scratch import materialize
 OverWindow = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: OverWindow, across: OverWindow) -> DataFrame:
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: OverWindow, across: OverWindow
+) -> DataFrame:
     """Calculate along each group in two parts, which the caller then combines.
 
     ``within`` adds running values over an ordered part of a group. ``across`` gets the last row of
@@ -28,7 +34,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within:
     That is null for a first part. The keys must not be null, and ``order`` is unique within a group.
     """
     whole_group = Window.partitionBy(*keys).orderBy(*order)
-    earlier_parts = whole_group.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_parts = _earlier(whole_group)
     hot = hot_keys(rows, keys)
     if not hot.shards:
         whole = within(rows, whole_group)
@@ -39,7 +45,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within:
     sliced = rows.where(hot.is_hot).repartitionByRange(*keys, *order).withColumn("slice_no", F.spark_partition_id())
     # The slices' bounds come from a sample, and would differ from one execution to the next.
     sliced = materialize(within(sliced, in_part).withColumn("ends_part", F.lead("slice_no").over(in_part).isNull()))
-    carried = across(sliced.where("ends_part"), earlier_parts).select(*part, "before").where(F.col("before").isNotNull())
+    carried = across(sliced.where("ends_part"), earlier_parts).select(*part, "before").dropna(subset="before")
     corrected = sliced.join(F.broadcast(carried), part, "left").drop("slice_no", "ends_part")
     return within(rows.where(~hot.is_hot), whole_group).unionByName(corrected, allowMissingColumns=True)
 
@@ -62,7 +68,7 @@ def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         rows,
         keys,
         order,
-        lambda part, window: part.withColumn(name, F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))),
+        lambda part, window: part.withColumn(name, F.max(value).over(_earlier(window))),
         lambda ends, earlier: ends.withColumn("before", F.max(F.greatest(name, value)).over(earlier)),
     )
     return scanned.withColumn(name, F.greatest("before", name)).drop("before")

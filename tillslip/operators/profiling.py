@@ -22,7 +22,8 @@ def field_census(shapes: DataFrame) -> DataFrame:
     """
     whole_record = F.array(F.lit(None))
     typed = shapes.select("vendor", "dt", F.explode(F.concat("shape", whole_record)).alias("typed"))
-    return materialize(typed.groupBy("vendor", "dt", "typed.field", "typed.value_type").agg(F.count("*").alias("records")))
+    groups = typed.groupBy("vendor", "dt", "typed.field", "typed.value_type")
+    return materialize(groups.agg(F.count("*").alias("records")))
 
 
 def _days(census: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def vanished_fields(census: DataFrame, registry: DataFrame, field_map: DataFrame
 
 def payload_shapes(shapes: DataFrame) -> DataFrame:
     """The sets of typed fields that each vendor sends, numbered as versions by first appearance."""
-    typed_names = F.transform(F.sort_array("shape"), lambda typed: F.concat_ws(":", typed["field"], typed["value_type"]))
+    in_name_order = F.sort_array("shape")
+    typed_names = F.transform(in_name_order, lambda typed: F.concat_ws(":", typed["field"], typed["value_type"]))
     # By file first: that needs only numbers per group, which Spark aggregates without sorting.
     in_files = shapes.groupBy("vendor", F.array_join(typed_names, ",").alias("shape"), "dt", "file_name").agg(
         F.count("*").alias("records"), F.min("line_no").alias("line_no")
@@ -128,7 +130,8 @@ def _typed_paths(fields: Column) -> Column:
     def visit(nodes: Column, found: Column) -> Column:
         labels = F.transform(nodes, lambda node: F.concat(strict_json.type_name(node["value"]), node["path"]))
         unopened = F.filter(nodes, lambda node: strict_json.is_nested(node["value"]))
-        return F.struct(F.concat(found, labels).alias("found"), F.flatten(F.transform(unopened, _children)).alias("level"))
+        next_level = F.flatten(F.transform(unopened, _children))
+        return F.struct(F.concat(found, labels).alias("found"), next_level.alias("level"))
 
     nested = F.array_join(F.filter(F.map_values(fields), strict_json.is_nested), "")
     levels = F.sequence(F.lit(0), F.regexp_count(nested, F.lit(r"[\[{]")))

@@ -101,7 +101,8 @@ def wins_bounded() -> RowTest:
 def drift_types_present() -> RowTest:
     """A type change names both types, and a new field its type."""
     kind, no_old, no_new = F.col("kind"), F.col("old_type").isNull(), F.col("new_type").isNull()
-    return RowTest("types_present", "", ((kind == "type_change") & (no_old | no_new)) | ((kind == "new_field") & no_new))
+    lacks_a_type = ((kind == "type_change") & (no_old | no_new)) | ((kind == "new_field") & no_new)
+    return RowTest("types_present", "", lacks_a_type)
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -89,7 +89,8 @@ def name_attribute(silver: DataFrame, key: str) -> DataFrame:
     A product's extras repeat day after day, so each distinct text is parsed only once.
     """
     extras = F.col("extras")
-    texts = silver.dropna(subset="product_name").groupBy("product_name", F.when(may_hold(extras, key), extras).alias("extras"))
+    worth_parsing = F.when(may_hold(extras, key), extras).alias("extras")
+    texts = silver.dropna(subset="product_name").groupBy("product_name", worth_parsing)
     parsed = with_extras(texts.agg(F.count("*").alias("rows"), F.min("id").alias("first_id")), key)
     values = parsed.groupBy("product_name", strict_json.string_value(F.col(key)).alias(key))
     return values.agg(F.sum("rows").alias("rows"), F.min("first_id").alias("first_id"))

@@ -58,7 +58,8 @@ def switching_savings(offers: DataFrame) -> DataFrame:
         )
 
     dearer = F.col("shared_products") - F.col("equal_products") - cheaper
-    there, back = direction("vendor", "rival", cheaper, net, best), direction("rival", "vendor", dearer, -net, best - net)
+    there = direction("vendor", "rival", cheaper, net, best)
+    back = direction("rival", "vendor", dearer, -net, best - net)
     return duels.where(F.col("vendor") != F.col("rival")).select(F.inline(F.array(there, back)))
 
 

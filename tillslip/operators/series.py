@@ -133,7 +133,9 @@ def assortment_changes(silver: DataFrame) -> DataFrame:
     )
     months = _with_continuity(groups, "month").groupBy("vendor", "month")
     ranges = months.agg(
-        F.sum("products").alias("products"), _sum_continued("products").alias("kept"), F.sum("exclusive").alias("exclusive")
+        F.sum("products").alias("products"),
+        _sum_continued("products").alias("kept"),
+        F.sum("exclusive").alias("exclusive"),
     )
     products, kept = F.col("products"), F.col("kept")
     products_before = F.lag(products, default=0).over(Window.partitionBy("vendor").orderBy("month"))

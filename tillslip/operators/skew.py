@@ -58,7 +58,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float, error: float)
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("rows").alias("total")
     )
     top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported))
-    return merged.select(top.alias("value", "rows"), "total").where(F.col("rows") >= (share - error / 2) * F.col("total"))
+    is_frequent = F.col("rows") >= (share - error / 2) * F.col("total")
+    return merged.select(top.alias("value", "rows"), "total").where(is_frequent)
 
 
 class HotKeys(NamedTuple):

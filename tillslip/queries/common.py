@@ -20,7 +20,9 @@ def new_lake(spark: SparkSession, data_dir: str, *starting_from: str) -> tuple[I
 
 def tally(keys: Sequence[str], *sources: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
     """Named aggregates of several tables side by side, zero where a table lacks a key."""
-    counted = (rows.groupBy(*keys).agg(*(value.alias(name) for name, value in figures.items())) for rows, figures in sources)
+    counted = (
+        rows.groupBy(*keys).agg(*(value.alias(name) for name, value in figures.items())) for rows, figures in sources
+    )
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)
     names = stacked.columns[len(keys) :]
     return stacked.groupBy(*keys).agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in names))

@@ -39,7 +39,9 @@ def crawl_schedule(spark: SparkSession, data_dir: str, delay: timedelta = DEFAUL
     return pace(requests, delay).select("request_id", "run_date", "host", "slot", "planned_at", "wait_seconds")
 
 
-def polite_crawl_plan(spark: SparkSession, data_dir: str, agent: str = AGENT, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
+def polite_crawl_plan(
+    spark: SparkSession, data_dir: str, agent: str = AGENT, delay: timedelta = DEFAULT_DELAY
+) -> DataFrame:
     """The stored plan of every run: forbidden requests blocked, and the others spaced out per host."""
     inputs, lake = new_lake(spark, data_dir)
     plan_crawl(lake, inputs.crawl_requests, inputs.robots_files, agent, delay)

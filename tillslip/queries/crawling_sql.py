@@ -42,7 +42,8 @@ _REQUESTS = """requests as (
 def _decisions(wanted: str) -> str:
     return f"""decided as (
     select wanted.*, case when host is null then 'bad_url' when status in (401, 403) then 'forbidden'
-        when status between 400 and 499 then 'no_file' when coalesce(status, 0) not between 200 and 299 then 'unreachable'
+        when status between 400 and 499 then 'no_file'
+        when coalesce(status, 0) not between 200 and 299 then 'unreachable'
         else coalesce((
             select arg_min(if(allow, 'allow_rule', 'disallow_rule'), rule_no) from rules
             where rules.host = wanted.host and rules.run_date = wanted.run_date
@@ -65,7 +66,8 @@ paced as (
     from paced join queue using (run_date, host) where queue.slot = paced.slot + 1
 ),
 schedule as (
-    select request_id, run_date, host, slot, planned_at, (epoch_us(planned_at) - epoch_us(requested_at)) / 1e6 as wait_seconds
+    select request_id, run_date, host, slot, planned_at,
+        (epoch_us(planned_at) - epoch_us(requested_at)) / 1e6 as wait_seconds
     from paced
 )"""
 

@@ -16,7 +16,9 @@ select {POSITION}, coalesce(drift_fields, []) as schema_drift_fields from record
 
 REGISTRY_STATE = f"""
 with {BRONZE_RECORDS}, {FIELDS},
-last_seen as (select vendor, field, last(value_type order by dt, file_name, line_no) as last_type from fields group by all)
+last_seen as (
+    select vendor, field, last(value_type order by dt, file_name, line_no) as last_type from fields group by all
+)
 select vendor, field, coalesce(last_type, registry.known_type) as known_type,
     case when registry.known_type is null then 'added' when last_type <> registry.known_type then 'changed'
         else 'same' end as state
@@ -33,7 +35,10 @@ group by vendor, field, value_type
 
 RENAME_CANDIDATES = f"""
 with {BRONZE_RECORDS}, {FIELDS},
-days as (select vendor, dt, count(*) as total, row_number() over (partition by vendor order by dt) as day_no from records group by vendor, dt),
+days as (
+    select vendor, dt, count(*) as total, row_number() over (partition by vendor order by dt) as day_no
+    from records group by vendor, dt
+),
 presence as (
     select vendor, field, dt, day_no, count(*) >= total / 2 as common from fields join days using (vendor, dt)
     group by vendor, field, dt, day_no, total
@@ -67,7 +72,8 @@ shaped as (
         row_number() over (partition by vendor order by dt, file_name, line_no) as record_no
     from records left join fields using ({POSITION}) group by {POSITION}
 )
-select vendor, shape, row_number() over (partition by vendor order by min(record_no)) as version_no, count(*) as records,
+select vendor, shape, row_number() over (partition by vendor order by min(record_no)) as version_no,
+    count(*) as records,
     min(dt) as first_dt, max(dt) as last_dt
 from shaped group by vendor, shape
 """

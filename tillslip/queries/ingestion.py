@@ -74,7 +74,8 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ingest.quarantine(lake, read)
     numbered = with_row_number(read.drop("text"), ["vendor", "dt"], in_folder, "seq")
-    return numbered.select("vendor", "dt", "seq", F.coalesce("reason", F.lit("ok")).alias("status"), "scraped_at", "fields")
+    status = F.coalesce("reason", F.lit("ok")).alias("status")
+    return numbered.select("vendor", "dt", "seq", status, "scraped_at", "fields")
 
 
 def harmonize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,12 +176,18 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumnRenamed("dt", "run_date")
 
 
-def backfill_range(spark: SparkSession, data_dir: str, start: date = BACKFILL_START, end: date = BACKFILL_END) -> DataFrame:
+def backfill_range(
+    spark: SparkSession, data_dir: str, start: date = BACKFILL_START, end: date = BACKFILL_END
+) -> DataFrame:
     """Replay a range of days into empty silver, twice, and count per vendor and day what is stored once."""
     inputs, lake = new_lake(spark, data_dir, "schema_registry")
     for _ in range(2):
         ingest.backfill(lake, inputs.field_map, start, end, inputs.bronze_lines)
-    in_silver = {"silver_rows": F.count("*"), "priced_rows": F.count("price_rand"), "price_sum": money.total("price_rand")}
+    in_silver = {
+        "silver_rows": F.count("*"),
+        "priced_rows": F.count("price_rand"),
+        "price_sum": money.total("price_rand"),
+    }
     return tally(
         ["vendor", "observed_at"],
         (lake.silver.read(), in_silver),
@@ -225,8 +232,14 @@ def publish_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = new_lake(spark, data_dir)
     warehouse = Warehouse.configured(spark)
     publish.publish(lake, warehouse, inputs.product_price, inputs.schema_drift_log)
-    prices, events = (warehouse.read(name).withColumn("source", F.lit(name)) for name in (publish.PRICES, publish.DRIFT_LOG))
-    published = {"published": F.count("*"), "generated_ids": F.count_distinct("id"), "price_sum": money.total("price_rand")}
+    prices, events = (
+        warehouse.read(name).withColumn("source", F.lit(name)) for name in (publish.PRICES, publish.DRIFT_LOG)
+    )
+    published = {
+        "published": F.count("*"),
+        "generated_ids": F.count_distinct("id"),
+        "price_sum": money.total("price_rand"),
+    }
     return tally(
         ["source", "vendor"],
         (prices.unionByName(events, allowMissingColumns=True), published),

@@ -40,7 +40,8 @@ where not {is_blank("line")}
 HARMONIZED_RECORDS = f"""
 with {BRONZE_RECORDS}, {FIELDS}, {harmonized()}, {EXTRAS},
 kept as (
-    select {POSITION}, json_group_object(extra_key, extra_value)::varchar as object, list(extra_key order by extra_key) as keys
+    select {POSITION}, json_group_object(extra_key, extra_value)::varchar as object,
+        list(extra_key order by extra_key) as keys
     from extras group by {POSITION}
 )
 select {POSITION}, product_name, price_rand, discounted_price_rand, original_price_rand,
@@ -59,7 +60,8 @@ where canonical_field in ('price_rand', 'discounted_price_rand', 'original_price
 
 EXTRAS_FIELDS = f"""
 with {BRONZE_RECORDS}, {FIELDS}, {EXTRAS}
-select {POSITION}, extra_key, folded, extra_type as value_type, if(extra_type in ('str', 'bool'), text, null) as text_value,
+select {POSITION}, extra_key, folded, extra_type as value_type,
+    if(extra_type in ('str', 'bool'), text, null) as text_value,
     if(extra_type in ('int', 'float'), number, null)::double as number_value
 from extras
 """
@@ -103,7 +105,8 @@ _IN_RANGE = "dt between date '2025-03-27' and date '2025-04-18'"
 BACKFILL_COUNTS = f"""
 with {BRONZE_RECORDS}, {FIELDS}, {harmonized()}, {drift_events(condition=_IN_RANGE)}
 select vendor, observed_at, count(*) filter (fits) as silver_rows, count(*) filter (not fits) as quarantined,
-    count(price_rand) filter (fits) as priced_rows, coalesce(sum(price_rand) filter (fits), 0)::decimal(28,2) as price_sum,
+    count(price_rand) filter (fits) as priced_rows,
+    coalesce(sum(price_rand) filter (fits), 0)::decimal(28,2) as price_sum,
     coalesce(sum(len(drift_fields)), 0)::bigint as drift_events
 from harmonized left join drifted using ({POSITION})
 where {_IN_RANGE}

@@ -15,7 +15,8 @@ def is_blank(text: str) -> str:
 def strict_json(text: str) -> str:
     """The text as JSON, or null. DuckDB alone would also accept NaN, infinity and trailing commas."""
     outside_strings = rf"""regexp_replace({text}, '"(?:[^"\\]|\\.)*"', '""', 'g')"""
-    return rf"if(json_valid({text}) and not regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[]}}]'), {text}, null)::json"
+    is_lenient = rf"regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[]}}]')"
+    return f"if(json_valid({text}) and not {is_lenient}, {text}, null)::json"
 
 
 def type_name(value: str) -> str:
@@ -48,7 +49,8 @@ records as (
 # A feed row's record_id stands in for its position.
 FEED_RECORDS = f"""records as (
     select * from (
-        select vendor, run_date as dt, '' as file_name, record_id as line_no, {strict_json("payload")} as payload from vendor_feed
+        select vendor, run_date as dt, '' as file_name, record_id as line_no, {strict_json("payload")} as payload
+        from vendor_feed
     ) where json_type(payload) = 'OBJECT'
 )"""
 
@@ -57,7 +59,8 @@ FIELDS = f"""fields as (
         case when value_type in ('int', 'float') then text
             when value_type = 'bool' then if(text = 'true', '1', '0')
             when value_type = 'str' then nullif(regexp_extract(
-                {trimmed("replace(replace(text, 'R', ''), ',', '')")}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'
+                {trimmed("replace(replace(text, 'R', ''), ',', '')")},
+                '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'
             ), '') end as number
     from (select {POSITION}, unnest({members("payload")}, max_depth := 2) from records)
 )"""
@@ -82,14 +85,16 @@ def harmonized(name: str = "harmonized", field_map: str = "field_map") -> str:
 
 
 EXTRAS = f"""targeted as (
-    select * from fields left join (select vendor, raw_field as field, canonical_field from field_map) using (vendor, field)
+    select * from fields
+    left join (select vendor, raw_field as field, canonical_field from field_map) using (vendor, field)
 ),
 extras as (
     select {POSITION}, coalesce(canonical_field, field) as extra_key, canonical_field is not null as folded,
         if(folded, if(number is null, 'NoneType', 'float'), value_type) as extra_type, text, number,
         if(folded, coalesce(to_json(number::double), 'null'::json), value) as extra_value
     from targeted
-    where coalesce(canonical_field, '') not in ('product_name', 'price_rand', 'discounted_price_rand', 'original_price_rand')
+    where canonical_field is null
+        or canonical_field not in ('product_name', 'price_rand', 'discounted_price_rand', 'original_price_rand')
     qualify row_number() over (partition by {POSITION}, extra_key order by folded, place desc) = 1
 )"""
 

@@ -3,7 +3,8 @@
 from tillslip.queries.json_sql import BRONZE_RECORDS, FIELDS, POSITION, harmonized, is_blank
 
 ARCHIVED_DAYS = f"""
-select vendor, dt, count(distinct file_name) as source_files, count(*) as lines, sum(length(line))::bigint as characters,
+select vendor, dt, count(distinct file_name) as source_files, count(*) as lines,
+    sum(length(line))::bigint as characters,
     first(line order by file_name, line_no) as first_line, last(line order by file_name, line_no) as last_line
 from bronze_lines where not {is_blank("line")} group by vendor, dt
 """

@@ -128,7 +128,8 @@ built(attempt, model, row_count, failed_tests) as (
         coalesce(bool_or(not listed)::int + bool_or(not known)::int + bool_or(not typed)::int, 0)
     from attempts left join events on attempt = 1 or (listed and known and typed) group by attempt
 )
-select attempt, model, case when failed_tests = 0 then 'pass' when failed_tests > 0 then 'fail' else 'skipped' end as status,
+select attempt, model,
+    case when failed_tests = 0 then 'pass' when failed_tests > 0 then 'fail' else 'skipped' end as status,
     row_count, failed_tests
 from built
 """
@@ -154,7 +155,8 @@ closes as (
 PRICE_INTERVALS = f"""
 with {CLOSES},
 islands as (
-    select *, close_no - row_number() over (partition by vendor, product_name, effective_price_rand order by price_date) as island
+    select *,
+        close_no - rank() over (partition by vendor, product_name, effective_price_rand order by price_date) as island
     from closes
 ),
 runs as (

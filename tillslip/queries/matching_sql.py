@@ -29,7 +29,7 @@ reachable(product_name, name) as (
     select name, name from names
     union select product_name, other from reachable join links using (name)
 ),
-clusters as (select product_name, min(name) as cluster_name, count(*) as cluster_size from reachable group by product_name)"""
+clusters as (select product_name, min(name) as cluster_name, count(*) as cluster_size from reachable group by all)"""
 
 SIMILAR_NAMES = f"with {_SIMILAR} select * from alike"
 
@@ -43,6 +43,7 @@ offers as (
 )
 select cluster_name, vendor, product_name, effective_price_rand,
     min(effective_price_rand) over (partition by cluster_name) as cheapest_price_rand,
-    effective_price_rand - cheapest_price_rand as premium_over_cheapest_rand, count(*) over (partition by cluster_name) as vendors
+    effective_price_rand - cheapest_price_rand as premium_over_cheapest_rand,
+    count(*) over (partition by cluster_name) as vendors
 from offers
 """

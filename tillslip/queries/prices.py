@@ -32,7 +32,9 @@ def vendor_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rivalry.vendor_price_levels(marts.latest_offers(_staged(spark, data_dir)))
 
 
-def vendor_position_history(spark: SparkSession, data_dir: str, first: datetime = FIRST_MONDAY, weeks: int = 14) -> DataFrame:
+def vendor_position_history(
+    spark: SparkSession, data_dir: str, first: datetime = FIRST_MONDAY, weeks: int = 14
+) -> DataFrame:
     """The vendor ranking as it was known at the start of each week, before late rows arrived."""
     return comparisons.vendor_position_history(_staged(spark, data_dir), first, weeks)
 

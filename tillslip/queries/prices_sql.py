@@ -7,7 +7,8 @@ PRICE_DASHBOARD = f"""
 with {OFFERS},
 products as (
     select product_name, count(*) as vendors, min(vendor) filter (premium_over_cheapest_rand = 0) as cheapest_vendor,
-        count(*) filter (premium_over_cheapest_rand = 0) as tied_vendors, min(effective_price_rand) as cheapest_price_rand,
+        count(*) filter (premium_over_cheapest_rand = 0) as tied_vendors,
+        min(effective_price_rand) as cheapest_price_rand,
         min(effective_price_rand) filter (premium_over_cheapest_rand > 0) as next_price_rand,
         max(effective_price_rand) as dearest_price_rand, max(premium_over_cheapest_rand) as max_saving_rand
     from compared group by product_name
@@ -39,7 +40,8 @@ known as (
     qualify row_number() over (partition by as_of, product_name, vendor order by observed_at desc, id desc) = 1
 ),
 compared as (
-    select *, effective_price_rand - min(effective_price_rand) over (partition by as_of, product_name) as premium from known
+    select *, effective_price_rand - min(effective_price_rand) over (partition by as_of, product_name) as premium
+    from known
 )
 select as_of, vendor, count(*) as products_listed, count(*) filter (premium = 0) as times_as_cheapest,
     {cents_mean("premium", "decimal(11,2)")} as avg_premium_over_cheapest_rand,
@@ -51,11 +53,12 @@ PRICE_CHANGES = f"""
 with {CLOSES}
 select later.vendor, later.product_name, later.price_date, earlier.price_date as previous_date,
     earlier.effective_price_rand as old_price_rand, later.effective_price_rand as new_price_rand,
-    new_price_rand - old_price_rand as change_rand, if(old_price_rand > 0, new_price_rand / old_price_rand, null) as ratio,
+    new_price_rand - old_price_rand as change_rand,
+    if(old_price_rand > 0, new_price_rand / old_price_rand, null) as ratio,
     if(later.price_rand <> earlier.price_rand, 'shelf', 'discount') as cause
 from closes later
 join closes earlier
-    on earlier.vendor = later.vendor and earlier.product_name = later.product_name and earlier.close_no = later.close_no - 1
+    on (earlier.vendor, earlier.product_name, earlier.close_no) = (later.vendor, later.product_name, later.close_no - 1)
 where earlier.effective_price_rand <> later.effective_price_rand
 """
 
@@ -85,7 +88,8 @@ labelled as (
 select case grouping(period, trade, seller) when 0 then 'vendor_month' when 1 then 'segment_month'
         when 3 then 'month' else 'total' end as level,
     coalesce(trade, 'ALL') as segment, coalesce(seller, 'ALL') as vendor, coalesce(period, 'ALL') as month,
-    count(*) as observation_count, count(distinct product_name) as products, count(discounted_price_rand) as discounted_rows,
+    count(*) as observation_count, count(distinct product_name) as products,
+    count(discounted_price_rand) as discounted_rows,
     {cents_mean("effective_price_rand")} as avg_effective_price_rand,
     min(effective_price_rand) as min_effective_price_rand, max(effective_price_rand) as max_effective_price_rand
 from labelled group by rollup (period, trade, seller) having count(*) > 0
@@ -104,7 +108,8 @@ links as (
         coalesce(geomean(later.effective_price_rand / earlier.effective_price_rand), 1) as link
     from weekly later
     left join weekly earlier
-        on earlier.vendor = later.vendor and earlier.product_name = later.product_name and earlier.week_no = later.week_no - 1
+        on earlier.vendor = later.vendor and earlier.product_name = later.product_name
+        and earlier.week_no = later.week_no - 1
     group by all
 )
 select *, 100 * product(link) over (partition by vendor order by week_start) as price_index from links
@@ -131,7 +136,8 @@ sized as (
         ' ' || lower(product_name) || ' ', '(?s).*{SPACE}(?:([0-9]+)x)?([0-9]+(?:\.[0-9]+)?) ?(g|kg|ml|l|pk){SPACE}',
         ['packs', 'number', 'written']
     ) as size, nullif(
-        coalesce(try_cast(size['packs'] as double), 1) * try_cast(size['number'] as double) / if(size['written'] in ('g', 'ml'), 1000, 1), 0
+        coalesce(try_cast(size['packs'] as double), 1) * try_cast(size['number'] as double)
+            / if(size['written'] in ('g', 'ml'), 1000, 1), 0
     ) as quantity
     from offers
 )
@@ -153,7 +159,8 @@ visits as (
 select shop_area, product_name, count(*) as observations, count(distinct vendor) as vendors,
     count(*) filter (loyalty > 0) as loyalty_rows, avg(effective_price_rand) as avg_price_rand,
     avg(effective_price_rand * (1 - loyalty / 100)) as avg_net_price_rand,
-    rank() over (partition by product_name order by (sum(effective_price_rand) * 100)::bigint / count(*))::int as area_rank
+    rank() over (partition by product_name order by (sum(effective_price_rand) * 100)::bigint / count(*))::int
+        as area_rank
 from visits where shop_area is not null group by shop_area, product_name
 """
 
@@ -171,7 +178,8 @@ ranges as (
         coalesce(lag(names) over (partition by vendor order by month), []) as names_before
     from listings group by vendor, month
 )
-select vendor, month, len(names) as products, len(list_intersect(names, names_before)) as kept, products - kept as added,
+select vendor, month, len(names) as products, len(list_intersect(names, names_before)) as kept,
+    products - kept as added,
     len(names_before) - kept as dropped, exclusive
 from ranges
 """

@@ -50,7 +50,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_layers(inputs.bronze_lines, inputs.field_map, inputs.product_price)
 
 
-def dq_not_null(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("product_name", "price_rand")) -> DataFrame:
+def dq_not_null(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("product_name", "price_rand")
+) -> DataFrame:
     """The silver rows that lack a required value, and so miss every mart."""
     missing = quality.missing_values(Inputs(spark, data_dir).product_price, columns)
     return missing.select("id", "column_name", "vendor", "observed_at")

@@ -5,7 +5,7 @@ from tillslip.queries.json_sql import BRONZE_RECORDS, FIELDS, POSITION, extras_m
 
 _UNKNOWN_VENDOR = "vendor not in (select vendor from vendor_connectors)"
 _UNKNOWN_KIND = "kind not in ('new_field', 'type_change')"
-_LACKS_TYPES = "(kind = 'type_change' and old_type is null) or (kind in ('new_field', 'type_change') and new_type is null)"
+_LACKS_TYPES = f"(kind = 'type_change' and old_type is null) or (not {_UNKNOWN_KIND} and new_type is null)"
 
 _MODELS = {
     "stg_product_price": (marts_sql.STAGED_PRICES, "product_name, price_rand, effective_price_rand"),
@@ -18,7 +18,8 @@ _TESTS_OF_EVERY_MODEL = " union all ".join(
     f"""
     select '{model}', 'not_null', name, value
     from (unpivot (select count(*) - count(columns(*)) as "\\0" from (select {required} from {model})) on columns(*))
-    union all select '{model}', 'accepted_values', 'vendor', count(distinct vendor) from {model} where {_UNKNOWN_VENDOR}"""
+    union all
+    select '{model}', 'accepted_values', 'vendor', count(distinct vendor) from {model} where {_UNKNOWN_VENDOR}"""
     for model, (_, required) in _MODELS.items()
 )
 
@@ -33,7 +34,8 @@ results(model, test, column_name, failures) as (
     union all select 'price_trend', 'unique', 'trend_key', count(*)
         from (select 1 from price_trend group by trend_key having count(*) > 1)
     union all select 'price_trend', 'consistent', '', count(*) from price_trend
-        where observation_count < 1 or avg_effective_price_rand not between min_effective_price_rand and max_effective_price_rand
+        where observation_count < 1
+            or avg_effective_price_rand not between min_effective_price_rand and max_effective_price_rand
     union all select 'vendor_position', 'unique', 'vendor', count(*)
         from (select 1 from vendor_position group by vendor having count(*) > 1)
     union all select 'vendor_position', 'is_fraction', 'cheapest_win_share', count(*)
@@ -42,7 +44,8 @@ results(model, test, column_name, failures) as (
         from vendor_position where discounted_share not between 0 and 1
     union all select 'vendor_position', 'wins_bounded', '', count(*)
         from vendor_position where times_as_cheapest > products_listed
-    union all select 'drift_summary', 'accepted_values', 'kind', count(distinct kind) from drift_summary where {_UNKNOWN_KIND}
+    union all select 'drift_summary', 'accepted_values', 'kind', count(distinct kind)
+        from drift_summary where {_UNKNOWN_KIND}
     union all select 'drift_summary', 'types_present', '', count(*) from drift_summary where {_LACKS_TYPES}
 )
 select *, if(failures = 0, 'pass', 'fail') as status from results
@@ -86,7 +89,9 @@ from islands group by vendor, island
 
 LINE_FATES = f"""
 with {BRONZE_RECORDS}, {FIELDS}, {harmonized()},
-loaded as (select vendor, (observed_at at time zone 'UTC')::date as dt, count(*) as silver_rows from product_price group by all)
+loaded as (
+    select vendor, (observed_at at time zone 'UTC')::date as dt, count(*) as silver_rows from product_price group by all
+)
 select vendor, dt, count(distinct file_name) as files, count(*) as lines, count(*) filter ({is_blank("line")}) as blank,
     count(*) filter (fits is null) - blank as corrupt, count(*) filter (not fits) as oversize,
     count(*) filter (fits and product_name is null) as no_name,
@@ -104,7 +109,8 @@ union all select id, 'price_rand', vendor, observed_at from product_price where
 
 TIED_OBSERVATIONS = f"""
 with {marts_sql.STAGED}
-select product_name, vendor, observed_at, count(*) as row_count, count(distinct effective_price_rand) as distinct_prices,
+select product_name, vendor, observed_at, count(*) as row_count,
+    count(distinct effective_price_rand) as distinct_prices,
     min(effective_price_rand) as min_price_rand, max(effective_price_rand) as max_price_rand,
     count(distinct ingested_at) as loads
 from staged group by all having row_count > 1
@@ -125,7 +131,8 @@ IMPROPER_FRACTIONS = f"""
 with measures(id, measure, vendor, offending_value) as (
     select id, 'discount_share', vendor, (price_rand - discounted_price_rand) / nullif(price_rand, 0) from product_price
     union all
-    select id, 'loyalty_share', vendor, {extras_member("loyalty_discount_pct", "int", "float")}::double / 100 from product_price
+    select id, 'loyalty_share', vendor, {extras_member("loyalty_discount_pct", "int", "float")}::double / 100
+    from product_price
 )
 select * from measures where offending_value < 0 or offending_value > 1
 """

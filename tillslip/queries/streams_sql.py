@@ -35,11 +35,13 @@ select {POSITION}, field, kind, old_type, new_type from events
 
 LOAD_GAPS = """
 with silences as (
-    select vendor, ingested_at as silent_from, lead(ingested_at) over (partition by vendor order by ingested_at) as resumed_at,
+    select vendor, ingested_at as silent_from,
+        lead(ingested_at) over (partition by vendor order by ingested_at) as resumed_at,
         epoch_us(coalesce(resumed_at, max(ingested_at) over ())) - epoch_us(ingested_at) as micros
     from (select distinct vendor, ingested_at from product_price)
 )
-select vendor, silent_from, resumed_at, micros // 1000000 as silent_seconds, if(micros > 48 * 3.6e9, 'error', 'warn') as severity
+select vendor, silent_from, resumed_at, micros // 1000000 as silent_seconds,
+    if(micros > 48 * 3.6e9, 'error', 'warn') as severity
 from silences where micros > 24 * 3.6e9
 """
 

@@ -159,7 +159,9 @@ class Table:
                 self.replace_partitions(combine(self.read(touched), updates), touched, batch, audit)
         return measured["rows"]
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None, audit: Audit | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None, audit: Audit | None = None
+    ) -> int:
         """Replace the stored rows that share their keys with any of these rows, and keep the others.
 
         The keys must decide a row's partition.
@@ -193,7 +195,9 @@ class Table:
         folders = {label: f"{folder}/{layout[0]}={label}" if layout else folder for label in measured["partitions"]}
         return _Written(measured["rows"], folders, {name: measured[name] for name in self._marks})
 
-    def _publish(self, manifest: _Manifest, written: _Written, batch: Batch | None = None, audit: Audit | None = None) -> int:
+    def _publish(
+        self, manifest: _Manifest, written: _Written, batch: Batch | None = None, audit: Audit | None = None
+    ) -> int:
         for label, folder in written.folders.items():
             manifest.folders.setdefault(label, []).append(folder)
         for name, value in written.marks.items():

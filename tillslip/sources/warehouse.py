@@ -32,7 +32,9 @@ _DERBY = Dialect("CLOB", "TIMESTAMP", 2)
 class Warehouse:
     """The database at ``url``, used through at most ``connections`` at a time."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})

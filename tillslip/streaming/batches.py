@@ -17,7 +17,9 @@ Job = Callable[[DataFrame], DataStreamWriter]
 _MARKS_PER_DELIVERY = 100
 
 
-def each_batch(lake: Lake, name: str, stream: DataFrame, process: Callable[[DataFrame, Batch], object]) -> DataStreamWriter:
+def each_batch(
+    lake: Lake, name: str, stream: DataFrame, process: Callable[[DataFrame, Batch], object]
+) -> DataStreamWriter:
     """A writer that hands the new or changed rows to ``process``. The caller picks a trigger and starts it.
 
     After a stop, Spark delivers the unfinished batch again under the same number. Passing the
@@ -28,7 +30,8 @@ def each_batch(lake: Lake, name: str, stream: DataFrame, process: Callable[[Data
         with scratch_scope(lake.spark):
             process(rows, Batch(name, number))
 
-    return stream.writeStream.outputMode("update").option("checkpointLocation", lake.checkpoint_path(name)).foreachBatch(run)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", lake.checkpoint_path(name))
+    return writer.foreachBatch(run)
 
 
 def file_stream(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:

@@ -32,8 +32,14 @@ def feed_quality(
     counted = judged.groupBy("vendor", F.window("fetched_at", length, slide)).agg(
         F.count("*").alias("feed_rows"), *(F.count_if(name).alias(name) for name in verdicts)
     )
-    windows = counted.withColumns({"window_start": F.col("window.start"), "usable_share": F.col("usable") / F.col("feed_rows")})
-    return each_batch(lake, "feed_quality", windows, lambda rows, _: lake.feed_quality.upsert(rows, ["vendor", "window_start"]))
+    windows = counted.withColumns(
+        {"window_start": F.col("window.start"), "usable_share": F.col("usable") / F.col("feed_rows")}
+    )
+
+    def process(changed: DataFrame, batch: Batch) -> None:
+        lake.feed_quality.upsert(changed, ["vendor", "window_start"])
+
+    return each_batch(lake, "feed_quality", windows, process)
 
 
 def load_gaps(lake: Lake, silver: DataFrame) -> DataStreamWriter:
