@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.samples import frame, tuples
 from tillslip.sources import scratch
 from tillslip.sources.files import Files
-from tillslip.sources.table import Batch, Partitioning, Table
+from tillslip.sources.table import Batch, Partitioning, Table, hash_buckets
 
 SCHEMA = "id bigint, text string"
 
@@ -76,6 +76,12 @@ def test_a_failed_write_audit_or_publish_leaves_the_last_version(table, rows, mo
     assert tuples(table.read()) == [(3, "next")]
 
 
+def test_a_table_is_not_opened_with_another_number_of_buckets(spark, rows, tmp_path):
+    Table(spark, str(tmp_path), SCHEMA, hash_buckets("id", 4)).append(rows((1, "a")))
+    with pytest.raises(ValueError, match="bucket_of_4"):
+        Table(spark, str(tmp_path), SCHEMA, hash_buckets("id", 8)).upsert(rows((1, "b")), ["id"])
+
+
 def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def stored_file():
         return Path(urlsplit(scratch.materialize(spark.range(1)).inputFiles()[0]).path)

@@ -153,7 +153,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillslip", description=__doc__)
     parser.add_argument("--lake", required=True, help="root folder of the lakehouse")
-    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of new tables keyed by product")
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of the tables keyed by product")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, names in _COMMANDS.items():
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)

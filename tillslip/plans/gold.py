@@ -46,13 +46,24 @@ def staging_view(silver: DataFrame) -> DataFrame:
     return silver.sparkSession.table(STAGING)
 
 
+def in_display_order(model: str, rows: DataFrame) -> DataFrame:
+    """A mart's rows as people read them. They are stored unsorted, which spares each build a global sort."""
+    order = {
+        COMPARISON: ["product_name", PRICE],
+        TREND: ["price_date", "vendor"],
+        POSITION: [F.desc("times_as_cheapest"), f"avg_{PREMIUM}"],
+        DRIFT: [F.desc("detected_at")],
+    }
+    return rows.orderBy(*order[model])
+
+
 def register_views(lake: Lake) -> None:
     """Make the lake's sources and models, as published now, available to SQL by name."""
     staging_view(lake.silver.read())
     for name in SOURCES:
         lake.source(name).read().createOrReplaceTempView(name)
     for model, table in _mart_tables(lake).items():
-        table.read().createOrReplaceTempView(model)
+        in_display_order(model, table.read()).createOrReplaceTempView(model)
 
 
 def _mart_tables(lake: Lake) -> dict[str, Table]:

@@ -40,12 +40,13 @@ class Partitioning:
 
 def hash_buckets(column: str, count: int) -> Partitioning:
     """Sorted within its bucket, a key can be looked up by Parquet's statistics as by an index."""
-    return Partitioning("bucket", F.pmod(F.xxhash64(column), F.lit(count)), [column])
+    return Partitioning(f"bucket_of_{count}", F.pmod(F.xxhash64(column), F.lit(count)), [column])
 
 
 @dataclass
 class _Manifest:
     version: int = 0
+    layout: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     adopted: str | None = None
     replaced_in_adopted: list[str] = field(default_factory=list)
@@ -88,6 +89,7 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
+        self._layout = [partitioning.name] if partitioning else []
         self._label = partitioning.value.cast("string") if partitioning else F.lit("")
         self._marks = {name: F.max(value) for name, value in (marks or {}).items()}
         self._files = Files(spark, path)
@@ -183,16 +185,17 @@ class Table:
         return rows.selectExpr(*self.schema.names).to(self.schema)
 
     def _write(self, rows: DataFrame, clustered: bool = False) -> _Written:
-        folder, rows, layout = f"data-{uuid4().hex}", self._conform(rows), []
+        folder, rows = f"data-{uuid4().hex}", self._conform(rows)
+        before_label = folder
         if self.partitioning:
             name = self.partitioning.name
-            rows, layout = rows.withColumn(name, self.partitioning.value), [name]
+            rows, before_label = rows.withColumn(name, self.partitioning.value), f"{folder}/{name}="
             if not clustered:
                 # Rebalancing merges small partitions into few files and splits large ones over many tasks.
                 rows = rows.hint("rebalance", name).sortWithinPartitions(name, *self.partitioning.order)
-        metrics = {"partitions": F.collect_set(self._label), **self._marks}
-        measured = write_parquet(rows, f"{self.path}/{folder}", layout, metrics)
-        folders = {label: f"{folder}/{layout[0]}={label}" if layout else folder for label in measured["partitions"]}
+        metrics = {"labels": F.collect_set(self._label), **self._marks}
+        measured = write_parquet(rows, f"{self.path}/{folder}", self._layout, metrics)
+        folders = {label: before_label + label for label in measured["labels"]}
         return _Written(measured["rows"], folders, {name: measured[name] for name in self._marks})
 
     def _publish(
@@ -205,7 +208,7 @@ class Table:
                 manifest.marks[name] = max(value, manifest.marks.get(name, value))
         if batch:
             manifest.last_batches[batch.writer] = batch.number
-        manifest.version += 1
+        manifest.version, manifest.layout = manifest.version + 1, self._layout
         if audit:
             audit(self._read(manifest))
         self._files.create_text(f"{self.path}/_manifests/{manifest.version:012d}.json", json.dumps(asdict(manifest)))
@@ -213,7 +216,12 @@ class Table:
 
     def _manifest(self) -> _Manifest:
         newest = self._files.last_match(f"{self.path}/_manifests/*.json")
-        return _Manifest(**json.loads(self._files.read_text(newest))) if newest else _Manifest()
+        if newest is None:
+            return _Manifest()
+        manifest = _Manifest(**json.loads(self._files.read_text(newest)))
+        if manifest.layout != self._layout:
+            raise ValueError(f"{self.path} is partitioned by {manifest.layout}, not by {self._layout}")
+        return manifest
 
     def _read(self, manifest: _Manifest, labels: set[str] | None = None) -> DataFrame:
         wanted = [paths for label, paths in manifest.folders.items() if labels is None or label in labels]

@@ -2,20 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillslip.sources.files import Files
 from tillslip.sources.lake import Lake
-from tillslip.sources.scratch import materialize, new_folder, scratch_scope
+from tillslip.sources.scratch import new_folder, scratch_scope
 from tillslip.sources.table import Batch
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
-_MARKS_PER_DELIVERY = 100
-
 
 def each_batch(
     lake: Lake, name: str, stream: DataFrame, process: Callable[[DataFrame, Batch], object]
@@ -48,26 +46,19 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def _delivery_number(rows: DataFrame, order: Sequence[str], deliveries: int) -> Column:
-    """Cut the order of arrival into parts of about equal size, by each row's place among a few scattered ones."""
-    place = F.struct(*order)
-    scattered = rows.select(place.alias("mark")).orderBy(F.xxhash64("mark")).limit(_MARKS_PER_DELIVERY * deliveries)
-    marks = scattered.agg(F.sort_array(F.collect_list("mark")).alias("marks"))
-    cuts = (F.get("marks", (F.size("marks") * part / deliveries).cast("int")) for part in range(1, deliveries))
-    stored = materialize(marks.select(F.array(*cuts).alias("cuts"))).scalar()
-    return sum(((place >= stored[part]).cast("int") for part in range(deliveries - 1)), F.lit(0))
-
-
 def replay(rows: DataFrame, job: Job, order: Sequence[str], deliveries: int = 3) -> None:
-    """Run a job over stored rows as if they arrived in ``order``, as files in several deliveries.
+    """Run a job over stored rows as if they arrived in ``order``, as files in deliveries of about equal size.
 
     The job stops after each delivery and resumes from its checkpoint, as it would on a schedule.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
-    files, inbox = Files(spark, folder), f"{folder}/inbox"
-    numbered = rows.withColumn("delivery", _delivery_number(rows, order, deliveries))
+    files_each = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()) // deliveries)
+    in_ranges = rows.repartitionByRange(deliveries * files_each, *order)
+    numbered = in_ranges.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
     numbered.write.partitionBy("delivery").parquet(f"{folder}/held")
+
+    files, inbox = Files(spark, folder), f"{folder}/inbox"
     for number in range(deliveries):
         if files.exists(held := f"{folder}/held/delivery={number}"):
             files.move(held, f"{inbox}/{number}")
