@@ -72,6 +72,14 @@ def test_a_late_fetch_adds_a_later_file_and_is_loaded_alone(spark, lake, feed, f
     assert (first[1], second[1]) == (3, 7) and first[2] < second[2]
 
 
+def test_files_that_a_killed_landing_left_uncommitted_are_not_landed(lake, feed):
+    left_over = Path(lake.bronze_path, "_temporary/0/task_202504020000_0001_m_000000/vendor=corner", f"dt={DAY}")
+    left_over.mkdir(parents=True)
+    (left_over / "part-00000.txt").write_text('{"record_id":3,"raw_payload":{}}\n')
+    ingest.land_feed(lake, feed, DAY, DAY)
+    assert tuples(bronze.scan_lines(lake.spark, lake.bronze_path), "record_id") == [(3,), (5,), (7,)]
+
+
 def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")

@@ -94,7 +94,7 @@ def compact(lake: Lake, options: Namespace) -> None:
 
 
 def dedupe(lake: Lake, options: Namespace) -> None:
-    """Remove the rows that a repeated load appended to silver."""
+    """Remove the rows that a repeated load appended to silver. Follow it with build --full-refresh."""
     print(f"{maintenance.remove_repeated_loads(lake)} rows removed")
 
 

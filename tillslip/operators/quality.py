@@ -48,13 +48,18 @@ class AcceptedValuesTest:
     accepted: Sequence[str] | DataFrame
     name: str = "accepted_values"
 
+    @property
+    def unaccepted(self) -> Column:
+        value = F.col(self.column_name)
+        accepted = self.accepted if isinstance(self.accepted, DataFrame) else list(self.accepted)
+        return F.when(value.isin(accepted), None).otherwise(value)
+
     def offenders(self, rows: DataFrame) -> DataFrame:
-        value = F.col("value")
-        present = rows.select(F.col(self.column_name).alias("value")).where(value.isNotNull())
-        counted = present.groupBy(value).agg(F.count("*").alias("n_records"))
+        present = rows.select(F.col(self.column_name).alias("value")).where(F.col("value").isNotNull())
+        counted = present.groupBy("value").agg(F.count("*").alias("n_records"))
         if isinstance(self.accepted, DataFrame):
             return counted.join(self.accepted.toDF("value"), "value", "left_anti")
-        return counted.where(~value.isin(*self.accepted))
+        return counted.where(~F.col("value").isin(*self.accepted))
 
 
 DataTest = RowTest | UniqueTest | AcceptedValuesTest
@@ -121,13 +126,24 @@ def _count_failures(rows: DataFrame, counts: Sequence[tuple[DataTest, Column]])
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def _in_one_pass(rows: DataFrame, tests: Sequence[RowTest | AcceptedValuesTest]) -> DataFrame:
+    """Count offending rows per value of the columns that have accepted values, and then judge those values."""
+    of_rows = {f"test_{number}": test for number, test in enumerate(tests) if isinstance(test, RowTest)}
+    of_values = {f"test_{number}": test for number, test in enumerate(tests) if isinstance(test, AcceptedValuesTest)}
+    groups = rows.groupBy(*sorted({test.column_name for test in of_values.values()}))
+    counted = groups.agg(F.count("*"), *(F.count_if(test.offends).alias(name) for name, test in of_rows.items()))
+    judged = counted.withColumns({name: test.unaccepted for name, test in of_values.items()})
+    row_failures = [(test, F.coalesce(F.sum(name), F.lit(0))) for name, test in of_rows.items()]
+    value_failures = [(test, F.count_distinct(name)) for name, test in of_values.items()]
+    return _count_failures(judged, row_failures + value_failures)
+
+
 def evaluate(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test, with its ``failures`` and ``status``. All row tests share one pass."""
-    in_one_pass = [(test, F.count_if(test.offends)) for test in tests if isinstance(test, RowTest)]
-    reports = [_count_failures(rows, in_one_pass)] if in_one_pass else []
-    for test in tests:
-        if not isinstance(test, RowTest):
-            reports.append(_count_failures(test.offenders(rows), [(test, F.count("*"))]))
+    """One row per test, with its ``failures`` and ``status``. Only uniqueness needs a pass of its own."""
+    of_keys = [test for test in tests if isinstance(test, UniqueTest)]
+    reports = [_count_failures(test.offenders(rows), [(test, F.count("*"))]) for test in of_keys]
+    if others := [test for test in tests if not isinstance(test, UniqueTest)]:
+        reports.append(_in_one_pass(rows, others))
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
     return reduce(DataFrame.unionByName, reports).withColumn("status", status)
 

@@ -165,22 +165,23 @@ def check_models(lake: Lake, silver: DataFrame, connectors: DataFrame) -> DataFr
 
 
 def _build_and_test(model: str, build: Callable[[Audit], DataFrame], tests: list[quality.DataTest]) -> ModelResult:
-    results = []
+    result = None
 
     def audit(rows: DataFrame) -> None:
+        nonlocal result
         row_count, failed = in_parallel(rows.sparkSession, rows.count, lambda: quality.failed_tests(rows, tests))
-        results.append(ModelResult(model, "fail" if failed else "pass", row_count, len(failed)))
+        result = ModelResult(model, "fail" if failed else "pass", row_count, len(failed))
         if failed:
             raise quality.DataTestError(failed)
 
     try:
         built = build(audit)
-        if not results:
+        if result is None:
             # A view, or an incremental table with nothing new, publishes nothing and is tested as it stands.
             audit(built)
     except quality.DataTestError as error:
-        logger.error("%s failed its tests: %s", model, error)
-    return results[0]
+        logger.warning("%s failed its tests: %s", model, error)
+    return result
 
 
 def build_gold(

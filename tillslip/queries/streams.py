@@ -49,26 +49,26 @@ def stream_drift_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend as kept current from a stream of silver rows."""
     inputs, lake = new_lake(spark, data_dir)
-    replay(inputs.product_price, partial(marts.price_trend, lake), _BY_LOAD)
+    replay(inputs.product_price.drop("extras"), partial(marts.price_trend, lake), _BY_LOAD)
     return lake.price_trend.read().drop("build_no")
 
 
 def stream_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price comparison as kept current from a stream of silver rows."""
     inputs, lake = new_lake(spark, data_dir)
-    replay(inputs.product_price, partial(marts.price_comparison, lake), _BY_LOAD)
+    replay(inputs.product_price.drop("extras"), partial(marts.price_comparison, lake), _BY_LOAD)
     return lake.price_comparison.read().drop("is_discounted", "id")
 
 
 def stream_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a vendor's feed went more than a day without a load."""
     inputs, lake = new_lake(spark, data_dir)
-    replay(inputs.product_price, partial(monitors.load_gaps, lake), _BY_LOAD)
+    replay(inputs.product_price.select("vendor", *_BY_LOAD), partial(monitors.load_gaps, lake), _BY_LOAD)
     return lake.load_gaps.read()
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that an offer's current price fell by a fifth or more."""
     inputs, lake = new_lake(spark, data_dir)
-    replay(inputs.product_price, partial(monitors.price_drop_alerts, lake), _BY_LOAD)
+    replay(inputs.product_price.drop("extras"), partial(monitors.price_drop_alerts, lake), _BY_LOAD)
     return lake.price_drops.read()

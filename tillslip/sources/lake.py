@@ -53,7 +53,7 @@ class Lake:
     @cached_property
     def bronze_archive(self) -> Table:
         """Bronze lines compacted into Parquet."""
-        by_day = Partitioning("day", F.col("dt"), ["vendor", "file_name", "line_no"])
+        by_day = Partitioning("day", F.col("dt"), ["vendor", "file_name", "line_no"], many=True)
         return self.table("bronze/archive", schemas.BRONZE_LINES, by_day)
 
     @cached_property
@@ -82,7 +82,7 @@ class Lake:
 
     @cached_property
     def silver(self) -> Table:
-        by_day = Partitioning("observed_date", utc.day("observed_at"))
+        by_day = Partitioning("observed_date", utc.day("observed_at"), ["vendor", "id"], many=True)
         marks = {"id": F.col("id"), "ingested_at": F.unix_micros("ingested_at")}
         return self.table("silver/product_price", schemas.SILVER, by_day, **marks)
 

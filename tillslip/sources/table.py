@@ -31,16 +31,25 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders named ``name=value``, their files sorted by ``order``. Values are dates or whole numbers."""
+    """Folders named ``name=value``, their files sorted by ``order``. Values are dates or whole numbers.
+
+    Where one write may span ``many`` folders, its rows are range-partitioned first. That keeps each
+    task to few files, and spreads a huge folder over many tasks. Other writes need no shuffle.
+    """
 
     name: str
     value: Column
     order: Sequence[str] = ()
+    many: bool = False
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        columns = [self.name, *self.order]
+        return rows.orderBy(*columns) if self.many else rows.sortWithinPartitions(*columns)
 
 
 def hash_buckets(column: str, count: int) -> Partitioning:
     """Sorted within its bucket, a key can be looked up by Parquet's statistics as by an index."""
-    return Partitioning(f"bucket_of_{count}", F.pmod(F.xxhash64(column), F.lit(count)), [column])
+    return Partitioning(f"bucket_of_{count}", F.pmod(F.xxhash64(column), F.lit(count)), [column], many=count > 8)
 
 
 @dataclass
@@ -190,9 +199,7 @@ class Table:
         if self.partitioning:
             name = self.partitioning.name
             rows, before_label = rows.withColumn(name, self.partitioning.value), f"{folder}/{name}="
-            if not clustered:
-                # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-                rows = rows.hint("rebalance", name).sortWithinPartitions(name, *self.partitioning.order)
+            rows = rows if clustered else self.partitioning.arrange(rows)
         metrics = {"labels": F.collect_set(self._label), **self._marks}
         measured = write_parquet(rows, f"{self.path}/{folder}", self._layout, metrics)
         folders = {label: before_label + label for label in measured["labels"]}
