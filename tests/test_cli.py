@@ -44,6 +44,19 @@ def test_streaming_takes_each_landed_file_once(lake, inputs, run):
     assert tuples(lake.drift_log.read(), "record_id", "field") == [(8, "item"), (8, "price")]
 
 
+def test_a_rebuild_leaves_the_earlier_marts_as_obsolete(lake, inputs, run, capsys):
+    run("adopt", "product_price", f"{inputs}/product_price.parquet")
+    run("run")
+    first_files = lake.vendor_position.read().inputFiles()
+    run("run", "--full-refresh")
+    run("obsolete")
+    folders = [folder.rsplit("/", 1)[1] for folder in capsys.readouterr().out.split()]
+    assert all(any(folder in path for folder in folders) for path in first_files)
+    assert not any(
+        folder in path for table in lake.tables() for path in table.read().inputFiles() for folder in folders
+    )
+
+
 def test_a_backfill_needs_both_dates(inputs, run):
     with pytest.raises(SystemExit):
         run("backfill", "--inputs", inputs, "--start", str(DAY))

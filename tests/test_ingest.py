@@ -120,6 +120,13 @@ def test_a_run_stopped_after_any_step_resumes_without_loss_or_repeats(spark, lak
     ]
 
 
+def test_rerunning_a_finished_day_touches_no_file(lake, feed, field_map):
+    ingest.run_day(lake, feed, field_map, DAY)
+    before = set(Path(lake.root).rglob("*"))
+    assert ingest.run_day(lake, feed, field_map, DAY) == 0
+    assert set(Path(lake.root).rglob("*")) == before
+
+
 def test_a_backfill_equals_the_days_one_after_another_and_runs_once(spark, lake, feed, field_map):
     daily = Lake.temporary(spark)
     for day in (DAY, NEXT_DAY):
@@ -141,6 +148,6 @@ def test_a_backfill_refuses_an_open_range(lake, field_map, start, end):
         ingest.backfill(lake, field_map, start, end)
 
 
-def test_an_empty_load_publishes_nothing(spark, lake, field_map):
+def test_an_empty_load_writes_nothing(spark, lake, field_map):
     assert ingest.load_lines(lake, lines(spark, []), field_map) == 0
-    assert not (Path(lake.root) / "silver").exists()
+    assert not Path(lake.root).exists()

@@ -71,7 +71,7 @@ def test_a_failed_write_audit_or_publish_leaves_the_last_version(table, rows, mo
         patched.setattr(Files, "move", refuse)
         table.replace(rows((2, "bad")))
     assert tuples(table.read()) == [(1, "good")]
-    assert len(table.unreferenced_folders()) >= 2
+    assert len(table.obsolete_folders()) >= 2
     table.replace(rows((3, "next")))
     assert tuples(table.read()) == [(3, "next")]
 

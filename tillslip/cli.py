@@ -98,6 +98,13 @@ def dedupe(lake: Lake, options: Namespace) -> None:
     print(f"{maintenance.remove_repeated_loads(lake)} rows removed")
 
 
+def obsolete(lake: Lake, options: Namespace) -> None:
+    """List the folders that no table uses any more. They can be removed while no job or reader runs."""
+    for table in lake.tables():
+        for folder in table.obsolete_folders():
+            print(folder)
+
+
 def crawl(lake: Lake, options: Namespace) -> None:
     """Plan the crawl runs: block what robots.txt forbids, and space out the rest."""
     inputs = Inputs(lake.spark, options.inputs)
@@ -144,6 +151,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     match: (),
     compact: ("--start", "--end"),
     dedupe: (),
+    obsolete: (),
     crawl: ("--inputs", "--agent", "--delay"),
     warehouse: ("--url",),
     sql: ("statement", "--rows"),

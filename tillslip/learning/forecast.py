@@ -107,8 +107,8 @@ def _best_rules(backtests: DataFrame) -> DataFrame:
     gain = error("last_price_rand") - error("proposal")
     sure_gain = F.avg(gain) - _REQUIRED_MARGIN * F.stddev(gain) / F.sqrt(F.count("*"))
     trials = backtests.select("*", F.explode(_proposals()).alias("rule", "proposal"))
-    judged = trials.groupBy("situation", "rule").agg(F.round(sure_gain, 9).alias("gain"))
-    return judged.where(F.col("gain") > 0).groupBy("situation").agg(best("rule", F.col("gain")).alias("rule"))
+    scored = trials.groupBy("situation", "rule").agg(F.round(sure_gain, 9).alias("gain"))
+    return scored.where(F.col("gain") > 0).groupBy("situation").agg(best("rule", F.col("gain")).alias("rule"))
 
 
 def forecast_prices(staged: DataFrame, cutoff: datetime) -> DataFrame:

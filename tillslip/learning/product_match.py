@@ -16,7 +16,8 @@ from tillslip.learning.labels import best
 from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
 
-# A word never seen has odds of one half. Omitting such a word passes, and swapping two of them does not.
+_UNSEEN_ODDS = 0.5
+# Omitting a word never seen still makes a match, and swapping two such words does not.
 MIN_CONFIDENCE = 0.4
 
 _SPACE_BEFORE_UNIT = rf"(?i)(?<=[0-9]){SPACE}+(?=(?:g|kg|ml|l|pk)\b)"
@@ -47,40 +48,49 @@ def _agreement(train: DataFrame) -> DataFrame:
 
 
 def _word_odds(agreement: DataFrame) -> DataFrame:
+    """For each ``dropped`` word, how often a name keeps its label if the word is ``omitted`` or ``swapped``."""
+
     def smoothed(rate: Column) -> Column:
-        return (F.coalesce(F.sum(rate), F.lit(0)) + 0.5) / (F.count(rate) + 1)
+        return (F.coalesce(F.sum(rate), F.lit(0)) + _UNSEEN_ODDS) / (F.count(rate) + 1)
 
-    return agreement.dropna(subset="dropped").groupBy("dropped").agg(
+    by_word = agreement.dropna(subset="dropped").groupBy("dropped")
+    return by_word.agg(
         smoothed(F.try_divide("agreeing_whole", "all_whole")).alias("omitted"),
         smoothed(F.try_divide(F.col("agreeing_short") - 1, F.col("all_short") - 1)).alias("swapped"),
     )
 
 
+def _candidate(confidence: Column, label: Column) -> Column:
+    return F.struct(F.round(confidence, 9).alias("confidence"), label.alias("label"))
+
+
+def _best_per_key(agreement: DataFrame, odds: DataFrame) -> DataFrame:
+    """For each key, the likeliest label among the spellings that have it ``as_whole``, and for each shortening."""
+    is_whole, label = F.col("dropped").isNull(), F.col("label")
+    whole_share, short_share = F.try_divide("agreeing_whole", "all_whole"), F.try_divide("agreeing_short", "all_short")
+    by_key = lookup(agreement, odds, ["dropped"], "left").groupBy("key")
+    return by_key.agg(
+        F.max(F.when(is_whole, _candidate(whole_share, label))).alias("as_whole"),
+        F.max(F.when(~is_whole, _candidate(short_share * F.col("omitted"), label))).alias("by_omission"),
+        F.max(F.when(~is_whole, _candidate(short_share * F.col("swapped"), label))).alias("by_swap"),
+    )
+
+
 def match_names(train: DataFrame, names: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Add to distinct names the ``predicted`` label of the best matching training name, or null."""
     agreement = _agreement(train)
     odds = materialize(_word_odds(agreement))
-    is_whole = F.col("dropped").isNull()
+    known_keys = lookup(
+        _shortenings(names.select("product_name")), materialize(_best_per_key(agreement, odds)), ["key"]
+    )
 
-    def offer(confidence: Column, label: Column) -> Column:
-        return F.struct(F.round(confidence, 9).alias("confidence"), label.alias("label"))
-
-    short_share = F.try_divide("agreeing_short", "all_short")
-    offers = {
-        "as_whole": F.when(is_whole, offer(F.try_divide("agreeing_whole", "all_whole"), F.col("label"))),
-        "by_omission": F.when(~is_whole, offer(short_share * F.col("omitted"), F.col("label"))),
-        "by_swap": F.when(~is_whole, offer(short_share * F.col("swapped"), F.col("label"))),
-    }
-    known = lookup(agreement, odds, ["dropped"], "left").groupBy("key")
-    index = materialize(known.agg(*(F.max(made).alias(way) for way, made in offers.items())))
-
-    def taken(way: str, own_odds: str | None = None) -> Column:
-        factor = F.coalesce(own_odds, F.lit(0.5)) if own_odds else F.lit(1.0)
-        return offer(F.col(way)["confidence"] * factor, F.col(way)["label"])
-
-    whole_name = F.array(taken("as_whole"), taken("by_omission"))
-    shortened_name = F.array(taken("as_whole", "omitted"), taken("by_swap", "swapped"))
-    found = lookup(lookup(_shortenings(names.select("product_name")), index, ["key"]), odds, ["dropped"], "left")
-    candidates = found.select("product_name", F.inline(F.when(is_whole, whole_name).otherwise(shortened_name)))
+    def discounted(way: str, own_odds: str) -> Column:
+        return _candidate(F.col(way)["confidence"] * F.coalesce(own_odds, F.lit(_UNSEEN_ODDS)), F.col(way)["label"])
+
+    of_whole_name = F.array("as_whole", "by_omission")
+    of_shortened_name = F.array(discounted("as_whole", "omitted"), discounted("by_swap", "swapped"))
+    candidates = lookup(known_keys, odds, ["dropped"], "left").select(
+        "product_name", F.inline(F.when(F.col("dropped").isNull(), of_whole_name).otherwise(of_shortened_name))
+    )
     confident = candidates.where(F.col("confidence") >= min_confidence).groupBy("product_name")
     return names.join(confident.agg(best("label", F.col("confidence")).alias("predicted")), "product_name", "left")

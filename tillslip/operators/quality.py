@@ -127,15 +127,15 @@ def _count_failures(rows: DataFrame, counts: Sequence[tuple[DataTest, Column]])
 
 
 def _in_one_pass(rows: DataFrame, tests: Sequence[RowTest | AcceptedValuesTest]) -> DataFrame:
-    """Count offending rows per value of the columns that have accepted values, and then judge those values."""
+    """Count offending rows per value of the columns that have accepted values, and then check those values."""
     of_rows = {f"test_{number}": test for number, test in enumerate(tests) if isinstance(test, RowTest)}
     of_values = {f"test_{number}": test for number, test in enumerate(tests) if isinstance(test, AcceptedValuesTest)}
     groups = rows.groupBy(*sorted({test.column_name for test in of_values.values()}))
     counted = groups.agg(F.count("*"), *(F.count_if(test.offends).alias(name) for name, test in of_rows.items()))
-    judged = counted.withColumns({name: test.unaccepted for name, test in of_values.items()})
+    checked = counted.withColumns({name: test.unaccepted for name, test in of_values.items()})
     row_failures = [(test, F.coalesce(F.sum(name), F.lit(0))) for name, test in of_rows.items()]
     value_failures = [(test, F.count_distinct(name)) for name, test in of_values.items()]
-    return _count_failures(judged, row_failures + value_failures)
+    return _count_failures(checked, row_failures + value_failures)
 
 
 def evaluate(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillslip.functions import money, utc
+from tillslip.functions import money, strict_json, utc
 from tillslip.operators import harmonize, marts, quality, records
 from tillslip.operators.marts import OFFER, PREMIUM, PRICE, TREND_GROUP
 from tillslip.operators.ordering import with_row_number
@@ -41,20 +41,13 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_type(name: str) -> Column:
         return F.sum(F.size(F.filter("types", lambda value_type: value_type == name)))
 
-    landed = records.parse_lines(bronze.scan_lines(spark, lake.bronze_path))
-    return tally(
-        ["vendor", "dt", "scraped_at"],
-        (
-            landed.withColumn("types", records.shape(F.col("fields"))["value_type"]),
-            {
-                "landed": F.count("*"),
-                "fields": F.sum(F.size("types")),
-                "float_fields": of_type("float"),
-                "null_fields": of_type("NoneType"),
-            },
-        ),
-        (lake.quarantine.read().withColumnRenamed("fetched_at", "scraped_at"), {"quarantined": F.count("*")}),
-    ).select("vendor", "dt", "scraped_at", "landed", "quarantined", "fields", "float_fields", "null_fields")
+    read_back = records.parse_lines(bronze.scan_lines(spark, lake.bronze_path))
+    landed = read_back.withColumn("types", F.transform(F.map_values("fields"), strict_json.type_name))
+    quarantined = lake.quarantine.read().withColumnRenamed("fetched_at", "scraped_at")
+    fetch = ["vendor", "dt", "scraped_at"]
+    fields = {"fields": F.sum(F.size("types")), "float_fields": of_type("float"), "null_fields": of_type("NoneType")}
+    counted = tally(fetch, (landed, {"landed": F.count("*"), **fields}), (quarantined, {"quarantined": F.count("*")}))
+    return counted.select(*fetch, "landed", "quarantined", *fields)
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +210,7 @@ def feed_to_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = new_lake(spark, data_dir, "product_price")
     last_old_id = lake.silver.mark("id")
     ingest.land_feed(lake, inputs.vendor_feed)
-    ingest.load_lines(lake, bronze.read_lines(spark, lake.bronze_path), inputs.field_map)
+    ingest.load_lines(lake, bronze.scan_lines(spark, lake.bronze_path), inputs.field_map)
 
     def audit(rows: DataFrame) -> None:
         quality.require(rows, [quality.unique_pair(), quality.premium_non_negative()])

@@ -1,4 +1,4 @@
-"""Predictions of the learned models, beside the labels or outcomes that they can be judged by."""
+"""Predictions of the learned models, beside the labels or outcomes that they can be measured against."""
 
 from datetime import UTC, datetime
 

@@ -42,6 +42,9 @@ class Lake:
         """One of the silver tables, by its name in ``SOURCES``."""
         return getattr(self, SOURCES[name])
 
+    def tables(self) -> list[Table]:
+        return [getattr(self, name) for name, member in vars(Lake).items() if isinstance(member, cached_property)]
+
     def checkpoint_path(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
 

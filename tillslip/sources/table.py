@@ -185,7 +185,7 @@ class Table:
 
         return self.merge(self._conform(rows), swap, batch, audit)
 
-    def unreferenced_folders(self) -> list[str]:
+    def obsolete_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, for a retention policy to remove."""
         live = {path.split("/")[0] for paths in self._manifest().folders.values() for path in paths}
         return [path for path in self._files.matches(f"{self.path}/data-*") if path.rsplit("/", 1)[1] not in live]

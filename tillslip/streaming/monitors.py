@@ -28,8 +28,8 @@ def feed_quality(
         "no_price": is_record & F.col("price_rand").isNull(),
         "usable": is_usable(),
     }
-    judged = harmonize(parse_feed(feed), field_map).withColumns(verdicts).select("vendor", "fetched_at", *verdicts)
-    counted = judged.groupBy("vendor", F.window("fetched_at", length, slide)).agg(
+    rated = harmonize(parse_feed(feed), field_map).withColumns(verdicts).select("vendor", "fetched_at", *verdicts)
+    counted = rated.groupBy("vendor", F.window("fetched_at", length, slide)).agg(
         F.count("*").alias("feed_rows"), *(F.count_if(name).alias(name) for name in verdicts)
     )
     windows = counted.withColumns(
