@@ -169,9 +169,9 @@ def _line(chance: random.Random, renamed: bool) -> str:
     return chance.choice(unusual) if chance.random() < 0.2 else wrapped(payload)
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Input tables full of what is rare in real data: ties, boundaries, Unicode, repeats and corrupt text."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     pick, vendors = chance.choice, sorted(set(VENDORS))
     runs = [date(2025, 4, 22) + timedelta(days=number) for number in range(3)]
     bronze_days = [date(2025, 3, 26), date(2025, 3, 27), date(2025, 4, 11), date(2025, 4, 18), date(2025, 4, 19)]

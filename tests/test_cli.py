@@ -2,6 +2,7 @@ import pytest
 
 from tests.samples import DAY, at, observation, tuples, write_tables
 from tillslip.cli import main
+from tillslip.queries.__main__ import main as run_query
 
 
 @pytest.fixture
@@ -57,6 +58,11 @@ def test_a_rebuild_leaves_the_earlier_marts_as_obsolete(lake, inputs, run, capsy
     )
 
 
+def test_a_ready_made_query_runs_by_name(spark, inputs, tmp_path):
+    run_query(["price_trend", inputs, "--output", str(tmp_path / "trend")])
+    assert tuples(spark.read.parquet(str(tmp_path / "trend")), "trend_key") == [("stranger|2025-03-01",)]
+
+
 def test_a_backfill_needs_both_dates(inputs, run):
     with pytest.raises(SystemExit):
         run("backfill", "--inputs", inputs, "--start", str(DAY))

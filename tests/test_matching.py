@@ -50,6 +50,14 @@ def test_the_join_finds_exactly_the_similar_pairs_and_the_links_connect_the_same
     assert groups(len(sets), tuples(spanning_links(rows, threshold))) == groups(len(sets), expected)
 
 
+@pytest.mark.parametrize("choices", [1, 500])
+def test_the_width_of_signatures_does_not_change_the_pairs(spark, monkeypatch, choices):
+    monkeypatch.setattr("tillslip.operators.similarity._choices_per_set", lambda total_words: choices)
+    sets = families_of_sets()
+    pairs = similar_pairs(frame(spark, enumerate(map(sorted, sets)), SETS))
+    assert tuples(pairs, "id_a", "id_b", "shared_words") == brute_force(sets, Fraction(3, 4))
+
+
 def test_many_variants_of_one_name_are_linked_without_pairing_them_all(spark):
     variants = 5000
     words = F.array_append(F.lit(list("abcdef")), F.col("id").cast("string")).alias("words")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.operators.marts import OFFER, PRICE, is_discounted
-from tillslip.plans.parallel import in_parallel
+from tillslip.parallel import in_parallel
 from tillslip.sources.scratch import materialize_measured
 
 # A feature whose standard deviation is below this is constant but for rounding.

@@ -9,21 +9,28 @@ most names contain cause no comparisons at all.
 """
 
 from fractions import Fraction
-from math import ceil, comb
+from math import ceil, comb, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.operators.skew import lookup
-from tillslip.sources.scratch import materialize
+from tillslip.sources.scratch import materialize, materialize_measured
 
 DEFAULT_THRESHOLD = Fraction(3, 4)
 
-# Decides only how wide signatures are, and never which pairs are found.
-_CHOICES_PER_SET = 64
+_MIN_CHOICES = 64
 
 
-def _widths(threshold: Fraction) -> list[int]:
+def _choices_per_set(total_words: int) -> int:
+    """Chance meetings grow with the square of the data, so more data pays for more and wider signatures.
+
+    This decides only the work, and never which pairs are found.
+    """
+    return max(_MIN_CHOICES, isqrt(total_words) // 16)
+
+
+def _widths(threshold: Fraction, choices: int) -> list[int]:
     """The signature width by the size of a pair's larger set. The last entry, 1, holds from there on."""
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie strictly between 0 and 1")
@@ -31,9 +38,9 @@ def _widths(threshold: Fraction) -> list[int]:
     while True:
         overlap = ceil(threshold * len(widths))
         slack = len(widths) - overlap
-        if comb(slack + 2, 2) > _CHOICES_PER_SET:
+        if comb(slack + 2, 2) > choices:
             return [*widths, 1]
-        widths.append(max(width for width in range(1, overlap + 1) if comb(slack + width, width) <= _CHOICES_PER_SET))
+        widths.append(max(width for width in range(1, overlap + 1) if comb(slack + width, width) <= choices))
 
 
 def _times(number: Column, factor: Fraction, round_up: bool) -> Column:
@@ -41,10 +48,12 @@ def _times(number: Column, factor: Fraction, round_up: bool) -> Column:
     return F.call_function("div", product, F.lit(factor.denominator)).cast("int")
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
+def _rarest_first(sets: DataFrame) -> tuple[DataFrame, int]:
+    """The sets that have words, with those in order of frequency, and the number of all their words."""
     uses = sets.select("id", F.explode("words").alias("word"))
+    frequencies, measured = materialize_measured(uses.groupBy("word").count(), words=F.sum("count"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    return lookup(uses, materialize(uses.groupBy("word").count()), ["word"]).groupBy("id").agg(ranked.alias("words"))
+    return lookup(uses, frequencies, ["word"]).groupBy("id").agg(ranked.alias("words")), measured["words"] or 0
 
 
 def _choices(seed: Column, width: Column, slack: Column) -> Column:
@@ -64,7 +73,8 @@ def _choices(seed: Column, width: Column, slack: Column) -> Column:
 
 def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's signatures ``as_larger`` of a pair, and as the smaller for each size of the larger."""
-    widths, size = _widths(threshold), F.size("words")
+    ranked, total_words = _rarest_first(sets)
+    widths, size = _widths(threshold, _choices_per_set(total_words)), F.size("words")
     last_class = len(widths) - 1
 
     def role(as_larger: bool, size_class: Column, width: Column, overlap: Column) -> Column:
@@ -90,9 +100,9 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.array(*as_equal, in_pair(True, size, _times(size, threshold, round_up=True))),
         F.transform(larger_sizes, lambda other: in_pair(False, other, overlap_with(other))),
     )
-    cast = _rarest_first(sets).select("id", "words", F.inline(roles))
+    in_roles = ranked.select("id", "words", F.inline(roles))
     signature = F.explode(_choices(F.col("size_class"), F.col("width"), F.col("slack"))).alias("signature")
-    return materialize(cast.select("id", "words", "as_larger", signature))
+    return materialize(in_roles.select("id", "words", "as_larger", signature))
 
 
 def _shared_words() -> Column:

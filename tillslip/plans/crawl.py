@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillslip.operators.pacing import DEFAULT_DELAY, pace
 from tillslip.operators.robots import robots_gate
-from tillslip.plans.parallel import in_parallel
+from tillslip.parallel import in_parallel
 from tillslip.sources.lake import Lake
 from tillslip.sources.scratch import materialize_measured, scratch_scope
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillslip.operators import marts, quality
 from tillslip.operators.marts import OFFER, PREMIUM, PRICE
 from tillslip.operators.skew import broadcast_if_small
+from tillslip.parallel import in_parallel
 from tillslip.plans.incremental import refresh_trend
-from tillslip.plans.parallel import in_parallel
 from tillslip.schemas import DRIFT_KINDS
 from tillslip.sources.lake import SOURCES, Lake
 from tillslip.sources.table import Audit, Table

@@ -12,8 +12,8 @@ from tillslip.operators import drift
 from tillslip.operators.harmonize import transform_lines
 from tillslip.operators.records import record_shapes
 from tillslip.operators.skew import lookup
+from tillslip.parallel import in_parallel
 from tillslip.plans import ingest
-from tillslip.plans.parallel import in_parallel
 from tillslip.sources.bronze import number_lines
 from tillslip.sources.lake import Lake
 from tillslip.sources.scratch import materialize
