@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillslip.functions.text import NOT_SPACE
+from tillslip.functions.text import NOT_SPACE, captured
 
 _SIZE = rf"(?i)(?<!{NOT_SPACE})(?:([0-9]++)x)?([0-9]++(?:\.[0-9]++)?) ?(g|kg|ml|l|pk)(?!{NOT_SPACE})"
 
@@ -20,6 +20,6 @@ def unit(size: Column) -> Column:
 
 def quantity(size: Column) -> Column:
     """How many of its ``unit`` a size holds."""
-    packs, number, written_unit = (F.regexp_extract(size, _SIZE, group) for group in (1, 2, 3))
+    packs, number, written_unit = (captured(size, _SIZE, group) for group in (1, 2, 3))
     per_unit = F.when(written_unit.isin("g", "ml"), 1000).otherwise(1)
-    return F.coalesce(packs.try_cast("double"), F.lit(1.0)) * number.cast("double") / per_unit
+    return F.coalesce(packs.cast("double"), F.lit(1.0)) * number.cast("double") / per_unit

@@ -22,6 +22,11 @@ def words(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{NOT_SPACE}+"), 0)))
 
 
+def captured(text: Column, pattern: str, group: int = 1) -> Column:
+    """What a group of the pattern matches; null and not empty text if nothing, which would be slow to cast."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def replace(text: Column, replacements: Mapping[str, str]) -> Column:
     """Apply literal replacements one after another."""
     for old, new in replacements.items():

@@ -3,20 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillslip.functions.text import captured, replace
+
 _HOST_AND_TARGET = r"(?s)\A(?i:https?)://([^/?#]+)(.*)"
 
 
 def host(url: Column) -> Column:
     """The host as written, with its port; null unless the URL is HTTP or HTTPS and has one."""
-    return F.nullif(F.regexp_extract(url, _HOST_AND_TARGET, 1), F.lit(""))
+    return captured(url, _HOST_AND_TARGET, 1)
 
 
 def target(url: Column) -> Column:
     """Everything after the host, or ``/`` if there is nothing."""
-    return F.coalesce(F.nullif(F.regexp_extract(url, _HOST_AND_TARGET, 2), F.lit("")), F.lit("/"))
+    return F.coalesce(captured(url, _HOST_AND_TARGET, 2), F.lit("/"))
 
 
 def percent_decode(text: Column) -> Column:
     """Decode percent escapes once, as UTF-8. Plus signs and malformed escapes stay as they are."""
     well_formed = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
-    return F.when(text.contains("%"), F.url_decode(F.replace(well_formed, F.lit("+"), F.lit("%2B")))).otherwise(text)
+    return F.when(text.contains("%"), F.url_decode(replace(well_formed, {"+": "%2B"}))).otherwise(text)
