@@ -1,3 +1,5 @@
+"""All payloads here are made up, the corrupt ones included."""
+
 import json
 
 import pytest

@@ -50,16 +50,16 @@ def test_a_lookup_spreads_the_hot_key(wide):
     assert largest_task(skew.lookup(rows, table, ["key"])) < ROWS / 4
 
 
-def test_only_a_table_of_checked_size_is_broadcast(wide, capsys):
-    session = wide.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_only_a_table_of_checked_size_is_broadcast(spark, capsys):
+    session = spark.newSession()
     session.conf.set(skew.BROADCAST_BYTES_SETTING, "50000")
 
     def is_broadcast(table):
-        skew.lookup(session.range(10), table, ["id"]).explain()
+        skew.lookup(session.range(10), table, ["id"], "left").explain()
         return "Broadcast" in capsys.readouterr().out
 
-    assert is_broadcast(materialize(session.range(10)))
+    assert is_broadcast(materialize(session.range(1000)))
+    assert not is_broadcast(materialize(session.range(1000).withColumn("repetitive", F.lit("x" * 1000))))
     assert not is_broadcast(materialize(session.range(100_000)))
     assert not is_broadcast(session.range(10**12))
 

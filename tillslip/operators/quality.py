@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,15 +156,23 @@ class DataTestError(Exception):
         super().__init__("; ".join(failures))
 
 
-def failed_tests(rows: DataFrame, tests: Sequence[DataTest]) -> list[str]:
-    """A description of each test that fails."""
-    results = evaluate(rows, tests).collect()
-    return [f"{row.test}({row.column_name}): {row.failures} failures" for row in results if row.failures]
+class Verdict(NamedTuple):
+    row_count: int
+    failed: list[str]
+
+
+def verdict(rows: DataFrame, tests: Sequence[DataTest]) -> Verdict:
+    """A description of each test that fails, and from the same pass the number of rows tested."""
+    every_row = RowTest("row_count", "", F.lit(True))
+    counts = {(row.test, row.column_name): row.failures for row in evaluate(rows, [every_row, *tests]).collect()}
+    row_count = counts.pop((every_row.name, every_row.column_name))
+    failed = [f"{test}({column}): {failures} failures" for (test, column), failures in counts.items() if failures]
+    return Verdict(row_count, failed)
 
 
 def require(rows: DataFrame, tests: Sequence[DataTest]) -> None:
     """Raise ``DataTestError`` unless all tests pass."""
-    if failed := failed_tests(rows, tests):
+    if failed := verdict(rows, tests).failed:
         raise DataTestError(failed)
 
 

@@ -94,8 +94,11 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     # Equal sets meet in a class of their own, which spares short sets of one size any other meeting.
     as_equal = [role(as_larger, F.lit(0), size, size) for as_larger in (True, False)]
-    largest = F.least(_times(size, 1 / threshold, round_up=False), F.greatest(size, F.lit(last_class)))
-    larger_sizes = F.filter(F.sequence(size, largest), lambda other: (other > size) | (overlap_with(other) < size))
+    smallest = F.when(overlap_with(size) < size, size).otherwise(size + 1)
+    largest = _times(size, 1 / threshold, round_up=False)
+    # Within the last class, the smallest partner needs the most slack and so stands for all.
+    partner_sizes = F.sequence(smallest, F.greatest(smallest, F.least(largest, F.lit(last_class))))
+    larger_sizes = F.filter(partner_sizes, lambda other: other <= largest)
     roles = F.concat(
         F.array(*as_equal, in_pair(True, size, _times(size, threshold, round_up=True))),
         F.transform(larger_sizes, lambda other: in_pair(False, other, overlap_with(other))),

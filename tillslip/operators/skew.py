@@ -1,12 +1,11 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a hot key only in some plans, and not where an aggregate follows the join.
-``lookup`` does not depend on it. A table that is stored in few bytes is broadcast. For a larger one,
+``lookup`` does not depend on it. A table that proves to be small is broadcast. For a larger one,
 a sketch finds the hot keys, and just those are salted over as many tasks as their rows need.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -19,7 +18,9 @@ from tillslip.sources.files import Files
 BROADCAST_BYTES_SETTING = "spark.tillslip.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.tillslip.hotKeyRows"
 
-_DEFAULTS = {BROADCAST_BYTES_SETTING: 8 << 20, HOT_KEY_ROWS_SETTING: 50_000}
+_DEFAULTS = {BROADCAST_BYTES_SETTING: 16 << 20, HOT_KEY_ROWS_SETTING: 50_000}
+# Files this many times smaller than the limit are not worth a job to measure them.
+_NEGLIGIBLE = 200
 # Keys with less than this share of the rows are left to adaptive execution.
 _FINEST_SHARE = 1e-4
 _MERGE_GROUPS = 256
@@ -30,14 +31,23 @@ def _setting(rows: DataFrame, name: str) -> int:
 
 
 def _is_small(table: DataFrame) -> bool:
-    """Whether the table comes from files, and they hold few enough bytes to send it to every executor."""
-    paths, limit = table.inputFiles(), _setting(table, BROADCAST_BYTES_SETTING)
-    sizes = (Files(table.sparkSession, path).size(path) for path in map(unquote, paths))
-    return bool(paths) and all(total <= limit for total in accumulate(sizes))
+    """Whether the table comes from files, and its values take few enough bytes to send to every executor.
+
+    Small files alone do not prove that, as repetitive values compress to almost nothing.
+    """
+    stored, limit = 0, _setting(table, BROADCAST_BYTES_SETTING)
+    for path in map(unquote, table.inputFiles()):
+        stored += Files(table.sparkSession, path).size(path)
+        if stored > limit:
+            return False
+    if stored * _NEGLIGIBLE <= limit:
+        return stored > 0
+    decoded = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (decoded or 0) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table, or a reduction of one, for broadcast if its files are small. Else Spark decides."""
+    """Mark a stored table, or a reduction of one, for broadcast if it is small. Otherwise Spark decides."""
     return F.broadcast(table) if _is_small(table) else table
 
 
@@ -93,12 +103,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table without files, such as
     one that is still empty, is left to Spark.
     """
+    if not table.inputFiles():
+        return rows.join(table, list(keys), how)
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = hot_keys(rows, keys) if table.inputFiles() else None
-    if not (hot and hot.shards):
-        return rows.join(table, list(keys), how)
+    hot = hot_keys(rows, keys)
+    if not hot.shards:
+        return rows.join(table.hint("merge"), list(keys), how)
     # Salted by partition, a hot key stays as spread out as it came, and a retried task repeats itself.
     salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), hot.shard_count))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.shard_count - 1)))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")

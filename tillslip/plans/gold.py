@@ -169,7 +169,7 @@ def _build_and_test(model: str, build: Callable[[Audit], DataFrame], tests: list
 
     def audit(rows: DataFrame) -> None:
         nonlocal result
-        row_count, failed = in_parallel(rows.sparkSession, rows.count, lambda: quality.failed_tests(rows, tests))
+        row_count, failed = quality.verdict(rows, tests)
         result = ModelResult(model, "fail" if failed else "pass", row_count, len(failed))
         if failed:
             raise quality.DataTestError(failed)
