@@ -4,6 +4,8 @@ from tests.samples import DAY, at, observation, tuples, write_tables
 from tillslip.cli import main
 from tillslip.queries.__main__ import main as run_query
 
+FEED = [(number, "corner", DAY, at("2025-04-02"), f'{{"item": "Rice", "price": {number}}}') for number in (8, 9)]
+
 
 @pytest.fixture
 def inputs(spark, tmp_path):
@@ -11,9 +13,7 @@ def inputs(spark, tmp_path):
         tmp_path / "inputs",
         vendor_connectors=[("corner", "informal")],
         field_map=[("corner", "item", "product_name"), ("corner", "price", "price_rand")],
-        vendor_feed=[
-            (number, "corner", DAY, at("2025-04-02"), f'{{"item": "Rice", "price": {number}}}') for number in (8, 9)
-        ],
+        vendor_feed=FEED,
         product_price=[observation(1, "stranger", "Rice", 5)],
     )
 
@@ -45,6 +45,15 @@ def test_streaming_takes_each_landed_file_once(lake, inputs, run):
     assert tuples(lake.drift_log.read(), "record_id", "field") == [(8, "item"), (8, "price")]
 
 
+def test_a_corrected_map_reaches_the_price_history(lake, inputs, run, tmp_path):
+    without_map = write_tables(tmp_path / "earlier", vendor_feed=FEED)
+    run("daily", "--inputs", without_map, "--day", str(DAY))
+    run("history")
+    run("remap", "--inputs", inputs, "--old-inputs", without_map, "--start", str(DAY), "--end", str(DAY))
+    run("history")
+    assert tuples(lake.price_history.read(), "product_name", "valid_from", "effective_price_rand") == [("Rice", DAY, 9)]
+
+
 def test_a_rebuild_leaves_the_earlier_marts_as_obsolete(lake, inputs, run, capsys):
     run("adopt", "product_price", f"{inputs}/product_price.parquet")
     run("run")

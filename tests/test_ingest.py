@@ -85,7 +85,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     texts = [f"line {number} " * (number % 7) for number in range(1, 301)]
-    for vendor, name in [("a", "1.json"), ("a", "2.json"), ("b", "1.json")]:
+    for vendor, name in [("a", "1.json"), ("a", "2.json"), ("b[1]{*", "1.json")]:
         folder = tmp_path / f"vendor={vendor}" / f"dt={DAY}"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("\n".join(texts))
@@ -93,6 +93,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_
     read = bronze.read_lines(session, str(tmp_path), "a", DAY, DAY)
     expected = [(name, number, text) for name in ("1.json", "2.json") for number, text in enumerate(texts, start=1)]
     assert tuples(read, "file_name", "line_no", "line") == expected
+    assert bronze.scan_lines(session, str(tmp_path), "b[1]{*", DAY, DAY).count() == len(texts)
     assert bronze.read_lines(session, str(tmp_path), "a", NEXT_DAY, NEXT_DAY).isEmpty()
     assert bronze.scan_lines(session, str(tmp_path), "nobody").isEmpty()
     assert bronze.scan_lines(session, str(tmp_path / "missing")).isEmpty()

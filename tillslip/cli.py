@@ -8,8 +8,9 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from tillslip.operators import freshness
+from tillslip.operators.marts import stage_prices
 from tillslip.operators.pacing import DEFAULT_DELAY
-from tillslip.plans import gold, ingest, maintenance, matching
+from tillslip.plans import gold, incremental, ingest, maintenance, matching
 from tillslip.plans.crawl import plan_crawl
 from tillslip.plans.publish import publish
 from tillslip.session import build_session
@@ -82,6 +83,12 @@ def fresh(lake: Lake, options: Namespace) -> bool:
     return result.status != "error"
 
 
+def history(lake: Lake, options: Namespace) -> None:
+    """Bring each offer's price intervals up to date with silver."""
+    written = incremental.refresh_price_history(lake, stage_prices(lake.silver.read()), options.full_refresh)
+    print(f"{written} intervals written")
+
+
 def match(lake: Lake, options: Namespace) -> None:
     """Group spellings into products, and publish the price comparison across them."""
     matching.build_matched_comparison(lake, lake.silver.read())
@@ -93,6 +100,13 @@ def compact(lake: Lake, options: Namespace) -> None:
     print(f"{maintenance.compact_bronze(lake, lines)} lines archived")
 
 
+def remap(lake: Lake, options: Namespace) -> None:
+    """Repair a range of days in silver after a correction of the field map."""
+    old_map, new_map = (Inputs(lake.spark, folder).field_map for folder in (options.old_inputs, options.inputs))
+    lines = bronze.read_lines(lake.spark, lake.bronze_path, start=options.start, end=options.end)
+    print(f"{maintenance.reprocess(lake, lines, old_map, new_map).count()} rows repaired")
+
+
 def dedupe(lake: Lake, options: Namespace) -> None:
     """Remove the rows that a repeated load appended to silver. Follow it with build --full-refresh."""
     print(f"{maintenance.remove_repeated_loads(lake)} rows removed")
@@ -129,6 +143,7 @@ _OPTIONS = {
     "path": {"help": "Parquet file or folder"},
     "statement": {},
     "--inputs": {"required": True, "help": "folder of the input tables"},
+    "--old-inputs": {"required": True, "help": "folder of the field map that silver was loaded with"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "the logical day"},
     "--start": {"required": True, "type": date.fromisoformat, "help": "first day"},
     "--end": {"required": True, "type": date.fromisoformat, "help": "last day"},
@@ -148,8 +163,10 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     run: ("--full-refresh",),
     check: ("--inputs",),
     fresh: (),
+    history: ("--full-refresh",),
     match: (),
     compact: ("--start", "--end"),
+    remap: ("--inputs", "--old-inputs", "--start", "--end"),
     dedupe: (),
     obsolete: (),
     crawl: ("--inputs", "--agent", "--delay"),

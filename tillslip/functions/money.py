@@ -43,6 +43,7 @@ def quotient(amount: Column, count: Column) -> Column:
 
 
 def mean_in_cents(amount: Column, count: Column, result_type: str = MONEY) -> Column:
+    """A total over a count, rounded to cents half away from zero."""
     return F.round(quotient(amount, count), 2).cast(result_type)
 
 

@@ -14,6 +14,7 @@ TREND_GROUP = ("vendor", "price_date")
 
 
 def is_usable() -> Column:
+    """Whether a silver row can take part in the marts. The others stay in silver."""
     return F.col("product_name").isNotNull() & F.col("price_rand").isNotNull()
 
 

@@ -67,14 +67,17 @@ DataTest = RowTest | UniqueTest | AcceptedValuesTest
 
 
 def not_null(*columns: str) -> list[RowTest]:
+    """One test for each column that must have a value."""
     return [RowTest("not_null", column, F.col(column).isNull()) for column in columns]
 
 
 def unique(*key: str) -> UniqueTest:
+    """No two rows agree in all of these columns."""
     return UniqueTest("unique", ", ".join(key), key)
 
 
 def accepted_values(column: str, accepted: Sequence[str] | DataFrame) -> AcceptedValuesTest:
+    """The column holds only these values."""
     return AcceptedValuesTest(column, accepted)
 
 

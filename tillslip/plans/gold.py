@@ -34,6 +34,8 @@ LAYERS = (
 
 
 class ModelResult(NamedTuple):
+    """How a model's build ended: pass, fail, or skipped and then without counts."""
+
     model: str
     status: str
     row_count: int | None = None
@@ -81,18 +83,22 @@ def _rebuild(table: Table, rows: DataFrame, audit: Audit | None) -> DataFrame:
 
 
 def build_comparison(lake: Lake, staged: DataFrame, audit: Audit | None = None) -> DataFrame:
+    """Replace the stored price comparison, and return it as published."""
     return _rebuild(lake.price_comparison, marts.price_comparison(staged), audit)
 
 
 def build_position(lake: Lake, comparison: DataFrame, audit: Audit | None = None) -> DataFrame:
+    """Replace the stored vendor position, and return it as published."""
     return _rebuild(lake.vendor_position, marts.vendor_position(comparison), audit)
 
 
 def build_drift_summary(lake: Lake, drift_log: DataFrame, audit: Audit | None = None) -> DataFrame:
+    """Replace the stored list of drift events, and return it as published."""
     return _rebuild(lake.drift_summary, marts.drift_summary(drift_log), audit)
 
 
 def build_trend(lake: Lake, staged: DataFrame, audit: Audit | None = None, full: bool = True) -> DataFrame:
+    """Replace the stored daily trend, or only update it, and return it as published."""
     refresh_trend(lake, staged, full=full, audit=audit)
     return lake.price_trend.read()
 

@@ -8,12 +8,14 @@ from tillslip.sources.scratch import scratch_scope
 
 
 def build_product_clusters(lake: Lake, silver: DataFrame) -> DataFrame:
+    """Replace the stored table from names to products, and return it as published."""
     with scratch_scope(lake.spark):
         lake.product_clusters.replace(identity.name_clusters(silver))
     return lake.product_clusters.read()
 
 
 def build_matched_comparison(lake: Lake, silver: DataFrame) -> DataFrame:
+    """Cluster the names anew, replace the comparison over the clusters, and return it as published."""
     offers = marts.latest_offers(marts.stage_prices(silver))
     lake.matched_comparison.replace(identity.matched_comparison(offers, build_product_clusters(lake, silver)))
     return lake.matched_comparison.read()

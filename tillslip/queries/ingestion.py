@@ -136,6 +136,7 @@ class DrillStop(Exception):
 
 
 def stop_after(last: Step) -> ingest.Progress:
+    """A progress callback that ends the run as soon as this step is done."""
     def progress(step: Step) -> None:
         if step is last:
             raise DrillStop(step)
