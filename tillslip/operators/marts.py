@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillslip.functions import money, utc
+from tillslip.sources.scratch import materialize_measured
 
 PRICE = "effective_price_rand"
 PREMIUM = "premium_over_cheapest_rand"
@@ -90,21 +91,22 @@ def discount_depth(staged: DataFrame) -> DataFrame:
 def vendor_position(comparison: DataFrame) -> DataFrame:
     """How often each vendor is cheapest, how far above the cheapest it sits, and how much it discounts.
 
-    A tie is a win for every tied vendor. The window that totals the wins sees one row per vendor.
+    A tie is a win for every tied vendor, and the shares of wins add up to one.
     """
     wins, listed, discounted = F.col("times_as_cheapest"), F.col("products_listed"), F.col("products_discounted")
-    vendors = comparison.groupBy("vendor").agg(
+    counted = comparison.groupBy("vendor").agg(
         F.count("*").alias("products_listed"),
         F.count_if(F.col(PREMIUM) == 0).alias("times_as_cheapest"),
         money.exact_mean(PREMIUM, money.DIFFERENCE).alias(f"avg_{PREMIUM}"),
         F.max(PREMIUM).alias(f"max_{PREMIUM}"),
         F.count_if("is_discounted").alias("products_discounted"),
     )
+    vendors, totals = materialize_measured(counted, wins=F.sum(wins))
     return vendors.select(
         "vendor",
         listed,
         wins,
-        money.share(wins, F.sum(wins).over(Window.partitionBy())).alias("cheapest_win_share"),
+        money.share(wins, F.lit(totals["wins"]).cast("bigint")).alias("cheapest_win_share"),
         f"avg_{PREMIUM}",
         f"max_{PREMIUM}",
         discounted,

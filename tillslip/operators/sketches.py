@@ -3,7 +3,7 @@
 Values are hashed before they are counted, because the sketches would ignore an empty text.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.functions import strict_json, utc
@@ -11,6 +11,7 @@ from tillslip.operators.marts import PRICE
 from tillslip.operators.records import field_values
 from tillslip.operators.series import ALL
 from tillslip.operators.skew import frequent_values
+from tillslip.sources.scratch import materialize
 
 # With 2^14 entries, the standard error is 0.8% of a distinct count and at most 0.004 of an overlap.
 _LOG_ENTRIES = 14
@@ -58,10 +59,10 @@ def assortment_overlap(silver: DataFrame) -> DataFrame:
     Each range is first reduced to one theta sketch, so only one row per vendor is ever compared.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("product_name"), _LOG_ENTRIES).alias("sketch")
-    ranges = silver.dropna(subset="product_name").groupBy("vendor").agg(sketch)
-    earlier = Window.orderBy("vendor").rowsBetween(Window.unboundedPreceding, -1)
-    rivals = ranges.withColumn("rivals", F.collect_list("vendor").over(earlier))
-    duels = rivals.select(F.explode("rivals").alias("vendor_a"), F.col("vendor").alias("vendor_b"), "sketch")
+    ranges = materialize(silver.dropna(subset="product_name").groupBy("vendor").agg(sketch))
+    rivals = ranges.withColumn("rivals", ranges.agg(F.collect_list("vendor")).scalar())
+    earlier = F.explode(F.filter("rivals", lambda rival: rival < F.col("vendor")))
+    duels = rivals.select(earlier.alias("vendor_a"), F.col("vendor").alias("vendor_b"), "sketch")
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch", "sketch_a"))
     in_either = F.theta_sketch_estimate(F.theta_union("sketch", "sketch_a", _LOG_ENTRIES + 1))
     overlap = F.least(in_both / in_either, F.lit(1.0)).alias("approx_overlap")
@@ -72,9 +73,8 @@ def _scalar_hash(value: Column) -> Column:
     """A hash under which ``20`` equals ``20.0`` but not ``"20"``; null for null, lists and objects."""
     number = strict_json.number_value(value)
     beyond_doubles = F.when(F.abs(number).between(1e15, 1e37), strict_json.number_literal(value))
-    return F.when(strict_json.is_number(value), F.xxhash64(number, beyond_doubles.try_cast("decimal(38,0)"))).when(
-        ~strict_json.is_nested(value), F.xxhash64(value)
-    )
+    by_value = F.xxhash64(number, beyond_doubles.try_cast("decimal(38,0)"))
+    return F.when(strict_json.is_number(value), by_value).when(~strict_json.is_nested(value), F.xxhash64(value))
 
 
 def field_cardinality(records: DataFrame) -> DataFrame:

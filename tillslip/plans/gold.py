@@ -215,9 +215,8 @@ def screen_sources(lake: Lake, silver: DataFrame, drift_log: DataFrame, connecto
     """Silver and the drift log without the rows that would fail the tests, which go to an audit table."""
     listed = broadcast_if_small(connectors.select("vendor", F.lit(True).alias("listed")))
     unlisted = F.when(F.col("listed").isNull(), "unknown_vendor")
-    undiagnosable = unlisted.when(~F.col("kind").isin(*DRIFT_KINDS), "unknown_kind").when(
-        quality.drift_types_present().offends, "missing_type"
-    )
+    of_unknown_kind, untyped = ~F.col("kind").isin(*DRIFT_KINDS), quality.drift_types_present().offends
+    undiagnosable = unlisted.when(of_unknown_kind, "unknown_kind").when(untyped, "missing_type")
     sources = {
         "product_price": silver.join(listed, "vendor", "left").withColumn("reason", unlisted).drop("listed"),
         "schema_drift_log": drift_log.join(listed, "vendor", "left").withColumn("reason", undiagnosable).drop("listed"),
