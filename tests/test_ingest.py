@@ -1,4 +1,5 @@
 import json
+from contextlib import suppress
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from tillslip import schemas
 from tillslip.plans import ingest
 from tillslip.queries.ingestion import DrillStop, bronze_envelope, stop_after
 from tillslip.sources import bronze
+from tillslip.sources.files import Files
 from tillslip.sources.inputs import Inputs
 from tillslip.sources.lake import Lake
 
@@ -99,26 +101,40 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_splits(spark, tmp_
     assert bronze.scan_lines(session, str(tmp_path / "missing")).isEmpty()
 
 
+def assert_first_day_is_stored_once(lake):
+    assert tuples(bronze.scan_lines(lake.spark, lake.bronze_path), "record_id") == [(3,), (5,), (7,)]
+    assert tuples(lake.silver.read(), "record_id", "schema_drift_fields") == [(3, ["item", "price"]), (7, ["price"])]
+    assert tuples(lake.quarantine.read(), "record_id", "reason") == [(4, "bad_json"), (5, "name_too_long")]
+    events = tuples(lake.drift_log.read(), "record_id", "field")
+    assert events == [(3, "item"), (3, "price"), (5, "aisle"), (7, "price")]
+    known_types = tuples(lake.registry.read(), "field", "known_type")
+    assert known_types == [("aisle", "int"), ("item", "str"), ("price", "float")]
+
+
 @pytest.mark.parametrize("step", ingest.Step)
 def test_a_run_stopped_after_any_step_resumes_without_loss_or_repeats(spark, lake, feed, field_map, step):
     with pytest.raises(DrillStop):
         ingest.run_day(lake, feed, field_map, DAY, stop_after(step))
     assert lake.drift_log.version >= lake.registry.version
-
     ingest.run_day(Lake(spark, lake.root), feed, field_map, DAY)
-    assert tuples(lake.silver.read(), "record_id", "schema_drift_fields") == [(3, ["item", "price"]), (7, ["price"])]
-    assert tuples(lake.quarantine.read(), "record_id", "reason") == [(4, "bad_json"), (5, "name_too_long")]
-    assert tuples(lake.drift_log.read(), "record_id", "field") == [
-        (3, "item"),
-        (3, "price"),
-        (5, "aisle"),
-        (7, "price"),
-    ]
-    assert tuples(lake.registry.read(), "field", "known_type") == [
-        ("aisle", "int"),
-        ("item", "str"),
-        ("price", "float"),
-    ]
+    assert_first_day_is_stored_once(lake)
+
+
+def test_a_run_that_crashes_just_before_publishing_each_table_still_finishes(lake, feed, field_map, monkeypatch):
+    publish, crashed_tables = Files.move, set()
+
+    def crash_at_first(files, draft, manifest):
+        if (table := Path(manifest).parent) not in crashed_tables:
+            crashed_tables.add(table)
+            raise DrillStop
+        publish(files, draft, manifest)
+
+    monkeypatch.setattr(Files, "move", crash_at_first)
+    for _ in range(8):
+        with suppress(DrillStop):
+            ingest.run_day(lake, feed, field_map, DAY)
+    assert len(crashed_tables) == 7 and lake.loaded_files.version == 1
+    assert_first_day_is_stored_once(lake)
 
 
 def test_rerunning_a_finished_day_touches_no_file(lake, feed, field_map):

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
@@ -91,3 +92,10 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
         scoped = stored_file()
     assert lasting.exists() and not scoped.exists()
     assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in (lasting, scoped))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={"spark.master": master}, sparkContext=context))

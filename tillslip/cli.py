@@ -45,6 +45,8 @@ def stream(lake: Lake, options: Namespace) -> None:
     """Land all new records, and stream the new files into silver and the drift log. Use instead of daily."""
     inputs = Inputs(lake.spark, options.inputs)
     ingest.land_feed(lake, inputs.vendor_feed)
+    if bronze.scan_lines(lake.spark, lake.bronze_path).isEmpty():
+        return
     lines = bronze.stream_lines(lake.spark, lake.bronze_path)
     catch_up(streaming.bronze_to_silver(lake, lines, inputs.field_map))
     catch_up(streaming.drift_events(lake, lines))
