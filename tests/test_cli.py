@@ -27,6 +27,8 @@ def test_from_history_and_a_days_feed_to_tested_marts(lake, inputs, run, capsys)
     assert run("adopt", "product_price", f"{inputs}/product_price.parquet") == 0
     assert run("fresh") == 1
     assert run("daily", "--inputs", inputs, "--day", str(DAY)) == 0
+    with pytest.raises(SystemExit, match="second time"):
+        run("stream", "--inputs", inputs)
     assert run("fresh") == 0
     assert run("build", "--inputs", inputs) == 1
     assert run("build", "--inputs", inputs, "--screen") == 0
@@ -43,6 +45,8 @@ def test_streaming_takes_each_landed_file_once(lake, inputs, run):
         assert run("stream", "--inputs", inputs) == 0
     assert tuples(lake.silver.read(), "record_id", "vendor", "dt") == [(8, "corner", DAY), (9, "corner", DAY)]
     assert tuples(lake.drift_log.read(), "record_id", "field") == [(8, "item"), (8, "price")]
+    with pytest.raises(SystemExit, match="second time"):
+        run("daily", "--inputs", inputs, "--day", str(DAY))
 
 
 def test_a_corrected_map_reaches_the_price_history(lake, inputs, run, tmp_path):

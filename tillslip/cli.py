@@ -17,6 +17,7 @@ from tillslip.session import build_session
 from tillslip.sources import bronze
 from tillslip.sources.inputs import Inputs
 from tillslip.sources.lake import DEFAULT_BUCKETS, SOURCES, Lake
+from tillslip.sources.table import Batch
 from tillslip.sources.warehouse import Warehouse
 from tillslip.streaming import ingest as streaming
 from tillslip.streaming.batches import catch_up
@@ -24,6 +25,11 @@ from tillslip.streaming.batches import catch_up
 Command = Callable[[Lake, Namespace], bool | None]
 
 
+def _refuse_if_streamed(lake: Lake) -> None:
+    if lake.silver.has_batch(Batch(streaming.SILVER_STREAM, 0)):
+        raise SystemExit("this lake is filled by stream, whose files would be loaded a second time")
+
+
 def adopt(lake: Lake, options: Namespace) -> None:
     """Start a silver table from existing Parquet files, without copying them."""
     lake.source(options.table).adopt(options.path)
@@ -31,18 +37,22 @@ def adopt(lake: Lake, options: Namespace) -> None:
 
 def daily(lake: Lake, options: Namespace) -> None:
     """Land a logical day's feeds and load them into silver and the drift log."""
+    _refuse_if_streamed(lake)
     inputs = Inputs(lake.spark, options.inputs)
     print(f"{ingest.run_day(lake, inputs.vendor_feed, inputs.field_map, options.day)} rows added to silver")
 
 
 def backfill(lake: Lake, options: Namespace) -> None:
     """Load the landed files of a range of days that have not been loaded yet."""
+    _refuse_if_streamed(lake)
     field_map = Inputs(lake.spark, options.inputs).field_map
     print(f"{ingest.backfill(lake, field_map, options.start, options.end)} rows added to silver")
 
 
 def stream(lake: Lake, options: Namespace) -> None:
     """Land all new records, and stream the new files into silver and the drift log. Use instead of daily."""
+    if lake.loaded_files.version:
+        raise SystemExit("this lake is filled by daily and backfill, whose files would be loaded a second time")
     inputs = Inputs(lake.spark, options.inputs)
     ingest.land_feed(lake, inputs.vendor_feed)
     if bronze.scan_lines(lake.spark, lake.bronze_path).isEmpty():

@@ -20,6 +20,8 @@ from tillslip.sources.scratch import materialize
 from tillslip.sources.table import Batch
 from tillslip.streaming.batches import each_batch
 
+SILVER_STREAM = "bronze_to_silver"
+
 
 def deduplicate_feed(lake: Lake, feed: DataFrame) -> DataStreamWriter:
     """Pass on each fetched row unless an earlier fetch of the vendor's run had the same payload text.
@@ -56,7 +58,7 @@ def bronze_to_silver(lake: Lake, lines: DataFrame, field_map: DataFrame) -> Data
             lambda: ingest.quarantine(lake, transformed, batch),
         )
 
-    return each_batch(lake, "bronze_to_silver", lines, process)
+    return each_batch(lake, SILVER_STREAM, lines, process)
 
 
 def drift_events(lake: Lake, lines: DataFrame) -> DataStreamWriter:
