@@ -24,21 +24,22 @@ def _leaders(links: DataFrame) -> DataFrame:
     both_ways = links.union(links.select("other_id", "id"))
     nearest = F.least(F.xxhash64("id"), F.min(F.xxhash64("other_id"))).alias("leader")
     one_step = materialize(both_ways.groupBy("id").agg(nearest))
-    two_steps = lookup(both_ways, one_step.toDF("other_id", "leader"), ["other_id"])
+    two_steps = lookup(both_ways, one_step.toDF("other_id", "leader"), ["other_id"], stored=True)
     return materialize(two_steps.groupBy("id").agg(F.min("leader").alias("leader")))
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component``, equal exactly for nodes that links connect over chains of any length.
 
-    Nodes have a unique ``id`` of type bigint, and links join an ``id`` to an ``other_id``.
+    Nodes are stored and have a unique ``id`` of type bigint, and links join an ``id`` to an ``other_id``.
     """
     passes = [nodes.withColumn("leader", F.col("id"))]
     links, remaining = _simple(links)
     while remaining:
         leaders = _leaders(links)
         passes.append(leaders)
-        led = lookup(lookup(links, leaders, ["id"]), leaders.toDF("other_id", "other_leader"), ["other_id"])
+        half_led = lookup(links, leaders, ["id"], stored=True)
+        led = lookup(half_led, leaders.toDF("other_id", "other_leader"), ["other_id"])
         links, remaining = _simple(led.select(F.col("leader").alias("id"), F.col("other_leader").alias("other_id")))
 
     # From the smallest graph back to the first: a leader without further links names its component.
@@ -46,7 +47,7 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for number, leaders in reversed(list(enumerate(passes))):
         component = F.struct(F.lit(number).alias("pass_no"), "leader")
         if labelled is not None:
-            leaders = lookup(leaders, labelled.toDF("leader", "later"), ["leader"], "left")
+            leaders = lookup(leaders, materialize(labelled.toDF("leader", "later")), ["leader"], "left", stored=True)
             component = F.coalesce("later", component)
         labelled = leaders.withColumn("component", component).drop("leader", "later")
     return labelled

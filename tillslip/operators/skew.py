@@ -1,26 +1,24 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a hot key only in some plans, and not where an aggregate follows the join.
-``lookup`` does not depend on it. A table that proves to be small is broadcast. For a larger one,
-a sketch finds the hot keys, and just those are salted over as many tasks as their rows need.
+``salted_join`` does not depend on it: a sketch finds the hot keys of stored rows, and just those are
+spread over as many tasks as they need. Joins without such keys are left to Spark.
 """
 
 from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
-from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillslip.sources.files import Files
+from tillslip.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tillslip.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.tillslip.hotKeyRows"
 
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 16 << 20, HOT_KEY_ROWS_SETTING: 50_000}
-# Files this many times smaller than the limit are not worth a job to measure them.
-_NEGLIGIBLE = 200
 # Keys with less than this share of the rows are left to adaptive execution.
 _FINEST_SHARE = 1e-4
 _MERGE_GROUPS = 256
@@ -31,24 +29,16 @@ def _setting(rows: DataFrame, name: str) -> int:
 
 
 def _is_small(table: DataFrame) -> bool:
-    """Whether the table comes from files, and its values take few enough bytes to send to every executor.
-
-    Small files alone do not prove that, as repetitive values compress to almost nothing.
-    """
-    stored, limit = 0, _setting(table, BROADCAST_BYTES_SETTING)
-    for path in map(unquote, table.inputFiles()):
-        stored += Files(table.sparkSession, path).size(path)
-        if stored > limit:
-            return False
-    if stored * _NEGLIGIBLE <= limit:
-        return stored > 0
-    decoded = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return (decoded or 0) <= limit
+    """Spark's estimate alone proves nothing: it goes by files, in which repetitive values take almost no room."""
+    limit = _setting(table, BROADCAST_BYTES_SETTING)
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit:
+        return False
+    return (table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table, or a reduction of one, for broadcast if it is small. Otherwise Spark decides."""
-    return F.broadcast(table) if _is_small(table) else table
+    """Mark a stored table for broadcast if its values take few enough bytes, and otherwise against it."""
+    return table.hint("broadcast" if _is_small(table) else "merge")
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float, error: float) -> DataFrame:
@@ -97,20 +87,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(digest, {value: count for value, count in shards.items() if count > 1})
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(table, keys, how)``, for a stored table with few rows per key and rows of any skew.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(table, keys, how)``, for stored rows of any skew and a table with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table without files, such as
-    one that is still empty, is left to Spark.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is computed only once.
     """
-    if not table.inputFiles():
+    hot, salt = hot_keys(rows, keys), f"salt_{uuid4().hex}"
+    if not hot.shards:
         return rows.join(table, list(keys), how)
+    # Salted by partition, a hot key stays as spread out as it came, and a retried task repeats itself.
+    salted = rows.withColumn(salt, F.pmod(F.spark_partition_id(), hot.shard_count))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.shard_count - 1)))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, stored: bool = False
+) -> DataFrame:
+    """A ``salted_join`` with a stored table, which needs no salt if it is small enough to broadcast.
+
+    Salting reads the rows twice. Unless they are ``stored`` already, they are therefore stored first.
+    """
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = hot_keys(rows, keys)
-    if not hot.shards:
-        return rows.join(table.hint("merge"), list(keys), how)
-    # Salted by partition, a hot key stays as spread out as it came, and a retried task repeats itself.
-    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), hot.shard_count))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.shard_count - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return salted_join(rows if stored else materialize(rows), table.hint("merge"), keys, how)
