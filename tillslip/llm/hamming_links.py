@@ -101,7 +101,8 @@ def _search(fingerprints: DataFrame, turn: int, radius: Radius, shard_size: int)
     visit = partial(_visits, shared_bits["shard"].to_numpy(), upper, radius)
     visits = shards.select("shard", "members").mapInArrow(visit, "host long, is_guest boolean, members binary")
     # Searching costs far more than its bytes suggest, so these tasks are not left to be merged by size.
-    hosted = visits.repartition(len(shared_bits), "host").sortWithinPartitions("host", "is_guest")
+    tasks = min(len(shared_bits), int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hosted = visits.repartition(tasks, "host").sortWithinPartitions("host", "is_guest")
     links = hosted.mapInArrow(partial(_link, radius), "id long, other_id long")
     return links.select(_rotated("id", turn), _rotated("other_id", turn))
 

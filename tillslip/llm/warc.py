@@ -77,7 +77,7 @@ def _read_record(stream: BinaryIO) -> dict:
 
 def _file_records(path: str) -> Iterator[dict]:
     with io.BufferedReader(open_file(path), BATCH_BYTES) as file:
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 16) if file.peek(2)[:2] == b"\x1f\x8b" else file
+        stream = gzip.GzipFile(fileobj=file) if file.peek(2)[:2] == b"\x1f\x8b" else file
         in_damage = False
         try:
             while line := stream.readline(BATCH_BYTES):
