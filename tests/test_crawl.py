@@ -58,3 +58,10 @@ def test_blocked_requests_take_no_slot_and_a_new_plan_replaces_the_old(spark, la
     plan_crawl(lake, wanted, served(spark, ""), "MyBot")
     assert tuples(lake.crawl_plan.read(), "request_id", "wait_seconds") == [(0, 0), (1, 3), (2, 6)]
     assert lake.blocked_urls.read().isEmpty()
+
+
+def test_escapes_that_are_no_utf8_stay_distinct(spark):
+    body = "User-agent: *\nAllow: /caf%E9\nAllow: /thé+%F0%9F%8D%9E%zz\nDisallow: /"
+    paths = ["caf%E9", "%63af%E9/menu", "th%c3%a9+🍞%zz", "caf%E8", "caf\N{REPLACEMENT CHARACTER}", "caf%ED%A0%80"]
+    gated = robots_gate(requests(spark, *(f"http://shop.example/{path}" for path in paths)), served(spark, body), "bot")
+    assert [allowed for _, allowed in tuples(gated, "request_id", "allowed")] == [True] * 3 + [False] * 3

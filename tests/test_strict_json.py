@@ -4,10 +4,14 @@ import json
 import random
 from typing import NamedTuple
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import frame
-from tillslip.functions import strict_json
+from tests.samples import DAY, frame, tuples, wrapped, write_tables
+from tillslip.functions import outsized_json, strict_json
+from tillslip.queries.drift import nested_field_paths
+from tillslip.queries.ingestion import harmonize_records
+from tillslip.queries.streams import stream_bronze_to_silver
 
 INVALID = object()
 SCALARS = (
@@ -71,7 +75,11 @@ def assert_agrees_with_python(row) -> None:
     assert repr([python_reading(text) for text in row.rendered]) == repr(list(expected.values())), row.text
 
 
-def test_random_and_damaged_documents_read_as_in_python(spark):
+@pytest.mark.parametrize("reader", ["usual", "for outsized texts"])
+def test_random_and_damaged_documents_read_as_in_python(spark, monkeypatch, reader):
+    if reader != "usual":
+        monkeypatch.setitem(strict_json._STRICT, "maxNestingDepth", "1")
+        monkeypatch.setattr(outsized_json, "_SHORTEST", 0)
     chance = random.Random(1)
     whole = [document(chance) for _ in range(4000)]
     rows = read(spark, [*SCALARS, *whole, *(damaged(chance, text) for text in whole * 4)])
@@ -90,3 +98,27 @@ def test_large_and_deep_documents_are_read_whole(spark):
     for row in read(spark, texts):
         assert row.valid
         assert_agrees_with_python(row)
+
+
+def test_no_depth_or_length_makes_a_record_corrupt(spark, tmp_path):
+    long_key, depth = "k" * 60_000, 1100
+    extras = [
+        '{"deep": ' + '[{"a":' * (depth // 2) + "1.0" + "}]" * (depth // 2) + "}",
+        '{"%s": [{"%s":"\\"x"},null]}' % (long_key, long_key),
+        '{"digits": ' + "7" * 1500 + "}",
+    ]
+    payloads = [text[:-1] + ', "item": "Oats", "item": "Rice"}' for text in extras]
+    # Made-up corruption: one bracket too few, and one of the wrong kind.
+    payloads += [payloads[0].replace("]", "", 1), payloads[0].replace("}", "]", 1)]
+    folder = write_tables(
+        tmp_path,
+        bronze_lines=[("corner", DAY, "a.json", number, wrapped(payload)) for number, payload in enumerate(payloads, start=1)],
+        field_map=[("corner", "item", "product_name")],
+    )
+    keys = [(1, ["deep"]), (2, [long_key]), (3, ["digits"])]
+    harmonized = tuples(harmonize_records(spark, folder), "line_no", "extra_keys", "product_name", "extras")
+    assert harmonized == [(*row, "Rice", text) for row, text in zip(keys, extras)]
+    assert tuples(stream_bronze_to_silver(spark, folder), "line_no", "extra_keys") == keys
+    types = dict(tuples(nested_field_paths(spark, folder), "path", "value_type"))
+    assert len(types) == depth + 1 + 3 + 1 + 1
+    assert [types[path] for path in ("/deep" + "/*/a" * (depth // 2), f"/{long_key}/*/{long_key}", "/digits")] == ["float", "str", "int"]

@@ -1,4 +1,6 @@
-"""A way to have Spark evaluate a costly expression only once per row."""
+"""Ways to have Spark evaluate a costly expression only once per row."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     expression into it. It never pushes one through a generator.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` within an expression, however often it mentions the value."""
+    return F.transform(F.array(value), lambda evaluated: use(evaluated))[0]

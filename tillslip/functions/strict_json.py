@@ -14,12 +14,17 @@ rewritten as a *tagged* string, and ``from_json`` then reads objects as ``map<st
     ``null``       SQL null
     list, object   its JSON text, with tagged values inside
     =============  ==========================================
+
+What that reader refuses only for its size is read by ``outsized_json``, so there is no limit.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillslip.functions.evaluation import with_evaluated
+from tillslip.functions import outsized_json
+from tillslip.functions.evaluation import let, with_evaluated
+from tillslip.functions.outsized_json import ANY_STRING_LENGTH
 
 TYPE_NAMES = ("str", "int", "float", "bool", "NoneType", "list", "dict")
 
@@ -36,11 +41,14 @@ _END_MARK = '{"_end":"!"}'
 _MEMBERS = "map<string,string>"
 
 
+def _tagged(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_VALUE, '$1"$3:$2"')
+
+
 def _read_with_end_mark(text: Column, value_type: str) -> Column:
     """Parse the pair ``[text, end mark]``. The mark comes second only if the text is exactly one value."""
-    tagged = F.regexp_replace(text, _NEXT_VALUE, '$1"$3:$2"')
-    wrapped = F.concat(F.lit('{"pair":['), tagged, F.lit(f",{_END_MARK}]}}"))
-    return F.from_json(wrapped, f"pair array<{value_type}>, malformed string", _STRICT)
+    wrapped = F.concat(F.lit('{"pair":['), _tagged(text), F.lit(f",{_END_MARK}]}}"))
+    return F.from_json(wrapped, f"pair array<{value_type}>, malformed string", _STRICT | ANY_STRING_LENGTH)
 
 
 def _checked_object(read: Column) -> Column:
@@ -49,20 +57,36 @@ def _checked_object(read: Column) -> Column:
 
 def is_valid(text: Column) -> Column:
     """Whether the text is exactly one JSON value."""
-    read = _read_with_end_mark(text, "string")
-    return F.get(read["pair"], 1).eqNullSafe(_END_MARK) & read["malformed"].isNull()
+
+    def is_whole(read: Column) -> Column:
+        return F.get(read["pair"], 1).eqNullSafe(_END_MARK) & read["malformed"].isNull()
+
+    return let(_read_with_end_mark(text, "string"), is_whole) | outsized_json.is_valid(_tagged(text))
+
+
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object. Null is none."""
+    return is_valid(text) & text.rlike(r"\A[ \t\r\n]*+\{")
 
 
 def with_struct(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the members of a JSON object that ``schema`` declares, as tagged values; null for any other text."""
-    read = rows.withColumn("_read", _read_with_end_mark(text, f"struct<{schema}, _end string>"))
-    return with_evaluated(read, name, _checked_object(F.col("_read"))).drop("_read")
+    declared = f"struct<{schema}, _end string>"
+    keys = StructType.fromDDL(declared).names
+
+    def pick(found: Column) -> Column:
+        return F.when(found.isNotNull(), F.struct(*(found[key].alias(key) for key in keys)))
+
+    read = rows.withColumn("_read", _read_with_end_mark(text, declared))
+    whole = F.coalesce(_checked_object(F.col("_read")), let(outsized_json.members(_tagged(text)), pick))
+    return with_evaluated(read, name, whole).drop("_read")
 
 
 def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add all members of a JSON object, as a map of tagged values in written order; null for any other text."""
     read = rows.withColumn("_read", _read_with_end_mark(text, _MEMBERS))
-    return _with_map(read, name, _checked_object(F.col("_read"))).drop("_read")
+    whole = F.coalesce(_checked_object(F.col("_read")), outsized_json.members(_tagged(text)))
+    return _with_map(read, name, whole).drop("_read")
 
 
 def with_members(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -76,7 +100,8 @@ def _with_map(rows: DataFrame, name: str, entries: Column) -> DataFrame:
 
 
 def _entries(value: Column) -> Column:
-    return F.from_json(F.when(value.startswith("{"), value), _MEMBERS)
+    read = F.coalesce(F.from_json(value, _MEMBERS, ANY_STRING_LENGTH), outsized_json.members(value))
+    return F.when(value.startswith("{"), read)
 
 
 def _without_repeats(entries: Column) -> Column:
@@ -90,12 +115,13 @@ def _without_repeats(entries: Column) -> Column:
 
 def members(value: Column) -> Column:
     """The members of a tagged object, for use inside other expressions; null for other values."""
-    return F.transform(F.array(_entries(value)), _without_repeats)[0]
+    return let(_entries(value), _without_repeats)
 
 
 def elements(value: Column) -> Column:
     """The elements of a tagged list; null for other values."""
-    return F.from_json(F.when(value.startswith("["), value), "array<string>")
+    read = F.coalesce(F.from_json(value, "array<string>", ANY_STRING_LENGTH), outsized_json.elements(value))
+    return F.when(value.startswith("["), read)
 
 
 def is_string(value: Column) -> Column:
@@ -141,6 +167,13 @@ def number_value(value: Column) -> Column:
     return number_literal(value).cast("double")
 
 
+def is_percentage(value: Column) -> Column:
+    """Whether a number lies from 0 to 100; null for other values. Where a double rounds onto a bound, digits decide."""
+    number, literal = number_value(value), number_literal(value)
+    is_negative, exceeds_power_of_ten = literal.rlike(r"\A-[0.]*+[1-9]"), literal.rlike(r"\A[0.]*+1[0.]*+[1-9]")
+    return ~is_negative & ((number < 100) | ((number == 100) & ~exceeds_power_of_ten))
+
+
 def tag_float(number: Column) -> Column:
     """A double as a tagged float. JSON has no infinity, but has numbers that read back as it."""
     return F.concat(F.replace(number.cast("string"), F.lit("Infinity"), F.lit("1e999")), F.lit(":"))

@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from tillslip.functions.text import captured, replace
 
 _HOST_AND_TARGET = r"(?s)\A(?i:https?)://([^/?#]+)(.*)"
+# The well-formed byte sequences of UTF-8, as percent escapes.
+_TAIL = "%[89AB][0-9A-F]"
+_ESCAPED_CHARACTER = (
+    f"%[0-7][0-9A-F]|%(?:C[2-9A-F]|D[0-9A-F]){_TAIL}"
+    f"|%E(?:0%[AB]|[1-9ABCEF]%[89AB]|D%[89])[0-9A-F]{_TAIL}"
+    f"|%F(?:0%[9AB]|[1-3]%[89AB]|4%8)[0-9A-F]{_TAIL}{_TAIL}"
+)
 
 
 def host(url: Column) -> Column:
@@ -19,6 +26,6 @@ def target(url: Column) -> Column:
 
 
 def percent_decode(text: Column) -> Column:
-    """Decode percent escapes once, as UTF-8. Plus signs and malformed escapes stay as they are."""
-    well_formed = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    """Decode percent escapes once. Plus signs stay as they are, and so do escapes that are malformed or no UTF-8."""
+    well_formed = F.regexp_replace(text, rf"(?i)\G((?:[^%]++|{_ESCAPED_CHARACTER})*+)%", "$1%25")
     return F.when(text.contains("%"), F.url_decode(replace(well_formed, {"+": "%2B"}))).otherwise(text)

@@ -72,6 +72,14 @@ def within(day_column: str, start: date | None, end: date | None) -> Column:
     return from_start if end is None else from_start & (F.col(day_column) <= end)
 
 
+def months(start: date | None, end: date | None) -> list[date] | None:
+    """The first days of the months from ``start`` to ``end``; ``None`` if a side is open."""
+    if start is None or end is None:
+        return None
+    numbers = range(start.year * 12 + start.month - 1, end.year * 12 + end.month)
+    return [date(number // 12, number % 12 + 1, 1) for number in numbers]
+
+
 def covering(timestamp: str, day_numbers: Collection[int], max_spans: int = 16) -> Column:
     """A filter that keeps these days since 1970, in a form that Parquet can skip files by.
 
