@@ -130,3 +130,17 @@ def test_price_levels_average_out_within_each_connected_group(spark, tmp_path):
     found = tuples(prices.vendor_price_levels(spark, folder))
     assert [row[:3] for row in found] == [("a", 1, "a"), ("b", 2, "a"), ("c", 1, "a"), ("d", 1, "d"), ("e", 1, "d")]
     assert [row[3] for row in found] == pytest.approx([0.5, 1, 2, 1 / 3, 3])
+
+
+def test_price_levels_are_solved_for_thousands_of_vendors(spark, tmp_path):
+    chance = np.random.default_rng(1)
+    levels = chance.integers(50, 200, size=5000)
+    offers = [
+        (f"shop {shop:04}", f"item {item}", int(level * item))
+        for shop, level in enumerate(levels)
+        for item in {1, *chance.integers(2, 40, size=3)}
+    ]
+    folder = write_tables(tmp_path, product_price=[observation(number, *offer) for number, offer in enumerate(offers)])
+    found = tuples(prices.vendor_price_levels(spark, folder))
+    assert {row[2] for row in found} == {"shop 0000"}
+    assert [row[3] for row in found] == pytest.approx(list(levels / np.exp(np.log(levels).mean())), rel=1e-9)

@@ -2,6 +2,8 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import Window
@@ -64,6 +66,25 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, capsys):
     assert not is_broadcast(session.range(10**12))
 
 
+def test_a_tiny_file_that_decodes_to_hundreds_of_megabytes_is_not_broadcast(spark, capsys):
+    table = materialize(spark.range(0, 3000, numPartitions=1).withColumn("repetitive", F.repeat(F.lit("x"), 100_000)))
+    assert sum(Path(urlsplit(path).path).stat().st_size for path in table.inputFiles()) < 50_000
+    skew.lookup(spark.range(10), table, ["id"], "left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_salted_lookup_computes_its_rows_once(wide):
+    computed = wide.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = skewed(wide).mapInArrow(counting, skewed(wide).schema)
+    assert skew.lookup(rows, materialize(wide.range(-250, 250).toDF("key")), ["key"]).count() == computed.value == ROWS
+
+
 def test_a_running_calculation_spreads_the_hot_group(wide):
     def count_part(part, window):
         return part.withColumn("seen", F.count("*").over(window))
@@ -80,6 +101,7 @@ def test_running_calculations_equal_plain_windows(wide):
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     for found, expected in [
         (ordering.with_row_number(rows, ["key"], ["id"], "result"), F.row_number().over(window)),
+        (ordering.with_running_sum(rows, ["key"], ["id"], F.col("value"), "result"), F.sum("value").over(window)),
         (ordering.with_previous(rows, ["key"], ["id"], "value", "result"), F.lag("value").over(window)),
         (ordering.with_earlier_max(rows, ["key"], ["id"], F.col("value"), "result"), F.max("value").over(earlier)),
     ]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillslip.functions import utc
 from tillslip.learning.labels import best
-from tillslip.operators.audits import price_distribution
+from tillslip.operators.audits import median_prices
 from tillslip.operators.marts import OFFER, PRICE
 from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
@@ -39,7 +39,7 @@ def _weeks(staged: DataFrame, cutoff: datetime) -> DataFrame:
     shelf = F.when(F.col("price_rand") > 0, F.col("price_rand")).otherwise(F.col(PRICE))
     observation = F.struct("observed_at", "id", F.col(PRICE).alias("paid"), shelf.alias("shelf"))
     last_few = priced.withColumn("recency", recency).where(F.col("recency") <= _RECENT).groupBy(*key)
-    medians = price_distribution(priced, *key).select(*key, "median_price_rand").distinct()
+    medians = median_prices(priced, *key).drop("positive_prices")
     return last_few.agg(F.collect_list(observation).alias("recent")).join(medians, key)
 
 
@@ -119,6 +119,6 @@ def forecast_prices(staged: DataFrame, cutoff: datetime) -> DataFrame:
     origins = materialize(_origins(_weeks(staged, cutoff)).withColumn("situation", _situation()))
     in_history = F.col("target_week") < 0
     model = materialize(_best_rules(origins.where(in_history)))
-    ruled = lookup(origins.where(~in_history), model, ["situation"], "left")
+    ruled = lookup(origins.where(~in_history), model, ["situation"], "left", stored=True)
     forecast = _proposals()[F.coalesce("rule", F.lit(_DEFAULT_RULE))].alias("forecast_rand")
     return ruled.select("vendor", "product_name", "last_price_rand", "actual_price_rand", forecast)

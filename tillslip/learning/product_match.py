@@ -43,7 +43,7 @@ def _agreement(train: DataFrame) -> DataFrame:
         counts = [F.count_if(is_whole).alias(f"{prefix}_whole"), F.count_if(~is_whole).alias(f"{prefix}_short")]
         return materialize(keys.groupBy(*group).agg(*counts))
 
-    agreeing = lookup(keys, counted("agreeing", "key", "label"), ["key", "label"])
+    agreeing = lookup(keys, counted("agreeing", "key", "label"), ["key", "label"], stored=True)
     return materialize(lookup(agreeing, counted("all", "key"), ["key"]))
 
 
@@ -68,7 +68,7 @@ def _best_per_key(agreement: DataFrame, odds: DataFrame) -> DataFrame:
     """For each key, the likeliest label among the spellings that have it ``as_whole``, and for each shortening."""
     is_whole, label = F.col("dropped").isNull(), F.col("label")
     whole_share, short_share = F.try_divide("agreeing_whole", "all_whole"), F.try_divide("agreeing_short", "all_short")
-    by_key = lookup(agreement, odds, ["dropped"], "left").groupBy("key")
+    by_key = lookup(agreement, odds, ["dropped"], "left", stored=True).groupBy("key")
     return by_key.agg(
         F.max(F.when(is_whole, _candidate(whole_share, label))).alias("as_whole"),
         F.max(F.when(~is_whole, _candidate(short_share * F.col("omitted"), label))).alias("by_omission"),

@@ -83,11 +83,11 @@ def area_loyalty_prices(staged: DataFrame) -> DataFrame:
     rows, total, loyalty = F.col("rows"), F.col("total"), F.col("loyalty")
     candidates = staged.where(may_hold(F.col("extras"), "shop_area"))
     texts = candidates.groupBy(*OFFER, "extras").agg(F.count("*").alias("rows"), F.sum(PRICE).alias("total"))
-    percent = strict_json.number_value(F.col("loyalty_discount_pct"))
+    percent = F.col("loyalty_discount_pct")
     parsed = with_extras(texts, "shop_area", "loyalty_discount_pct").withColumns(
         {
             "shop_area": strict_json.string_value(F.col("shop_area")),
-            "loyalty": F.when(percent.between(0, 100), percent).otherwise(0.0),
+            "loyalty": F.when(strict_json.is_percentage(percent), strict_json.number_value(percent)).otherwise(0.0),
         }
     )
     areas = parsed.dropna(subset="shop_area").groupBy("shop_area", "product_name")

@@ -36,13 +36,14 @@ def name_clusters(silver: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) ->
         return materialize(linkable.groupBy(key).agg(F.min("id").alias("id")))
 
     def links_to(first: DataFrame) -> DataFrame:
-        return lookup(listings, first.withColumnRenamed("id", "other_id"), first.columns[:1]).select("id", "other_id")
+        linked = lookup(listings, first.withColumnRenamed("id", "other_id"), first.columns[:1], stored=True)
+        return linked.select("id", "other_id")
 
     word_sets = firsts("words")
     links = links_to(word_sets).union(links_to(firsts("barcode"))).union(spanning_links(word_sets, threshold))
     members = materialize(with_component(listings.select("id", name), links).select(name, "component").distinct())
     clusters = members.groupBy("component").agg(F.min(name).alias("cluster_name"), F.count("*").alias("cluster_size"))
-    return lookup(members, materialize(clusters), ["component"]).drop("component")
+    return lookup(members, materialize(clusters), ["component"], stored=True).drop("component")
 
 
 def matched_comparison(offers: DataFrame, clusters: DataFrame) -> DataFrame:

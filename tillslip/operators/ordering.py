@@ -62,6 +62,18 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return counted.withColumn(name, F.coalesce("before", F.lit(0)) + F.col(name)).drop("before")
 
 
+def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the group's rows up to this one."""
+    summed = running(
+        rows,
+        keys,
+        order,
+        lambda part, window: part.withColumn(name, F.sum(value).over(window)),
+        lambda ends, earlier: ends.withColumn("before", F.sum(name).over(earlier)),
+    )
+    return summed.withColumn(name, F.coalesce("before", F.lit(0)) + F.col(name)).drop("before")
+
+
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the greatest ``value`` among the group's earlier rows."""
     scanned = running(

@@ -4,32 +4,25 @@ The results have a cell per two vendors. The input has one row per product and v
 most observed product adds to each cell at most once, and the cells are summed before any shuffle.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.functions import money
 from tillslip.operators.marts import PRICE
-from tillslip.sources.scratch import materialize_measured
-
-# The equations of this many vendors take 128 MB.
-MAX_VENDORS = 4000
 
 
 def _head_to_head(offers: DataFrame, *figures: Column) -> DataFrame:
-    """Aggregates over the shared products of each ``vendor`` and each ``rival`` from itself on in name order.
+    """Aggregates over the shared products of each ``vendor`` and each ``rival`` after it in name order.
 
-    The figures can use ``price``, ``rival_price`` and the product's number of ``sellers``.
+    The figures can use ``price`` and ``rival_price``.
     """
     shelf = F.sort_array(F.collect_list(F.struct("vendor", PRICE))).alias("shelf")
     contested = offers.groupBy("product_name").agg(shelf).where(F.size("shelf") > 1)
-    own = contested.select("shelf", F.size("shelf").alias("sellers"), F.posexplode("shelf").alias("place", "own"))
+    own = contested.select("shelf", F.posexplode("shelf").alias("place", "own"))
     met = own.select(
-        "sellers",
         "own.vendor",
         F.col("own")[PRICE].alias("price"),
-        F.inline(F.slice("shelf", F.col("place") + 1, F.col("sellers"))).alias("rival", "rival_price"),
+        F.inline(F.slice("shelf", F.col("place") + 2, F.size("shelf"))).alias("rival", "rival_price"),
     )
     return met.groupBy("vendor", "rival").agg(F.count("*").alias("shared_products"), *figures)
 
@@ -60,48 +53,4 @@ def switching_savings(offers: DataFrame) -> DataFrame:
     dearer = F.col("shared_products") - F.col("equal_products") - cheaper
     there = direction("vendor", "rival", cheaper, net, best)
     back = direction("rival", "vendor", dearer, -net, best - net)
-    return duels.where(F.col("vendor") != F.col("rival")).select(F.inline(F.array(there, back)))
-
-
-def _first_connected(linked: np.ndarray) -> np.ndarray:
-    """For each node of an adjacency matrix with a true diagonal, the first node that it is connected to."""
-    first = np.arange(len(linked))
-    while True:
-        reached = np.where(linked, first, len(first)).min(axis=1, initial=len(first))
-        if np.array_equal(reached, first):
-            return first
-        first = reached[reached]
-
-
-def vendor_price_levels(offers: DataFrame) -> DataFrame:
-    """How dear each vendor is, from the least-squares fit of log price as vendor effect plus product effect.
-
-    Spark eliminates the product effects in one pass, which leaves one linear equation per vendor
-    however many products there are. Vendors connected through shared products form a group, within
-    which the effects average zero.
-    """
-    gap = F.log(F.col("price").cast("double") / F.col("rival_price").cast("double"))
-    duels = _head_to_head(
-        offers.where(F.col(PRICE) > 0),
-        F.sum(1 / F.col("sellers")).alias("weight"),
-        F.sum(gap / F.col("sellers")).alias("gap"),
-    )
-    duels, measured = materialize_measured(duels, vendors=F.count_if(F.col("vendor") == F.col("rival")))
-    if measured["vendors"] > MAX_VENDORS:
-        raise ValueError(f"price levels can be solved for {MAX_VENDORS} vendors, not for {measured['vendors']}")
-
-    cells = duels.toArrow().to_pandas()
-    own = cells[cells.vendor == cells.rival].set_index("vendor").sort_index()
-    row, column = own.index.get_indexer(cells.vendor), own.index.get_indexer(cells.rival)
-    weights = np.zeros((len(own), len(own)))
-    weights[row, column] = weights[column, row] = cells.weight
-    gaps = np.bincount(row, cells.gap, len(own)) - np.bincount(column, cells.gap, len(own))
-    group = _first_connected(weights > 0)
-    effects = np.linalg.solve(np.diag(weights.sum(axis=1)) - weights + np.equal.outer(group, group), gaps)
-    levels = {
-        "vendor": pa.array(own.index, pa.string()),
-        "products": pa.array(own.shared_products, pa.int64()),
-        "group_vendor": pa.array(own.index[group], pa.string()),
-        "price_level": np.exp(effects),
-    }
-    return offers.sparkSession.createDataFrame(pa.table(levels))
+    return duels.select(F.inline(F.array(there, back)))

@@ -53,7 +53,8 @@ def _rarest_first(sets: DataFrame) -> tuple[DataFrame, int]:
     uses = sets.select("id", F.explode("words").alias("word"))
     frequencies, measured = materialize_measured(uses.groupBy("word").count(), words=F.sum("count"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    return lookup(uses, frequencies, ["word"]).groupBy("id").agg(ranked.alias("words")), measured["words"] or 0
+    counted = lookup(uses, frequencies, ["word"], stored=True)
+    return counted.groupBy("id").agg(ranked.alias("words")), measured["words"] or 0
 
 
 def _choices(seed: Column, width: Column, slack: Column) -> Column:
@@ -126,7 +127,7 @@ def _as_other(signatures: DataFrame) -> DataFrame:
 def similar_pairs(sets: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) -> DataFrame:
     """Every two rows whose ``words`` have at least this Jaccard similarity, by their unique ``id``."""
     signatures = _signatures(sets, threshold)
-    met = lookup(signatures.where("as_larger"), _as_other(signatures), ["signature", "as_larger"])
+    met = lookup(signatures.where("as_larger"), _as_other(signatures), ["signature", "as_larger"], stored=True)
     shared = _shared_words()
     pairs = met.where((F.col("id") != F.col("other_id")) & _is_similar(threshold)).select(
         F.least("id", "other_id").alias("id_a"),
@@ -150,7 +151,7 @@ def spanning_links(sets: DataFrame, threshold: Fraction = DEFAULT_THRESHOLD) ->
         smallest.alias("hub"), ((F.min("id") < F.max("id")) & (F.min("as_larger") < F.max("as_larger"))).alias("shared")
     )
     hubs = materialize(hubs.where("shared").select("signature", "hub.other_id", "hub.other_words"))
-    compared, similar = lookup(signatures, hubs, ["signature"]), _is_similar(threshold)
+    compared, similar = lookup(signatures, hubs, ["signature"], stored=True), _is_similar(threshold)
     unsettled = materialize(_as_other(compared.where(~similar)))
-    met = lookup(signatures, unsettled, ["signature", "as_larger"])
+    met = lookup(signatures, unsettled, ["signature", "as_larger"], stored=True)
     return compared.unionByName(met).where(similar).select("id", "other_id")

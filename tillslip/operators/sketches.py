@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillslip.functions import strict_json, utc
 from tillslip.operators.marts import PRICE
+from tillslip.operators.ordering import with_row_number
 from tillslip.operators.records import field_values
 from tillslip.operators.series import ALL
 from tillslip.operators.skew import frequent_values
@@ -56,17 +57,18 @@ def top_products(silver: DataFrame, share: float = 0.005, error: float = 0.001)
 def assortment_overlap(silver: DataFrame) -> DataFrame:
     """For every two vendors, the share of their combined range that both sell.
 
-    Each range is first reduced to one theta sketch, so only one row per vendor is ever compared.
+    Each range is first reduced to one theta sketch. Vendors are numbered, and each fetches the sketches
+    of those before it, so the work is that of the result and no row holds all vendors.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("product_name"), _LOG_ENTRIES).alias("sketch")
-    ranges = materialize(silver.dropna(subset="product_name").groupBy("vendor").agg(sketch))
-    rivals = ranges.withColumn("rivals", ranges.agg(F.collect_list("vendor")).scalar())
-    earlier = F.explode(F.filter("rivals", lambda rival: rival < F.col("vendor")))
-    duels = rivals.select(earlier.alias("vendor_a"), F.col("vendor").alias("vendor_b"), "sketch")
+    ranges = materialize(silver.dropna(subset="product_name").groupBy("vendor").agg(sketch, F.lit(0).alias("market")))
+    ranges = materialize(with_row_number(ranges, ["market"], ["vendor"], "place").select("vendor", "sketch", "place"))
+    earlier = F.explode(F.sequence(F.lit(1), F.col("place") - 1, F.lit(1))).alias("place")
+    duels = ranges.where(F.col("place") > 1).select(earlier, F.col("vendor").alias("vendor_b"), "sketch")
     in_both = F.theta_sketch_estimate(F.theta_intersection("sketch", "sketch_a"))
     in_either = F.theta_sketch_estimate(F.theta_union("sketch", "sketch_a", _LOG_ENTRIES + 1))
     overlap = F.least(in_both / in_either, F.lit(1.0)).alias("approx_overlap")
-    return duels.join(ranges.toDF("vendor_a", "sketch_a"), "vendor_a").select("vendor_a", "vendor_b", overlap)
+    return duels.join(ranges.toDF("vendor_a", "sketch_a", "place"), "place").select("vendor_a", "vendor_b", overlap)
 
 
 def _scalar_hash(value: Column) -> Column:

@@ -87,16 +87,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(digest, {value: count for value, count in shards.items() if count > 1})
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread: Column | None = None
+) -> DataFrame:
     """``rows.join(table, keys, how)``, for stored rows of any skew and a table with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is computed only once.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is computed only once. A hot
+    key's rows are dealt out by ``spread``, a number that a retried task must give each row again. By
+    default that is its partition, so the key stays as spread out as it came.
     """
     hot, salt = hot_keys(rows, keys), f"salt_{uuid4().hex}"
     if not hot.shards:
         return rows.join(table, list(keys), how)
-    # Salted by partition, a hot key stays as spread out as it came, and a retried task repeats itself.
-    salted = rows.withColumn(salt, F.pmod(F.spark_partition_id(), hot.shard_count))
+    salted = rows.withColumn(salt, F.pmod(F.spark_partition_id() if spread is None else spread, hot.shard_count))
     copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.shard_count - 1)))
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
@@ -110,4 +113,6 @@ def lookup(
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows if stored else materialize(rows), table.hint("merge"), keys, how)
+    if stored:
+        return salted_join(rows, table.hint("merge"), keys, how)
+    return salted_join(materialize(rows), table.hint("merge"), keys, how, F.monotonically_increasing_id())

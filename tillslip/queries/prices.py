@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillslip.operators import audits, comparisons, marts, rivalry, series
+from tillslip.operators import audits, comparisons, marts, price_levels, rivalry, series
 from tillslip.sources.inputs import Inputs
 from tillslip.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def switching_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dear each vendor is overall, although no two sell the same range."""
-    return rivalry.vendor_price_levels(marts.latest_offers(_staged(spark, data_dir)))
+    return price_levels.vendor_price_levels(marts.latest_offers(_staged(spark, data_dir)))
 
 
 def vendor_position_history(
