@@ -4,11 +4,12 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.samples import DAY, at, frame, lines, tuples
+from tests.samples import DAY, at, frame, lines, tuples, wrapped, write_tables
 from tillslip import schemas
 from tillslip.plans import ingest
-from tillslip.queries.ingestion import DrillStop, bronze_envelope, stop_after
+from tillslip.queries.ingestion import DrillStop, bronze_envelope, read_bronze, stop_after
 from tillslip.sources import bronze
 from tillslip.sources.files import Files
 from tillslip.sources.inputs import Inputs
@@ -120,20 +121,22 @@ def test_a_run_stopped_after_any_step_resumes_without_loss_or_repeats(spark, lak
     assert_first_day_is_stored_once(lake)
 
 
-def test_a_run_that_crashes_just_before_publishing_each_table_still_finishes(lake, feed, field_map, monkeypatch):
+@pytest.mark.parametrize("before_it_is_due", [True, False])
+def test_a_run_that_crashes_on_publishing_each_table_still_finishes(lake, feed, field_map, monkeypatch, before_it_is_due):
     publish, crashed_tables = Files.move, set()
 
-    def crash_at_first(files, draft, manifest):
-        if (table := Path(manifest).parent) not in crashed_tables:
-            crashed_tables.add(table)
+    def crash_at_first(files, source, target):
+        due = Path(target if before_it_is_due else Path(source).parent)
+        if due.name == "due" and due not in crashed_tables:
+            crashed_tables.add(due)
             raise DrillStop
-        publish(files, draft, manifest)
+        publish(files, source, target)
 
     monkeypatch.setattr(Files, "move", crash_at_first)
-    for _ in range(8):
+    for _ in range(9):
         with suppress(DrillStop):
             ingest.run_day(lake, feed, field_map, DAY)
-    assert len(crashed_tables) == 7 and lake.loaded_files.version == 1
+    assert len(crashed_tables) == 8 and lake.loaded_files.version == 1
     assert_first_day_is_stored_once(lake)
 
 
@@ -168,3 +171,53 @@ def test_a_backfill_refuses_an_open_range(lake, field_map, start, end):
 def test_an_empty_load_writes_nothing(spark, lake, field_map):
     assert ingest.load_lines(lake, lines(spark, []), field_map) == 0
     assert not Path(lake.root).exists()
+
+
+def test_a_record_is_written_three_times_and_not_again_for_a_late_file(spark, lake, field_map, monkeypatch):
+    records = [(number, "corner", DAY, at("2025-04-02"), '{"item": "Rice", "price": 9}') for number in range(101)]
+    write, sizes = DataFrameWriter.parquet, []
+
+    def counting(writer, path):
+        write(writer, path)
+        sizes.append(spark.read.schema("vendor string").parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    for delivered in (records[:100], records):
+        ingest.run_day(lake, frame(spark, delivered, schemas.VENDOR_FEED), field_map, DAY)
+        assert bronze.scan_lines(spark, lake.bronze_path).count() == lake.silver.read().count() == len(delivered)
+        assert [size for size in sizes if size > 2][:2] == [100, 100]
+    # The one further write of that size holds only the ids of the records landed before.
+    assert sum(size > 2 for size in sizes) == 3 and lake.staged_lines.read().count() == 1
+
+
+def test_ids_and_line_numbers_follow_the_files_across_splits_and_blank_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    lake, expected = Lake(session, str(tmp_path)), []
+    for day, vendor, name in [(DAY, "a", "1.json"), (DAY, "a", "2.json"), (DAY, "b", "1.json"), (NEXT_DAY, "a", "0.json")]:
+        folder = Path(lake.bronze_path, f"vendor={vendor}", f"dt={day}")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("\n".join(wrapped("{}") if number % 3 == 2 else " " for number in range(1, 91)))
+        expected += [(day, vendor, name, number) for number in range(2, 91, 3)]
+    ingest.backfill(lake, frame(session, [], schemas.FIELD_MAP), DAY, NEXT_DAY)
+    stored = tuples(lake.silver.read(), "id", "dt", "vendor", "file_name", "line_no")
+    assert [row[1:] for row in stored] == expected and len({row[0] for row in stored}) == len(stored)
+    assert lake.loaded_files.read().count() == 4
+
+
+def test_a_range_of_any_length_lists_only_its_own_folders(spark, tmp_path):
+    days = [DAY + timedelta(days=offset) for offset in (-1, 0, 200, 400, 401)]
+    for day in days:
+        (tmp_path / "vendor=a" / f"dt={day}").mkdir(parents=True)
+        (tmp_path / "vendor=a" / f"dt={day}" / "1.json").write_text("{}")
+    listed = bronze.scan_lines(spark, str(tmp_path), start=days[1], end=days[3]).inputFiles()
+    assert sorted(Path(path).parent.name for path in listed) == [f"dt={day}" for day in days[1:4]]
+
+
+@pytest.mark.parametrize("partitions", [1, 2, 4])
+def test_a_line_that_starts_with_a_byte_order_mark_is_bad_wherever_its_file_starts(spark, tmp_path, partitions):
+    session, marked = spark.newSession(), "\N{BYTE ORDER MARK}" + wrapped("{}")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    folder = write_tables(tmp_path, bronze_lines=[("corner", DAY, "a.json", number, marked) for number in range(1, 13)])
+    assert tuples(read_bronze(session, folder), "seq", "status") == [(number, "bad_json") for number in range(1, 13)]

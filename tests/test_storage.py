@@ -1,7 +1,10 @@
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,16 +12,25 @@ from pyspark.sql import functions as F
 from tests.samples import frame, tuples
 from tillslip.sources import scratch
 from tillslip.sources.files import Files
-from tillslip.sources.table import Batch, Partitioning, Table, hash_buckets
+from tillslip.sources.keyed import KeyedTable, upsert
+from tillslip.sources.silver import SourceTable
+from tillslip.sources.table import Batch, Partitioning, Table
 
 SCHEMA = "id bigint, text string"
 
 
+def by_parity():
+    return Partitioning("parity bigint", [F.col("id") % 2])
+
+
+def read_plainly(table):
+    """The rows as a reader finds them that knows only Parquet."""
+    return sorted((row["id"], row["text"]) for row in ds.dataset(table.path).to_table().to_pylist())
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(
-        spark, str(tmp_path / "my table"), SCHEMA, Partitioning("parity", F.col("id") % 2), {"id": F.col("id")}
-    )
+    return Table(spark, str(tmp_path / "my table"), SCHEMA, by_parity())
 
 
 @pytest.fixture
@@ -28,7 +40,7 @@ def rows(spark):
 
 def test_a_table_is_empty_until_rows_are_published(table, rows):
     assert table.append(rows()) == 0
-    assert (table.version, table.mark("id"), table.read().count()) == (0, None, 0)
+    assert (table.version, table.read().count(), table.obsolete_folders()) == (0, 0, [])
     assert table.read().columns == ["id", "text"]
 
 
@@ -39,26 +51,70 @@ def test_a_batch_is_taken_once_per_writer(table, rows):
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
     table.append(rows((1, "a"), (2, "b"), (3, "c")))
-    even_files, before = table.read([0]).inputFiles(), table.read()
-    table.upsert(rows((1, "new"), (5, "e")), ["id"])
-    assert tuples(table.read()) == [(1, "new"), (2, "b"), (3, "c"), (5, "e")]
+    even_files = table.read([0]).inputFiles()
+    upsert(table, rows((1, "new"), (5, "e")), ["id"])
+    assert tuples(table.read()) == read_plainly(table) == [(1, "new"), (2, "b"), (3, "c"), (5, "e")]
     assert table.read([0]).inputFiles() == even_files
-    assert tuples(before) == [(1, "a"), (2, "b"), (3, "c")]
-    assert table.mark("id") == 5
 
 
-def test_adopted_files_stay_untouched_when_their_partitions_are_replaced(spark, table, rows, tmp_path):
-    history = str(tmp_path / "history")
-    rows((1, "a"), (2, "b")).write.parquet(history)
+def test_adopted_files_stay_untouched_when_their_partitions_are_replaced(spark, rows, tmp_path):
+    table, history = SourceTable(spark, str(tmp_path / "table"), SCHEMA, by_parity()), str(tmp_path / "history")
+    rows((1, "a"), (6, "b")).write.parquet(history)
+    assert table.last_id is None
     table.adopt(history)
     table.replace_partitions(rows((4, "d")))
-    assert tuples(table.read()) == [(1, "a"), (4, "d")]
-    assert tuples(table.read([1])) == [(1, "a")]
-    assert spark.read.parquet(history).count() == 2
+    assert tuples(table.read()) == [(1, "a", 1), (4, "d", 0)]
+    assert tuples(table.read([1])) == [(1, "a", 1)]
+    assert spark.read.parquet(history).count() == 2 and table.last_id == 6
     with pytest.raises(ValueError):
         table.adopt(history)
 
 
+@pytest.mark.parametrize(
+    "change, expected",
+    [
+        (Table.append, [(1, "a"), (2, "b"), (3, "c")]),
+        (Table.replace, [(3, "c")]),
+        (lambda table, rows, batch: table.replace_partitions(rows, [0], batch), [(3, "c")]),
+    ],
+    ids=["append", "replace", "replace partitions"],
+)
+def test_a_change_stopped_at_any_move_counts_wholly_or_not_at_all(spark, rows, tmp_path, monkeypatch, change, expected):
+    move, before = Files.move, [(1, "a"), (2, "b")]
+    for fatal in count():
+        table, moves = Table(spark, str(tmp_path / str(fatal)), SCHEMA, by_parity()), count()
+        table.append(rows(*before))
+
+        def move_or_stop(*arguments, fatal=fatal, moves=moves):
+            if next(moves) == fatal:
+                raise InterruptedError
+            move(*arguments)
+
+        with monkeypatch.context() as patched, suppress(InterruptedError):
+            patched.setattr(Files, "move", move_or_stop)
+            change(table, rows((3, "c")), Batch("job", 0))
+        assert tuples(table.read()) == (expected if fatal else before)
+        change(table, rows((3, "c")), Batch("job", 0))
+        assert (read_plainly(table), table.version) == (expected, 2)
+        if next(moves) <= fatal:
+            break
+    assert fatal >= 4
+
+
+def test_a_keyed_table_shows_each_keys_newest_rows_before_and_after_compaction(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["id"])
+    assert table.compact() == 0
+    table.append(rows((1, "a"), (1, "b"), (2, "c")))
+    table.append(rows((1, "d"), (3, "e"), (3, "f")))
+    expected = [(1, "d"), (2, "c"), (3, "e"), (3, "f")]
+    assert tuples(table.read()) == expected
+    assert tuples(table.read_keys(rows((1, ""), (1, ""), (9, "")))) == [(1, "d")]
+    assert table.compact() == 4
+    assert tuples(table.read()) == read_plainly(table) == expected
+    table.append(rows((3, "g")))
+    assert tuples(table.read()) == [*expected[:2], (3, "g")]
+
+
 def test_a_failed_write_audit_or_publish_leaves_the_last_version(table, rows, monkeypatch):
     def refuse(*_):
         raise RuntimeError("stopped")
@@ -71,18 +127,11 @@ def test_a_failed_write_audit_or_publish_leaves_the_last_version(table, rows, mo
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
         patched.setattr(Files, "move", refuse)
         table.replace(rows((2, "bad")))
-    assert tuples(table.read()) == [(1, "good")]
-    assert len(table.obsolete_folders()) >= 2
+    assert tuples(table.read()) == read_plainly(table) == [(1, "good")]
     table.replace(rows((3, "next")))
     assert tuples(table.read()) == [(3, "next")]
 
 
-def test_a_table_is_not_opened_with_another_number_of_buckets(spark, rows, tmp_path):
-    Table(spark, str(tmp_path), SCHEMA, hash_buckets("id", 4)).append(rows((1, "a")))
-    with pytest.raises(ValueError, match="bucket_of_4"):
-        Table(spark, str(tmp_path), SCHEMA, hash_buckets("id", 8)).upsert(rows((1, "b")), ["id"])
-
-
 def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def stored_file():
         return Path(urlsplit(scratch.materialize(spark.range(1)).inputFiles()[0]).path)

@@ -1,15 +1,18 @@
 """Streams give the batch result although they crash midway, and whatever the order in which rows arrive."""
 
+from collections import Counter
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql
+from tests.samples import frame, lines, observation, silver, tuples
+from tillslip import schemas
 from tillslip.queries import marts_sql, streams, streams_sql
 from tillslip.sources.files import Files
 from tillslip.sources.inputs import Inputs
-from tillslip.streaming import batches, marts
+from tillslip.streaming import batches, ingest, marts, monitors
 
 
 @pytest.mark.parametrize(
@@ -18,6 +21,7 @@ from tillslip.streaming import batches, marts
         (streams.stream_dedup_records, streams_sql.FIRST_FETCHES),
         (streams.stream_feed_quality, streams_sql.FEED_QUALITY),
         (streams.stream_bronze_to_silver, streams_sql.SILVER_FROM_BRONZE),
+        (streams.stream_ingest_with_drift, streams_sql.TAGGED_SILVER),
         (streams.stream_drift_events, streams_sql.DRIFT_IN_LANDING_ORDER),
         (streams.stream_price_trend, marts_sql.PRICE_TREND),
         (streams.stream_price_comparison, marts_sql.PRICE_COMPARISON),
@@ -27,22 +31,24 @@ from tillslip.streaming import batches, marts
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_crash_right_after_writing_a_table_does_not_show(spark, awkward_dir, monkeypatch, query, statement):
-    publish, catch_up, crashes = Files.create_text, batches.catch_up, []
+    move, catch_up, changes, crashes = Files.move, batches.catch_up, Counter(), []
 
-    def crash_after_second_version(files, path, text):
-        publish(files, path, text)
-        if path.endswith("02.json"):
-            crashes.append(path)
+    def crash_once_the_second_change_is_due(files, source, target):
+        move(files, source, target)
+        changes[target] += 1
+        if target.endswith("/due") and changes[target] == 2:
+            crashes.append(target)
             raise RuntimeError("made-up crash")
 
     def restart_until_done(writer):
         try:
             catch_up(writer)
         except StreamingQueryException as error:
-            assert "made-up crash" in str(error)
+            if "made-up crash" not in str(error):
+                raise
             restart_until_done(writer)
 
-    monkeypatch.setattr(Files, "create_text", crash_after_second_version)
+    monkeypatch.setattr(Files, "move", crash_once_the_second_change_is_due)
     monkeypatch.setattr(batches, "catch_up", restart_until_done)
     assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
     assert crashes
@@ -51,8 +57,26 @@ def test_a_crash_right_after_writing_a_table_does_not_show(spark, awkward_dir, m
 def test_live_marts_do_not_depend_on_the_order_of_arrival(spark, lake, awkward_dir):
     for job in (marts.price_trend, marts.price_comparison):
         batches.replay(Inputs(spark, awkward_dir).product_price, partial(job, lake), ["price_rand", "id"], deliveries=4)
-    assert lake.price_trend.version == lake.price_comparison.version == 4
+    assert lake.price_trend.version == lake.live_comparison.version == 4
     assert_matches_sql(lake.price_trend.read().drop("build_no"), marts_sql.PRICE_TREND, awkward_dir)
     assert_matches_sql(
-        lake.price_comparison.read().drop("is_discounted", "id"), marts_sql.PRICE_COMPARISON, awkward_dir
+        lake.live_comparison.read().drop("is_discounted", "id"), marts_sql.PRICE_COMPARISON, awkward_dir
     )
+
+
+@pytest.mark.parametrize(
+    "job, name, written", [(marts.price_comparison, "live_comparison", 40), (monitors.price_drop_alerts, "watched_prices", 20)]
+)
+def test_a_small_batch_writes_only_the_rows_of_its_own_keys(spark, lake, tmp_path, job, name, written):
+    for start, size in [(0, 10_000), (10_000, 40)]:
+        offers = [observation(start + n, "ab"[n % 2], f"item {n // 2}") for n in range(0, size, 2 if start else 1)]
+        silver(spark, *offers).write.parquet(str(tmp_path / "inbox" / str(start)))
+        batches.catch_up(job(lake, batches.file_stream(spark, str(tmp_path / "inbox"), schemas.PRODUCT_PRICE)))
+    assert tuples(getattr(lake, name).changes().groupBy("change_no").count()) == [(1, 10_000), (2, written)]
+    assert getattr(lake, name).read().count() == 10_000
+
+
+def test_rows_streamed_without_a_registry_have_empty_drift_lists(spark, lake):
+    job = partial(ingest.bronze_to_silver, lake, field_map=frame(spark, [], schemas.FIELD_MAP))
+    batches.replay(lines(spark, ['{"a": 1}']), job, ["line_no"], deliveries=1)
+    assert tuples(lake.silver.read(), "schema_drift_fields") == [([],)]

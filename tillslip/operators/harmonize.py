@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.functions import money, strict_json, utc
+from tillslip.functions.evaluation import with_evaluated
 from tillslip.operators.records import field_values, parse_lines, shape
-from tillslip.operators.skew import broadcast_if_small
 from tillslip.schemas import CANONICAL_COLUMNS, MAX_NAME_LENGTH, MAX_VENDOR_LENGTH, PRICE_COLUMNS
 
 
@@ -30,7 +30,7 @@ def _with_mapping(records: DataFrame, field_map: DataFrame) -> DataFrame:
         ),
         F.flatten(F.collect_list(sources)).alias("all"),
     )
-    return records.join(broadcast_if_small(targets.groupBy("vendor").agg(mapping.alias("mapping"))), "vendor", "left")
+    return records.join(targets.groupBy("vendor").agg(mapping.alias("mapping")), "vendor", "left")
 
 
 def _last_value(sources: Column) -> Column:
@@ -76,7 +76,7 @@ def _as_json_object(entries: Column) -> Column:
 
 
 def harmonize(records: DataFrame, field_map: DataFrame) -> DataFrame:
-    """Add ``product_name``, the three prices and ``extras``, a JSON object of all other fields.
+    """Add ``product_name``, the three prices, ``extras``, a JSON object of all other fields, and its ``extra_keys``.
 
     No record is dropped. A name that is no string and a price that cannot be read become null, and
     a vendor without a mapping has all its fields in ``extras``.
@@ -84,18 +84,20 @@ def harmonize(records: DataFrame, field_map: DataFrame) -> DataFrame:
     mapped = _with_mapping(records, field_map)
     raw = mapped.withColumns({name: _last_value(F.col("mapping")[name]) for name in CANONICAL_COLUMNS})
     literals = raw.withColumns({name: money.price_literal(F.col(name)) for name in PRICE_COLUMNS})
-    return literals.withColumns(
+    return literals.withColumn("extras", _extras()).withColumns(
         {
             "product_name": strict_json.string_value(F.col("product_name")),
             **{name: money.to_money(F.col(name)) for name in PRICE_COLUMNS},
-            "extras": _as_json_object(_extras()),
+            "extras": _as_json_object(F.col("extras")),
+            "extra_keys": F.sort_array(F.col("extras.key")),
         }
     ).drop("mapping")
 
 
-def extra_keys(extras: Column) -> Column:
-    """The keys of ``extras`` as written by ``harmonize``, sorted."""
-    return F.sort_array(F.json_object_keys(extras))
+def with_extra_keys(silver: DataFrame) -> DataFrame:
+    """Add the sorted ``extra_keys`` to rows that have only their ``extras``."""
+    parsed = strict_json.with_object(silver, "extra_keys", F.col("extras"))
+    return parsed.withColumn("extra_keys", F.sort_array(F.map_keys("extra_keys")))
 
 
 def oversize_reason() -> Column:
@@ -105,15 +107,15 @@ def oversize_reason() -> Column:
     )
 
 
-def transform_lines(lines: DataFrame, field_map: DataFrame) -> DataFrame:
-    """One row per bronze line that is not blank: harmonized, with its ``shape`` and event time.
+def transform_lines(lines: DataFrame, field_map: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """One row per line of ``parse_lines``: harmonized, with its ``shape`` and event time.
 
     ``observed_at`` is the start of the logical day, never the clock, so that a replay stamps the day
     replayed. A row that silver cannot take has a ``reason`` and keeps its ``text``. ``shape`` is
     null only if the line is no record.
     """
-    harmonized = harmonize(parse_lines(lines), field_map).withColumn("reason", F.coalesce("problem", oversize_reason()))
-    return harmonized.withColumns(
+    harmonized = harmonize(parse_lines(lines, keep_blank), field_map)
+    return harmonized.withColumn("reason", F.coalesce("problem", oversize_reason())).withColumns(
         {
             "observed_at": utc.midnight("dt"),
             "shape": shape(F.col("fields")),
@@ -125,7 +127,7 @@ def transform_lines(lines: DataFrame, field_map: DataFrame) -> DataFrame:
 def price_readings(records: DataFrame, field_map: DataFrame) -> DataFrame:
     """One row per record and field mapped to a price column: the ``price``, or why there is none."""
     value, literal = F.col("value"), F.col("literal")
-    price_fields = broadcast_if_small(field_map.where(F.col("canonical_field").isin(*PRICE_COLUMNS)))
+    price_fields = field_map.where(F.col("canonical_field").isin(*PRICE_COLUMNS))
     raw = field_values(records).join(price_fields.withColumnRenamed("raw_field", "field"), ["vendor", "field"])
     read = raw.withColumn("literal", money.price_literal(value)).withColumn("price", money.to_money(literal))
     outcome = (
@@ -165,3 +167,22 @@ def extend_field_map(field_map: DataFrame, additions: Mapping[str, str]) -> Data
     vendors = field_map.select("vendor").distinct()
     offered = vendors.select("vendor", F.explode(entries).alias("raw_field", "canonical_field"))
     return field_map.unionByName(offered.join(field_map, ["vendor", "raw_field"], "left_anti"))
+
+
+def commonest_targets(field_map: DataFrame) -> DataFrame:
+    """A map for any vendor: each ``raw_field`` with the ``canonical_field`` that most give it, or the first of those."""
+    counted = field_map.groupBy("raw_field", "canonical_field").count().groupBy("raw_field")
+    return counted.agg(F.min(F.struct(-F.col("count"), "canonical_field"))["canonical_field"].alias("canonical_field"))
+
+
+def recovered_from_extras(silver: DataFrame, shared_map: DataFrame) -> DataFrame:
+    """The rows that gain a name or price when their extras are mapped, with those filled in and all else as it was."""
+    has_gap = F.greatest(*map(F.isnull, CANONICAL_COLUMNS))
+    gapped = silver.where(has_gap).select(F.struct("*").alias("row"), F.lit("").alias("vendor"))
+    records = strict_json.with_object(gapped, "fields", F.col("row.extras"))
+    mapped = harmonize(records, shared_map.withColumn("vendor", F.lit("")))
+    fitting = mapped.withColumn("product_name", F.when(oversize_reason().isNull(), F.col("product_name")))
+    filled = F.col("row")
+    for name in CANONICAL_COLUMNS:
+        filled = filled.withField(name, F.coalesce(F.col("row")[name], name))
+    return with_evaluated(fitting, "filled", filled).where(F.col("filled") != F.col("row")).select("filled.*")

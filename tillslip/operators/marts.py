@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillslip.functions import money, utc
+from tillslip.schemas import SILVER_PARTITIONS
 from tillslip.sources.scratch import materialize_measured
 
 PRICE = "effective_price_rand"
@@ -20,7 +21,10 @@ def is_usable() -> Column:
 
 
 def stage_prices(silver: DataFrame, *also: str) -> DataFrame:
-    """The observations that have a name and a price, with the price that a shopper really pays."""
+    """The observations that have a name and a price, with the price that a shopper really pays.
+
+    Silver's partition columns are passed on where it has them.
+    """
     return silver.where(is_usable()).select(
         "id",
         "vendor",
@@ -33,6 +37,7 @@ def stage_prices(silver: DataFrame, *also: str) -> DataFrame:
         "observed_at",
         "ingested_at",
         *also,
+        *(name for name in SILVER_PARTITIONS if name in silver.columns),
     )
 
 
@@ -63,6 +68,12 @@ def latest_offers(staged: DataFrame) -> DataFrame:
     return latest(staged.withColumn("is_discounted", is_discounted()), OFFER, PRICE, "is_discounted")
 
 
+def current_prices(summaries: DataFrame) -> DataFrame:
+    """One summary per offer from any number of them: its latest price, first sighting and observations."""
+    totals = {"first_observed_at": F.min("first_observed_at"), "observations": F.sum("observations")}
+    return latest(summaries, OFFER, PRICE, "is_discounted", **totals)
+
+
 def with_premium(offers: DataFrame, *product: str) -> DataFrame:
     """Add the product's cheapest price and the premium over it. A product has one row per vendor."""
     cheapest = F.min(PRICE).over(Window.partitionBy(*(product or ["product_name"])))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tillslip import schemas
 from tillslip.functions import strict_json, utc
+from tillslip.functions.evaluation import with_evaluated
 from tillslip.functions.text import is_blank
 
 PROBLEMS = ("bad_json", "no_payload")
+BLANK = "blank"
 
 
 def _open_envelopes(lines: DataFrame) -> DataFrame:
@@ -30,26 +32,32 @@ def bronze_records(lines: DataFrame) -> DataFrame:
 
 
 def _problem(text: Column) -> Column:
-    return F.when(F.col("fields").isNull(), F.when(strict_json.is_valid(text), "no_payload").otherwise("bad_json"))
+    return F.when(text.isNull() | strict_json.is_valid(text), "no_payload").otherwise("bad_json")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The bronze lines that are not blank, with ``fields``, ``scraped_at`` and ``problem``.
+def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """The bronze lines, with ``fields``, ``scraped_at`` and ``problem``. Blank ones are left out or so marked.
 
     ``problem`` is null for a record, ``bad_json`` for a line that is not one JSON value, and
     ``no_payload`` for any other. Vendor and day are the folder's, whatever the envelope says.
     """
-    line = F.col("line")
+    line, is_record = F.col("line"), F.col("fields").isNotNull()
     scraped_at = utc.parse_iso(strict_json.string_value(F.col("envelope.scraped_at")))
-    verdict = {"scraped_at": F.when(F.col("fields").isNotNull(), scraped_at), "problem": _problem(line)}
-    return _open_envelopes(lines.where(~is_blank(line))).withColumns(verdict).drop("envelope")
+    problem = F.when(is_blank(line), BLANK).otherwise(_problem(line))
+    verdict = {"scraped_at": F.when(is_record, scraped_at), "problem": F.when(~is_record, problem)}
+    return _open_envelopes(lines if keep_blank else lines.where(~is_blank(line))).withColumns(verdict).drop("envelope")
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Every fetched row, with ``fields`` and ``problem`` as in ``parse_lines``."""
+    """Every fetched row, with ``fields``; null unless its payload is an object."""
+    return strict_json.with_object(feed, "fields", F.col("payload"))
+
+
+def unusable_payloads(feed: DataFrame) -> DataFrame:
+    """The fetched rows whose payload is no object, with their ``problem`` as in ``parse_lines``."""
     payload = F.col("payload")
-    parsed = strict_json.with_object(feed, "fields", payload)
-    return parsed.withColumn("problem", F.when(payload.isNull(), "no_payload").otherwise(_problem(payload)))
+    checked = with_evaluated(feed, "is_record", strict_json.is_object(payload))
+    return checked.where(~F.col("is_record")).select(*feed.columns, _problem(payload).alias("problem"))
 
 
 def shape(fields: Column) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillslip.functions import money, utc
 from tillslip.operators.marts import OFFER, PRICE, is_discounted, latest
-from tillslip.operators.skew import broadcast_if_small
 
 ALL = "ALL"
 
@@ -52,9 +51,17 @@ def _runs(closes: DataFrame, state: str, *aggregates: Column) -> DataFrame:
     return runs.agg(F.min("price_date").alias("start_date"), F.count("*").alias("days_seen"), *aggregates)
 
 
-def price_intervals(staged: DataFrame) -> DataFrame:
-    """Each offer's prices as intervals that end, exclusively, where the next begins."""
-    runs = _runs(daily_closes(staged), PRICE, F.max("last_ingested_at").alias("last_ingested_at"))
+def price_intervals(staged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each offer's prices as intervals that end, exclusively, where the next begins.
+
+    They go on from the ``earlier`` intervals, if given, whose days all lie before the offer's rows.
+    """
+    closes = daily_closes(staged).withColumns({"days": F.lit(1), "last_seen": F.col("price_date")})
+    if earlier is not None:
+        renamed = earlier.withColumnsRenamed({"valid_from": "price_date", "days_seen": "days"})
+        closes = closes.unionByName(renamed, allowMissingColumns=True)
+    lasts = (F.max(name).alias(name) for name in ("last_seen", "last_ingested_at"))
+    runs = _runs(closes, PRICE, F.sum("days").alias("days"), *lasts).withColumn("days_seen", F.col("days")).drop("days")
     ended = runs.withColumn("valid_to", F.lead("start_date").over(_along("start_date"))).drop("run_no")
     return ended.withColumn("is_current", F.col("valid_to").isNull()).withColumnRenamed("start_date", "valid_from")
 
@@ -152,7 +159,7 @@ def trend_rollup(staged: DataFrame, connectors: DataFrame) -> DataFrame:
         F.min(PRICE).alias("lowest"),
         F.max(PRICE).alias("highest"),
     )
-    labelled = offers.join(broadcast_if_small(connectors), "vendor", "left").withColumns(
+    labelled = offers.join(connectors, "vendor", "left").withColumns(
         {
             "segment": F.coalesce("segment", F.lit("unlisted")),
             "month": F.substring_index(F.col("month").cast("string"), "-", 2),

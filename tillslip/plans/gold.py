@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillslip.operators import marts, quality
 from tillslip.operators.marts import OFFER, PREMIUM, PRICE
-from tillslip.operators.skew import broadcast_if_small
 from tillslip.parallel import in_parallel
 from tillslip.plans.incremental import refresh_trend
 from tillslip.schemas import DRIFT_KINDS
@@ -97,9 +96,11 @@ def build_drift_summary(lake: Lake, drift_log: DataFrame, audit: Audit | None =
     return _rebuild(lake.drift_summary, marts.drift_summary(drift_log), audit)
 
 
-def build_trend(lake: Lake, staged: DataFrame, audit: Audit | None = None, full: bool = True) -> DataFrame:
+def build_trend(
+    lake: Lake, staged: DataFrame, audit: Audit | None = None, full: bool = True, accepted: DataFrame | None = None
+) -> DataFrame:
     """Replace the stored daily trend, or only update it, and return it as published."""
-    refresh_trend(lake, staged, full=full, audit=audit)
+    refresh_trend(lake, staged, full=full, audit=audit, accepted=accepted)
     return lake.price_trend.read()
 
 
@@ -140,21 +141,22 @@ def declared_tests(connectors: DataFrame) -> dict[str, list[quality.DataTest]]:
 
 
 def _builders(
-    lake: Lake, silver: DataFrame, drift_log: DataFrame, full_refresh: bool
+    lake: Lake, silver: DataFrame, drift_log: DataFrame, full_refresh: bool, accepted: DataFrame
 ) -> dict[str, Callable[[Audit | None], DataFrame]]:
     staged = staging_view(silver)
     return {
         STAGING: lambda audit: staged,
         DRIFT: partial(build_drift_summary, lake, drift_log),
         COMPARISON: partial(build_comparison, lake, staged),
-        TREND: partial(build_trend, lake, staged, full=full_refresh),
+        TREND: partial(build_trend, lake, staged, full=full_refresh, accepted=accepted),
         POSITION: lambda audit: build_position(lake, lake.price_comparison.read(), audit),
     }
 
 
 def run_models(lake: Lake, silver: DataFrame, drift_log: DataFrame, full_refresh: bool = False) -> None:
-    """Build and publish all models without testing them."""
-    builders = _builders(lake, silver, drift_log, full_refresh)
+    """Build and publish all models without testing them, also for vendors that an earlier build screened out."""
+    vendors = lake.price_trend.read().select("vendor").union(lake.rejected_by_gold.read().select("vendor")).distinct()
+    builders = _builders(lake, silver, drift_log, full_refresh, vendors)
     for layer in LAYERS:
         in_parallel(lake.spark, *(partial(builders[model], None) for model in layer))
 
@@ -198,7 +200,7 @@ def build_gold(
     A mart is published only if it passes, and what depends on a failed model is skipped. Either way
     readers keep the last good version.
     """
-    builders, tests = _builders(lake, silver, drift_log, full_refresh), declared_tests(connectors)
+    builders, tests = _builders(lake, silver, drift_log, full_refresh, connectors), declared_tests(connectors)
     results: dict[str, ModelResult] = {}
 
     def attempt(model: str, dependencies: tuple[str, ...]) -> ModelResult:
@@ -213,7 +215,7 @@ def build_gold(
 
 def screen_sources(lake: Lake, silver: DataFrame, drift_log: DataFrame, connectors: DataFrame) -> list[DataFrame]:
     """Silver and the drift log without the rows that would fail the tests, which go to an audit table."""
-    listed = broadcast_if_small(connectors.select("vendor", F.lit(True).alias("listed")))
+    listed = connectors.select("vendor", F.lit(True).alias("listed"))
     unlisted = F.when(F.col("listed").isNull(), "unknown_vendor")
     of_unknown_kind, untyped = ~F.col("kind").isin(*DRIFT_KINDS), quality.drift_types_present().offends
     undiagnosable = unlisted.when(of_unknown_kind, "unknown_kind").when(untyped, "missing_type")

@@ -14,7 +14,7 @@ def new_lake(spark: SparkSession, data_dir: str, *starting_from: str) -> tuple[I
     """The inputs, and a temporary lake in which the named input tables are the stored state so far."""
     inputs, lake = Inputs(spark, data_dir), Lake.temporary(spark)
     for name in starting_from:
-        lake.source(name).adopt(inputs.path(name))
+        lake.adopt(name, inputs.path(name))
     return inputs, lake
 
 

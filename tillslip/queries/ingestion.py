@@ -28,7 +28,7 @@ DRILL_STOPS = {date(2025, 4, 22): Step.TRANSFORMED, date(2025, 4, 23): Step.SILV
 
 def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of landing: the bronze line that each usable fetched record would become."""
-    usable = records.parse_feed(Inputs(spark, data_dir).vendor_feed).where(F.col("fields").isNotNull())
+    usable = Inputs(spark, data_dir).vendor_feed.where(strict_json.is_object(F.col("payload")))
     line = bronze.envelope(F.col("record_id"), F.col("vendor"), F.col("fetched_at"), F.col("payload"))
     return usable.select("record_id", "vendor", F.col("run_date").alias("dt"), line.alias("line"))
 
@@ -77,8 +77,7 @@ def harmonize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = materialize(harmonize.transform_lines(inputs.bronze_lines, inputs.field_map).drop("shape"))
     is_corrupt = F.col("reason").isin(*records.PROBLEMS).eqNullSafe(True)
     ingest.quarantine(lake, lines.where(is_corrupt))
-    keys = harmonize.extra_keys(F.col("extras")).alias("extra_keys")
-    return lines.where(~is_corrupt).select(*POSITION, *CANONICAL_COLUMNS, "extras", keys, "observed_at")
+    return lines.where(~is_corrupt).select(*POSITION, *CANONICAL_COLUMNS, "extras", "extra_keys", "observed_at")
 
 
 def normalize_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +136,7 @@ class DrillStop(Exception):
 
 def stop_after(last: Step) -> ingest.Progress:
     """A progress callback that ends the run as soon as this step is done."""
+
     def progress(step: Step) -> None:
         if step is last:
             raise DrillStop(step)
@@ -198,7 +198,7 @@ def backfill_refresh_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         refresh_trend(lake, marts.stage_prices(lake.silver.read()), build_no)
         return lake.price_trend.read()
 
-    before = refresh(1).select("trend_key", F.col("build_no").alias("first_build"))
+    before = materialize(refresh(1).select("trend_key", F.col("build_no").alias("first_build")))
     ingest.load_lines(lake, inputs.bronze_lines, inputs.field_map)
     refresh(2)
     change = F.when(F.col("first_build").isNull(), "inserted").when(F.col("build_no") > 1, "replaced").otherwise("kept")
@@ -209,7 +209,7 @@ def backfill_refresh_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: land the feed, load it on top of the history, and publish the tested price comparison."""
     inputs, lake = new_lake(spark, data_dir, "product_price")
-    last_old_id = lake.silver.mark("id")
+    last_old_id = lake.silver.last_id
     ingest.land_feed(lake, inputs.vendor_feed)
     ingest.load_lines(lake, bronze.scan_lines(spark, lake.bronze_path), inputs.field_map)
 

@@ -2,15 +2,19 @@
 
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillslip.operators.drift import BY_LANDING
-from tillslip.operators.harmonize import extra_keys
+from tillslip.operators.harmonize import with_extra_keys
+from tillslip.plans.ingest import Step
 from tillslip.queries.common import new_lake
 from tillslip.queries.drift import EVENT_COLUMNS
+from tillslip.queries.ingestion import DrillStop
 from tillslip.schemas import CANONICAL_COLUMNS, POSITION
-from tillslip.streaming import ingest, marts, monitors
+from tillslip.streaming import batches, ingest, marts, monitors
 from tillslip.streaming.batches import replay
 
 _BY_FETCH = ("fetched_at", "record_id")
@@ -35,8 +39,31 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as harmonized while the bronze lines arrive."""
     inputs, lake = new_lake(spark, data_dir)
     replay(inputs.bronze_lines, partial(ingest.bronze_to_silver, lake, field_map=inputs.field_map), BY_LANDING)
-    keys = extra_keys(F.col("extras")).alias("extra_keys")
-    return lake.silver.read().select(*POSITION, *CANONICAL_COLUMNS, keys, "observed_at")
+    return with_extra_keys(lake.silver.read()).select(*POSITION, *CANONICAL_COLUMNS, "extra_keys", "observed_at")
+
+
+def stream_ingest_with_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with its drift tags from the one streaming load, which is stopped once before it logs the drift."""
+    inputs, lake = new_lake(spark, data_dir, "schema_registry")
+    stops = [Step.SILVER_WRITTEN]
+
+    def stop_once(step: Step) -> None:
+        if step in stops:
+            raise DrillStop(stops.pop())
+
+    def resume_after_stop(writer: DataStreamWriter) -> None:
+        try:
+            batches.catch_up(writer)
+        except StreamingQueryException as error:
+            if DrillStop.__name__ not in str(error):
+                raise
+            batches.catch_up(writer)
+
+    job = partial(ingest.load_with_drift, lake, field_map=inputs.field_map, progress=stop_once)
+    replay(inputs.bronze_lines, job, BY_LANDING, run=resume_after_stop)
+    logged = lake.drift_log.read().groupBy(*POSITION).agg(F.count("*").alias("logged_events"))
+    counted = lake.silver.read().join(logged, list(POSITION), "left").fillna(0, "logged_events")
+    return counted.select(*POSITION, *CANONICAL_COLUMNS, "schema_drift_fields", "logged_events", "observed_at")
 
 
 def stream_drift_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +84,7 @@ def stream_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price comparison as kept current from a stream of silver rows."""
     inputs, lake = new_lake(spark, data_dir)
     replay(inputs.product_price.drop("extras"), partial(marts.price_comparison, lake), _BY_LOAD)
-    return lake.price_comparison.read().drop("is_discounted", "id")
+    return lake.live_comparison.read().drop("is_discounted", "id")
 
 
 def stream_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

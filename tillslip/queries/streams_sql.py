@@ -33,6 +33,13 @@ with {BRONZE_RECORDS}, {FIELDS}, {drift_events("file_name, dt, line_no")}
 select {POSITION}, field, kind, old_type, new_type from events
 """
 
+TAGGED_SILVER = f"""
+with {BRONZE_RECORDS}, {FIELDS}, {harmonized()}, {drift_events("file_name, dt, line_no")}
+select {POSITION}, product_name, price_rand, discounted_price_rand, original_price_rand,
+    coalesce(drift_fields, []) as schema_drift_fields, len(schema_drift_fields) as logged_events, observed_at
+from harmonized left join drifted using ({POSITION}) where fits
+"""
+
 LOAD_GAPS = """
 with silences as (
     select vendor, ingested_at as silent_from,

@@ -4,6 +4,7 @@ FILE = ("vendor", "dt", "file_name")
 POSITION = (*FILE, "line_no")
 PRICE_COLUMNS = ("price_rand", "discounted_price_rand", "original_price_rand")
 CANONICAL_COLUMNS = ("product_name", *PRICE_COLUMNS)
+SILVER_PARTITIONS = ("observed_date", "vendor_folder")
 DRIFT_KINDS = ("new_field", "type_change")
 
 # The widths of the text columns of silver and the drift log in the warehouse, in characters.
@@ -36,16 +37,23 @@ SCHEMA_DRIFT_LOG = (
 
 # The line that a stored row came from, and its place in the feed if it was landed here.
 # All are null in history that was adopted rather than loaded.
-ORIGIN_COLUMNS = ("dt", "file_name", "line_no", "record_id", "fetched_at")
+ORIGIN_TYPES = {
+    "dt": "date",
+    "file_name": "string",
+    "line_no": "bigint",
+    "record_id": "bigint",
+    "fetched_at": "timestamp",
+}
 _ORIGIN = "dt date, file_name string, line_no bigint, record_id bigint"
 SILVER = f"{PRODUCT_PRICE}, {_ORIGIN}"
 DRIFT_LOG = f"{SCHEMA_DRIFT_LOG}, {_ORIGIN}"
 QUARANTINE = f"vendor string, {_ORIGIN}, fetched_at timestamp, reason string, text string"
 LOADED_FILES = "vendor string, dt date, file_name string"
 STAGED_LINES = (
-    f"vendor string, {_ORIGIN}, {_CANONICAL}, observed_at timestamp, "
+    f"vendor string, {_ORIGIN}, split_start bigint, {_CANONICAL}, observed_at timestamp, "
     "shape array<struct<field: string, value_type: string>>, reason string, text string"
 )
+STAGED_SPLITS = f"{LOADED_FILES}, split_start bigint, to_file bigint, to_load bigint"
 STAGED_EVENTS = f"vendor string, {_ORIGIN}, field string, field_no int, kind string, old_type string, new_type string"
 
 PRICE_COMPARISON = (
@@ -69,7 +77,7 @@ CURRENT_PRICE = (
 )
 PRICE_HISTORY = (
     "vendor string, product_name string, valid_from date, valid_to date, effective_price_rand decimal(10,2), "
-    "days_seen bigint, is_current boolean, last_ingested_at timestamp"
+    "days_seen bigint, is_current boolean, last_seen date, last_ingested_at timestamp"
 )
 PRODUCT_CLUSTERS = "product_name string, cluster_name string, cluster_size bigint"
 MATCHED_COMPARISON = (

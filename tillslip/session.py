@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has min/max statistics, so "loaded since" filters skip old files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A day's vendor folders are listed sooner than a job for them could start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The daily job runs the same few hundred generated classes again and again.

@@ -17,18 +17,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ()]
 
-    def last_match(self, pattern: str) -> str | None:
-        found = self._system.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().toString() if found else None
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -36,15 +28,16 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing file is never replaced."""
-        draft = f"{path}.{uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        """Make a new file. An existing one is never replaced."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
         destination = self._path(target)
@@ -52,6 +45,19 @@ class Files:
         if self._system.exists(destination) or not self._system.rename(self._path(source), destination):
             raise FileExistsError(f"cannot move {source} to {target}")
 
+    def move_over(self, source: str, target: str, depth: int, kept: str) -> None:
+        """Merge a folder into another down to ``depth``. What is in the way from there on is ``kept`` elsewhere.
+
+        If it is stopped, calling it again finishes it.
+        """
+        if self.exists(target):
+            if depth and self._system.getFileStatus(self._path(source)).isDirectory():
+                for name in (status.getPath().getName() for status in self._system.listStatus(self._path(source))):
+                    self.move_over(f"{source}/{name}", f"{target}/{name}", depth - 1, f"{kept}/{name}")
+                return
+            self.move(target, kept)
+        self.move(source, target)
+
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a new name below ``parent``; it is removed when the application ends."""
         folder = self._system.makeQualified(self._path(f"{parent}/{prefix}-{uuid4().hex}"))

@@ -3,10 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillslip import schemas
-from tillslip.sources.files import Files
-
-# Below this many compressed bytes per core, a scan has too few row groups to keep all cores busy.
-_SMALL_BYTES_PER_CORE = 16 << 20
 
 
 class Inputs:
@@ -22,12 +18,6 @@ class Inputs:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def _read_for_parsing(self, name: str, schema: str, *key: str) -> DataFrame:
-        """Parsing costs far more than a shuffle, so a small table is first spread over all cores."""
-        rows, cores = self._read(name, schema), self.spark.sparkContext.defaultParallelism
-        small = Files(self.spark, self.folder).size(self.path(name)) < cores * _SMALL_BYTES_PER_CORE
-        return rows.repartition(cores, *key) if small else rows
-
     @property
     def vendor_connectors(self) -> DataFrame:
         """The accepted vendors and their trade segment."""
@@ -46,12 +36,17 @@ class Inputs:
     @property
     def vendor_feed(self) -> DataFrame:
         """Records as fetched, not yet landed."""
-        return self._read_for_parsing("vendor_feed", schemas.VENDOR_FEED, "record_id")
+        return self._read("vendor_feed", schemas.VENDOR_FEED)
 
     @property
     def bronze_lines(self) -> DataFrame:
         """The lines of landed files, with their positions."""
-        return self._read_for_parsing("bronze_lines", schemas.BRONZE_LINES, *schemas.POSITION)
+        return self._read("bronze_lines", schemas.BRONZE_LINES)
+
+    @property
+    def later_bronze_lines(self) -> DataFrame:
+        """The lines of the days after ``bronze_lines``, whose deliveries nobody has vetted yet."""
+        return self._read("later_bronze_lines", schemas.BRONZE_LINES)
 
     @property
     def product_price(self) -> DataFrame:
@@ -70,4 +65,4 @@ class Inputs:
     @property
     def robots_files(self) -> DataFrame:
         """Each host's robots.txt, as fetched once per run."""
-        return self._read_for_parsing("robots_files", schemas.ROBOTS_FILES, "host")
+        return self._read("robots_files", schemas.ROBOTS_FILES)

@@ -7,36 +7,47 @@ from pyspark.sql import functions as F
 
 from tillslip import schemas
 from tillslip.functions import utc
+from tillslip.operators.marts import OFFER, current_prices
+from tillslip.sources.keyed import KeyedTable
 from tillslip.sources.scratch import new_folder
-from tillslip.sources.table import Partitioning, Table, hash_buckets
+from tillslip.sources.silver import Silver, SourceTable
+from tillslip.sources.table import Partitioning, Table
 
-DEFAULT_BUCKETS = 4
 SOURCES = {"product_price": "silver", "schema_drift_log": "drift_log", "schema_registry": "registry"}
 
 
-class Lake:
-    """The tables below ``root``. The object holds no state: all that a job knows is stored.
+def _by_month(day: Column | str) -> Partitioning:
+    return Partitioning("month date", [F.trunc(day, "month")])
+
+
+def _by_run(*order: str) -> Partitioning:
+    return Partitioning("run date", [F.col("run_date")], order)
 
-    Tables keyed by product are spread over ``buckets`` folders, and an update rewrites only the
-    buckets it touches. Choose the number for the size of the catalogue, and keep it for good. It
-    does not limit parallelism, as a large bucket is written by many tasks.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+class Lake:
+    """The tables below ``root``. The object holds no state: all that a job knows is stored."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake that lasts as long as the application."""
         return cls(spark, new_folder(spark, "lake"))
 
-    def table(self, name: str, schema: str, partitioning: Partitioning | None = None, **marks: Column) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partitioning, marks)
+    def table(self, name: str, schema: str, partitioning: Partitioning = Partitioning()) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, partitioning)
 
-    def product_table(self, name: str, schema: str, **marks: Column) -> Table:
-        return self.table(name, schema, hash_buckets("product_name", self.buckets), **marks)
+    def adopt(self, name: str, path: str) -> None:
+        """Start one of the ``SOURCES`` from existing Parquet files. Only the small registry is copied."""
+        table = self.source(name)
+        if isinstance(table, SourceTable):
+            table.adopt(path)
+        elif table.version:
+            raise ValueError(f"{table.path} already has contents")
+        else:
+            table.replace(self.spark.read.schema(table.schema).parquet(path))
 
     def source(self, name: str) -> Table:
         """One of the silver tables, by its name in ``SOURCES``."""
@@ -53,27 +64,37 @@ class Lake:
         """JSON lines as landed, in folders ``vendor=<vendor>/dt=<logical day>``."""
         return f"{self.root}/bronze/landed"
 
+    @property
+    def releases_path(self) -> str:
+        """The folders that the catalogue's tables point to."""
+        return f"{self.root}/releases"
+
     @cached_property
     def bronze_archive(self) -> Table:
         """Bronze lines compacted into Parquet."""
-        by_day = Partitioning("day", F.col("dt"), ["vendor", "file_name", "line_no"], many=True)
+        by_day = Partitioning("day date", [F.col("dt")], ["vendor", "file_name", "line_no"], many=True)
         return self.table("bronze/archive", schemas.BRONZE_LINES, by_day)
 
     @cached_property
     def quarantine(self) -> Table:
         """Payloads and lines that could not be loaded, with their text and the reason."""
-        return self.table("bronze/quarantine", schemas.QUARANTINE, Partitioning("month", F.trunc("dt", "month")))
+        return self.table("bronze/quarantine", schemas.QUARANTINE, _by_month("dt"))
 
     @cached_property
     def loaded_files(self) -> Table:
         """The bronze files whose load has finished."""
-        return self.table("load/files", schemas.LOADED_FILES)
+        return self.table("load/files", schemas.LOADED_FILES, _by_month("dt"))
 
     @cached_property
     def staged_lines(self) -> Table:
         """The transformed lines of the latest load."""
         return self.table("load/staged_lines", schemas.STAGED_LINES)
 
+    @cached_property
+    def staged_splits(self) -> Table:
+        """What turns the numbers of the staged lines into their places in their files and in the load."""
+        return self.table("load/staged_splits", schemas.STAGED_SPLITS)
+
     @cached_property
     def staged_events(self) -> Table:
         """The drift events of the latest load."""
@@ -84,18 +105,16 @@ class Lake:
         return self.table("silver/schema_registry", schemas.SCHEMA_REGISTRY)
 
     @cached_property
-    def silver(self) -> Table:
-        by_day = Partitioning("observed_date", utc.day("observed_at"), ["vendor", "id"], many=True)
-        marks = {"id": F.col("id"), "ingested_at": F.unix_micros("ingested_at")}
-        return self.table("silver/product_price", schemas.SILVER, by_day, **marks)
+    def silver(self) -> Silver:
+        return Silver(self.spark, f"{self.root}/silver/product_price")
 
     @cached_property
-    def drift_log(self) -> Table:
-        return self.table("silver/schema_drift_log", schemas.DRIFT_LOG, id=F.col("id"))
+    def drift_log(self) -> SourceTable:
+        return SourceTable(self.spark, f"{self.root}/silver/schema_drift_log", schemas.DRIFT_LOG)
 
     @cached_property
     def removed_rows(self) -> Table:
-        """Rows taken out of silver because their load had run before."""
+        """Rows taken out of silver: repeats of the row ``kept_id``, or rows that a new mapping made too wide."""
         return self.table("audit/removed_rows", schemas.REMOVED_ROWS)
 
     @cached_property
@@ -110,7 +129,7 @@ class Lake:
 
     @cached_property
     def price_comparison(self) -> Table:
-        return self.product_table("gold/price_comparison", schemas.PRICE_COMPARISON)
+        return self.table("gold/price_comparison", schemas.PRICE_COMPARISON)
 
     @cached_property
     def vendor_position(self) -> Table:
@@ -118,22 +137,24 @@ class Lake:
 
     @cached_property
     def price_trend(self) -> Table:
-        by_month = Partitioning("month", F.trunc("price_date", "month"))
-        watermark = F.unix_micros("last_ingested_at")
-        return self.table("gold/price_trend", schemas.PRICE_TREND, by_month, watermark=watermark)
+        return self.table("gold/price_trend", schemas.PRICE_TREND, _by_month("price_date"))
 
     @cached_property
     def drift_summary(self) -> Table:
         return self.table("gold/drift_summary", schemas.DRIFT_SUMMARY)
 
     @cached_property
-    def current_price(self) -> Table:
-        return self.product_table("gold/current_price", schemas.CURRENT_PRICE)
+    def live_comparison(self) -> KeyedTable:
+        """The price comparison as a stream keeps it. A change holds all offers of its products."""
+        return KeyedTable(self.spark, f"{self.root}/gold/live_comparison", schemas.PRICE_COMPARISON, ["product_name"])
+
+    @cached_property
+    def current_price(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/gold/current_price", schemas.CURRENT_PRICE, OFFER, current_prices)
 
     @cached_property
-    def price_history(self) -> Table:
-        watermark = F.unix_micros("last_ingested_at")
-        return self.product_table("gold/price_history", schemas.PRICE_HISTORY, watermark=watermark)
+    def price_history(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/gold/price_history", schemas.PRICE_HISTORY, OFFER)
 
     @cached_property
     def product_clusters(self) -> Table:
@@ -153,11 +174,11 @@ class Lake:
 
     @cached_property
     def crawl_plan(self) -> Table:
-        return self.table("crawl/plan", schemas.CRAWL_PLAN, Partitioning("run", F.col("run_date"), ["host", "slot"]))
+        return self.table("crawl/plan", schemas.CRAWL_PLAN, _by_run("host", "slot"))
 
     @cached_property
     def blocked_urls(self) -> Table:
-        return self.table("crawl/blocked", schemas.BLOCKED_URLS, Partitioning("run", F.col("run_date")))
+        return self.table("crawl/blocked", schemas.BLOCKED_URLS, _by_run())
 
     @cached_property
     def deduplicated_feed(self) -> Table:
@@ -167,11 +188,11 @@ class Lake:
     @cached_property
     def first_fetches(self) -> Table:
         """When each payload of a run was first fetched."""
-        return self.table("feed/first_fetches", schemas.FIRST_FETCHES, Partitioning("run", F.col("run_date")))
+        return self.table("feed/first_fetches", schemas.FIRST_FETCHES, _by_run())
 
     @cached_property
     def feed_quality(self) -> Table:
-        return self.table("feed/quality", schemas.FEED_QUALITY, Partitioning("month", utc.month("window_start")))
+        return self.table("feed/quality", schemas.FEED_QUALITY, _by_month(utc.day("window_start")))
 
     @cached_property
     def last_loads(self) -> Table:
@@ -182,9 +203,9 @@ class Lake:
         return self.table("alerts/load_gaps", schemas.LOAD_GAPS)
 
     @cached_property
-    def watched_prices(self) -> Table:
+    def watched_prices(self) -> KeyedTable:
         """The price of each offer that the next one is held against."""
-        return self.product_table("alerts/watched_prices", schemas.WATCHED_PRICES)
+        return KeyedTable(self.spark, f"{self.root}/alerts/watched_prices", schemas.WATCHED_PRICES, OFFER)
 
     @cached_property
     def price_drops(self) -> Table:

@@ -14,6 +14,7 @@ from tillslip.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -57,7 +58,8 @@ def write_parquet(rows: DataFrame, path: str, partition_by: list[str], metrics:
     """Write to a new folder and measure the rows on their way; ``rows`` is always measured."""
     observation = Observation()
     measures = [measure.alias(name) for name, measure in {"rows": F.count(F.lit(1)), **metrics}.items()]
-    rows.observe(observation, *measures).write.partitionBy(*partition_by).parquet(path)
+    writer = rows.observe(observation, *measures).write.options(**_WITHOUT_MARKER)
+    writer.partitionBy(*partition_by).parquet(path)
     return observation.get
 
 
@@ -69,7 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     sides in the form in which it can split a hot key.
     """
     path = _new_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**_WITHOUT_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

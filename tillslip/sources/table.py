@@ -1,15 +1,13 @@
-"""Publish Parquet folders in one step.
+"""Tables as plain partitioned Parquet folders, changed so that a stop neither loses nor doubles rows.
 
-Overwriting a folder in place leaves half a table behind if the job stops, and appending twice
-doubles rows. So Spark writes each change to a new folder, which counts only once a small numbered
-manifest lists it. No published file is ever changed or deleted. This is the one class to replace
-where a transactional table format is available. A table has one writer at a time.
+Spark stages each change beside the table. One rename makes it *due*, and its files or folders are then
+moved into place. Whoever opens the table next finishes a change that is still due. What a change
+replaces is kept, for a retention policy to remove. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillslip.sources.files import Files
-from tillslip.sources.scratch import materialize_measured, scratch_scope, write_parquet
+from tillslip.sources.scratch import write_parquet
 
 Audit = Callable[[DataFrame], None]
+Note = dict[str, Any]
+
+# Published with the rows, and hidden from Parquet readers by its name. It lists no files.
+NOTE_FILE = "_note.json"
 
 
 class Batch(NamedTuple):
@@ -29,216 +31,134 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """Folders named ``name=value``, their files sorted by ``order``. Values are dates or whole numbers.
+class Partitioning(NamedTuple):
+    """Folder levels, declared in ``columns`` and filled by ``values`` that need no escaping in a path.
 
-    Where one write may span ``many`` folders, its rows are range-partitioned first. That keeps each
-    task to few files, and spreads a huge folder over many tasks. Other writes need no shuffle.
+    Files are sorted by ``order``. Where one write may span ``many`` folders, its rows are
+    range-partitioned first, which keeps each task to few files and spreads a huge folder over many.
     """
 
-    name: str
-    value: Column
+    columns: str = ""
+    values: Sequence[Column] = ()
     order: Sequence[str] = ()
     many: bool = False
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        columns = [self.name, *self.order]
-        return rows.orderBy(*columns) if self.many else rows.sortWithinPartitions(*columns)
-
-
-def hash_buckets(column: str, count: int) -> Partitioning:
-    """Sorted within its bucket, a key can be looked up by Parquet's statistics as by an index."""
-    return Partitioning(f"bucket_of_{count}", F.pmod(F.xxhash64(column), F.lit(count)), [column], many=count > 8)
-
-
-@dataclass
-class _Manifest:
-    version: int = 0
-    layout: list[str] = field(default_factory=list)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    adopted: str | None = None
-    replaced_in_adopted: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
-
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_batches.get(batch.writer, -1)
+    @property
+    def names(self) -> list[str]:
+        return self.columns.split()[::2]
 
-    def drop(self, labels: Collection[str]) -> None:
-        self.folders = {label: paths for label, paths in self.folders.items() if label not in labels}
-        if self.adopted:
-            self.replaced_in_adopted = sorted({*self.replaced_in_adopted, *labels})
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        columns = [*self.names, *self.order]
+        return (rows.orderBy if self.many else rows.sortWithinPartitions)(*columns) if columns else rows
 
+    def folder(self, partition: object) -> str:
+        """The folder of a first-level value, or of a tuple of values."""
+        values = partition if isinstance(partition, tuple) else [partition]
+        return "".join(f"/{name}={value}" for name, value in zip(self.names, values))
 
-class _Written(NamedTuple):
-    rows: int
-    folders: dict[str, str]
-    marks: dict[str, int | None]
+    def is_in(self, folders: Collection[str]) -> Column:
+        """Whether a row lies in one of these folders, which are equally deep."""
+        levels = list(zip(self.names, self.values))[: min(folders, default="").count("/")]
+        return F.concat(*(F.concat(F.lit(f"/{name}="), value) for name, value in levels)).isin(*sorted(folders))
 
 
 class Table:
     """A table with a declared schema, empty until something is published to it.
 
-    ``marks`` names whole-number expressions whose greatest value the table remembers, so that the
-    next id or a watermark is known without a scan. The writing methods return the number of rows
-    written and share two options. A write whose ``batch`` was published before does nothing, which
-    makes retries safe. An ``audit`` sees the table as it would become, and raises to prevent that.
+    The writing methods return the number of rows written. One whose ``batch`` was published before does
+    nothing, which makes retries safe. An ``audit`` sees the table as it would become, and raises to prevent that.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partitioning: Partitioning | None = None,
-        marks: Mapping[str, Column] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning = Partitioning()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
-        self._layout = [partitioning.name] if partitioning else []
-        self._label = partitioning.value.cast("string") if partitioning else F.lit("")
-        self._marks = {name: F.max(value) for name, value in (marks or {}).items()}
+        self._stored_schema = ", ".join(filter(None, [schema, partitioning.columns]))
+        self._metrics = {"partitions": F.collect_set(F.struct(*partitioning.values))}
+        self._work = "/_".join(self.path.rsplit("/", 1))
         self._files = Files(spark, path)
 
     @property
     def version(self) -> int:
         """The number of changes published so far."""
-        return self._manifest().version
+        return self._note().get("version", 0)
 
-    def has_batch(self, batch: Batch | None) -> bool:
-        return self._manifest().has(batch)
+    @property
+    def touched_partitions(self) -> Column:
+        """The aggregate that lists the partitions into which some rows fall."""
+        return self._metrics["partitions"]
 
-    def mark(self, name: str) -> int | None:
-        return self._manifest().marks.get(name)
+    def has_batch(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self._note().get(f"batch of {batch.writer}", -1)
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows as published now, or only those of some partitions. Later changes do not show."""
-        return self._read(self._manifest(), None if partitions is None else {str(value) for value in partitions})
-
-    def adopt(self, path: str) -> None:
-        """Start the table from existing Parquet files, which stay where they are."""
-        if self.version:
-            raise ValueError(f"{self.path} already has contents")
-        manifest = _Manifest(adopted=path)
-        greatest = self._read(manifest).agg(*self._marks.values()).first() if self._marks else ()
-        self._publish(manifest, _Written(0, {}, dict(zip(self._marks, greatest))))
+        """The rows, or those of some partitions without listing the others. Use them before they are replaced."""
+        self._finish()
+        return self._scan(self.path, partitions).select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, clustered: bool = False) -> int:
         """Add rows. Pass ``clustered`` if they already come grouped by partition, to save a shuffle."""
-        manifest = self._manifest()
-        if manifest.has(batch):
-            return 0
-        written = self._write(rows, clustered)
-        return self._publish(manifest, written, batch) if written.rows else 0
+        layout = self.partitioning._replace(many=False) if clustered else self.partitioning
+        return self._change(layout.arrange(self._conform(rows)), len(layout.names) + 1, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None) -> int:
         """Make these rows the whole table."""
-        manifest = self._manifest()
-        if manifest.has(batch):
-            return 0
-        emptied = _Manifest(manifest.version, last_batches=manifest.last_batches)
-        return self._publish(emptied, self._write(rows), batch, audit)
+        return self._change(self.partitioning.arrange(self._conform(rows)), 0, batch, audit)
 
     def replace_partitions(
         self, rows: DataFrame, also: Iterable[object] = (), batch: Batch | None = None, audit: Audit | None = None
     ) -> int:
         """Replace the partitions that the rows fall into, and ``also`` those named even if they get none."""
-        manifest = self._manifest()
-        if manifest.has(batch):
-            return 0
-        written = self._write(rows)
-        replaced = {*written.folders, *map(str, also)}
-        manifest.drop(replaced)
-        return self._publish(manifest, written, batch, audit) if replaced else 0
-
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
-        audit: Audit | None = None,
-    ) -> int:
-        """Rewrite the partitions that updates fall into as ``combine(stored rows, updates)``."""
-        if self.has_batch(batch):
-            return 0
-        with scratch_scope(self.spark):
-            updates, measured = materialize_measured(updates, partitions=F.collect_set(self._label))
-            if touched := measured["partitions"]:
-                self.replace_partitions(combine(self.read(touched), updates), touched, batch, audit)
-        return measured["rows"]
+        layout = self.partitioning
+        return self._change(layout.arrange(self._conform(rows)), len(layout.names), batch, audit, also)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None, audit: Audit | None = None
-    ) -> int:
-        """Replace the stored rows that share their keys with any of these rows, and keep the others.
+    def obsolete_folders(self) -> list[str]:
+        """What was replaced or never finished, for a retention policy to remove."""
+        return self._files.matches(f"{self._work}/*-*")
 
-        The keys must decide a row's partition.
-        """
-        if not self.version:
-            return self.replace_partitions(rows, batch=batch, audit=audit)
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        levels = dict(zip(self.partitioning.names, self.partitioning.values))
+        return rows.selectExpr(*self.schema.names).to(self.schema).withColumns(levels)
 
-        def swap(stored: DataFrame, updates: DataFrame) -> DataFrame:
-            return stored.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+    def _scan(self, root: str, partitions: Iterable[object] | None = None) -> DataFrame:
+        folders = [""] if partitions is None else sorted(set(map(self.partitioning.folder, partitions)))
+        if paths := [root + folder for folder in folders if self._files.exists(root + folder)]:
+            return self.spark.read.schema(self._stored_schema).option("basePath", root).parquet(*paths)
+        return self.spark.createDataFrame([], self._stored_schema).limit(0)
 
-        return self.merge(self._conform(rows), swap, batch, audit)
+    def _note(self) -> Note:
+        self._finish()
+        path = f"{self.path}/{NOTE_FILE}"
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of earlier versions and unfinished writes, for a retention policy to remove."""
-        live = {path.split("/")[0] for paths in self._manifest().folders.values() for path in paths}
-        return [path for path in self._files.matches(f"{self.path}/data-*") if path.rsplit("/", 1)[1] not in live]
+    def _next_note(self, note: Note, measured: dict[str, Any], replaced: Collection[str]) -> Note:
+        return note | {"version": note.get("version", 0) + 1}
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).to(self.schema)
-
-    def _write(self, rows: DataFrame, clustered: bool = False) -> _Written:
-        folder, rows = f"data-{uuid4().hex}", self._conform(rows)
-        before_label = folder
-        if self.partitioning:
-            name = self.partitioning.name
-            rows, before_label = rows.withColumn(name, self.partitioning.value), f"{folder}/{name}="
-            rows = rows if clustered else self.partitioning.arrange(rows)
-        metrics = {"labels": F.collect_set(self._label), **self._marks}
-        measured = write_parquet(rows, f"{self.path}/{folder}", self._layout, metrics)
-        folders = {label: before_label + label for label in measured["labels"]}
-        return _Written(measured["rows"], folders, {name: measured[name] for name in self._marks})
-
-    def _publish(
-        self, manifest: _Manifest, written: _Written, batch: Batch | None = None, audit: Audit | None = None
+    def _change(
+        self, rows: DataFrame, depth: int, batch: Batch | None, audit: Audit | None = None, also: Iterable[object] = ()
     ) -> int:
-        for label, folder in written.folders.items():
-            manifest.folders.setdefault(label, []).append(folder)
-        for name, value in written.marks.items():
-            if value is not None:
-                manifest.marks[name] = max(value, manifest.marks.get(name, value))
-        if batch:
-            manifest.last_batches[batch.writer] = batch.number
-        manifest.version, manifest.layout = manifest.version + 1, self._layout
-        if audit:
-            audit(self._read(manifest))
-        self._files.create_text(f"{self.path}/_manifests/{manifest.version:012d}.json", json.dumps(asdict(manifest)))
-        return written.rows
-
-    def _manifest(self) -> _Manifest:
-        newest = self._files.last_match(f"{self.path}/_manifests/*.json")
-        if newest is None:
-            return _Manifest()
-        manifest = _Manifest(**json.loads(self._files.read_text(newest)))
-        if manifest.layout != self._layout:
-            raise ValueError(f"{self.path} is partitioned by {manifest.layout}, not by {self._layout}")
-        return manifest
-
-    def _read(self, manifest: _Manifest, labels: set[str] | None = None) -> DataFrame:
-        wanted = [paths for label, paths in manifest.folders.items() if labels is None or label in labels]
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(*(f"{self.path}/{path}" for paths in wanted for path in paths)) if wanted else None
-        if manifest.adopted:
-            adopted = reader.parquet(manifest.adopted).selectExpr(*self.schema.names)
-            if manifest.replaced_in_adopted:
-                adopted = adopted.where(~self._label.isin(manifest.replaced_in_adopted))
-            if labels is not None:
-                adopted = adopted.where(self._label.isin(sorted(labels)))
-            rows = adopted if rows is None else rows.unionByName(adopted)
-        return self.spark.createDataFrame([], self.schema).limit(0) if rows is None else rows
+        """Stage rows, and put them in place of whatever has their path ``depth`` levels below the table."""
+        if self.has_batch(batch):
+            return 0
+        layout, note = self.partitioning, self._note() | ({f"batch of {batch.writer}": batch.number} if batch else {})
+        with self._files.temporary_folder(self._work, "staged") as staging:
+            staged = f"{staging}/rows-{depth}"
+            measured = write_parquet(rows, staged, layout.names, self._metrics)
+            folders = set(map(layout.folder, [*measured["partitions"], *also])) if depth else {""}
+            replaced = folders if depth <= len(layout.names) else set()
+            if audit:
+                audit(self.read().where(~layout.is_in(replaced)).union(self._scan(staged).select(*self.schema.names)))
+            if folders:
+                for folder in folders - set(map(layout.folder, measured["partitions"])):
+                    self._files.make_folder(staged + folder)
+                self._files.write_text(f"{staged}/{NOTE_FILE}", json.dumps(self._next_note(note, measured, replaced)))
+                self._files.move(staging, f"{self._work}/due")
+        self._finish()
+        return measured["rows"]
+
+    def _finish(self) -> None:
+        if self._files.exists(due := f"{self._work}/due"):
+            for staged in self._files.matches(f"{due}/rows-*"):
+                self._files.move_over(staged, self.path, int(staged.rsplit("-", 1)[1]), f"{due}/replaced")
+            self._files.move(due, f"{self._work}/earlier-{uuid4().hex}")

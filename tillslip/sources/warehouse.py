@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillslip.sources.scratch import is_single_machine, new_folder
 
@@ -17,7 +18,7 @@ URL_SETTING = "spark.tillslip.warehouse.url"
 class Dialect:
     """The column types in which databases differ."""
 
-    long_text: str = "TEXT"
+    json: str = "TEXT"
     instant: str = "TIMESTAMP WITH TIME ZONE"
     units_per_character: int = 1
 
@@ -26,7 +27,7 @@ class Dialect:
 
 
 # Derby measures text in UTF-16 units, of which a character may take two.
-_DERBY = Dialect("CLOB", "TIMESTAMP", 2)
+_DIALECTS = {"derby": Dialect("CLOB", "TIMESTAMP", 2), "postgresql": Dialect("JSONB")}
 
 
 class Warehouse:
@@ -39,7 +40,7 @@ class Warehouse:
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
-        self.dialect = _DERBY if url.startswith("jdbc:derby:") else Dialect()
+        self.dialect = _DIALECTS.get(url.removeprefix("jdbc:").split(":")[0], Dialect())
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Warehouse":
@@ -80,6 +81,11 @@ class Warehouse:
             result.next()
             return result.getObject(1)
 
+    def latest(self, table: str, column: str) -> Column:
+        """The greatest time in a column, converted just as Spark converted it when writing."""
+        found = self.spark.read.jdbc(self.url, f"(SELECT MAX({column}) AS latest FROM {table}) times", properties=self.properties)
+        return F.timestamp_micros(F.lit(found.select(F.unix_micros("latest")).first()[0]))
+
     def has_table(self, name: str) -> bool:
         with self._transaction() as connection:
             catalogue = connection.getMetaData()

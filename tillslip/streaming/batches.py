@@ -46,10 +46,17 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(rows: DataFrame, job: Job, order: Sequence[str], deliveries: int = 3) -> None:
+def replay(
+    rows: DataFrame,
+    job: Job,
+    order: Sequence[str],
+    deliveries: int = 3,
+    run: Callable[[DataStreamWriter], None] | None = None,
+) -> None:
     """Run a job over stored rows as if they arrived in ``order``, as files in deliveries of about equal size.
 
     The job stops after each delivery and resumes from its checkpoint, as it would on a schedule.
+    ``run`` takes the place of ``catch_up`` for each delivery.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
@@ -62,4 +69,4 @@ def replay(rows: DataFrame, job: Job, order: Sequence[str], deliveries: int = 3)
     for number in range(deliveries):
         if files.exists(held := f"{folder}/held/delivery={number}"):
             files.move(held, f"{inbox}/{number}")
-            catch_up(job(file_stream(spark, inbox, rows.schema)))
+            (run or catch_up)(job(file_stream(spark, inbox, rows.schema)))

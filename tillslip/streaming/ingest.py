@@ -21,6 +21,7 @@ from tillslip.sources.table import Batch
 from tillslip.streaming.batches import each_batch
 
 SILVER_STREAM = "bronze_to_silver"
+LOAD_STREAM = "load_with_drift"
 
 
 def deduplicate_feed(lake: Lake, feed: DataFrame) -> DataStreamWriter:
@@ -47,11 +48,25 @@ def deduplicate_feed(lake: Lake, feed: DataFrame) -> DataStreamWriter:
     return each_batch(lake, "deduplicate_feed", feed.dropna(subset="payload"), process)
 
 
+def load_with_drift(
+    lake: Lake, lines: DataFrame, field_map: DataFrame, progress: ingest.Progress = ingest.log_step
+) -> DataStreamWriter:
+    """The whole load in place of the daily job: drift-tagged silver, quarantine, drift log and registry in step."""
+
+    def process(rows: DataFrame, batch: Batch) -> None:
+        ingest.load_batch(lake, rows, field_map, batch, progress)
+
+    return each_batch(lake, LOAD_STREAM, lines, process)
+
+
 def bronze_to_silver(lake: Lake, lines: DataFrame, field_map: DataFrame) -> DataStreamWriter:
-    """Harmonize bronze lines in any order of arrival. Each goes to silver or the quarantine exactly once."""
+    """Harmonize bronze lines in any order of arrival. Each goes to silver or the quarantine exactly once.
+
+    Drift depends on the order, so these rows' drift lists are empty.
+    """
 
     def process(rows: DataFrame, batch: Batch) -> None:
-        transformed = materialize(transform_lines(number_lines(rows), field_map).drop("shape"))
+        transformed = materialize(transform_lines(number_lines(rows), field_map).drop("shape", "extra_keys"))
         in_parallel(
             lake.spark,
             lambda: ingest.append_silver(lake, transformed.where(F.col("reason").isNull()), batch),

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillslip.operators import marts
+from tillslip.sources.keyed import upsert
 from tillslip.sources.lake import Lake
+from tillslip.sources.scratch import materialize
 from tillslip.sources.table import Batch
 from tillslip.streaming.batches import each_batch
 
@@ -17,23 +19,22 @@ def price_trend(lake: Lake, silver: DataFrame) -> DataStreamWriter:
     """
 
     def process(changed: DataFrame, batch: Batch) -> None:
-        lake.price_trend.upsert(changed.withColumn("build_no", F.lit(batch.number + 1)), ["trend_key"])
+        upsert(lake.price_trend, changed.withColumn("build_no", F.lit(batch.number + 1)), ["trend_key"])
 
     return each_batch(lake, "price_trend", marts.price_trend(marts.stage_prices(silver)), process)
 
 
-def _compare_again(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """The stored comparison, with all rows of the products that have a new offer worked out anew."""
-    rivals = stored.join(offers, "product_name", "left_semi").select(*offers.columns)
-    current = marts.latest(rivals.union(offers), marts.OFFER, marts.PRICE, "is_discounted")
-    return stored.join(offers, "product_name", "left_anti").unionByName(marts.with_premium(current))
-
-
 def price_comparison(lake: Lake, silver: DataFrame) -> DataStreamWriter:
-    """Keep the comparison current, so that one vendor's new price updates every rival's premium."""
+    """Keep the comparison current, so that one vendor's new price updates every rival's premium.
+
+    A batch writes the offers of its own products only.
+    """
 
     def process(staged: DataFrame, batch: Batch) -> None:
-        lake.price_comparison.merge(marts.latest_offers(staged), _compare_again, batch)
+        offers = materialize(marts.latest_offers(staged))
+        rivals = lake.live_comparison.read_keys(offers).select(*offers.columns)
+        current = marts.latest(rivals.union(offers), marts.OFFER, marts.PRICE, "is_discounted")
+        lake.live_comparison.append(marts.with_premium(current), batch)
 
     needed = [*marts.OFFER, marts.PRICE, "discounted_price_rand", "observed_at", "id"]
     return each_batch(lake, "price_comparison", marts.stage_prices(silver).select(*needed), process)

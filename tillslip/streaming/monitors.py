@@ -11,6 +11,7 @@ from tillslip.operators.harmonize import harmonize
 from tillslip.operators.marts import OFFER, PRICE, is_usable, stage_prices
 from tillslip.operators.ordering import with_earlier_max
 from tillslip.operators.records import parse_feed
+from tillslip.sources.keyed import upsert
 from tillslip.sources.lake import Lake
 from tillslip.sources.scratch import materialize, materialize_measured
 from tillslip.sources.table import Batch
@@ -37,7 +38,7 @@ def feed_quality(
     )
 
     def process(changed: DataFrame, batch: Batch) -> None:
-        lake.feed_quality.upsert(changed, ["vendor", "window_start"])
+        upsert(lake.feed_quality, changed, ["vendor", "window_start"])
 
     return each_batch(lake, "feed_quality", windows, process)
 
@@ -55,7 +56,7 @@ def load_gaps(lake: Lake, silver: DataFrame) -> DataStreamWriter:
         known = lake.last_loads.read().union(rows).distinct()
         loads, measured = materialize_measured(known, now=F.max(F.unix_micros("ingested_at")))
         gaps = freshness.load_gaps(loads, F.timestamp_micros(F.lit(measured["now"]).cast("bigint")))
-        lake.load_gaps.upsert(gaps, ["vendor", "silent_from"], batch)
+        upsert(lake.load_gaps, gaps, ["vendor", "silent_from"], batch)
         lake.last_loads.replace(loads.groupBy("vendor").agg(F.max("ingested_at").alias("ingested_at")), batch)
 
     return each_batch(lake, "load_gaps", silver.select("vendor", "ingested_at"), process)
@@ -79,12 +80,12 @@ def price_drop_alerts(lake: Lake, silver: DataFrame, drop: Decimal = Decimal("0.
         if lake.watched_prices.has_batch(batch):
             return
         arrived = materialize(newest(rows))
-        carried = lake.watched_prices.read().join(arrived, list(OFFER), "left_semi")
+        carried = materialize(lake.watched_prices.read_keys(arrived))
         compared = with_earlier_max(carried.unionByName(rows), OFFER, arrival, F.struct(*watched), "current")
         fell = (F.col("observed_at") >= current["observed_at"]) & (F.col(PRICE) <= current[PRICE] * (1 - drop))
         described = {"previous_id": current["id"], "old_price_rand": current[PRICE], "new_price_rand": F.col(PRICE)}
         lake.price_drops.append(compared.where(fell).withColumns(described), batch)
-        lake.watched_prices.merge(arrived, lambda stored, new: newest(stored.unionByName(new)), batch)
+        lake.watched_prices.append(newest(carried.unionByName(arrived)), batch)
 
     priced = stage_prices(silver).where(F.col(PRICE) > 0).select(*OFFER, *watched)
     return each_batch(lake, "price_drop_alerts", priced, process)
