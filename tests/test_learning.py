@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, connect
 from tests.samples import DAY, frame, observation, silver, tuples, wrapped, write_tables
 from tillslip import schemas
 from tillslip.functions import utc
@@ -106,6 +106,14 @@ def test_field_mappings_are_suggested_from_other_vendors_only(spark, ordinary_di
     assert tuples(again.where(F.col("vendor") == vendor), "field", "predicted", "confidence") == expected
 
 
+def test_renamed_fields_get_the_target_of_the_field_they_replace(spark, ordinary_dir):
+    with connect(ordinary_dir) as connection:
+        renamed = connection.sql(learning_sql.RENAMED_FIELDS).df()
+    renamed = renamed.merge(pandas_of(learning.learn_field_mapping(spark, ordinary_dir)))
+    assert len(renamed) >= 5 and (renamed.label == renamed.inherited).all()
+    assert (renamed.predicted == renamed.label).mean() >= 0.8
+
+
 def test_the_forecast_beats_the_last_price(spark, data_root):
     offers = pandas_of(learning.learn_price_forecast(spark, str(data_root / "sf0.1")))
     assert (offers.forecast_rand > 0).all()
@@ -141,22 +149,40 @@ def test_identical_products_share_one_segment(spark, tmp_path):
 
 def test_planted_anomalies_are_flagged_and_ordinary_days_are_not(spark):
     chance, rows = random.Random(4), []
-    for day in range(20):
-        for line_no in range(20 if day == 5 else chance.randint(180, 220)):
+    for day in range(30):
+        for line_no in range({5: 20, 20: 0, 29: 0}.get(day, chance.randint(180, 220))):
             price = round(chance.uniform(9.5, 10.5) * (100 if day == 15 else 1), 2)
-            payload = {"item": "Bread 700g", "price": str(price) if day == 10 else price}
-            rows.append(("corner", DAY + timedelta(days=day), "a.json", line_no, wrapped(json.dumps(payload))))
+            line = wrapped(json.dumps({"item": "Bread 700g", "price": {10: str(price), 22: "ask in store"}.get(day, price)}))
+            # Made-up corruption: all lines of one day are cut off, and a third of another's.
+            is_cut = day == 24 or (day == 26 and line_no % 3 == 0)
+            rows.append(("corner", DAY + timedelta(days=day), "a.json", line_no, line[:-5] if is_cut else line))
+    rows.append(("chain", DAY + timedelta(days=29), "a.json", 1, wrapped("{}")))
     field_map = frame(spark, [("corner", "item", "product_name"), ("corner", "price", "price_rand")], schemas.FIELD_MAP)
-    records, history = bronze_records(
-        frame(spark, rows, schemas.BRONZE_LINES)
-    ), stage_prices(silver(spark, observation(1)))
-    flagged = tuples(anomalies.feed_anomalies(records, field_map, history).where("is_anomaly"), "dt", "reasons")
-    assert [
-        ((day - DAY).days, reasons) for day, reasons in flagged
-    ] == [(5, ["volume"]), (10, ["field_mix"]), (15, ["price"])]
+    for history in (silver(spark, observation(1)), silver(spark)):
+        scored = anomalies.feed_anomalies(frame(spark, rows, schemas.BRONZE_LINES), field_map, stage_prices(history))
+        assert {(day - DAY).days: reasons for day, reasons in tuples(scored.where("is_anomaly"), "dt", "reasons")} == {
+            5: ["volume"],
+            10: ["field_mix"],
+            15: ["price"],
+            20: ["no_delivery"],
+            22: ["nothing_usable", "unusable", "field_mix"],
+            24: ["nothing_usable", "corrupt"],
+            26: ["corrupt"],
+            29: ["no_delivery"],
+        }
+
+
+def test_later_deliveries_that_are_plainly_broken_are_flagged_and_most_others_are_not(spark, ordinary_dir):
+    days = pandas_of(learning.screen_later_deliveries(spark, ordinary_dir))
+    later = Inputs(spark, ordinary_dir).later_bronze_lines
+    assert set(days.dt) == {day for day, in tuples(later.select("dt").distinct())}
+    busy = days[days.usual_lines >= 15]
+    broken = (busy.lines == 0) | (busy.corrupt_share > 0.5) | (busy.price_level > 5)
+    assert broken.any() and busy[broken].is_anomaly.all() and busy[~broken].is_anomaly.mean() < 0.15
+    assert days[days.status == "ok"].price_score.notna().all()
 
 
 def test_every_delivery_is_scored(spark, awkward_dir, empty_dir):
     for folder in (awkward_dir, empty_dir):
         scored = spark.createDataFrame(learning.learn_feed_anomalies(spark, folder).toArrow())
-        assert_matches_sql(scored.select("vendor", "dt", "records"), learning_sql.DELIVERY_SIZES, folder)
+        assert_matches_sql(scored.select("vendor", "dt", "lines", "records"), learning_sql.DELIVERY_SIZES, folder)

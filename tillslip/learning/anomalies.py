@@ -1,8 +1,8 @@
-"""Flag deliveries that depart from a vendor's usual volume, field mix or price level.
+"""Flag deliveries that are missing, broken, or depart from a vendor's usual volume, field mix or price level.
 
-What is usual is learned per vendor as the median over its deliveries, and the usual spread as their
-median absolute deviation, so that the anomalies themselves do not shift either. A score is the
-distance from the usual in units of that spread, widened by the chance variation of a small delivery.
+What is usual is learned per vendor as the median over its days, and the usual spread as their median
+absolute deviation, so that the anomalies themselves do not shift either. A score is the distance from
+the usual in units of that spread, widened by the chance variation of a small delivery.
 """
 
 from typing import NamedTuple
@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillslip.operators.harmonize import harmonize
-from tillslip.operators.marts import OFFER
-from tillslip.operators.records import shape
+from tillslip.functions import utc
+from tillslip.operators.harmonize import transform_lines
+from tillslip.operators.marts import OFFER, is_usable
 from tillslip.operators.skew import lookup
 from tillslip.sources.scratch import materialize
 
@@ -29,6 +29,7 @@ class _Measure(NamedTuple):
     value: Column
     least_spread: float
     sampling_variance: Column
+    may_be_low: bool = False
 
 
 def _field_mix_distance(rows: DataFrame) -> DataFrame:
@@ -41,57 +42,92 @@ def _field_mix_distance(rows: DataFrame) -> DataFrame:
     totals = days.withColumn("vendor_total", F.sum("day_total").over(Window.partitionBy("vendor")))
     in_common = F.least(F.col("count") / F.col("day_total"), F.col("on_all_days") / F.col("vendor_total"))
     distance = F.round(1 - F.sum(in_common), 9).alias("field_mix_distance")
-    return lookup(counted, totals, _DELIVERY).groupBy(*_DELIVERY).agg(distance)
+    return counted.join(totals, _DELIVERY).groupBy(*_DELIVERY).agg(distance)
 
 
-def _volume_and_price_level(rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """Each delivery's records, and the median ratio of its shelf prices to those of the same offers in history."""
-    price = F.when(F.col("price_rand") > 0, F.col("price_rand").cast("double"))
-    history = materialize(staged.groupBy(*OFFER).agg(F.percentile_approx(price, 0.5, 100).alias("price_before")))
-    ratio = price / F.col("price_before")
-    deliveries = lookup(rows, history, OFFER, "left").groupBy(*_DELIVERY)
+def _counts_and_price_level(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each delivery's lines by fate, and the median ratio of its shelf prices to the usual ones of the same offers.
+
+    An offer's usual price is its median in history, or in these deliveries if it has no history.
+    """
+    price, in_history = F.when(F.col("price_rand") > 0, F.col("price_rand").cast("double")), F.col("dt").isNull()
+    seen = rows.select(*OFFER, "price_rand", "dt").union(staged.select(*OFFER, "price_rand", F.lit(None)))
+    usual = F.coalesce(*(F.percentile_approx(prices, 0.5, 100) for prices in (F.when(in_history, price), price)))
+    usual_prices, ratio = materialize(seen.groupBy(*OFFER).agg(usual.alias("usual"))), price / F.col("usual")
+    deliveries = lookup(rows, usual_prices, OFFER, "left", stored=True).groupBy(*_DELIVERY)
     return deliveries.agg(
-        F.count("*").alias("records"),
+        F.count("*").alias("lines"),
+        F.count("shape").alias("records"),
+        F.count_if(is_usable()).alias("usable"),
         F.count(ratio).alias("compared"),
         F.percentile_approx(ratio, 0.5).alias("price_level"),
     )
 
 
-def feed_anomalies(
-    records: DataFrame, field_map: DataFrame, staged: DataFrame, threshold: float = THRESHOLD
-) -> DataFrame:
-    """One row per vendor and day with records: its measures, their scores, and the ``reasons`` to look at it."""
-    harmonized = harmonize(records, field_map).withColumn("shape", shape(F.col("fields")))
-    rows = materialize(harmonized.select(*_DELIVERY, "product_name", "price_rand", "shape"))
-    measured = _volume_and_price_level(rows, staged).join(_field_mix_distance(rows), _DELIVERY, "left")
-    deliveries = measured.fillna(1.0, "field_mix_distance")
+def _with_silent_days(deliveries: DataFrame, staged: DataFrame) -> DataFrame:
+    """Add the days without lines, from a vendor's first delivery to anyone's last, unless history covers them."""
+    spans = deliveries.groupBy("vendor").agg(F.min("dt").alias("first_day"))
+    spans = spans.withColumn("last_day", deliveries.agg(F.max("dt")).scalar())
+    calendar = spans.select("vendor", F.explode(F.sequence("first_day", "last_day")).alias("dt"))
+    covered = staged.select("vendor", utc.day("observed_at").alias("dt")).distinct()
+    awaited = calendar.join(covered, _DELIVERY, "left_anti")
+    return deliveries.join(awaited, _DELIVERY, "full").fillna(0, ["lines", "records", "usable"])
+
+
+def _share(name: str, part: Column, whole: str) -> _Measure:
+    """The share of something bad, which varies by chance as a binomial does."""
+    usual = F.least(F.greatest(F.col(f"usual_{name}"), F.lit(0.04)), F.lit(0.5))
+    return _Measure(F.try_divide(part, whole), 0.02, F.try_divide(usual * (1 - usual), whole), may_be_low=True)
+
 
+def feed_anomalies(lines: DataFrame, field_map: DataFrame, staged: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row per vendor and day of its active span: its measures, their scores, and the ``reasons`` to look at it.
+
+    A score is null where a day has nothing to measure, and the ``status`` of such a day is never ``ok``. It
+    is an ``anomaly`` if the vendor mostly delivers lines or usable rows, or had usable rows the day before.
+    Otherwise it is ``idle`` without lines, and ``unpriced`` with them, as while a rename awaits its mapping.
+    """
+    rows = materialize(transform_lines(lines, field_map).select(*_DELIVERY, "product_name", "price_rand", "shape"))
+    delivered = materialize(_counts_and_price_level(rows, staged).join(_field_mix_distance(rows), _DELIVERY, "left"))
+    count, records, usable = map(F.col, ["lines", "records", "usable"])
+    mix = F.when(records > 0, F.coalesce("field_mix_distance", F.lit(1.0)))
     measures = {
-        "volume": _Measure(F.log("records"), 0.1, 1 / F.exp("usual_volume")),
-        "field_mix": _Measure(F.col("field_mix_distance"), 0.015, 0.01 / F.col("records")),
+        "volume": _Measure(F.log(count), 0.1, 1 / F.exp("usual_volume")),
+        "corrupt": _share("corrupt", count - records, "lines"),
+        "unusable": _share("unusable", records - usable, "records"),
+        "field_mix": _Measure(mix, 0.015, F.try_divide(F.lit(0.01), records), may_be_low=True),
         "price": _Measure(F.log("price_level"), 0.02, F.try_divide(F.lit(0.01), "compared")),
     }
-
-    def usual(value: Column) -> Column:
-        return F.median(value).over(Window.partitionBy("vendor"))
+    own_days = Window.partitionBy("vendor")
 
     def score(name: str, measure: _Measure) -> Column:
         departure = measure.value - F.col(f"usual_{name}")
-        spread = _MAD_TO_DEVIATION * usual(F.abs(departure))
-        return departure / F.sqrt(spread**2 + measure.least_spread**2 + measure.sampling_variance)
+        spread = _MAD_TO_DEVIATION * F.median(F.abs(departure)).over(own_days)
+        concern = F.when(F.lit(measure.may_be_low) & (departure < 0), 0.0).otherwise(departure)
+        return concern / F.sqrt(spread**2 + measure.least_spread**2 + measure.sampling_variance)
 
-    learned = deliveries.withColumns({f"usual_{name}": usual(measure.value) for name, measure in measures.items()})
+    usual = {f"usual_{name}": F.median(measure.value).over(own_days) for name, measure in measures.items()}
+    learned = _with_silent_days(delivered, staged).withColumns(usual)
     scored = learned.withColumns({f"{name}_score": score(name, measure) for name, measure in measures.items()})
-    # A delivery that is closer to the usual mix than most is no cause for concern.
-    scored = scored.withColumn("field_mix_score", F.greatest("field_mix_score", F.lit(0.0)))
-    reasons = F.array_compact(F.array(*(F.when(F.abs(f"{name}_score") > threshold, name) for name in measures)))
-    return scored.select(
+    expected_usable = F.greatest(F.median(usable).over(own_days), F.lag(usable).over(own_days.orderBy("dt")))
+    alarms = {
+        "no_delivery": (count == 0) & (F.median(count).over(own_days) > 0),
+        "nothing_usable": (count > 0) & (usable == 0) & (expected_usable > 0),
+        **{name: F.abs(f"{name}_score") > threshold for name in measures},
+    }
+    reasons = F.array_compact(F.array(*(F.when(alarm, name) for name, alarm in alarms.items())))
+    is_anomaly = F.size("reasons") > 0
+    status = F.when(is_anomaly, "anomaly").when(count == 0, "idle").when(F.isnull("price_score"), "unpriced")
+    return scored.withColumn("reasons", reasons).select(
         *_DELIVERY,
-        "records",
-        F.exp("usual_volume").alias("usual_records"),
-        "field_mix_distance",
+        count,
+        records,
+        F.exp("usual_volume").alias("usual_lines"),
+        *(measures[name].value.alias(f"{name}_share") for name in ("corrupt", "unusable")),
+        mix.alias("field_mix_distance"),
         "price_level",
         *(f"{name}_score" for name in measures),
-        (F.size(reasons) > 0).alias("is_anomaly"),
-        reasons.alias("reasons"),
+        is_anomaly.alias("is_anomaly"),
+        "reasons",
+        status.otherwise("ok").alias("status"),
     )

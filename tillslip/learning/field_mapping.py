@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillslip.functions import money, strict_json
 from tillslip.learning.labels import best
-from tillslip.operators.skew import lookup
+from tillslip.operators.profiling import field_census, rename_candidates
+from tillslip.operators.records import shape
+from tillslip.operators.skew import lookup, salted_join
 from tillslip.sources.scratch import materialize
 
 EXTRAS = "extras"
@@ -68,15 +70,20 @@ def _traits(records: DataFrame) -> DataFrame:
     )
     profiles = materialize(_profiles(records))
     commonest = profiles.groupBy("vendor").agg(F.max("occurrences").alias("commonest"))
-    return lookup(profiles, commonest, ["vendor"]).select(*_FIELD, F.array_distinct(traits).alias("traits"))
+    return salted_join(profiles, commonest, ["vendor"]).select(*_FIELD, F.array_distinct(traits).alias("traits"))
 
 
-def _with_label(fields: DataFrame, field_map: DataFrame) -> DataFrame:
-    """Add each field's target. An unmapped field is an extra, unless its vendor has no mapping at all."""
+def _with_label(fields: DataFrame, field_map: DataFrame, renames: DataFrame) -> DataFrame:
+    """Add each field's target, or else the one target of the fields that it took over from.
+
+    Any other field is an extra, unless its vendor has no mapping at all.
+    """
     mapped_vendors = field_map.select("vendor", F.lit(EXTRAS).alias("unmapped")).distinct()
-    targeted = fields.join(field_map.withColumnRenamed("raw_field", "field"), _FIELD, "left")
-    label = F.coalesce("canonical_field", "unmapped").alias("label")
-    return lookup(targeted, mapped_vendors, ["vendor"], "left").select(*fields.columns, label)
+    only_target = F.when(F.min("old_canonical") == F.max("old_canonical"), F.min("old_canonical"))
+    inherited = renames.groupBy("vendor", F.col("new_field").alias("field")).agg(only_target.alias("inherited"))
+    targeted = fields.join(field_map.withColumnRenamed("raw_field", "field"), _FIELD, "left").join(inherited, _FIELD, "left")
+    label = F.coalesce("canonical_field", "inherited", "unmapped").alias("label")
+    return targeted.join(mapped_vendors, "vendor", "left").select(*fields.columns, label)
 
 
 def _scores(fields: DataFrame, targets: list[str]) -> DataFrame:
@@ -86,7 +93,7 @@ def _scores(fields: DataFrame, targets: list[str]) -> DataFrame:
     def with_counts(rows: DataFrame, name: str, *group: str) -> DataFrame:
         counted = uses.dropna(subset="label").groupBy(*group, "label").count()
         by_label = F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias(name)
-        return lookup(rows, counted.groupBy(*group).agg(by_label), group, "left")
+        return lookup(rows, materialize(counted.groupBy(*group).agg(by_label)), group, "left")
 
     def count_in(name: str) -> Column:
         return F.coalesce(F.try_element_at(name, F.col("target")), F.lit(0))
@@ -104,7 +111,8 @@ def _scores(fields: DataFrame, targets: list[str]) -> DataFrame:
 def suggest_mapping(records: DataFrame, field_map: DataFrame) -> DataFrame:
     """Each raw field with its current ``label``, the ``predicted`` one and the model's ``confidence``."""
     targets = sorted({EXTRAS, *field_map.agg(F.collect_set("canonical_field")).first()[0]})
-    scored = _scores(materialize(_with_label(_traits(records), field_map)), targets)
+    renames = rename_candidates(field_census(records.withColumn("shape", shape(F.col("fields")))), field_map)
+    scored = _scores(materialize(_with_label(_traits(records), field_map, renames)), targets)
     odds_against_best = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*_FIELD)))
     fields = scored.withColumn("odds", odds_against_best).groupBy(*_FIELD, "label")
     return fields.agg(

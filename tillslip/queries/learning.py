@@ -48,7 +48,14 @@ def learn_product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery scored against the vendor's usual volume, field mix and price level."""
+    """Each vendor's days scored against its usual volume, share of broken lines, field mix and price level."""
     inputs = Inputs(spark, data_dir)
-    records = bronze_records(inputs.bronze_lines)
-    return anomalies.feed_anomalies(records, inputs.field_map, stage_prices(inputs.product_price))
+    return anomalies.feed_anomalies(inputs.bronze_lines, inputs.field_map, stage_prices(inputs.product_price))
+
+
+def screen_later_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the later deliveries, scored like the earlier ones and against both, before they are loaded."""
+    inputs = Inputs(spark, data_dir)
+    later, history = inputs.later_bronze_lines, stage_prices(inputs.product_price)
+    scored = anomalies.feed_anomalies(inputs.bronze_lines.union(later), inputs.field_map, history)
+    return scored.where(F.col("dt") >= later.agg(F.min("dt")).scalar())

@@ -1,6 +1,7 @@
 """Those columns of ``queries.learning`` that no model decides, in DuckDB's SQL."""
 
-from tillslip.queries.json_sql import BRONZE_RECORDS, FIELDS, extras_member
+from tillslip.queries.drift_sql import RENAME_CANDIDATES
+from tillslip.queries.json_sql import BRONZE_RECORDS, FIELDS, extras_member, is_blank
 from tillslip.queries.marts_sql import STAGED
 
 
@@ -20,11 +21,17 @@ CATEGORY_LABELS = _labels(extras_member("category", "str"))
 
 BARCODE_LABELS = _labels(f"nullif({extras_member('barcode', 'str')}, '')")
 
+RENAMED_FIELDS = f"""
+select vendor, new_field as field, min(old_canonical) as inherited from ({RENAME_CANDIDATES})
+where needs_mapping group by all having count(distinct old_canonical) = 1
+"""
+
 FIELD_LABELS = f"""
 with {BRONZE_RECORDS}, {FIELDS}
 select distinct fields.vendor, field,
-    coalesce(canonical_field, if(fields.vendor in (select vendor from field_map), 'extras', null)) as label
-from fields left join field_map on field_map.vendor = fields.vendor and raw_field = field
+    coalesce(canonical_field, inherited, if(fields.vendor in (select vendor from field_map), 'extras', null)) as label
+from fields left join ({RENAMED_FIELDS}) using (vendor, field)
+left join field_map on field_map.vendor = fields.vendor and raw_field = field
 """
 
 LAST_AND_ACTUAL_PRICES = f"""
@@ -43,4 +50,15 @@ select product_name, geomean(effective_price_rand) as geo_mean_price,
 from staged where effective_price_rand > 0 group by product_name
 """
 
-DELIVERY_SIZES = f"with {BRONZE_RECORDS} select vendor, dt, count(*) as records from records group by all"
+DELIVERY_SIZES = f"""
+with {BRONZE_RECORDS}, {STAGED},
+delivered as (select vendor, dt, count(*) as lines from bronze_lines where not {is_blank("line")} group by all),
+awaited as (
+    select vendor, unnest(generate_series(min(dt), (select max(dt) from delivered), interval 1 day))::date as dt
+    from delivered group by vendor
+    except select vendor, price_date from staged
+)
+select vendor, dt, coalesce(lines, 0) as lines, coalesce(whole, 0) as records
+from delivered full join awaited using (vendor, dt)
+left join (select vendor, dt, count(*) as whole from records group by all) using (vendor, dt)
+"""
