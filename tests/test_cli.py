@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
 from tests.samples import DAY, at, observation, tuples, write_tables
@@ -44,6 +47,7 @@ def test_streaming_takes_each_landed_file_once(lake, inputs, run):
     for _ in range(2):
         assert run("stream", "--inputs", inputs) == 0
     assert tuples(lake.silver.read(), "record_id", "vendor", "dt") == [(8, "corner", DAY), (9, "corner", DAY)]
+    assert tuples(lake.silver.read(), "record_id", "schema_drift_fields") == [(8, ["item", "price"]), (9, [])]
     assert tuples(lake.drift_log.read(), "record_id", "field") == [(8, "item"), (8, "price")]
     with pytest.raises(SystemExit, match="second time"):
         run("daily", "--inputs", inputs, "--day", str(DAY))
@@ -55,20 +59,33 @@ def test_a_corrected_map_reaches_the_price_history(lake, inputs, run, tmp_path):
     run("history")
     run("remap", "--inputs", inputs, "--old-inputs", without_map, "--start", str(DAY), "--end", str(DAY))
     run("history")
+    run("tidy")
     assert tuples(lake.price_history.read(), "product_name", "valid_from", "effective_price_rand") == [("Rice", DAY, 9)]
 
 
 def test_a_rebuild_leaves_the_earlier_marts_as_obsolete(lake, inputs, run, capsys):
     run("adopt", "product_price", f"{inputs}/product_price.parquet")
     run("run")
-    first_files = lake.vendor_position.read().inputFiles()
+    first_files = {Path(path).name for path in lake.vendor_position.read().inputFiles()}
     run("run", "--full-refresh")
     run("obsolete")
-    folders = [folder.rsplit("/", 1)[1] for folder in capsys.readouterr().out.split()]
-    assert all(any(folder in path for folder in folders) for path in first_files)
-    assert not any(
-        folder in path for table in lake.tables() for path in table.read().inputFiles() for folder in folders
-    )
+    obsolete = {path.name for folder in capsys.readouterr().out.split() for path in Path(urlsplit(folder).path).rglob("*")}
+    assert first_files and first_files <= obsolete
+    assert not obsolete & {Path(path).name for table in lake.tables() for path in table.read().inputFiles()}
+
+
+@pytest.mark.parametrize("command", [("build", "--screen"), ("onboard", "stranger")])
+def test_a_vendor_accepted_later_gets_its_whole_trend_and_loses_it_when_delisted(lake, inputs, run, tmp_path, command):
+    run("adopt", "product_price", f"{inputs}/product_price.parquet")
+    run("daily", "--inputs", inputs, "--day", str(DAY))
+    run("build", "--inputs", inputs, "--screen")
+    wider = write_tables(tmp_path / "wider", vendor_connectors=[("corner", "informal"), ("stranger", "formal")])
+    assert run(*command, "--inputs", wider) == 0
+    assert tuples(lake.price_trend.read(), "vendor", "build_no") == [("corner", 1), ("stranger", 2)]
+    assert run("build", "--inputs", inputs, "--screen") == 0
+    assert tuples(lake.price_trend.read(), "vendor") == tuples(lake.price_comparison.read(), "vendor") == [("corner",)]
+    run("run")
+    assert tuples(lake.price_trend.read(), "vendor") == [("corner",), ("stranger",)]
 
 
 def test_a_ready_made_query_runs_by_name(spark, inputs, tmp_path):

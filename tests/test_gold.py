@@ -1,14 +1,22 @@
+import re
+from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import duckdb
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.samples import at, frame, observation, rand, silver, tuples
+from tests.compare import assert_matches_sql
+from tests.samples import at, frame, observation, rand, silver, tuples, write_tables
 from tillslip import schemas
 from tillslip.functions import money, utc
 from tillslip.operators import freshness, marts, quality, series
 from tillslip.operators.marts import PREMIUM, PRICE
-from tillslip.plans import gold, incremental
+from tillslip.plans import gold, incremental, release
+from tillslip.queries import marts as reports
+from tillslip.queries import marts_sql
 from tillslip.sources.files import Files
 from tillslip.sources.inputs import Inputs
 
@@ -17,6 +25,18 @@ def staged(spark, *observations):
     return marts.stage_prices(silver(spark, *observations))
 
 
+def load(lake, *observations):
+    """Append to the lake's silver, and return all of it staged."""
+    lake.silver.append(silver(lake.spark, *observations).to(lake.silver.schema))
+    return marts.stage_prices(lake.silver.read())
+
+
+def spoil(lake, day):
+    """Make a day's files unreadable, so that opening one fails."""
+    for path in Path(lake.silver.path, f"observed_date={day}").rglob("*.parquet"):
+        path.write_bytes(b"made-up damage")
+
+
 def test_the_comparison_takes_the_latest_price_and_among_ties_the_one_loaded_last(spark):
     rows = staged(
         spark,
@@ -142,3 +162,75 @@ def test_freshness_goes_by_load_time_and_exact_age(spark):
     checks = ["2025-02-28", "2025-03-02", "2025-03-02T00:00:00.000001", "2025-03-03", "2025-03-03T00:00:00.000001"]
     report = freshness.source_freshness(backfilled, [at(check) for check in checks])
     assert [status for _, status in tuples(report, "checked_at", "status")] == ["pass", "pass", "warn", "warn", "error"]
+
+
+def test_a_trend_refresh_prunes_silver_to_the_touched_days(lake, capsys):
+    incremental.refresh_trend(lake, load(lake, observation(1), observation(2, observed="2025-03-02")))
+    everything = load(lake, observation(3, price=20, ingested="2025-03-09"))
+    incremental.on_days(everything, [date(2025, 3, 1)]).explain("formatted")
+    assert re.search(r"PartitionFilters: .*observed_date#\d+ = 2025-03-01", capsys.readouterr().out)
+    spoil(lake, "2025-03-02")
+    assert incremental.refresh_trend(lake, everything, accepted=frame(lake.spark, [("corner",), ("idle",)], "vendor string")) == 1
+    assert tuples(lake.price_trend.read(), f"avg_{PRICE}") == [(10,), (15,)]
+
+
+def test_the_price_history_goes_on_without_reading_settled_days(lake):
+    prices = [observation(day, price=price, observed=f"2025-03-0{day}") for day, price in [(1, 10), (2, 8), (3, 10)]]
+    incremental.refresh_price_history(lake, load(lake, *prices))
+    spoil(lake, "2025-03-01")
+    late = observation(4, price=10, observed="2025-03-02", ingested="2025-03-05")
+    incremental.refresh_price_history(lake, load(lake, late, observation(5, price=7, observed="2025-03-05")))
+    assert tuples(lake.price_history.read(), "valid_from", "valid_to", PRICE, "days_seen") == [
+        (date(2025, 3, 1), date(2025, 3, 5), 10, 3),
+        (date(2025, 3, 5), None, 7, 1),
+    ]
+
+
+def test_merging_twenty_offers_into_ten_thousand_writes_twenty_rows(spark, lake):
+    catalogue = staged(spark, *(observation(number, name=f"item {number}") for number in range(10_000)))
+    news = staged(spark, *(observation(-number, name=f"item {number}", observed="2025-03-02") for number in range(1, 21)))
+    incremental.merge_current_prices(lake, catalogue, 0)
+    incremental.refresh_price_history(lake, catalogue)
+    before = set(Path(lake.root).rglob("*.parquet"))
+    incremental.merge_current_prices(lake, news, 1)
+    incremental.refresh_price_history(lake, catalogue.union(news))
+    added = set(Path(lake.root).rglob("*.parquet")) - before
+    for table in (lake.current_price, lake.price_history):
+        assert len(duckdb.read_parquet([str(path) for path in added if path.is_relative_to(table.path)])) == 20
+    assert tuples(lake.current_price.read().groupBy("observations").count()) == [(1, 9980), (2, 20)]
+    assert tuples(lake.price_history.read().groupBy("days_seen").count()) == [(1, 9980), (2, 20)]
+
+
+def test_rebuilt_marts_can_be_read_by_path_without_this_library(spark, lake):
+    for price in (10, 12):
+        gold.run_models(lake, silver(spark, observation(1, price=price)), lake.drift_log.read(), full_refresh=True)
+    for name, column in [("price_comparison", PRICE), ("price_trend", f"avg_{PRICE}")]:
+        assert duckdb.sql(f"select {column} from '{lake.root}/gold/{name}/**/*.parquet'").fetchall() == [(12,)]
+
+
+def test_releases_read_the_same_by_name_and_by_their_files(spark, strained, awkward_dir, empty_dir):
+    for session, folder in [(strained, awkward_dir), (spark, empty_dir)]:
+        assert_matches_sql(reports.publish_gold_tables(session, folder), marts_sql.RELEASE_TOTALS, folder)
+
+
+def test_a_mart_whose_build_fails_keeps_its_last_release(spark, lake):
+    release.release(lake, {"sound": spark.range(1), "broken": spark.range(1)}, "drill")
+    with pytest.raises(PySparkException):
+        failing = spark.range(1).select(F.raise_error("stopped").cast("bigint").alias("id"))
+        release.release(lake, {"sound": spark.range(2), "broken": failing}, "drill")
+    assert [spark.table(f"drill.{name}").count() for name in ("sound", "broken")] == [2, 1]
+    assert [folder.split("/")[-2] for folder in release.earlier_releases(lake)] == ["sound"]
+
+
+def test_marts_come_in_the_order_in_which_people_read_them(spark, lake, tmp_path):
+    offers = [("a", "Rice", 30), ("b", "Rice", 11), ("c", "Rice", 10), ("a", "Oats", 9), ("c", "Oats", 5)]
+    events = [(number, "a", f"day {day}", "new_field", None, "int", at(f"2025-03-0{day}")) for number, day in enumerate("2314")]
+    folder = write_tables(tmp_path, product_price=[observation(n, *offer) for n, offer in enumerate(offers)], schema_drift_log=events)
+    inputs = Inputs(spark, folder)
+    gold.run_models(lake, inputs.product_price, inputs.schema_drift_log)
+    gold.register_views(lake)
+    assert [row[PRICE] for row in spark.table(gold.COMPARISON).collect()] == [5, 9, 10, 11, 30]
+    for position in (spark.table(gold.POSITION), reports.vendor_position(spark, folder)):
+        assert [row.vendor for row in position.collect()] == ["c", "b", "a"]
+    for summary in (spark.table(gold.DRIFT), reports.drift_summary(spark, folder)):
+        assert [row.field for row in summary.collect()] == ["day 4", "day 3", "day 2", "day 1"]

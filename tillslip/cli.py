@@ -8,15 +8,17 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from tillslip.operators import freshness
+from tillslip.operators.harmonize import commonest_targets
 from tillslip.operators.marts import stage_prices
 from tillslip.operators.pacing import DEFAULT_DELAY
-from tillslip.plans import gold, incremental, ingest, maintenance, matching
+from tillslip.plans import gold, incremental, ingest, maintenance, matching, onboarding, publish
 from tillslip.plans.crawl import plan_crawl
-from tillslip.plans.publish import publish
+from tillslip.plans.release import DEFAULT_SCHEMA, earlier_releases, public_marts
+from tillslip.plans.release import release as release_marts
 from tillslip.session import build_session
 from tillslip.sources import bronze
 from tillslip.sources.inputs import Inputs
-from tillslip.sources.lake import DEFAULT_BUCKETS, SOURCES, Lake
+from tillslip.sources.lake import SOURCES, Lake
 from tillslip.sources.table import Batch
 from tillslip.sources.warehouse import Warehouse
 from tillslip.streaming import ingest as streaming
@@ -26,13 +28,13 @@ Command = Callable[[Lake, Namespace], bool | None]
 
 
 def _refuse_if_streamed(lake: Lake) -> None:
-    if lake.silver.has_batch(Batch(streaming.SILVER_STREAM, 0)):
+    if any(lake.silver.has_batch(Batch(name, 0)) for name in (streaming.LOAD_STREAM, streaming.SILVER_STREAM)):
         raise SystemExit("this lake is filled by stream, whose files would be loaded a second time")
 
 
 def adopt(lake: Lake, options: Namespace) -> None:
     """Start a silver table from existing Parquet files, without copying them."""
-    lake.source(options.table).adopt(options.path)
+    lake.adopt(options.table, options.path)
 
 
 def daily(lake: Lake, options: Namespace) -> None:
@@ -57,9 +59,7 @@ def stream(lake: Lake, options: Namespace) -> None:
     ingest.land_feed(lake, inputs.vendor_feed)
     if bronze.scan_lines(lake.spark, lake.bronze_path).isEmpty():
         return
-    lines = bronze.stream_lines(lake.spark, lake.bronze_path)
-    catch_up(streaming.bronze_to_silver(lake, lines, inputs.field_map))
-    catch_up(streaming.drift_events(lake, lines))
+    catch_up(streaming.load_with_drift(lake, bronze.stream_lines(lake.spark, lake.bronze_path), inputs.field_map))
 
 
 def build(lake: Lake, options: Namespace) -> bool:
@@ -79,6 +79,21 @@ def run(lake: Lake, options: Namespace) -> None:
     gold.run_models(lake, lake.silver.read(), lake.drift_log.read(), options.full_refresh)
 
 
+def release(lake: Lake, options: Namespace) -> None:
+    """Register the published marts as named tables in the session's catalogue."""
+    print(*release_marts(lake, public_marts(lake), options.schema), sep="\n")
+
+
+def onboard(lake: Lake, options: Namespace) -> None:
+    """Recover newly listed vendors' names and prices from their extras, and bring their history into the marts."""
+    inputs = Inputs(lake.spark, options.inputs)
+    newcomers = inputs.vendor_connectors.where(F.col("vendor").isin(options.vendors))
+    if newcomers.count() < len(set(options.vendors)):
+        raise SystemExit("list the vendors in vendor_connectors first, or the next build would drop them again")
+    recovered = onboarding.onboard(lake, inputs.vendor_connectors, newcomers, commonest_targets(inputs.field_map))
+    print(f"{recovered} rows recovered")
+
+
 def check(lake: Lake, options: Namespace) -> bool:
     """Run all data tests on the gold models as published."""
     connectors = Inputs(lake.spark, options.inputs).vendor_connectors
@@ -124,11 +139,16 @@ def dedupe(lake: Lake, options: Namespace) -> None:
     print(f"{maintenance.remove_repeated_loads(lake)} rows removed")
 
 
+def tidy(lake: Lake, options: Namespace) -> None:
+    """Drop the superseded rows of the tables that are updated by key, which speeds up reading them."""
+    for path, rows in maintenance.compact_keyed_tables(lake).items():
+        print(f"{path}: {rows} rows")
+
+
 def obsolete(lake: Lake, options: Namespace) -> None:
     """List the folders that no table uses any more. They can be removed while no job or reader runs."""
-    for table in lake.tables():
-        for folder in table.obsolete_folders():
-            print(folder)
+    for folder in [*(folder for table in lake.tables() for folder in table.obsolete_folders()), *earlier_releases(lake)]:
+        print(folder)
 
 
 def crawl(lake: Lake, options: Namespace) -> None:
@@ -138,10 +158,15 @@ def crawl(lake: Lake, options: Namespace) -> None:
 
 
 def warehouse(lake: Lake, options: Namespace) -> None:
-    """Copy new silver rows and drift events to a relational database."""
-    added = publish(lake, Warehouse(lake.spark, options.url), lake.silver.read(), lake.drift_log.read())
-    for table, rows in added.items():
-        print(f"{table}: {rows} rows added")
+    """Send new, remapped and removed silver rows and new drift events to a relational database."""
+    sent = publish.publish(lake, Warehouse(lake.spark, options.url), lake.silver.read(), lake.drift_log.read())
+    for table, changes in sent.items():
+        print(f"{table}: {changes} changes sent")
+
+
+def sync(lake: Lake, options: Namespace) -> None:
+    """Compare all of a relational database's prices with silver, and apply the differences."""
+    print(f"{publish.sync(lake, Warehouse(lake.spark, options.url), lake.silver.read()).count()} rows changed")
 
 
 def sql(lake: Lake, options: Namespace) -> None:
@@ -154,6 +179,8 @@ _OPTIONS = {
     "table": {"choices": SOURCES},
     "path": {"help": "Parquet file or folder"},
     "statement": {},
+    "vendors": {"nargs": "+"},
+    "--schema": {"default": DEFAULT_SCHEMA, "help": "catalogue schema of the tables"},
     "--inputs": {"required": True, "help": "folder of the input tables"},
     "--old-inputs": {"required": True, "help": "folder of the field map that silver was loaded with"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "the logical day"},
@@ -173,6 +200,8 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     stream: ("--inputs",),
     build: ("--inputs", "--full-refresh", "--screen"),
     run: ("--full-refresh",),
+    release: ("--schema",),
+    onboard: ("vendors", "--inputs"),
     check: ("--inputs",),
     fresh: (),
     history: ("--full-refresh",),
@@ -180,9 +209,11 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     compact: ("--start", "--end"),
     remap: ("--inputs", "--old-inputs", "--start", "--end"),
     dedupe: (),
+    tidy: (),
     obsolete: (),
     crawl: ("--inputs", "--agent", "--delay"),
     warehouse: ("--url",),
+    sync: ("--url",),
     sql: ("statement", "--rows"),
 }
 
@@ -190,7 +221,6 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillslip", description=__doc__)
     parser.add_argument("--lake", required=True, help="root folder of the lakehouse")
-    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of the tables keyed by product")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, names in _COMMANDS.items():
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -204,5 +234,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillslip").setLevel(logging.INFO)
-    passed = options.command(Lake(build_session(), options.lake, options.buckets), options)
+    passed = options.command(Lake(build_session(), options.lake), options)
     return 1 if passed is False else 0

@@ -168,3 +168,26 @@ select vendor, product_name, valid_from,
     effective_price_rand, days_seen, valid_to is null as is_current
 from runs
 """
+
+
+def over(statement: str, prices: str) -> str:
+    """A statement as a subquery for which the relation ``prices`` is product_price."""
+    return f"(with product_price as (from {prices}) from ({statement}))"
+
+
+def _release_totals(release_no: int, before: str) -> str:
+    prices = f"(from main.product_price where ingested_at < timestamptz '{before}')"
+    return f"""
+select {release_no} as release_no, unnest(['name', 'files']) as read_by, table_name, vendor, count(*) as row_count,
+    sum(amount)::decimal(28,2) as amount_rand
+from (
+    select 'gold_price_comparison', vendor, premium_over_cheapest_rand from {over(PRICE_COMPARISON, prices)}
+    union all select 'gold_vendor_position', vendor, avg_premium_over_cheapest_rand from {over(VENDOR_POSITION, prices)}
+    union all select 'gold_price_trend', vendor, avg_effective_price_rand from {over(PRICE_TREND, prices)}
+    union all select 'gold_schema_drift_summary', vendor, null
+    from schema_drift_log where detected_at < timestamptz '{before}'
+) marts(table_name, vendor, amount) group by table_name, vendor
+"""
+
+
+RELEASE_TOTALS = f"{_release_totals(1, '2025-03-16 00:00:00+00')} union all {_release_totals(2, 'infinity')}"
