@@ -2,13 +2,20 @@
 
 A stage takes the session, the documents and the folder of the input tables. Its result is stored as
 Parquet in the shared folder, so a lost executor costs only tasks of the running stage. Every stage
-accepts an empty table, reads texts whole, and passes further columns through.
+accepts an empty table, reads texts whole, and passes further columns through. Repeated rows share their
+fate, except that the second stage keeps only one of them.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillslip.llm import decontamination, exact_dedup, language, mixing, queries, simhash
-from tillslip.sources.scratch import materialize
+from tillslip.session import build_session
+from tillslip.sources.files import Files
+from tillslip.sources.scratch import new_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +52,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``.
+
+    Their results last as long as the application, unless they go to a ``work_dir``. A later run with the
+    same ``work_dir`` and inputs goes on after the last stage that was finished.
+    """
+    work_dir = work_dir or new_folder(spark, "corpus")
+    files, docs = Files(spark, work_dir), queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        finished, attempt = f"{work_dir}/{name}", f"{work_dir}/{name}-attempt-{uuid4().hex}"
+        if not files.exists(finished):
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(attempt)
+            files.move(attempt, finished)
+        docs = spark.read.parquet(finished)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="shared folder that gets each stage's result")
+    options = parser.parse_args(arguments)
+    print(f"{run(build_session(), options.data_dir, options.work_dir).count()} rows in the mix")
+
+
+if __name__ == "__main__":
+    main()
