@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.samples import frame, tuples
-from tillslip.llm import decontamination, exact_dedup, language, mixing, quality, queries, secret_scan, simhash, url_filter
+from tillslip.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    mixing,
+    quality,
+    queries,
+    secret_scan,
+    simhash,
+    url_filter,
+)
 from tillslip.sources.scratch import materialize
 
 CLASHING = """
@@ -29,9 +39,13 @@ OPERATORS = {
     "simhash": lambda rows, _: simhash.near_duplicate_components(rows),
     "overlap": lambda rows, folder: decontamination.with_benchmark_overlap(rows, table(rows, folder, "benchmark")),
     "secrets": lambda rows, _: secret_scan.with_secrets(rows),
-    "quality": lambda rows, folder: quality.with_quality_score(rows, quality.train_quality(rows, table(rows, folder, "labels"))),
+    "quality": lambda rows, folder: quality.with_quality_score(
+        rows, quality.train_quality(rows, table(rows, folder, "labels"))
+    ),
     "copies": lambda rows, _: exact_dedup.duplicate_groups(rows),
-    "urls": lambda rows, _: url_filter.judge_urls(rows.withColumn("url", F.concat(F.lit("x://"), "text")), blocking_rules(rows)),
+    "urls": lambda rows, _: url_filter.judge_urls(
+        rows.withColumn("url", F.concat(F.lit("x://"), "text")), blocking_rules(rows)
+    ),
     **{
         name: lambda rows, folder, stage=stage: stage(rows.sparkSession, rows, folder)
         for name, stage in corpus_pipeline.STAGES
@@ -43,13 +57,17 @@ OPERATORS = {
 def documents(spark, corpus_dirs):
     rows = queries.read_table(spark, corpus_dirs["awkward"], "documents")
     without_id = frame(spark, [(None, None), (None, "ma la pe qu ci ma")], "doc_id bigint, text string")
-    return materialize(rows.union(rows.where("doc_id between 0 and 9")).unionByName(without_id, allowMissingColumns=True))
+    return materialize(
+        rows.union(rows.where("doc_id between 0 and 9")).unionByName(without_id, allowMissingColumns=True)
+    )
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_further_columns_change_no_result(documents, corpus_dirs, name):
     plain = OPERATORS[name](documents, corpus_dirs["awkward"])
-    wide = OPERATORS[name](materialize(documents.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))), corpus_dirs["awkward"])
+    wide = OPERATORS[name](
+        materialize(documents.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))), corpus_dirs["awkward"]
+    )
     assert tuples(wide, *plain.columns) == tuples(plain) != []
     if "text" in plain.columns:
         passed = wide.drop(*plain.columns)
@@ -59,7 +77,9 @@ def test_further_columns_change_no_result(documents, corpus_dirs, name):
         assert plain.count() == documents.count()
 
 
-@pytest.mark.parametrize("query", [queries.document_languages, queries.benchmark_overlap, queries.secret_findings, queries.quality_scores])
+@pytest.mark.parametrize(
+    "query", [queries.document_languages, queries.benchmark_overlap, queries.secret_findings, queries.quality_scores]
+)
 def test_reports_within_rows_read_each_text_once_and_shuffle_nothing(spark, corpus_dirs, capsys, query):
     query(spark, corpus_dirs["awkward"]).explain()
     plan = capsys.readouterr().out

@@ -21,9 +21,13 @@ def plain_overlap(text: str, items: list[str], window: int) -> tuple:
                 hit.update(range(start, start + length))
                 found.add(str(number))
                 matches.append((length, start))
-    starts, ends = (sorted(place + shift for place in hit if place + step not in hit) for shift, step in [(0, -1), (1, 1)])
+    starts, ends = (
+        sorted(place + shift for place in hit if place + step not in hit) for shift, step in [(0, -1), (1, 1)]
+    )
     longest = dict(zip(["length", "start"], max(matches))) if matches else None
-    return len(words), len(hit), [{"start": start, "end": end} for start, end in zip(starts, ends)], sorted(found), longest
+    return len(words), len(hit), [
+        {"start": start, "end": end} for start, end in zip(starts, ends)
+    ], sorted(found), longest
 
 
 def test_the_report_equals_a_join_of_all_windows(corpus):
@@ -41,22 +45,29 @@ def test_suffixes_come_out_in_order(alphabet):
     assert sort_suffixes(np.array(words)).tolist() == expected
 
 
-@pytest.mark.parametrize("window, block_bytes", [(1, 1 << 20), (6, 1 << 20), (5, 150)])
-def test_matches_in_repetitive_text_equal_brute_force(chopped, window, block_bytes):
+@pytest.mark.parametrize("window, block_bytes, shard_words", [(1, 9999, 9999), (6, 9999, 13), (5, 150, 9999)])
+def test_matches_in_repetitive_text_equal_brute_force(chopped, monkeypatch, window, block_bytes, shard_words):
+    monkeypatch.setattr(decontamination, "_SHARD_WORDS", shard_words)
     chance = random.Random(window)
     texts = [" ".join(chance.choices("aaabbc", k=chance.randrange(50))) for _ in range(60)] + ["a " * 70, "z"]
     items = [" ".join(chance.choices("aabbcd", k=chance.randint(4, 16))) for _ in range(12)] + ["a " * 20, texts[5], ""]
     benchmark = numbered(chopped, items, "item_id")
-    found = decontamination.with_benchmark_overlap(numbered(chopped, texts), benchmark, window=window, block_bytes=block_bytes)
+    found = decontamination.with_benchmark_overlap(
+        numbered(chopped, texts), benchmark, window=window, block_bytes=block_bytes
+    )
     assert [row[2:] for row in tuples(found)] == [plain_overlap(text, items, window) for text in texts]
-    kept = decontamination.drop_contaminated(numbered(chopped, texts), benchmark, window=window, block_bytes=block_bytes)
+    kept = decontamination.drop_contaminated(
+        numbered(chopped, texts), benchmark, window=window, block_bytes=block_bytes
+    )
     assert tuples(kept) == tuples(found.where("n_hit = 0"), "doc_id", "text")
 
 
 def test_a_match_needs_ten_words_within_one_document(spark):
     words = [f"w{number}" for number in range(12)]
     texts = [" ".join(words[:6]), " ".join(words[6:]), " ".join(words[:9]), "Well: " + ",\n".join(words[2:]).upper()]
-    kept = decontamination.drop_contaminated(numbered(spark, texts).coalesce(1), numbered(spark, [" ".join(words)], "item_id"))
+    kept = decontamination.drop_contaminated(
+        numbered(spark, texts).coalesce(1), numbered(spark, [" ".join(words)], "item_id")
+    )
     assert tuples(kept, "doc_id") == [(0,), (1,), (2,)]
 
 

@@ -23,7 +23,9 @@ def test_groups_that_span_batches_and_ranges_are_joined(chopped, monkeypatch, ke
         groups[text].append(number)
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(checksum(*columns), F.lit(checksums)))
     found = exact_dedup.duplicate_groups(numbered(chopped, texts), keep=keep).drop("text_sha256")
-    assert tuples(found) == sorted((own, choose(ids), len(ids), own == choose(ids)) for ids in groups.values() for own in ids)
+    assert tuples(found) == sorted(
+        (own, choose(ids), len(ids), own == choose(ids)) for ids in groups.values() for own in ids
+    )
     kept = exact_dedup.drop_exact_duplicates(numbered(chopped, texts), keep=keep)
     assert tuples(kept) == sorted((choose(ids), text) for text, ids in groups.items())
 
@@ -36,7 +38,9 @@ def test_a_huge_group_of_copies_is_sorted_by_many_tasks(chopped):
 def test_repeated_rows_and_null_ids_leave_exactly_one_row(chopped):
     rows = [(None, "a"), (5, "a"), *[(7, "b")] * 20, (None, None), (None, "")]
     documents = frame(chopped, rows, "doc_id bigint, text string")
-    assert tuples(exact_dedup.duplicate_groups(documents).where("kept"), "doc_id", "group_size") == [(None, 2), (5, 2), (7, 20)]
+    assert tuples(
+        exact_dedup.duplicate_groups(documents).where("kept"), "doc_id", "group_size"
+    ) == [(None, 2), (5, 2), (7, 20)]
     assert tuples(exact_dedup.drop_exact_duplicates(documents), "doc_id") == [(None,), (5,), (7,)]
 
 
@@ -45,3 +49,10 @@ def test_long_texts_differ_in_their_last_byte_and_a_normaliser_changes_no_row(sp
     texts = [long + "a", long + "b", " Ünd\u00a0 so\n", "ünd so", long + "A"]
     kept = exact_dedup.drop_exact_duplicates(numbered(spark, texts), normalise=exact_dedup.fold_case_and_space)
     assert tuples(kept) == list(enumerate(texts[:3]))
+
+
+def test_columns_of_any_type_ride_through_the_sort(chopped):
+    values = "map('k', array(1, null))", "timestamp '1969-01-01 01:02:03.000004'", "1.50BD", "struct(x'00ff')"
+    further = {f"further_{number}": F.expr(value) for number, value in enumerate(values)}
+    documents = numbered(chopped, ["same", "same"]).withColumns(further)
+    assert exact_dedup.drop_exact_duplicates(documents).collect() == documents.where("doc_id = 0").collect()

@@ -54,7 +54,9 @@ def model(spark, examples):
 
 @pytest.mark.parametrize("order", [0, 3, 6])
 def test_code_lengths_equal_the_textbook_coder(chopped, examples, order, monkeypatch):
-    model = language.train_languages(frame(chopped, [*examples, (98, None, "west"), (99, "x", None)], LABELLED), order=order)
+    model = language.train_languages(
+        frame(chopped, [*examples, (98, None, "west"), (99, "x", None)], LABELLED), order=order
+    )
     texts = [b"", examples[0][1].encode(), b"", "never seen: 🍞".encode(), prose(random.Random(5), 60, "east").encode()]
     training = {lang: [text.encode() for _, text, own in examples if own == lang] for lang in sorted(SYLLABLES)}
     expected = [[plain_code_length(training[lang], text, order) for lang in training] for text in texts]
@@ -69,8 +71,12 @@ def test_the_probabilities_after_any_context_add_up_to_one(model, context):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    for text, lang, score in tuples(language.with_language(numbered(spark, ODD_TEXTS), model), "text", "lang_pred", "score"):
-        assert (lang in SYLLABLES and 1 / 3 <= score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+    for text, lang, score in tuples(
+        language.with_language(numbered(spark, ODD_TEXTS), model), "text", "lang_pred", "score"
+    ):
+        assert (
+            lang in SYLLABLES and 1 / 3 <= score <= 1
+        ) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
 
 
 def test_the_whole_of_a_long_text_decides(spark, model):
@@ -99,7 +105,9 @@ def test_held_out_documents_are_identified(spark, corpus_dirs):
 
 
 def test_held_out_labels_are_never_learned(spark, examples):
-    rows = [(number, text, "secret" if zlib.crc32(b"%d" % number) % 3 == 1 else lang) for number, text, lang in examples]
+    rows = [
+        (number, text, "secret" if zlib.crc32(b"%d" % number) % 3 == 1 else lang) for number, text, lang in examples
+    ]
     assert any(lang == "secret" for _, _, lang in rows)
     assert set(queries.language_model(frame(spark, rows, LABELLED)).trees) == set(SYLLABLES)
 

@@ -15,7 +15,9 @@ SIZED = "doc_id bigint, source string, size bigint, quality double"
 
 def mix(spark, rows, weights, **options):
     weighted = frame(spark, weights.items(), "source string, weight double")
-    return mixing.with_copies(frame(spark, rows, SIZED), weighted, size=F.col("size"), quality=F.col("quality"), **options)
+    return mixing.with_copies(
+        frame(spark, rows, SIZED), weighted, size=F.col("size"), quality=F.col("quality"), **options
+    )
 
 
 def plain_targets(sizes: dict) -> dict:
@@ -47,8 +49,12 @@ def test_every_source_ends_within_half_a_document_of_its_target(corpus):
 
 def test_the_mix_equals_sorting_each_source_whole(chopped):
     chance = random.Random(1)
-    rows = [(number, chance.choice("aaab"), chance.randrange(50), 10 ** chance.uniform(-3, 3)) for number in range(3000)]
-    mixed = mix(chopped, rows, {"a": 1.0, "b": 1.0}, volume=1.2).withColumn("key", -F.log(uniform_draw("doc_id")) / F.col("quality"))
+    rows = [
+        (number, chance.choice("aaab"), chance.randrange(50), 10 ** chance.uniform(-3, 3)) for number in range(3000)
+    ]
+    mixed = mix(chopped, rows, {"a": 1.0, "b": 1.0}, volume=1.2).withColumn(
+        "key", -F.log(uniform_draw("doc_id")) / F.col("quality")
+    )
     used = defaultdict(int)
     for row in mixed.orderBy("key").collect():
         epochs, remainder = divmod(row.target, row.source_size)
@@ -59,7 +65,12 @@ def test_the_mix_equals_sorting_each_source_whole(chopped):
 def test_better_documents_are_likelier_to_be_drawn_and_reruns_agree(spark, chopped):
     rows = [(number, "web", 1, [1.0, 4.0, 0.0, None, float("nan")][number % 5]) for number in range(20_000)]
     first, again, reseeded = (
-        [doc_id for doc_id, in tuples(mix(session, rows, {"web": 1.0}, volume=0.05, seed=seed).where("copies = 1"), "doc_id")]
+        [
+            doc_id
+            for doc_id, in tuples(
+                mix(session, rows, {"web": 1.0}, volume=0.05, seed=seed).where("copies = 1"), "doc_id"
+            )
+        ]
         for session, seed in [(spark, 0), (chopped, 0), (spark, 1)]
     )
     assert first == again != reseeded and len(first) == 1000

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -41,3 +42,17 @@ def test_the_mix_has_no_copies_but_its_own_and_keeps_most_documents(corpus):
     documents, mixed = queries.read_table(*corpus, "documents"), corpus_pipeline.run(*corpus)
     assert mixed.count() == mixed.select("text", "epoch").distinct().count() >= documents.count() / 2
     assert mixed.where(F.col("text").isNull() | (F.col("epoch") > 2)).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus_dirs, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    first, second = corpus_pipeline.STAGES[:2]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (second[0], failing)])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, corpus_dirs["awkward"], str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], failing), second])
+    corpus_pipeline.main([corpus_dirs["awkward"], str(tmp_path)])
+    identified = spark.read.parquet(str(tmp_path / first[0]))
+    assert capsys.readouterr().out == f"{identified.select('text').distinct().count()} rows in the mix\n"

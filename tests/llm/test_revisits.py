@@ -44,7 +44,9 @@ def test_records_survive_the_round_trip_plain_and_gzipped(chopped, tmp_path):
     found = read(chopped, tmp_path, b"".join(records), b"".join(map(gzip.compress, records)))
     headers = [{"name": "x-long", "value": "one two"}]
     expected = [(number, at(f"2025-01-01T00:0{number}"), 200, headers, body) for number, body in enumerate(bodies)]
-    assert [row[1:] for row in tuples(found, "path", "record_no", "warc_date", "status", "headers", "payload")] == expected * 2
+    assert [
+        row[1:] for row in tuples(found, "path", "record_no", "warc_date", "status", "headers", "payload")
+    ] == expected * 2
 
 
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
@@ -101,16 +103,25 @@ def test_each_outcome(request, session, tmp_path):
 
 def test_only_permitted_headers_are_updated(spark, tmp_path):
     stored = ['ETag: "1"', "Content-Length: 5", "Set-Cookie: a", "Set-Cookie: b", "Server: old", "X-Hop: old"]
-    sent = ["Content-Length: 0", "Connection: close, X-Hop", "X-Hop: new", "SET-COOKIE: c", "Set-Cookie: d", 'ETag: "1"']
+    sent = [
+        "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: new", "SET-COOKIE: c", "Set-Cookie: d", 'ETag: "1"'
+    ]
     records = read(spark, tmp_path, response("first", 0, *stored) + revisit("again", 1, *sent) * 2)
     merged = ["content-length 5", "server old", "x-hop old", "set-cookie c", "set-cookie d", 'etag "1"']
-    assert [[" ".join(field) for field in row.headers] for row in revisits.resolve_revisits(records).collect()] == [merged] * 2
+    assert [
+        [" ".join(field) for field in row.headers] for row in revisits.resolve_revisits(records).collect()
+    ] == [merged] * 2
 
 
 def test_a_hot_url_resolves_as_by_searching_its_history(chopped, tmp_path):
     chance = random.Random(1)
-    visits = [(chance.randrange(500), f"{number:03}", URL + chance.choice("hhhab"), chance.random() < 0.05) for number in range(600)]
-    archive = b"".join((response if full else revisit)(name, minute, 'ETag: "1"', url=url) for minute, name, url, full in visits)
+    visits = [
+        (chance.randrange(500), f"{number:03}", URL + chance.choice("hhhab"), chance.random() < 0.05)
+        for number in range(600)
+    ]
+    archive = b"".join(
+        (response if full else revisit)(name, minute, 'ETag: "1"', url=url) for minute, name, url, full in visits
+    )
 
     def latest(before, wanted):
         earlier = [(minute, name) for minute, name, url, full in visits if full and url == wanted and minute < before]

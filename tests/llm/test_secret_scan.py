@@ -18,7 +18,24 @@ PLAIN_RULES = {
     "hex": (r"[0-9a-f]+", 0, 24),
 }
 FRAGMENTS = (
-    *("token", "Secret", "PASSWD", "api_key", "apikey", "ſecret", "to\u212aen", "=", "=", ":", " ", '"', "'", "\n", "é", "🍞"),
+    *(
+        "token",
+        "Secret",
+        "PASSWD",
+        "api_key",
+        "apikey",
+        "ſecret",
+        "to\u212aen",
+        "=",
+        "=",
+        ":",
+        " ",
+        '"',
+        "'",
+        "\n",
+        "é",
+        "🍞",
+    ),
     *("AKIA", "MADEUP01", "0123456789ab", "abc", "g", "-", ".", "eyJ", ".eyJ", "Bearer ", "://", "@", "ghp_", "xoxb-"),
     *("-----BEGIN ", "PRIVATE KEY-----"),
 )
@@ -35,7 +52,9 @@ def plain_spans(text: str, rules: dict) -> list[tuple[str, int, int]]:
 
 
 def test_the_report_equals_searching_rule_by_rule(corpus):
-    texts, found = tuples(queries.read_table(*corpus, "documents"), "doc_id", "text"), tuples(queries.secret_findings(*corpus))
+    texts, found = tuples(
+        queries.read_table(*corpus, "documents"), "doc_id", "text"
+    ), tuples(queries.secret_findings(*corpus))
     for (doc_id, text), row in zip(texts, found, strict=True):
         spans = [":".join(map(str, span)) for span in plain_spans(text or "", PLAIN_RULES)]
         counts = [sum(span.startswith(kind) for span in spans) for kind in PLAIN_RULES]
@@ -43,17 +62,22 @@ def test_the_report_equals_searching_rule_by_rule(corpus):
         assert set(spans) <= set(row[5].split(","))
 
 
-def test_dense_random_fragments_scan_as_with_regular_expressions():
+def test_dense_random_fragments_scan_as_with_regular_expressions(monkeypatch):
+    monkeypatch.setattr(automaton, "_WINDOW_BYTES", 7777)
     chance, scanner = random.Random(1), SecretScanner(BASE_RULES + FORMAT_RULES)
     texts = ["".join(chance.choices(chance.sample(FRAGMENTS, 6), k=chance.randrange(150))) for _ in range(6000)]
-    formats = {kind: (pattern, "secret" if "<secret>" in pattern else 0, least) for kind, pattern, least in FORMAT_RULES}
+    formats = {
+        kind: (pattern, "secret" if "<secret>" in pattern else 0, least) for kind, pattern, least in FORMAT_RULES
+    }
     expected = [plain_spans(text, PLAIN_RULES | formats) for text in texts]
     assert {span[0] for spans in expected for span in spans} == {*PLAIN_RULES, *formats}
     assert scanner.scan([text.encode() for text in texts]) == expected
 
 
 def test_hand_worked_cases(spark):
-    texts = ["token=token:abcdef", "é🍞 TOKEN = '" + "0a" * 12, "token" + " " * 3000 + "=abcdef", "f" * 2_000_000, None, ""]
+    texts = [
+        "token=token:abcdef", "é🍞 TOKEN = '" + "0a" * 12, "token" + " " * 3000 + "=abcdef", "f" * 2_000_000, None, ""
+    ]
     assert [[tuple(span.values()) for span in row[2]] for row in tuples(with_secrets(numbered(spark, texts)))] == [
         [],
         [("assign", 3, 36), ("hex", 12, 36)],

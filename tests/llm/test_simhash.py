@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import numbered, prose
 from tests.samples import frame, tuples
-from tillslip.llm import gray_index, hamming_links, queries, simhash
+from tillslip.llm import batches, gray_index, hamming_links, queries, simhash
 from tillslip.sources.scratch import materialize
 
 
@@ -62,7 +62,9 @@ def test_the_index_connects_exactly_what_all_pairs_do(chopped, distance, shard_s
     values = clustered_fingerprints(random.Random(distance))
     place = {value: number for number, value in enumerate(values.view(np.int64).tolist())}
     stored = materialize(frame(chopped, zip(place), "id bigint"))
-    links = [(place[one], place[other]) for one, other in tuples(hamming_links.spanning_links(stored, distance, shard_size))]
+    links = [
+        (place[one], place[other]) for one, other in tuples(hamming_links.spanning_links(stored, distance, shard_size))
+    ]
     assert first_connected(len(values), links) == first_connected(len(values), all_near_pairs(values, distance))
 
 
@@ -74,7 +76,9 @@ def test_gray_ranks_undo_the_gray_code(spark):
 
 @pytest.mark.parametrize("bits, components", [(64, 2**14), (14, 1)], ids=["scattered", "dense"])
 def test_a_search_opens_a_small_part_of_all_pairs(monkeypatch, bits, components):
-    ranks = np.arange(2**14, dtype=np.uint64) << bits - 14 | np.random.default_rng(1).integers(2 ** (bits - 14), size=2**14, dtype=np.uint64)
+    ranks = np.arange(2**14, dtype=np.uint64) << bits - 14 | np.random.default_rng(1).integers(
+        2 ** (bits - 14), size=2**14, dtype=np.uint64
+    )
     tree, admits, opened = gray_index.build_tree(gray_index.leaves(ranks ^ ranks >> 1)), gray_index.Radius.admits, []
 
     def counting(radius, one, other):
@@ -93,6 +97,13 @@ def test_one_document_of_each_group_stays(spark):
     assert tuples(simhash.drop_near_duplicates(documents), "doc_id") == [(0,), (1,), (4,)]
 
 
+@pytest.mark.parametrize("portion_bytes", [1, 9])
+def test_shingles_span_the_portions_of_a_text(monkeypatch, portion_bytes):
+    monkeypatch.setattr(batches, "PORTION_BYTES", portion_bytes)
+    for text in (f"  {prose(random.Random(words), words)}\n\n" for words in range(12)):
+        assert simhash.fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)
+
+
 def test_every_shingle_of_a_long_text_votes():
     text = "a b " * 40_000 + prose(random.Random(1), 20) * 5000
     assert simhash.fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)

@@ -17,6 +17,7 @@ import numpy as np
 BOUNDARY = b"\xff"
 
 _LANE_BYTES = 500
+_WINDOW_BYTES = 4000 * _LANE_BYTES
 _START = 1
 
 
@@ -124,16 +125,16 @@ def compile_automaton(patterns: Sequence[re.Pattern], *, anywhere: bool, backwar
     return Automaton(bytes(map(classes.index, readers)), *_minimise(np.array(transitions), accepts))
 
 
-def states_along(automaton: Automaton, data: bytes) -> np.ndarray:
+def _states_along(automaton: Automaton, data: bytes, start: int) -> np.ndarray:
     """The state after each byte.
 
-    The data is cut into lanes that all advance together, each from the start state. A lane that really
+    The data is cut into lanes that all advance together, each from the state ``start``. A lane that really
     begins in another state is then corrected until the two runs agree, mostly within a few bytes.
     """
     symbols = (data + BOUNDARY * (-len(data) % _LANE_BYTES)).translate(automaton.classes)
     steps = np.frombuffer(symbols, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
     table, width = automaton.transitions.ravel(), automaton.transitions.shape[1]
-    by_step, current = np.empty(steps.shape, np.int32), np.zeros(steps.shape[1], np.int32)
+    by_step, current = np.empty(steps.shape, np.int32), np.full(steps.shape[1], start, np.int32)
     for step, read in enumerate(steps):
         by_step[step] = current = table.take(current * width + read)
     states = np.ascontiguousarray(by_step.T).ravel()
@@ -146,6 +147,17 @@ def states_along(automaton: Automaton, data: bytes) -> np.ndarray:
     return states[: len(data)]
 
 
+def accepting_places(automaton: Automaton, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes after which the automaton accepts, and its state there. The data is read a window at a time."""
+    places, found, state = [np.empty(0, np.intp)], [np.empty(0, np.int32)], 0
+    for begin in range(0, len(data), _WINDOW_BYTES):
+        states = _states_along(automaton, data[begin : begin + _WINDOW_BYTES], state)
+        accepting, state = np.flatnonzero(automaton.accepts.any(axis=1)[states]), states[-1]
+        places.append(begin + accepting)
+        found.append(states[accepting])
+    return np.concatenate(places), np.concatenate(found)
+
+
 def longest_match(automaton: Automaton, data: bytes, start: int) -> int:
     """Where the longest match from ``start`` ends, for an anchored automaton of one pattern."""
     moves, accepts = memoryview(automaton.transitions), memoryview(automaton.accepts)

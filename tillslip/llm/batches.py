@@ -1,6 +1,7 @@
-"""Hand texts to Python in Arrow batches of bounded size."""
+"""Hand texts to Python in Arrow batches of bounded size, and work through a very long one in portions."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -11,6 +12,9 @@ from tillslip.llm.columns import or_empty
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+PORTION_BYTES = 1 << 16
+
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -27,3 +31,12 @@ def map_texts(spark: SparkSession, text: str, compute: Callable[[list[bytes]], o
 
     bound_batches(spark)
     return F.arrow_udf(over_batch, from_arrow_type(kind))(or_empty(text).cast("binary"))
+
+
+def portions(text: bytes) -> Iterator[bytes]:
+    """The whole text in pieces that end where a word does, so that its words are never all in memory."""
+    start = 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + PORTION_BYTES).start()
+        yield text[start:end]
+        start = end

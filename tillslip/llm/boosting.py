@@ -57,7 +57,8 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each of a level's nodes, the feature and the last bin to go left. Without a gain, all bins do."""
     cells, size = nodes * settings.bins + binned, width * settings.bins
-    histograms = np.array([[np.bincount(own, weights, size) for own in cells] for weights in (gradients, hessians, None)])
+    summands = gradients, hessians, np.ones(len(nodes))
+    histograms = np.array([[np.bincount(own, summand, size) for own in cells] for summand in summands])
     left = histograms.reshape(3, len(binned), width, settings.bins).transpose(0, 2, 1, 3).cumsum(axis=3)
     whole = left[..., -1:]
     right = whole - left

@@ -1,8 +1,8 @@
 """Find benchmark passages in training text through suffix arrays of that text.
 
-Each batch of whole documents is a shard. Its task sorts the shard's suffixes and binary-searches every
-suffix of the benchmark in them, which gives the longest verbatim matches and where they lie. The corpus
-is not shuffled, so neither copies nor common passages can pile up in one task.
+Each task cuts its documents into shards of up to a million words, sorts a shard's suffixes and
+binary-searches every suffix of the benchmark in them. That gives the longest verbatim matches and where
+they lie. The corpus is not shuffled, so neither copies nor common passages can pile up in one task.
 
 The benchmark goes to the tasks in blocks of measured size. Each further block costs one more pass.
 """
@@ -27,6 +27,7 @@ from tillslip.sources.scratch import materialize
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
 
+_SHARD_WORDS = 1 << 20
 # Digits, letters and all beyond ASCII form words, with A to Z lower-cased. Every other byte becomes a space.
 _FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _OVERLAP = pa.struct(
@@ -70,9 +71,9 @@ def _encode_block(items: pa.Table, window: int) -> _Block:
     return _Block(items["id"].to_pylist(), encoded.dictionary, numbers, item_of, needed * (words_left >= needed))
 
 
-def _match_shard(block: _Block, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, dict[int, set[int]]]:
-    """The length of the match at each word, where it is a window or more, and the items of each document."""
-    suffixes, reach, items_in = sort_suffixes(words), np.zeros(len(words), np.int64), defaultdict(set)
+def _shard_matches(block: _Block, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, set[int]]]:
+    """The length, the places in the shard and the items of each shared passage that is a window or more."""
+    suffixes = sort_suffixes(words)
     for length, queries, lows, highs in search(words, suffixes, block.words, block.window_at.max()):
         window = block.window_at[queries]
         counts = (window > 0) & (window <= length)
@@ -81,8 +82,17 @@ def _match_shard(block: _Block, words: np.ndarray, starts: np.ndarray) -> tuple[
         for low, high, item in zip(lows[counts].tolist(), highs[counts].tolist(), block.item_of[queries[counts]]):
             items_of_range[low, high].add(item)
         for (low, high), items in items_of_range.items():
-            reach[suffixes[low:high]] = length
-            for following in set(starts.searchsorted(suffixes[low:high], "right").tolist()):
+            yield length, suffixes[low:high], items
+
+
+def _match(block: _Block, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, dict[int, set[int]]]:
+    """The length of the match at each word, and the items of each document. Shards overlap by the longest item."""
+    reach, items_in, overlap = np.zeros(len(words), np.int32), defaultdict(set), np.bincount(block.item_of).max()
+    for begin in range(0, len(words), _SHARD_WORDS):
+        shard = np.append(words[begin : begin + _SHARD_WORDS + overlap], STOP)
+        for length, places, items in _shard_matches(block, shard):
+            np.maximum.at(reach, begin + places, length)
+            for following in set(starts.searchsorted(begin + places, "right").tolist()):
                 items_in[following - 1] |= items
     return reach, items_in
 
@@ -93,7 +103,7 @@ def _overlaps(block: _Block, texts: list[bytes]) -> list[tuple]:
     numbers = np.insert(pc.index_in(words, block.vocabulary).fill_null(STOP).to_numpy(), ends, STOP)
     lengths = np.diff(ends, prepend=0)
     starts = ends - lengths + np.arange(len(ends))
-    reach, items_in = _match_shard(block, numbers, starts)
+    reach, items_in = _match(block, numbers, starts)
     overlaps = [(length, [], [], None) for length in lengths.tolist()]
     for document, items in items_in.items():
         own = reach[starts[document] :][: lengths[document]]
@@ -152,7 +162,7 @@ def with_benchmark_overlap(
 
     Null and empty texts have no words, and long ones are read whole. An item without an id hits words
     but is not listed, and a repeated id is listed once. An empty benchmark hits nothing. Every row is
-    answered, repeated ones alike, and columns with the names of the results are replaced.
+    answered, repeated ones alike, an empty table stays empty, and namesakes of the results are replaced.
     """
     name, overlaps = f"overlap_{uuid4().hex}", _overlap_per_block(benchmark, text, window, block_bytes)
     found, overlap = documents.withColumn(name, next(overlaps)), F.col(name)

@@ -106,7 +106,7 @@ def duplicate_groups(
 
     Texts are equal if their bytes are after ``normalise``, however long they are, and null counts as
     empty. Exactly one row of each group is kept, even if rows repeat: that with the smallest or largest
-    id, a null id coming last. Other columns are ignored.
+    id, a null id coming last. An empty table gives no rows, and other columns are ignored.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     ordered = _sorted_by_content(rows, _content(F.col("text"), normalise), keep)

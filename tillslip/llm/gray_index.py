@@ -64,7 +64,8 @@ def build_tree(bottom: Nodes) -> list[Nodes]:
 def _descend(tree: list[Nodes], nodes: Frontier, partners: Frontier) -> tuple[Frontier, Frontier]:
     children = (nodes.index[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
     exists = children < len(tree[nodes.level - 1].mask)
-    return Frontier(nodes.level - 1, children[exists]), Frontier(partners.level, partners.index.repeat(_FAN_OUT)[exists])
+    repeated = partners.index.repeat(_FAN_OUT)
+    return Frontier(nodes.level - 1, children[exists]), Frontier(partners.level, repeated[exists])
 
 
 def near_leaves(

@@ -118,7 +118,7 @@ def with_language(documents: DataFrame, model: LanguageModel, text: str = "text"
 
     A text that is null or has no letter is ``und`` with score 0, and so is any text if the model has
     no languages. Of tied languages the first by name wins. Every row is answered, repeated ones alike,
-    texts of any length are read whole, and columns with the names of the results are replaced.
+    long texts are read whole, an empty table stays empty, and namesakes of the results are replaced.
     """
     prediction = _prediction(documents, model, text)
     return documents.withColumns({name: prediction[name] for name in _PREDICTION.names})

@@ -61,7 +61,8 @@ def _with_targets(sources: DataFrame, total: float, max_epochs: float) -> DataFr
     per_weight = 0.0
     while True:
         is_full = F.col("weight") * per_weight >= ceiling
-        spent, open_weight = sources.agg(F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        totals = F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))
+        spent, open_weight = sources.agg(*totals).first()
         raised = (total - (spent or 0)) / open_weight if open_weight else per_weight
         if raised <= per_weight:
             return sources.withColumn("target", F.least(F.col("weight") * per_weight, ceiling))
@@ -104,10 +105,12 @@ def with_copies(
 
     Null is a source like any other, and one without a positive weight gives nothing. A null size counts
     as 0. A document without a positive quality is drawn last. Rows with the same id and quality, null ids
-    too, are taken or left together. Reruns agree. Columns with the names of the results are replaced.
+    too, are taken or left together. Reruns agree. An empty table stays empty, and namesakes of the
+    results are replaced.
     """
     key, draw = _source_key(source), _log_key(id_column, quality, seed)
-    sized = documents.select(key.alias("key"), draw.alias("draw"), F.greatest(size.cast("long"), F.lit(0)).alias("size"))
+    size = F.greatest(size.cast("long"), F.lit(0))
+    sized = documents.select(key.alias("key"), draw.alias("draw"), size.alias("size"))
     drawn, measured = materialize_measured(sized, size=F.sum("size"))
     weighted = weights.groupBy(_source_key("source").alias("key")).agg(F.max("weight").cast("double").alias("weight"))
     sources = drawn.groupBy("key").agg(F.sum("size").alias("source_size")).join(weighted, "key", "left")

@@ -4,6 +4,7 @@ The trees are fitted to the statistics of a bounded sample of labelled documents
 within each row, without a shuffle.
 """
 
+import io
 import string
 from collections import Counter
 from functools import partial
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillslip.llm.batches import map_texts
+from tillslip.llm.batches import map_texts, portions
 from tillslip.llm.boosting import Boosting, Forest, fit_forest
 from tillslip.llm.sampling import bounded_sample
 
@@ -58,26 +59,36 @@ class TextStatistics(NamedTuple):
     finished_lines: float
 
 
+def _tally(text: bytes) -> tuple[np.ndarray, Counter, int]:
+    """How often each byte and each word occurs, and how often a word directly follows itself."""
+    counts, frequencies, doubled, previous = np.zeros(256, np.int64), Counter(), 0, [b""]
+    for portion in portions(text):
+        counts += np.bincount(np.frombuffer(portion, np.uint8), minlength=256)
+        frequencies.update(words := portion.split())
+        previous = previous[-1:] + words
+        doubled += sum(map(eq, words, previous))
+    return counts, frequencies, doubled
+
+
 def text_statistics(text: bytes) -> TextStatistics:
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    words, lines = text.split(), [line for line in map(bytes.strip, text.splitlines()) if line]
-    frequencies, distinct_lines = Counter(words), set(lines)
-    n_bytes, n_words, n_lines = (max(len(items), 1) for items in (text, words, lines))
+    counts, words, doubled = _tally(text)
+    lines = Counter(filter(None, map(bytes.strip, io.BytesIO(text))))
+    n_bytes, n_words, n_lines = (max(total, 1) for total in (len(text), words.total(), lines.total()))
     shares, present = (_IS_KIND @ counts / n_bytes).tolist(), counts[counts > 0] / n_bytes
     _, upper_case, digits, white_space, _, exclamations, symbols, _ = shares
     return TextStatistics(
         *shares,
         outside_prose=upper_case + digits + exclamations + symbols,
         byte_entropy=float(-(present * np.log2(present)).sum()),
-        log_words=log1p(len(words)),
+        log_words=log1p(words.total()),
         mean_word_bytes=len(text) * (1 - white_space) / n_words,
-        distinct_words=len(frequencies) / n_words,
-        commonest_word=(max(frequencies.values(), default=1) - 1) / n_words,
-        doubled_words=sum(map(eq, words, words[1:])) / n_words,
-        log_words_per_line=log1p(len(words) / n_lines),
-        repeated_lines=(len(lines) - len(distinct_lines)) / n_lines,
-        bytes_in_repeated_lines=(sum(map(len, lines)) - sum(map(len, distinct_lines))) / n_bytes,
-        finished_lines=sum(line[-1] in b'.?!"' for line in lines) / n_lines,
+        distinct_words=len(words) / n_words,
+        commonest_word=(max(words.values(), default=1) - 1) / n_words,
+        doubled_words=doubled / n_words,
+        log_words_per_line=log1p(words.total() / n_lines),
+        repeated_lines=(lines.total() - len(lines)) / n_lines,
+        bytes_in_repeated_lines=sum(len(line) * (count - 1) for line, count in lines.items()) / n_bytes,
+        finished_lines=sum(count for line, count in lines.items() if line[-1] in b'.?!"') / n_lines,
     )
 
 
@@ -119,6 +130,7 @@ def with_quality_score(documents: DataFrame, forest: Forest, text: str = "text")
     """Add ``score``, the probability of label 1.
 
     Null is scored as the empty text, whose statistics are all 0, and long texts are read whole. Every
-    row is answered, equal texts alike, and a column of that name is replaced.
+    row is answered, equal texts alike, an empty table stays empty, and a column of that name is replaced.
     """
-    return documents.withColumn("score", map_texts(documents.sparkSession, text, partial(_scores, forest), pa.float64()))
+    score = map_texts(documents.sparkSession, text, partial(_scores, forest), pa.float64())
+    return documents.withColumn("score", score)

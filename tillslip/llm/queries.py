@@ -64,7 +64,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_mix(documents: DataFrame, size: Column, weight: Column) -> DataFrame:
     """The documents with their number of copies under the standard weights, volume and limit."""
     weights = mixing.repeating_weights(documents, MIX_WEIGHTS)
-    return mixing.with_copies(documents, weights, size=size, quality=weight, volume=MIX_VOLUME, max_epochs=MIX_MAX_EPOCHS)
+    return mixing.with_copies(
+        documents, weights, size=size, quality=weight, volume=MIX_VOLUME, max_epochs=MIX_MAX_EPOCHS
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

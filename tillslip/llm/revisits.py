@@ -92,15 +92,16 @@ def _merged_headers() -> Column:
 def _with_latest_response(records: DataFrame, is_full: Column) -> DataFrame:
     """The not-modified revisits, each with the key of the latest earlier full response."""
     is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").rlike(r"/server-not-modified>?\z")
-    details = F.struct("record_id", "target_uri", "canonical_url", "warc_date", "refers_to", "payload_digest", "headers")
+    details = "record_id", "target_uri", "canonical_url", "warc_date", "refers_to", "payload_digest", "headers"
     events = records.where(is_full | is_revisit).select(
         or_empty("canonical_url").alias("url"),
         "warc_date",
         or_empty("record_id").alias("id"),
         (F.col("warc_type") == "response").alias("is_full"),
-        F.when(is_revisit, details).alias("revisit"),
+        F.when(is_revisit, F.struct(*details)).alias("revisit"),
     )
-    response = F.when(F.col("is_full"), F.struct(F.col("warc_date").alias("original_date"), F.col("id").alias("original_id")))
+    own_key = F.struct(F.col("warc_date").alias("original_date"), F.col("id").alias("original_id"))
+    response = F.when(F.col("is_full"), own_key)
     as_of = with_earlier_max(materialize(events), ["url"], ["warc_date", "is_full", "id"], response, "latest")
     return materialize(as_of.where(~F.col("is_full")).select("revisit.*", "latest.*"))
 
@@ -116,7 +117,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``validator_mismatch``, ``other_original`` or ``no_validator``. An older response is never tried.
 
     Payloads of any length stay whole. A repeated response counts once, a repeated revisit is answered
-    each time, and other columns are ignored.
+    each time, an empty table gives no rows, and other columns are ignored. The records are read twice.
     """
     records = records.withColumn("canonical_url", canonical_url(F.col("target_uri")))
     is_placed = F.col("canonical_url").isNotNull() & F.col("warc_date").isNotNull()

@@ -22,10 +22,10 @@ def _per_stratum(rows: DataFrame, stratum: Column, measure: Column) -> Column:
 def bounded_sample(rows: DataFrame, key: str, size: int, per: str | None = None) -> DataFrame:
     """The ``size`` rows with the lowest draws, of each class in ``per`` if that is given.
 
-    Rows that repeat a key are drawn together. Classes are the few values of a label and not null.
+    Rows that repeat a key are drawn as one. Classes are the few values of a label and not null.
     Only about twice ``size`` draws are ever gathered, and the rows themselves are not shuffled.
     """
     stratum, draw = F.col(per).cast("string") if per else F.lit(""), uniform_draw(key)
-    likely = rows.where(draw <= (2 * size + 50) / _per_stratum(rows, stratum, F.count("*")))
-    last_drawn = F.array_max(F.slice(F.sort_array(F.collect_list(draw)), 1, size))
+    likely = rows.where(draw <= (2 * size + 50) / _per_stratum(rows, stratum, F.approx_count_distinct(draw)))
+    last_drawn = F.array_max(F.slice(F.sort_array(F.collect_set(draw)), 1, size))
     return rows.where(draw <= _per_stratum(likely, stratum, last_drawn))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillslip.llm.automaton import BOUNDARY, compile_automaton, longest_match, states_along
+from tillslip.llm.automaton import BOUNDARY, accepting_places, compile_automaton, longest_match
 from tillslip.llm.batches import map_texts
 
 
@@ -69,9 +69,8 @@ class SecretScanner:
 
     def _matches(self, data: bytes) -> Iterator[tuple[int, int, int]]:
         """The start, rule number and end of each rule's leftmost longest matches that do not overlap."""
-        states = states_along(self.beginnings, data[::-1])
-        backwards = np.flatnonzero(self.beginnings.accepts.any(axis=1)[states])[::-1]
-        places, accepting = len(data) - 1 - backwards, states[backwards]
+        from_end, states = accepting_places(self.beginnings, data[::-1])
+        places, accepting = len(data) - 1 - from_end[::-1], states[::-1]
         for number, ending in enumerate(self.endings):
             starts, end = places[self.beginnings.accepts[accepting, number]], 0
             while (following := starts.searchsorted(end)) < len(starts):
@@ -101,6 +100,6 @@ def with_secrets(
     Each rule takes its leftmost longest matches without overlap, and a match that is too short still
     uses up its text. Different rules may overlap. Finds are in order of start, and then of the rules.
     Null and empty texts have none, and long ones are read whole. Every row is answered, repeated ones
-    alike, and a column of that name is replaced.
+    alike, an empty table stays empty, and a column of that name is replaced.
     """
     return documents.withColumn("secrets", map_texts(documents.sparkSession, text, SecretScanner(rules).scan, _SPANS))

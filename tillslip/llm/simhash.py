@@ -4,8 +4,9 @@ Texts are read once, and only their fingerprints go further. Equal fingerprints
 search, so a group of copies of any size is one entry of the index.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillslip.llm.batches import map_texts
+from tillslip.llm.batches import map_texts, portions
 from tillslip.llm.hamming_links import spanning_links
 from tillslip.operators.components import with_component
 from tillslip.operators.skew import broadcast_if_small, lookup
@@ -21,19 +22,27 @@ from tillslip.sources.scratch import materialize
 
 HASH_SEED = 42
 
-_SHINGLES_AT_ONCE = (1 << 16) - 1
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of one portion after another. Each takes over the last words of the one before."""
+    words, has_shingles = [], False
+    for portion in portions(text):
+        words += portion.lower().split()
+        if len(words) >= size:
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(size))))
+            words, has_shingles = words[len(words) - size + 1 :], True
+    if words and not has_shingles:
+        yield [b" ".join(words)]
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in over half of the shingles' hashes, as a signed 64-bit number."""
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "little", signed=True)
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[int]:
@@ -45,7 +54,8 @@ def _shared_components(hashed: DataFrame, max_distance: int, shard_size: int) ->
     grouped = hashed.groupBy(F.col("fingerprint").alias("id"))
     distinct = materialize(grouped.agg(F.min("doc").alias("first_doc"), F.count("*").alias("copies")))
     links = materialize(spanning_links(distinct, max_distance, shard_size))
-    linked = materialize(distinct.join(links.select(F.explode(F.array("id", "other_id")).alias("id")), "id", "left_semi"))
+    ends = links.select(F.explode(F.array("id", "other_id")).alias("id"))
+    linked = materialize(distinct.join(ends.distinct(), "id", "left_semi"))
     members = materialize(with_component(linked, links))
     firsts = materialize(members.groupBy("component").agg(F.min("first_doc").alias("component_id")))
     by_link = lookup(members, firsts, ["component"], stored=True).select("id", "component_id")
@@ -68,8 +78,8 @@ def near_duplicate_components(
     Words lie between ASCII white space, with A to Z lower-cased. A text of fewer than ``shingle_words``
     is one shingle, and long ones are read whole. A tied bit is 0. Null and empty texts have fingerprint
     0, which links like any other. Fingerprints link within ``max_distance`` bits, over chains of any
-    length. Repeated rows are repeated, a null id never names a component, and other columns are ignored.
-    ``shard_size`` bounds a task's memory and does not change the result.
+    length. Repeated rows are repeated, a null id never names a component, an empty table gives no rows,
+    and other columns are ignored. ``shard_size`` bounds a task's memory and does not change the result.
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("a shingle needs a word, and a distance cannot be negative")
@@ -82,7 +92,12 @@ def near_duplicate_components(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, text: str = "text", id_column: str = "doc_id"
+    documents: DataFrame,
+    *,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    text: str = "text",
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """Keep, unchanged, the document with the smallest id of each component.
 

@@ -48,7 +48,9 @@ def sort_suffixes(words: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def _bisect(words: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def _bisect(
+    words: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
     """In each range of ``suffixes``, the first place whose word is not below the wanted one."""
     low, high, searching = low.copy(), high.copy(), np.flatnonzero(low < high)
     while len(searching):

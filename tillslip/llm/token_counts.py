@@ -39,8 +39,8 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     ``files`` has ``path`` and ``length``, as from ``storage.list_files``. They hold tokens of the numpy
     type ``dtype``. The separator is not counted, so two in a row enclose an empty document. A document
     may span any number of blocks, but not files: what follows a file's last separator is a document that
-    is not ``terminated``, and a last token that is cut off is ignored. Empty files and rows with nulls
-    hold no documents, a file listed twice is read once, and other columns are ignored.
+    is not ``terminated``, and a last token that is cut off is ignored. Empty files, rows with nulls and
+    an empty list hold no documents, a file listed twice is read once, and other columns are ignored.
     """
     token = np.dtype(dtype)
     if not np.iinfo(token).min <= separator <= np.iinfo(token).max:
@@ -49,7 +49,8 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     starts = F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))
     blocks = sized.where(F.col("path").isNotNull() & (F.col("file_tokens") > 0)).withColumn("block", F.explode(starts))
     schema = "path string, file_tokens long, block long, ended long, last_end long, ends array<long>"
-    scanned = materialize(spread(blocks, "path", "block").mapInArrow(partial(_scan, separator, token, block_tokens), schema))
+    scan = partial(_scan, separator, token, block_tokens)
+    scanned = materialize(spread(blocks, "path", "block").mapInArrow(scan, schema))
 
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = scanned.select(

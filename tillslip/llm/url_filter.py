@@ -98,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: st
     has no ``://`` has an empty host and path. Of the rules that fit, the highest priority wins, then the
     longest, then a block, then the last by name. If none fits or there are none, the rule is null and the
     verdict is ``default``. URLs of any length are matched whole, and a repeated one only once. Every row
-    is answered, and columns with the names of the results are replaced.
+    is answered, an empty table stays empty, and namesakes of the results are replaced.
     """
     host, path, query = (F.regexp_extract(or_empty(url), _URL_PARTS, part) for part in (1, 2, 3))
     address = F.concat(ascii_lower(host), path, query)
