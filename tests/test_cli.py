@@ -69,7 +69,9 @@ def test_a_rebuild_leaves_the_earlier_marts_as_obsolete(lake, inputs, run, capsy
     first_files = {Path(path).name for path in lake.vendor_position.read().inputFiles()}
     run("run", "--full-refresh")
     run("obsolete")
-    obsolete = {path.name for folder in capsys.readouterr().out.split() for path in Path(urlsplit(folder).path).rglob("*")}
+    obsolete = {
+        path.name for folder in capsys.readouterr().out.split() for path in Path(urlsplit(folder).path).rglob("*")
+    }
     assert first_files and first_files <= obsolete
     assert not obsolete & {Path(path).name for table in lake.tables() for path in table.read().inputFiles()}
 

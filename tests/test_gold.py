@@ -170,7 +170,9 @@ def test_a_trend_refresh_prunes_silver_to_the_touched_days(lake, capsys):
     incremental.on_days(everything, [date(2025, 3, 1)]).explain("formatted")
     assert re.search(r"PartitionFilters: .*observed_date#\d+ = 2025-03-01", capsys.readouterr().out)
     spoil(lake, "2025-03-02")
-    assert incremental.refresh_trend(lake, everything, accepted=frame(lake.spark, [("corner",), ("idle",)], "vendor string")) == 1
+    assert incremental.refresh_trend(
+        lake, everything, accepted=frame(lake.spark, [("corner",), ("idle",)], "vendor string")
+    ) == 1
     assert tuples(lake.price_trend.read(), f"avg_{PRICE}") == [(10,), (15,)]
 
 
@@ -188,7 +190,9 @@ def test_the_price_history_goes_on_without_reading_settled_days(lake):
 
 def test_merging_twenty_offers_into_ten_thousand_writes_twenty_rows(spark, lake):
     catalogue = staged(spark, *(observation(number, name=f"item {number}") for number in range(10_000)))
-    news = staged(spark, *(observation(-number, name=f"item {number}", observed="2025-03-02") for number in range(1, 21)))
+    news = staged(
+        spark, *(observation(-number, name=f"item {number}", observed="2025-03-02") for number in range(1, 21))
+    )
     incremental.merge_current_prices(lake, catalogue, 0)
     incremental.refresh_price_history(lake, catalogue)
     before = set(Path(lake.root).rglob("*.parquet"))
@@ -224,8 +228,13 @@ def test_a_mart_whose_build_fails_keeps_its_last_release(spark, lake):
 
 def test_marts_come_in_the_order_in_which_people_read_them(spark, lake, tmp_path):
     offers = [("a", "Rice", 30), ("b", "Rice", 11), ("c", "Rice", 10), ("a", "Oats", 9), ("c", "Oats", 5)]
-    events = [(number, "a", f"day {day}", "new_field", None, "int", at(f"2025-03-0{day}")) for number, day in enumerate("2314")]
-    folder = write_tables(tmp_path, product_price=[observation(n, *offer) for n, offer in enumerate(offers)], schema_drift_log=events)
+    events = [
+        (number, "a", f"day {day}", "new_field", None, "int", at(f"2025-03-0{day}"))
+        for number, day in enumerate("2314")
+    ]
+    folder = write_tables(
+        tmp_path, product_price=[observation(n, *offer) for n, offer in enumerate(offers)], schema_drift_log=events
+    )
     inputs = Inputs(spark, folder)
     gold.run_models(lake, inputs.product_price, inputs.schema_drift_log)
     gold.register_views(lake)

@@ -122,7 +122,9 @@ def test_a_run_stopped_after_any_step_resumes_without_loss_or_repeats(spark, lak
 
 
 @pytest.mark.parametrize("before_it_is_due", [True, False])
-def test_a_run_that_crashes_on_publishing_each_table_still_finishes(lake, feed, field_map, monkeypatch, before_it_is_due):
+def test_a_run_that_crashes_on_publishing_each_table_still_finishes(
+    lake, feed, field_map, monkeypatch, before_it_is_due
+):
     publish, crashed_tables = Files.move, set()
 
     def crash_at_first(files, source, target):
@@ -195,7 +197,9 @@ def test_ids_and_line_numbers_follow_the_files_across_splits_and_blank_lines(spa
     session.conf.set("spark.sql.files.maxPartitionBytes", "900")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     lake, expected = Lake(session, str(tmp_path)), []
-    for day, vendor, name in [(DAY, "a", "1.json"), (DAY, "a", "2.json"), (DAY, "b", "1.json"), (NEXT_DAY, "a", "0.json")]:
+    for day, vendor, name in [
+        (DAY, "a", "1.json"), (DAY, "a", "2.json"), (DAY, "b", "1.json"), (NEXT_DAY, "a", "0.json")
+    ]:
         folder = Path(lake.bronze_path, f"vendor={vendor}", f"dt={day}")
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("\n".join(wrapped("{}") if number % 3 == 2 else " " for number in range(1, 91)))

@@ -152,7 +152,9 @@ def test_planted_anomalies_are_flagged_and_ordinary_days_are_not(spark):
     for day in range(30):
         for line_no in range({5: 20, 20: 0, 29: 0}.get(day, chance.randint(180, 220))):
             price = round(chance.uniform(9.5, 10.5) * (100 if day == 15 else 1), 2)
-            line = wrapped(json.dumps({"item": "Bread 700g", "price": {10: str(price), 22: "ask in store"}.get(day, price)}))
+            line = wrapped(
+                json.dumps({"item": "Bread 700g", "price": {10: str(price), 22: "ask in store"}.get(day, price)})
+            )
             # Made-up corruption: all lines of one day are cut off, and a third of another's.
             is_cut = day == 24 or (day == 26 and line_no % 3 == 0)
             rows.append(("corner", DAY + timedelta(days=day), "a.json", line_no, line[:-5] if is_cut else line))

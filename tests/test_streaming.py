@@ -65,7 +65,9 @@ def test_live_marts_do_not_depend_on_the_order_of_arrival(spark, lake, awkward_d
 
 
 @pytest.mark.parametrize(
-    "job, name, written", [(marts.price_comparison, "live_comparison", 40), (monitors.price_drop_alerts, "watched_prices", 20)]
+    "job, name, written", [
+        (marts.price_comparison, "live_comparison", 40), (monitors.price_drop_alerts, "watched_prices", 20)
+    ]
 )
 def test_a_small_batch_writes_only_the_rows_of_its_own_keys(spark, lake, tmp_path, job, name, written):
     for start, size in [(0, 10_000), (10_000, 40)]:

@@ -112,7 +112,9 @@ def test_no_depth_or_length_makes_a_record_corrupt(spark, tmp_path):
     payloads += [payloads[0].replace("]", "", 1), payloads[0].replace("}", "]", 1)]
     folder = write_tables(
         tmp_path,
-        bronze_lines=[("corner", DAY, "a.json", number, wrapped(payload)) for number, payload in enumerate(payloads, start=1)],
+        bronze_lines=[
+            ("corner", DAY, "a.json", number, wrapped(payload)) for number, payload in enumerate(payloads, start=1)
+        ],
         field_map=[("corner", "item", "product_name")],
     )
     keys = [(1, ["deep"]), (2, [long_key]), (3, ["digits"])]
@@ -121,4 +123,6 @@ def test_no_depth_or_length_makes_a_record_corrupt(spark, tmp_path):
     assert tuples(stream_bronze_to_silver(spark, folder), "line_no", "extra_keys") == keys
     types = dict(tuples(nested_field_paths(spark, folder), "path", "value_type"))
     assert len(types) == depth + 1 + 3 + 1 + 1
-    assert [types[path] for path in ("/deep" + "/*/a" * (depth // 2), f"/{long_key}/*/{long_key}", "/digits")] == ["float", "str", "int"]
+    assert [
+        types[path] for path in ("/deep" + "/*/a" * (depth // 2), f"/{long_key}/*/{long_key}", "/digits")
+    ] == ["float", "str", "int"]

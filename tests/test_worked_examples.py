@@ -70,7 +70,9 @@ def test_vendor_position_history(report):
 
 
 def test_discount_depth(report):
-    rows = [priced("a", "Rice", 10, 1), priced("a", "Rice", 10, 8, day=2), priced("a", "Oats", 9, 4), priced("a", "Tea", 3)]
+    rows = [
+        priced("a", "Rice", 10, 1), priced("a", "Rice", 10, 8, day=2), priced("a", "Oats", 9, 4), priced("a", "Tea", 3)
+    ]
     assert report(marts.discount_depth, *rows, priced("b", "Tea", 3)) == [
         ("a", 3, 2, Decimal("0.667"), 3.5, 5),
         ("b", 1, 0, 0, None, None),
@@ -88,7 +90,9 @@ def test_drift_monitor(report):
 def test_missing_days(report):
     rows = [priced("a", None, None), priced("a", "Rice", 1, day=29), priced("stranger", "Rice", 1)]
     landed = [("a", march(day), "a.json", line_no, "") for day in (1, 2, 3) for line_no in (1, 2)]
-    assert report(quality.missing_days, *rows, vendor_connectors=[("a", "formal"), ("idle", "formal")], bronze_lines=landed) == [
+    assert report(
+        quality.missing_days, *rows, vendor_connectors=[("a", "formal"), ("idle", "formal")], bronze_lines=landed
+    ) == [
         ("a", date(2025, 1, 1), date(2025, 2, 28), 59, 0),
         ("a", march(2), march(28), 27, 2),
         ("a", march(30), march(31), 2, 0),

@@ -147,7 +147,8 @@ def tidy(lake: Lake, options: Namespace) -> None:
 
 def obsolete(lake: Lake, options: Namespace) -> None:
     """List the folders that no table uses any more. They can be removed while no job or reader runs."""
-    for folder in [*(folder for table in lake.tables() for folder in table.obsolete_folders()), *earlier_releases(lake)]:
+    of_tables = [folder for table in lake.tables() for folder in table.obsolete_folders()]
+    for folder in of_tables + earlier_releases(lake):
         print(folder)
 
 

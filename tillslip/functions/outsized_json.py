@@ -79,13 +79,11 @@ def members(text: Column) -> Column:
     """The members of a long object, a repeated key with its first position and last value; null for any other text."""
 
     def as_map(parts: Column) -> Column:
-        def every_other(first: int) -> Column:
-            return F.reverse(F.filter(parts, lambda _, place: place % 2 == first))
+        def with_last_values(keys: Column) -> Column:
+            distinct = F.array_distinct(keys)
+            from_end = F.transform(distinct, lambda key: F.array_position(F.reverse(keys), key))
+            return F.map_from_arrays(distinct, F.transform(from_end, lambda at: parts[F.size(parts) + 1 - 2 * at]))
 
-        def last_values(backwards: Column) -> Column:
-            keys = F.array_distinct(F.reverse(backwards[0]))
-            return F.map_from_arrays(keys, F.transform(keys, lambda key: backwards[1][F.array_position(backwards[0], key) - 1]))
-
-        return let(F.array(every_other(0), every_other(1)), last_values)
+        return let(F.filter(parts, lambda _, place: place % 2 == 0), with_last_values)
 
     return _if_long(text, lambda tokens: F.when(F.get(tokens, 0) == "{", let(_parts(tokens), as_map)))

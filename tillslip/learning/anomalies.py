@@ -80,7 +80,9 @@ def _share(name: str, part: Column, whole: str) -> _Measure:
     return _Measure(F.try_divide(part, whole), 0.02, F.try_divide(usual * (1 - usual), whole), may_be_low=True)
 
 
-def feed_anomalies(lines: DataFrame, field_map: DataFrame, staged: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def feed_anomalies(
+    lines: DataFrame, field_map: DataFrame, staged: DataFrame, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per vendor and day of its active span: its measures, their scores, and the ``reasons`` to look at it.
 
     A score is null where a day has nothing to measure, and the ``status`` of such a day is never ``ok``. It

@@ -81,7 +81,8 @@ def _with_label(fields: DataFrame, field_map: DataFrame, renames: DataFrame) ->
     mapped_vendors = field_map.select("vendor", F.lit(EXTRAS).alias("unmapped")).distinct()
     only_target = F.when(F.min("old_canonical") == F.max("old_canonical"), F.min("old_canonical"))
     inherited = renames.groupBy("vendor", F.col("new_field").alias("field")).agg(only_target.alias("inherited"))
-    targeted = fields.join(field_map.withColumnRenamed("raw_field", "field"), _FIELD, "left").join(inherited, _FIELD, "left")
+    targets = field_map.withColumnRenamed("raw_field", "field")
+    targeted = fields.join(targets, _FIELD, "left").join(inherited, _FIELD, "left")
     label = F.coalesce("canonical_field", "inherited", "unmapped").alias("label")
     return targeted.join(mapped_vendors, "vendor", "left").select(*fields.columns, label)
 

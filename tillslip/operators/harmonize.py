@@ -170,7 +170,7 @@ def extend_field_map(field_map: DataFrame, additions: Mapping[str, str]) -> Data
 
 
 def commonest_targets(field_map: DataFrame) -> DataFrame:
-    """A map for any vendor: each ``raw_field`` with the ``canonical_field`` that most give it, or the first of those."""
+    """A map for any vendor: each ``raw_field`` with its commonest ``canonical_field``, the first by name if tied."""
     counted = field_map.groupBy("raw_field", "canonical_field").count().groupBy("raw_field")
     return counted.agg(F.min(F.struct(-F.col("count"), "canonical_field"))["canonical_field"].alias("canonical_field"))
 

@@ -25,8 +25,10 @@ def _above_rivals(value: Column) -> Column:
 
 def _effects(offers: DataFrame, vendors: DataFrame) -> DataFrame:
     """Add each vendor's ``effect``, given its ``residual`` when all are zero. Steps are scaled by its ``products``."""
-    effect, residual, direction, response, products = map(F.col, ["effect", "residual", "direction", "response", "products"])
-    state = vendors.select("vendor", products, residual, F.lit(0.0).alias("effect"), (residual / products).alias("direction"))
+    effect, residual, products = F.col("effect"), F.col("residual"), F.col("products")
+    direction, response = F.col("direction"), F.col("response")
+    start = {"effect": F.lit(0.0), "direction": residual / products}
+    state = vendors.select("vendor", products, residual).withColumns(start)
     sums = {
         "offers": F.sum(products),
         "error": F.sum(residual * residual / products),
@@ -37,7 +39,8 @@ def _effects(offers: DataFrame, vendors: DataFrame) -> DataFrame:
     while True:
         moved = lookup(offers, state, ["vendor"], stored=True).withColumn("response", _above_rivals(direction))
         carried = (F.max(name).alias(name) for name in state.columns[1:])
-        state, found = materialize_measured(moved.groupBy("vendor").agg(*carried, F.sum(response).alias("response")), **sums)
+        answered = moved.groupBy("vendor").agg(*carried, F.sum(response).alias("response"))
+        state, found = materialize_measured(answered, **sums)
         if not found["rows"] or found["error"] <= _TOLERANCE * found["offers"]:
             return state
         step = found["error"] / found["curvature"]

@@ -30,7 +30,8 @@ def public_marts(lake: Lake) -> dict[str, DataFrame]:
 def release(lake: Lake, marts: Mapping[str, DataFrame], schema: str = DEFAULT_SCHEMA) -> list[str]:
     """Store each mart as plain Parquet and register it in ``schema``. Returns the tables' full names."""
     spark, moment = lake.spark, datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ")
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name}) LOCATION {folder}", name=schema, folder=lake.releases_path)
+    create_schema = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name}) LOCATION {folder}"
+    spark.sql(create_schema, name=schema, folder=lake.releases_path)
 
     def publish(name: str, rows: DataFrame) -> str:
         table, folder = f"{schema}.{name}", f"{lake.releases_path}/{schema}/{name}/{moment}"

@@ -148,7 +148,8 @@ class Table:
             folders = set(map(layout.folder, [*measured["partitions"], *also])) if depth else {""}
             replaced = folders if depth <= len(layout.names) else set()
             if audit:
-                audit(self.read().where(~layout.is_in(replaced)).union(self._scan(staged).select(*self.schema.names)))
+                staying = self.read().where(~layout.is_in(replaced))
+                audit(staying.union(self._scan(staged).select(*staying.columns)))
             if folders:
                 for folder in folders - set(map(layout.folder, measured["partitions"])):
                     self._files.make_folder(staged + folder)

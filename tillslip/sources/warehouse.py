@@ -83,7 +83,8 @@ class Warehouse:
 
     def latest(self, table: str, column: str) -> Column:
         """The greatest time in a column, converted just as Spark converted it when writing."""
-        found = self.spark.read.jdbc(self.url, f"(SELECT MAX({column}) AS latest FROM {table}) times", properties=self.properties)
+        query = f"(SELECT MAX({column}) AS latest FROM {table}) times"
+        found = self.spark.read.jdbc(self.url, query, properties=self.properties)
         return F.timestamp_micros(F.lit(found.select(F.unix_micros("latest")).first()[0]))
 
     def has_table(self, name: str) -> bool:
