@@ -46,6 +46,7 @@ class _Block(NamedTuple):
     item_ids: list[str | None]
     vocabulary: pa.Array
     words: np.ndarray
+    suffixes: np.ndarray
     item_of: np.ndarray
     window_at: np.ndarray
 
@@ -68,21 +69,22 @@ def _encode_block(items: pa.Table, window: int) -> _Block:
     item_of = np.arange(len(ends)).repeat(lengths + 1)
     words_left = ends[item_of] + item_of - np.arange(len(numbers))
     needed = np.minimum(lengths, window)[item_of]
-    return _Block(items["id"].to_pylist(), encoded.dictionary, numbers, item_of, needed * (words_left >= needed))
+    per_word = numbers, sort_suffixes(numbers), item_of, needed * (words_left >= needed)
+    return _Block(items["id"].to_pylist(), encoded.dictionary, *(values.astype(np.int32) for values in per_word))
 
 
 def _shard_matches(block: _Block, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, set[int]]]:
-    """The length, the places in the shard and the items of each shared passage that is a window or more."""
-    suffixes = sort_suffixes(words)
-    for length, queries, lows, highs in search(words, suffixes, block.words, block.window_at.max()):
+    """The length and places of each shared passage that is a window or more, and the items whose window it is."""
+    matches = search(words, sort_suffixes(words), block.words, block.suffixes, block.window_at.max())
+    for length, queries, suffixes, lows, highs in matches:
         window = block.window_at[queries]
-        counts = (window > 0) & (window <= length)
+        counts, is_window = (window > 0) & (window <= length), window == length
         # Items that share a passage share its range, which is therefore visited only once.
         items_of_range = defaultdict(set)
-        for low, high, item in zip(lows[counts].tolist(), highs[counts].tolist(), block.item_of[queries[counts]]):
-            items_of_range[low, high].add(item)
-        for (low, high), items in items_of_range.items():
-            yield length, suffixes[low:high], items
+        for low, item in zip(lows[is_window].tolist(), block.item_of[queries[is_window]].tolist()):
+            items_of_range[low].add(item)
+        for low, high in set(zip(lows[counts].tolist(), highs[counts].tolist())):
+            yield length, suffixes[low:high], items_of_range[low]
 
 
 def _match(block: _Block, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, dict[int, set[int]]]:

@@ -10,10 +10,11 @@ STOP = -1
 
 
 class Matches(NamedTuple):
-    """The ``queries`` whose first ``length`` words start the suffixes from ``low`` up to ``high``."""
+    """The ``queries`` whose first ``length`` words start the ``suffixes`` from ``low`` up to ``high``."""
 
     length: int
     queries: np.ndarray
+    suffixes: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
@@ -48,33 +49,30 @@ def sort_suffixes(words: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def _bisect(
-    words: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
-) -> np.ndarray:
-    """In each range of ``suffixes``, the first place whose word is not below the wanted one."""
-    low, high, searching = low.copy(), high.copy(), np.flatnonzero(low < high)
-    while len(searching):
-        middle = (low[searching] + high[searching]) >> 1
-        below = words[suffixes[middle]] < wanted[searching]
-        low[searching[below]], high[searching[~below]] = middle[below] + 1, middle[~below]
-        searching = searching[low[searching] < high[searching]]
-    return low
+def search(
+    words: np.ndarray, suffixes: np.ndarray, test: np.ndarray, queries: np.ndarray, complete_to: int
+) -> Iterator[Matches]:
+    """Binary-search the suffixes of ``test`` at ``queries``, one word further each time, until none matches.
 
-
-def search(words: np.ndarray, suffixes: np.ndarray, test: np.ndarray, complete_to: int) -> Iterator[Matches]:
-    """Binary-search every suffix of ``test``, one word further at each step, until none matches any longer.
+    Each query has a range of the suffix array. That range and the next word make one sorted key, and
+    ranges that no query holds any more are let go. Queries in suffix order are searched fastest.
 
     Every match of up to ``complete_to`` words is reported. Beyond that, a query is left out once all its
     matches are the tails of those of the query before it, which keeps a long shared passage linear.
     """
-    queries = np.flatnonzero(test != STOP)
-    low, high, length = np.zeros(len(queries), np.intp), np.full(len(queries), len(suffixes)), 0
+    low, high = np.zeros(len(queries), np.int64), np.full(len(queries), len(suffixes))
+    range_of, length = np.zeros(len(suffixes), np.int64), 0
     while len(queries):
-        wanted, occurrences = test[queries + length], high - low
-        low = _bisect(words[length:], suffixes, wanted, low, high)
-        high = _bisect(words[length:], suffixes, wanted + 1, low, high)
-        goes_on = (low < high) & (wanted != STOP)
+        keys, wanted = (range_of << 32) + words[suffixes + length], (low << 32) + test[queries + length]
+        occurrences, low, high = high - low, keys.searchsorted(wanted), keys.searchsorted(wanted, "right")
+        goes_on = (low < high) & (test[queries + length] != STOP)
         if length >= complete_to:
-            goes_on[1:] &= ~(goes_on[:-1] & (np.diff(queries) == 1) & ((high - low)[:-1] == occurrences[1:]))
+            by_place = np.argsort(queries)
+            before, own = by_place[:-1], by_place[1:]
+            is_tail = (queries[before] + 1 == queries[own]) & ((high - low)[before] == occurrences[own])
+            goes_on[own] &= ~(goes_on[before] & is_tail)
         queries, low, high, length = queries[goes_on], low[goes_on], high[goes_on], length + 1
-        yield Matches(length, queries, low, high)
+        yield Matches(length, queries, suffixes, low, high)
+        range_of = _run_starts(keys)
+        is_held = np.bincount(low, minlength=len(keys))[range_of] > 0
+        suffixes, range_of = suffixes[is_held], range_of[is_held]
