@@ -69,7 +69,7 @@ def near_duplicate_components(
     *,
     shingle_words: int = 4,
     max_distance: int = 4,
-    shard_size: int = 1 << 16,
+    shard_size: int = 1 << 18,
     text: str = "text",
     id_column: str = "doc_id",
 ) -> DataFrame:
