@@ -3,7 +3,7 @@
 A *token* is a run of ASCII letters and digits. Each rule is filed under one token that every matching
 URL must have: of those, the rarest among the URLs at hand. A URL's tokens fetch its candidate rules by
 an equi-join, and only these run their regular expressions. So a list of millions of rules costs each URL
-a few of them.
+a few of them. The exception is a rule without any whole token, such as ``*ad*``, which every URL must try.
 
 A rule table has ``rule`` (its name), ``verdict``, ``priority``, ``regex`` and ``tokens``. ``site_rules``
 and ``pattern_rules`` make such tables, which may be united. Expressions see a URL's host, path and query.
