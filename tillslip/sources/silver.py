@@ -33,7 +33,8 @@ class SourceTable(Table):
         """Start the table from existing Parquet files."""
         if self.version:
             raise ValueError(f"{self.path} already has contents")
-        measured = self._adopted(path).agg(*(metric.alias(name) for name, metric in self._metrics.items())).first()
+        noted = (metric.alias(name) for name, metric in self._metrics.items() if name != "partitions")
+        measured = self._adopted(path).agg(*noted).first()
         with self._files.temporary_folder(self._work, "staged") as staged:
             note = self._next_note({"adopted": path}, measured.asDict(), ())
             self._files.write_text(f"{staged}/{NOTE_FILE}", json.dumps(note))
@@ -67,7 +68,7 @@ class Silver(SourceTable):
         values = [utc.day("observed_at"), vendor_folder(F.col("vendor"))]
         layout = Partitioning("observed_date date, vendor_folder string", values, ["id"], many=True)
         super().__init__(spark, path, schemas.SILVER, layout)
-        self._metrics["loaded_at"] = F.max(F.unix_micros("ingested_at"))
+        self._metrics |= {"days": F.collect_set("observed_date"), "loaded_at": F.max(F.unix_micros("ingested_at"))}
 
     @property
     def last_loads(self) -> dict[date, int]:
@@ -76,5 +77,5 @@ class Silver(SourceTable):
 
     def _next_note(self, note: Note, measured: dict[str, Any], replaced: Collection[str]) -> Note:
         loads, loaded_at = note.get("last_loads", {}), measured["loaded_at"]
-        loads = loads | {str(day): max(loaded_at, loads.get(str(day), loaded_at)) for day, _ in measured["partitions"]}
+        loads = loads | {str(day): max(loaded_at, loads.get(str(day), loaded_at)) for day in measured["days"]}
         return super()._next_note(note, measured, replaced) | {"last_loads": loads}

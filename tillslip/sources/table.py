@@ -75,7 +75,7 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partitioning = partitioning
         self._stored_schema = ", ".join(filter(None, [schema, partitioning.columns]))
-        self._metrics = {"partitions": F.collect_set(F.struct(*partitioning.values))}
+        self._metrics = {"partitions": F.collect_set(F.struct(*partitioning.names))}
         self._work = "/_".join(self.path.rsplit("/", 1))
         self._files = Files(spark, path)
 
@@ -87,7 +87,7 @@ class Table:
     @property
     def touched_partitions(self) -> Column:
         """The aggregate that lists the partitions into which some rows fall."""
-        return self._metrics["partitions"]
+        return F.collect_set(F.struct(*self.partitioning.values))
 
     def has_batch(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self._note().get(f"batch of {batch.writer}", -1)
