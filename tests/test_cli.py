@@ -6,6 +6,7 @@ import pytest
 from tests.samples import DAY, at, observation, tuples, write_tables
 from tillslip.cli import main
 from tillslip.queries.__main__ import main as run_query
+from tillslip.sources.warehouse import Warehouse
 
 FEED = [(number, "corner", DAY, at("2025-04-02"), f'{{"item": "Rice", "price": {number}}}') for number in (8, 9)]
 
@@ -90,6 +91,17 @@ def test_a_vendor_accepted_later_gets_its_whole_trend_and_loses_it_when_delisted
     assert tuples(lake.price_trend.read(), "vendor") == [("corner",), ("stranger",)]
 
 
+def test_marts_reach_the_catalogue_and_silver_the_warehouse(spark, inputs, run, capsys):
+    url = Warehouse.configured(spark).url
+    run("adopt", "product_price", f"{inputs}/product_price.parquet")
+    run("run")
+    run("release", "--schema", "dashboards")
+    assert tuples(spark.table("dashboards.gold_price_trend"), "trend_key") == [("stranger|2025-03-01",)]
+    run("sync", "--url", url)
+    run("warehouse", "--url", url)
+    assert "1 rows changed\nproduct_price: 0 changes sent" in capsys.readouterr().out
+
+
 def test_a_ready_made_query_runs_by_name(spark, inputs, tmp_path):
     run_query(["price_trend", inputs, "--output", str(tmp_path / "trend")])
     assert tuples(spark.read.parquet(str(tmp_path / "trend")), "trend_key") == [("stranger|2025-03-01",)]

@@ -205,6 +205,14 @@ def test_merging_twenty_offers_into_ten_thousand_writes_twenty_rows(spark, lake)
     assert tuples(lake.price_history.read().groupBy("days_seen").count()) == [(1, 9980), (2, 20)]
 
 
+def test_compacted_current_prices_keep_their_counts_and_still_ignore_a_repeated_load(spark, lake):
+    loads = [staged(spark, observation(day, price=day, observed=f"2025-03-0{day}")) for day in (2, 3, 1)]
+    for load_no in (0, 1, 1, 2, 2):
+        incremental.merge_current_prices(lake, loads[load_no], load_no)
+        assert lake.current_price.compact() == 1
+    assert tuples(lake.current_price.read(), PRICE, "first_observed_at", "observations") == [(3, at("2025-03-01"), 3)]
+
+
 def test_rebuilt_marts_can_be_read_by_path_without_this_library(spark, lake):
     for price in (10, 12):
         gold.run_models(lake, silver(spark, observation(1, price=price)), lake.drift_log.read(), full_refresh=True)
