@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.llm.corpora import numbered, prose
+from tests.llm.corpora import numbered, prose, write_corpus
 from tests.samples import tuples
 from tillslip.llm import decontamination, queries, queries_sql
 from tillslip.llm.suffix_array import STOP, sort_suffixes
@@ -34,6 +34,13 @@ def test_the_report_equals_a_join_of_all_windows(corpus):
     assert_matches_sql(queries.benchmark_overlap(*corpus), queries_sql.BENCHMARK_OVERLAP, corpus[1])
 
 
+def test_every_character_joins_or_parts_words_as_in_sql(spark, tmp_path):
+    texts = [f"x one{chr(code)}two {chr(code)}" for code in [*range(0x180), 0x2028, 0x212A, 0x1F35E]]
+    documents = [(number, text, None, None, None) for number, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, documents=documents, benchmark=enumerate(["ONE, two", "k", "É", "oneZtwo", "7"]))
+    assert_matches_sql(queries.benchmark_overlap(spark, folder), queries_sql.BENCHMARK_OVERLAP, folder)
+
+
 @pytest.mark.parametrize("alphabet", [[STOP], [0], [0, 1], [STOP, 0, 0, 0, 1, 7]])
 def test_suffixes_come_out_in_order(alphabet):
     words = [*random.Random(1).choices(alphabet, k=400), STOP]

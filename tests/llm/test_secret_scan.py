@@ -93,6 +93,27 @@ def test_a_match_never_spans_two_texts():
     assert SecretScanner([]).scan([b"a"]) == SecretScanner(BASE_RULES).scan([b""]) == [[]]
 
 
+def random_pattern(chance: random.Random, depth: int = 2) -> str:
+    if not depth:
+        return chance.choice(["a", "b", "c", "[ab]", "[^a]", "."])
+    parts = [random_pattern(chance, depth - 1) for _ in range(chance.randint(1, 2))]
+    return f"({chance.choice(['', '|']).join(parts)}){chance.choice(['', '', '?', '*', '+', '{2}', '{0,2}', '{2,}'])}"
+
+
+def test_random_patterns_give_the_leftmost_longest_matches():
+    chance = random.Random(3)
+    for _ in range(300):
+        pattern = random_pattern(chance) + chance.choice("abc") + random_pattern(chance)
+        texts, expected = ["".join(chance.choices("abc", k=9)) for _ in range(8)], []
+        for text in texts:
+            spans = []
+            for start, end in ((start, end) for start in range(9) for end in range(9, start, -1)):
+                if start >= (spans[-1][2] if spans else 0) and re.fullmatch(pattern, text[start:end]):
+                    spans.append(("any", start, end))
+            expected.append(spans)
+        assert SecretScanner([SecretRule("any", pattern)]).scan([text.encode() for text in texts]) == expected, pattern
+
+
 @pytest.mark.parametrize("pattern, states", [(b"(a|b)*abb", 5), (b"a{2,3}|aa|aaa", 5), (b"(x+y?)+|x", 4)])
 def test_automata_are_minimal(pattern, states):
     assert len(automaton.compile_automaton([re.compile(pattern)], anywhere=False).transitions) == states
