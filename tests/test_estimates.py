@@ -144,3 +144,10 @@ def test_price_levels_are_solved_for_thousands_of_vendors(spark, tmp_path):
     found = tuples(prices.vendor_price_levels(spark, folder))
     assert {row[2] for row in found} == {"shop 0000"}
     assert [row[3] for row in found] == pytest.approx(list(levels / np.exp(np.log(levels).mean())), rel=1e-9)
+
+
+def test_price_levels_converge_along_a_chain_of_vendors(spark, tmp_path):
+    offers = [(f"shop {link + side:02}", f"item {link}", 10 + side) for link in range(29) for side in (0, 1)]
+    folder = write_tables(tmp_path, product_price=[observation(number, *offer) for number, offer in enumerate(offers)])
+    levels = [row[3] for row in tuples(prices.vendor_price_levels(spark, folder))]
+    assert levels == pytest.approx([1.1 ** (place - 14.5) for place in range(30)], rel=1e-9)
