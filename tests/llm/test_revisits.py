@@ -32,10 +32,14 @@ def revisit(name, minute, *headers, profile="server-not-modified", **fields):
     return record("revisit", name, minute, block, Profile=f"{PROFILES}/{profile}", **fields)
 
 
-def read(spark, folder, *files):
+def archives(spark, folder, *files):
     for number, data in enumerate(files):
         (folder / f"{number}.warc").write_bytes(data)
-    return warc.read_records(list_files(spark, str(folder)))
+    return list_files(spark, str(folder))
+
+
+def read(spark, folder, *files):
+    return warc.read_records(archives(spark, folder, *files))
 
 
 def test_records_survive_the_round_trip_plain_and_gzipped(chopped, tmp_path):
@@ -44,9 +48,8 @@ def test_records_survive_the_round_trip_plain_and_gzipped(chopped, tmp_path):
     found = read(chopped, tmp_path, b"".join(records), b"".join(map(gzip.compress, records)))
     headers = [{"name": "x-long", "value": "one two"}]
     expected = [(number, at(f"2025-01-01T00:0{number}"), 200, headers, body) for number, body in enumerate(bodies)]
-    assert [
-        row[1:] for row in tuples(found, "path", "record_no", "warc_date", "status", "headers", "payload")
-    ] == expected * 2
+    rows = tuples(found, "path", "record_no", "warc_date", "status", "headers", "payload")
+    assert [row[1:] for row in rows] == expected * 2
 
 
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
@@ -56,6 +59,51 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert kinds == ["damaged", "response", "damaged", "response", "damaged", "response", "damaged"]
 
 
+def test_the_records_after_a_broken_gzip_member_are_read(spark, tmp_path):
+    first, broken, last = (gzip.compress(response(name, 0)) for name in ("first", "broken", "last"))
+    records = read(spark, tmp_path, first + b"\0\0" + broken[:40] + b"\xff" * 9 + broken[49:] + last)
+    expected = [(0, "response", "first"), (1, "damaged", None), (2, "response", "last")]
+    assert tuples(records, "record_no", "warc_type", "record_id") == expected
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_large_file_is_read_in_parts_of_the_size_asked(chopped, tmp_path, pack):
+    chance = random.Random(3)
+    bodies = [chance.randbytes(chance.randrange(600)) for _ in range(400)]
+    data = b"".join(pack(response(number, 0, body=body)) for number, body in enumerate(bodies))
+    files = archives(chopped, tmp_path, data)
+    starts = [start for start, in tuples(warc.record_splits(files, 10_000), "start")]
+    assert len(starts) >= len(data) // 10_000
+    assert all(0 <= start - 10_000 * number < 1000 for number, start in enumerate(starts))
+    assert tuples(warc.read_records(files, 10_000), "record_no", "payload") == list(enumerate(bodies))
+
+
+@pytest.mark.parametrize("split_bytes", [97, 1000, 7001])
+def test_payloads_that_look_like_records_mislead_no_split(chopped, tmp_path, split_bytes):
+    chance, inner = random.Random(split_bytes), response("inner", 0)
+    bodies = [b"", b"\r\n" + inner * 9, gzip.compress(inner) * 9, inner.replace(b"Length: ", b"Length: 9")]
+    records = [response(number, 0, body=chance.choice(bodies)) for number in range(40)]
+    records.insert(25, b"junk\n" * 50)
+    plain, members = b"".join(records), [gzip.compress(data, compresslevel=0) for data in records]
+    in_blocks = b"".join(gzip.compress(plain[at : at + 333]) for at in range(0, len(plain), 333))
+    broken = b"".join([*members[:9], members[9][:60], *members[10:]])
+    files = archives(chopped, tmp_path, plain, b"".join(members), gzip.compress(plain), in_blocks, broken)
+
+    found = warc.read_records(files, split_bytes)
+    names = [*map(str, range(25)), None, *map(str, range(25, 40))]
+    intact = found.where(~F.col("path").endswith("4.warc"))
+    assert [row[1:] for row in tuples(intact, "path", "record_no", "record_id")] == list(enumerate(names)) * 4
+    assert tuples(found) == tuples(warc.read_records(files))
+
+
+def test_odd_file_lists(spark, tmp_path):
+    path = archives(spark, tmp_path, response("first", 0) + response("second", 1)).first().path
+    for lengths in ([None], [0], [150, 150], [5000]):
+        files = frame(spark, [(None, 5), *((path, length) for length in lengths)], "path string, length bigint")
+        records = warc.read_records(files.withColumns({"start": F.lit("x"), "end": F.lit("x")}), 100)
+        assert tuples(records, "record_no", "record_id") == [(0, "first"), (1, "second")]
+
+
 def test_spellings_of_one_url(spark):
     cases = {
         "<HTTP://Shop.Example:80>": "http://shop.example/",
@@ -108,9 +156,8 @@ def test_only_permitted_headers_are_updated(spark, tmp_path):
     ]
     records = read(spark, tmp_path, response("first", 0, *stored) + revisit("again", 1, *sent) * 2)
     merged = ["content-length 5", "server old", "x-hop old", "set-cookie c", "set-cookie d", 'etag "1"']
-    assert [
-        [" ".join(field) for field in row.headers] for row in revisits.resolve_revisits(records).collect()
-    ] == [merged] * 2
+    resolved = revisits.resolve_revisits(records).collect()
+    assert [[" ".join(field) for field in row.headers] for row in resolved] == [merged] * 2
 
 
 def test_a_hot_url_resolves_as_by_searching_its_history(chopped, tmp_path):

@@ -1,11 +1,12 @@
-"""Read web archives (WARC, ISO 28500), plain or gzipped. Each file is streamed by one task, record by record."""
+"""Read web archives that have no index, a large one by many tasks.
+
+Files are cut into ranges of bytes. Each range guesses where its first record begins, and walks from there
+to the first record beyond its end. A payload can look like a record, so a guess holds only if the walk
+before it ends there. One pass over a small row per range checks that, and walks a misled range again.
+The records are then read from confirmed offsets, and are the same however the file was cut.
+"""
 
-import gzip
-import io
-import re
-import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,91 +14,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillslip.llm.batches import BATCH_BYTES
-from tillslip.llm.storage import open_file, spread
-
-DAMAGED = "damaged"
-
-# The columns that hold a record's own header fields.
-_FIELDS = {
-    "record_id": "warc-record-id",
-    "warc_type": "warc-type",
-    "target_uri": "warc-target-uri",
-    "warc_date": "warc-date",
-    "profile": "warc-profile",
-    "refers_to": "warc-refers-to",
-    "payload_digest": "warc-payload-digest",
-    "truncated": "warc-truncated",
-}
+from tillslip.llm.storage import spread
+from tillslip.llm.warc_format import FIELDS, guess_start, records_from
+from tillslip.sources.scratch import materialize
+
+SPLIT_BYTES = 128 << 20
+
+_FILE_END = 2**63 - 1
+_RANGE = {"path": pa.string(), "start": pa.int64(), "end": pa.int64()}
+_WALK = pa.schema({**_RANGE, "next_start": pa.int64(), "records": pa.int64()})
+_SPLIT = pa.schema({**_RANGE, "first_record_no": pa.int64()})
 _RECORD = pa.schema(
     {
         "path": pa.string(),
         "record_no": pa.int64(),
-        **dict.fromkeys(_FIELDS, pa.string()),
+        **dict.fromkeys(FIELDS, pa.string()),
         "status": pa.int32(),
         "headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
         "payload": pa.binary(),
     }
 )
-_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
-_STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b[^\n]*\n?")
-
-
-def _read_fields(stream: BinaryIO) -> list[tuple[str, str]]:
-    """The fields up to a blank line, with lower-case names and folded lines joined."""
-    fields = []
-    while (line := stream.readline().decode(errors="replace")).strip():
-        if line[0] in " \t" and fields:
-            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {line.strip()}")
-        elif ":" in line:
-            name, _, value = line.partition(":")
-            fields.append((name.strip().lower(), value.strip()))
-    return fields
-
-
-def _read_block(stream: BinaryIO, length: int) -> bytes:
-    """Read in portions, as a damaged length may be far beyond what the file holds."""
-    portions = []
-    while length and (portion := stream.read(min(length, BATCH_BYTES))):
-        portions.append(portion)
-        length -= len(portion)
-    return b"".join(portions)
-
-
-def _read_record(stream: BinaryIO) -> dict:
-    fields = dict(_read_fields(stream))
-    record, length = {column: fields.get(name) for column, name in _FIELDS.items()}, fields.get("content-length", "")
-    if not length.isdecimal() or len(block := _read_block(stream, int(length))) < int(length):
-        return record | {"warc_type": DAMAGED}
-    if not (status := _STATUS_LINE.match(block)):
-        return record | {"payload": block}
-    message = io.BytesIO(block)
-    message.seek(status.end())
-    return record | {"status": int(status[1]), "headers": _read_fields(message), "payload": message.read()}
-
-
-def _file_records(path: str) -> Iterator[dict]:
-    with io.BufferedReader(open_file(path), BATCH_BYTES) as file:
-        stream = gzip.GzipFile(fileobj=file) if file.peek(2)[:2] == b"\x1f\x8b" else file
-        in_damage = False
-        try:
-            while line := stream.readline(BATCH_BYTES):
-                if _VERSION_LINE.fullmatch(line):
-                    record = _read_record(stream)
-                elif line.strip() and not in_damage:
-                    record = {"warc_type": DAMAGED}
-                else:
-                    continue
-                in_damage = record["warc_type"] == DAMAGED
-                yield record
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield {"warc_type": DAMAGED}
+
+
+def _walk(path: str, start: int | None, end: int) -> dict:
+    """Count the records from ``start`` up to the first beyond ``end``. A file's last range needs no count."""
+    walk = {"path": path, "start": start, "end": end, "next_start": _FILE_END, "records": 0}
+    if start is not None and end != _FILE_END:
+        for offset, _ in records_from(path, start):
+            if offset is not None and offset >= end:
+                return walk | {"next_start": offset}
+            walk["records"] += 1
+    return walk
+
+
+def _walk_from_guesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
+        yield pa.RecordBatch.from_pylist([_walk(path, guess_start(path, start, end) if start else 0, end)], _WALK)
+
+
+def _confirm(walks: pa.Table) -> pa.Table:
+    """Chain one file's walks from its first byte. A range in which no record begins gives no split."""
+    splits, start, records = [], 0, 0
+    for guessed in walks.sort_by("end").to_pylist():
+        path, end = guessed["path"], guessed["end"]
+        if start < end:
+            splits.append({"path": path, "start": start, "end": end, "first_record_no": records})
+            walk = guessed if guessed["start"] == start else _walk(path, start, end)
+            start, records = walk["next_start"], records + walk["records"]
+    return pa.Table.from_pylist(splits, _SPLIT)
+
+
+def record_splits(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The parts of each file that can be read on their own: the records that begin from ``start`` up to ``end``."""
+    if split_bytes < 1:
+        raise ValueError("a split needs at least one byte")
+    last_byte = F.greatest(F.max("length").cast("long") - 1, F.lit(0)).alias("last_byte")
+    sized = files.where(F.col("path").isNotNull()).groupBy("path").agg(last_byte)
+    started = sized.withColumn("start", F.explode(F.sequence(F.lit(0), "last_byte", F.lit(split_bytes))))
+    following = F.col("start") + split_bytes
+    end = F.when(following <= F.col("last_byte"), following).otherwise(_FILE_END)
+    ranges = spread(started.select("path", "start", end.alias("end")), "path", "start")
+    walks = ranges.mapInArrow(_walk_from_guesses, from_arrow_schema(_WALK))
+    return materialize(spread(walks, "path").groupBy("path").applyInArrow(_confirm, from_arrow_schema(_SPLIT)))
+
+
+def _split_records(path: str, start: int, end: int, first_record_no: int) -> Iterator[dict]:
+    for number, (offset, record) in enumerate(records_from(path, start), first_record_no):
+        if offset is not None and offset >= end:
+            return
+        yield record | {"path": path, "record_no": number}
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        for number, record in enumerate(_file_records(path)):
-            records.append(record | {"path": path, "record_no": number})
+    for split in (row for batch in batches for row in batch.to_pylist()):
+        for record in _split_records(**split):
+            records.append(record)
             size += 1024 + len(record.get("payload", b""))
             if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(records, _RECORD)
@@ -106,14 +98,17 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """One row per record of the files in ``path``, with the ``status``, ``headers`` and ``payload`` of HTTP ones.
+def read_records(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """One row per record of the files, with the ``status``, ``headers`` and ``payload`` of HTTP ones.
+
+    ``files`` has ``path`` and ``length``, as from ``storage.list_files``. A task reads about ``split_bytes``
+    of a file that is plain or gzipped record by record. One gzip member, however large, is never split.
 
     The payload is as archived, with any transfer or content coding left on. Fields that are absent or
-    unreadable are null. A cut-off record or a stretch of junk gives one row of type ``damaged``, and reading
-    resumes at the next record; broken compression ends the file with such a row. Null paths are ignored,
-    and a file listed twice is read once.
+    unreadable are null. A cut-off record, a stretch of junk or a broken gzip member gives one row of type
+    ``damaged``, and reading resumes at the next record. Null paths are ignored, a file of null length is not
+    split, a file listed twice is read once, an empty list gives no rows, and other columns are ignored.
     """
-    paths = spread(files.select("path").dropna(), "path").distinct()
-    records = paths.mapInArrow(_parse, from_arrow_schema(_RECORD))
+    splits = spread(record_splits(files, split_bytes), "path", "start")
+    records = splits.mapInArrow(_parse, from_arrow_schema(_RECORD))
     return records.withColumn("warc_date", F.try_to_timestamp("warc_date"))
