@@ -5,9 +5,10 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import numbered, prose, write_corpus
-from tests.samples import tuples
+from tests.samples import frame, tuples
 from tillslip.llm import decontamination, queries, queries_sql
 from tillslip.llm.suffix_array import STOP, sort_suffixes
+from tillslip.sources.scratch import materialize
 
 
 def plain_overlap(text: str, items: list[str], window: int) -> tuple:
@@ -25,9 +26,8 @@ def plain_overlap(text: str, items: list[str], window: int) -> tuple:
         sorted(place + shift for place in hit if place + step not in hit) for shift, step in [(0, -1), (1, 1)]
     )
     longest = dict(zip(["length", "start"], max(matches))) if matches else None
-    return len(words), len(hit), [
-        {"start": start, "end": end} for start, end in zip(starts, ends)
-    ], sorted(found), longest
+    spans = [{"start": start, "end": end} for start, end in zip(starts, ends)]
+    return len(words), len(hit), spans, sorted(found), longest
 
 
 def test_the_report_equals_a_join_of_all_windows(corpus):
@@ -69,6 +69,26 @@ def test_matches_in_repetitive_text_equal_brute_force(chopped, monkeypatch, wind
     assert tuples(kept) == tuples(found.where("n_hit = 0"), "doc_id", "text")
 
 
+@pytest.mark.parametrize("session", ["spark", "chopped"])
+def test_further_blocks_store_their_matches_and_no_texts(request, session, monkeypatch, capsys):
+    spark, chance, stored = request.getfixturevalue(session), random.Random(3), []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    items = [prose(chance, 15, "south") for _ in range(8)]
+    leaks = [(None, " ".join(items))] * 30 + [(0, item) for item in items]
+    clean = [(None, None), *((number, prose(chance, 40)) for number in range(100))]
+    documents, benchmark = frame(spark, leaks + clean, "key bigint, overlap string"), numbered(spark, items, "item_id")
+    found = decontamination.with_benchmark_overlap(documents, benchmark, block_bytes=300, text="overlap")
+    found.explain()
+    assert capsys.readouterr().out.count("over_batch(") == 1
+    assert tuples(found) == tuples(decontamination.with_benchmark_overlap(documents, benchmark, text="overlap"))
+    assert len(stored) > 2 and all(rows.count() <= 9 and "string" not in dict(rows.dtypes).values() for rows in stored)
+
+
 def test_a_match_needs_ten_words_within_one_document(spark):
     words = [f"w{number}" for number in range(12)]
     texts = [" ".join(words[:6]), " ".join(words[6:]), " ".join(words[:9]), "Well: " + ",\n".join(words[2:]).upper()]

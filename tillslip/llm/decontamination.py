@@ -2,14 +2,15 @@
 
 Each task cuts its documents into shards of up to a million words, sorts a shard's suffixes and
 binary-searches every suffix of the benchmark in them. That gives the longest verbatim matches and where
-they lie. The corpus is not shuffled, so neither copies nor common passages can pile up in one task.
+they lie. The search shuffles nothing, so neither copies nor common passages can pile up in one task.
 
-The benchmark goes to the tasks in blocks of measured size. Each further block costs one more pass.
+The benchmark goes to the tasks in blocks of measured size. Each further block costs one more scan, of
+which only the matches are stored. One join brings those of all blocks back to their documents.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
@@ -20,7 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillslip.functions.evaluation import with_evaluated
 from tillslip.llm.batches import map_texts
+from tillslip.llm.columns import or_empty, with_looked_up
 from tillslip.llm.suffix_array import STOP, search, sort_suffixes
 from tillslip.sources.scratch import materialize
 
@@ -118,8 +121,8 @@ def _overlaps(block: _Block, texts: list[bytes]) -> list[tuple]:
     return overlaps
 
 
-def _overlap_per_block(benchmark: DataFrame, text: str, window: int, block_bytes: int) -> Iterator[Column]:
-    """A text's overlap with each block of the benchmark. There is at least one, and they are fetched singly."""
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Block]:
+    """The blocks of the benchmark. There is at least one, and they are fetched singly."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     items = benchmark.where(F.col("text").isNotNull())
@@ -127,8 +130,24 @@ def _overlap_per_block(benchmark: DataFrame, text: str, window: int, block_bytes
     blocks = ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 1) / block_bytes)
     for number in range(blocks):
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == number).toArrow()
-        block = _encode_block(own if len(own) else pa.table({"id": [None], "text": [b""]}), window)
-        yield map_texts(benchmark.sparkSession, text, partial(_overlaps, block), _OVERLAP)
+        yield _encode_block(own if len(own) else pa.table({"id": [None], "text": [b""]}), window)
+
+
+def _overlap(documents: DataFrame, text: str, block: _Block) -> Column:
+    return map_texts(documents.sparkSession, text, partial(_overlaps, block), _OVERLAP)
+
+
+def _text_key(text: str) -> Column:
+    """Matches depend on the text alone, so its digest names them even where ids are null or repeat."""
+    return F.unhex(F.sha2(or_empty(text), 256))
+
+
+def _stored_matches(documents: DataFrame, text: str, block: _Block) -> DataFrame:
+    """The overlap of each distinct text that has one with this block."""
+    texts = documents.select(F.col(text).alias("text"))
+    searched = with_evaluated(texts, "overlap", _overlap(texts, "text", block))
+    matched = searched.where(F.col("overlap.longest_match").isNotNull())
+    return materialize(matched.select(_text_key("text").alias("key"), "overlap.*").dropDuplicates(["key"]))
 
 
 def _extend_spans(merged: Column, span: Column) -> Column:
@@ -148,6 +167,25 @@ def _combined(one: Column, other: Column) -> Column:
     )
 
 
+def _with_overlap(documents: DataFrame, text: str, blocks: Iterator[_Block], name: str) -> DataFrame:
+    """Add the overlap with all blocks as ``name``. The last one is searched as the rows pass."""
+    block, stored = next(blocks), []
+    for following in blocks:
+        stored.append(_stored_matches(documents, text, block))
+        block = following
+    last = _overlap(documents, text, block)
+    if not stored:
+        return documents.withColumn(name, last)
+    gathered = (F.flatten(F.collect_list(part)).alias(part) for part in ("spans", "item_ids"))
+    longest = F.max("longest_match").alias("longest_match")
+    earlier = materialize(reduce(DataFrame.union, stored).groupBy("key").agg(*gathered, longest))
+
+    def results(own: Column) -> dict[str, Column]:
+        return {name: F.when(own.isNull(), last).otherwise(_combined(last, own))}
+
+    return with_looked_up(documents, _text_key(text), earlier, results)
+
+
 def with_benchmark_overlap(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -165,11 +203,10 @@ def with_benchmark_overlap(
     Null and empty texts have no words, and long ones are read whole. An item without an id hits words
     but is not listed, and a repeated id is listed once. An empty benchmark hits nothing. Every row is
     answered, repeated ones alike, an empty table stays empty, and namesakes of the results are replaced.
+    A benchmark of over ``block_bytes`` has the documents read several times, so pass them stored.
     """
-    name, overlaps = f"overlap_{uuid4().hex}", _overlap_per_block(benchmark, text, window, block_bytes)
-    found, overlap = documents.withColumn(name, next(overlaps)), F.col(name)
-    for further in overlaps:
-        found = materialize(found).withColumn(name, _combined(overlap, further))
+    name = f"overlap_{uuid4().hex}"
+    found, overlap = _with_overlap(documents, text, _blocks(benchmark, window, block_bytes), name), F.col(name)
     hits = F.aggregate(overlap["spans"], F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     results = {
         "n_words": overlap["n_words"],
@@ -190,6 +227,6 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, in which ``with_benchmark_overlap`` finds no match."""
-    for number, overlap in enumerate(_overlap_per_block(benchmark, text, window, block_bytes)):
-        documents = (materialize(documents) if number else documents).where(overlap["longest_match"].isNull())
-    return documents
+    name = f"overlap_{uuid4().hex}"
+    found = _with_overlap(documents, text, _blocks(benchmark, window, block_bytes), name)
+    return found.where(F.col(name)["longest_match"].isNull()).drop(name)
