@@ -3,18 +3,21 @@
 A *token* is a run of ASCII letters and digits. Each rule is filed under one token that every matching
 URL must have: of those, the rarest among the URLs at hand. A URL's tokens fetch its candidate rules by
 an equi-join, and only these run their regular expressions. So a list of millions of rules costs each URL
-a few of them. The exception is a rule without any whole token, such as ``*ad*``, which every URL must try.
+a few of them. A rule without any whole token, such as ``*banner*``, is filed in the same way under a
+*fragment* of up to four of its literal characters. Only a rule of nothing but wildcards is tried on every URL.
 
 A rule table has ``rule`` (its name), ``verdict``, ``priority``, ``regex`` and ``tokens``. ``site_rules``
 and ``pattern_rules`` make such tables, which may be united. Expressions see a URL's host, path and query.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.llm.columns import ascii_lower, or_empty, with_looked_up
 from tillslip.operators.skew import lookup
-from tillslip.sources.scratch import materialize
+from tillslip.sources.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -23,16 +26,30 @@ _ANY_SUBDOMAIN = r"\A(?:[^/?]*\.)?"
 _SEPARATOR = r"(?:[^A-Za-z0-9]|\A|\z)"
 # A run next to a wildcard may be only a part of the URL's token.
 _WHOLE_TOKEN = r"(?<![a-z0-9*])[a-z0-9]++(?!\*)"
-# Every URL has this token. It files the rules that have no whole token of their own.
+# Every URL has this token. It files the rules that have no literal character.
 _EVERY_URL = ""
+# This mark sets a fragment apart from the token of the same letters.
+_FRAGMENT = "*"
+_FRAGMENT_LENGTHS = (4, 3, 2, 1)
 
 
 def _escaped(literal: Column) -> Column:
     return F.regexp_replace(literal, r"[\\.\[\]{}()*+?^$|]", r"\\$0")
 
 
-def _tokens(text: Column, pattern: str) -> Column:
-    return F.array_distinct(F.array_append(F.regexp_extract_all(ascii_lower(text), F.lit(pattern), 0), _EVERY_URL))
+def _tokens(text: Column, pattern: str, group: int = 0) -> Column:
+    return F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(pattern), group))
+
+
+def _fragments(text: Column, length: int) -> Column:
+    overlapping = _tokens(text, rf"(?s)(?=([^*^]{{{length}}})).", 1)
+    return F.transform(overlapping, lambda characters: F.concat(F.lit(_FRAGMENT), characters))
+
+
+def _rule_tokens(outline: Column) -> Column:
+    """What every matching URL has: the rule's whole tokens, or else its longest fragments."""
+    choices = [_tokens(outline, _WHOLE_TOKEN), *(_fragments(outline, length) for length in _FRAGMENT_LENGTHS)]
+    return F.coalesce(*(F.when(F.size(tokens) > 0, tokens) for tokens in choices), F.lit([_EVERY_URL]))
 
 
 def _rule_table(rules: DataFrame, name: Column, priority: int, regex: Column, outline: Column) -> DataFrame:
@@ -41,7 +58,7 @@ def _rule_table(rules: DataFrame, name: Column, priority: int, regex: Column, ou
         "verdict",
         F.lit(priority).alias("priority"),
         regex.alias("regex"),
-        _tokens(outline, _WHOLE_TOKEN).alias("tokens"),
+        _rule_tokens(outline).alias("tokens"),
     )
     return compiled.where((F.col("rule") != "") & F.col("verdict").isNotNull())
 
@@ -54,7 +71,7 @@ def site_rules(sites: DataFrame, priority: int = 1) -> DataFrame:
     """
     host, path = ascii_lower(F.nullif("host", F.lit(""))), or_empty("path")
     regex = F.concat(F.lit(_ANY_SUBDOMAIN), _escaped(host), F.lit(r"(?![^/?])"), _escaped(path))
-    return _rule_table(sites, F.concat(host, path), priority, regex, F.concat(host, F.lit("/"), path, F.lit("*")))
+    return _rule_table(sites, F.concat(host, path), priority, regex, F.concat(host, F.lit("^"), path, F.lit("*")))
 
 
 def pattern_rules(patterns: DataFrame, priority: int = 0) -> DataFrame:
@@ -77,20 +94,40 @@ def pattern_rules(patterns: DataFrame, priority: int = 0) -> DataFrame:
     return _rule_table(patterns, pattern, priority, regex, outline)
 
 
-def _address_tokens(addresses: DataFrame) -> DataFrame:
-    return addresses.withColumn("token", F.explode(_tokens(F.col("address"), "[a-z0-9]+")))
+def _address_tokens(addresses: DataFrame, fragment_lengths: Sequence[int]) -> DataFrame:
+    """Put one row per ``token`` in place of each address, which would otherwise be copied as often."""
+    address = F.col("address")
+    fragments = (_fragments(address, length) for length in fragment_lengths)
+    tokens = F.concat(_tokens(address, "[a-z0-9]+"), *fragments, F.lit([_EVERY_URL]))
+    return addresses.withColumn("token", F.explode(tokens)).drop("address")
+
+
+def _stored_entries(entries: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The entries, and the lengths of the fragments among their tokens. URLs are cut into no others."""
+    length = F.when(F.col("token").startswith(_FRAGMENT), F.length("token") - len(_FRAGMENT))
+    stored, measured = materialize_measured(entries, lengths=F.collect_set(length))
+    return stored, measured["lengths"]
 
 
 def rule_index(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each rule with the ``token`` of its own that the fewest of the stored ``addresses`` have."""
-    entries = materialize(rules.select("rule", "verdict", "priority", "regex", F.explode("tokens").alias("token")))
-    frequencies = _address_tokens(addresses).groupBy("token").count()
+    offered = rules.select("rule", "verdict", "priority", "regex", F.explode("tokens").alias("token"))
+    entries, fragment_lengths = _stored_entries(offered)
+    frequencies = _address_tokens(addresses, fragment_lengths).groupBy("token").count()
     needed = frequencies.join(entries.select("token").distinct(), "token", "left_semi")
     counted = lookup(entries, materialize(needed), ["token"], "left", stored=True)
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return counted.groupBy("rule", "verdict", "priority", "regex").agg(F.min_by("token", rarity).alias("token"))
 
 
+def candidate_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each distinct ``address`` with the rules that its tokens fetch. No other rule can fit it."""
+    numbered = materialize(addresses.select("address").distinct().withColumn("number", F.monotonically_increasing_id()))
+    index, fragment_lengths = _stored_entries(rule_index(rules, numbered))
+    fetched = lookup(_address_tokens(numbered, fragment_lengths), index, ["token"], stored=True)
+    return fetched.join(numbered.hint("merge"), "number").drop("number")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: str = "url") -> DataFrame:
     """Add each URL's ``host`` and ``path``, the deciding ``rule`` with its ``priority``, and the ``verdict``.
 
@@ -102,8 +139,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: st
     """
     host, path, query = (F.regexp_extract(or_empty(url), _URL_PARTS, part) for part in (1, 2, 3))
     address = F.concat(ascii_lower(host), path, query)
-    addresses = materialize(pages.select(address.alias("address")).distinct())
-    candidates = lookup(_address_tokens(addresses), materialize(rule_index(rules, addresses)), ["token"], stored=True)
+    candidates = candidate_rules(rules, pages.select(address.alias("address")))
     precedence = F.struct("priority", F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     fitting = candidates.where(F.regexp_like("address", "regex")).groupBy(F.col("address").alias("key"))
     decided = fitting.agg(F.max(precedence).alias("best")).select("key", "best.rule", "best.priority", "best.verdict")
