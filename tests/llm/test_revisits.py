@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.samples import at, frame, tuples
 from tillslip.llm import revisits, warc
 from tillslip.llm.storage import list_files
+from tillslip.sources.scratch import materialize
 
 URL = "http://shop.example/"
 PROFILES = "http://netpreserve.org/warc/1.0/revisit"
@@ -178,5 +179,13 @@ def test_a_hot_url_resolves_as_by_searching_its_history(chopped, tmp_path):
     assert tuples(revisits.resolve_revisits(read(chopped, tmp_path, archive)), "record_id", "payload") == expected
 
 
+def test_payloads_are_never_broadcast(spark, tmp_path, capsys):
+    records = read(spark, tmp_path, response("first", 0, body=bytes(30 << 20)) + revisit("again", 1))
+    spark.range(1 << 30).join(records, F.col("id") == F.col("record_no")).explain()
+    assert "Broadcast" not in capsys.readouterr().out.partition("MapInArrow")[0]
+    revisits.resolve_revisits(materialize(records)).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_no_files_give_no_revisits(spark, tmp_path):
     assert revisits.resolve_revisits(read(spark, tmp_path)).isEmpty()

@@ -133,9 +133,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     wanted = materialize(revisits.select(*_ORIGINAL).dropna().distinct())
     originals = responses.join(broadcast_if_small(wanted), _ORIGINAL, "left_semi").dropDuplicates(_ORIGINAL)
-    paired = salted_join(revisits, originals, _ORIGINAL, "left").withColumn("validated", _validators_agree())
+    paired = salted_join(revisits, originals.hint("merge"), _ORIGINAL, "left")
     is_resolved = F.col("outcome") == RESOLVED
-    return paired.withColumn("outcome", _outcome()).select(
+    return paired.withColumn("validated", _validators_agree()).withColumn("outcome", _outcome()).select(
         "record_id",
         "target_uri",
         "canonical_url",

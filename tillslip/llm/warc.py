@@ -111,4 +111,5 @@ def read_records(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """
     splits = spread(record_splits(files, split_bytes), "path", "start")
     records = splits.mapInArrow(_parse, from_arrow_schema(_RECORD))
-    return records.withColumn("warc_date", F.try_to_timestamp("warc_date"))
+    # Spark takes the records to be as small as the list of splits, and would broadcast them in a join.
+    return records.withColumn("warc_date", F.try_to_timestamp("warc_date")).hint("merge")
