@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import DAY, frame, tuples, wrapped, write_tables
 from tillslip.functions import outsized_json, strict_json
+from tillslip.operators.records import parse_lines
 from tillslip.queries.drift import nested_field_paths
 from tillslip.queries.ingestion import harmonize_records
 from tillslip.queries.streams import stream_bronze_to_silver
@@ -88,6 +89,27 @@ def test_random_and_damaged_documents_read_as_in_python(spark, monkeypatch, read
         assert_agrees_with_python(row)
 
 
+def test_envelopes_with_any_payloads_read_as_in_python(spark):
+    chance = random.Random(2)
+
+    def envelope() -> str:
+        keys = chance.choices(['"raw_payload"', '"raw_payload"', '"vendor"', '"_end"', '"a"'], k=chance.randrange(4))
+        return "{" + ",".join(f"{key}:{document(chance, chance.choice([0, 0, 1]))}" for key in keys) + "}"
+
+    whole = [envelope() for _ in range(4000)]
+    lines = frame(spark, zip([*whole, *(damaged(chance, text) for text in whole * 3)]), "line string")
+    rendered = F.transform(F.map_values("fields"), strict_json.render)
+    parsed = parse_lines(lines).select("line", "problem", F.map_keys("fields"), rendered)
+    for line, problem, keys, values in parsed.collect():
+        expected = python_reading(line)
+        payload = expected.get("raw_payload") if isinstance(expected, dict) else None
+        if isinstance(payload, dict):
+            assert (problem, keys) == (None, list(payload)), line
+            assert repr([python_reading(text) for text in values]) == repr(list(payload.values())), line
+        else:
+            assert (problem, keys) == ("bad_json" if expected is INVALID else "no_payload", None), line
+
+
 def test_large_and_deep_documents_are_read_whole(spark):
     texts = [
         json.dumps({"description": 'a "long" text\n' * 100_000, "after": "🍞"}),
@@ -123,6 +145,5 @@ def test_no_depth_or_length_makes_a_record_corrupt(spark, tmp_path):
     assert tuples(stream_bronze_to_silver(spark, folder), "line_no", "extra_keys") == keys
     types = dict(tuples(nested_field_paths(spark, folder), "path", "value_type"))
     assert len(types) == depth + 1 + 3 + 1 + 1
-    assert [
-        types[path] for path in ("/deep" + "/*/a" * (depth // 2), f"/{long_key}/*/{long_key}", "/digits")
-    ] == ["float", "str", "int"]
+    leaves = "/deep" + "/*/a" * (depth // 2), f"/{long_key}/*/{long_key}", "/digits"
+    assert [types[path] for path in leaves] == ["float", "str", "int"]

@@ -20,7 +20,7 @@ What that reader refuses only for its size is read by ``outsized_json``, so ther
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructField, StructType
 
 from tillslip.functions import outsized_json
 from tillslip.functions.evaluation import let, with_evaluated
@@ -70,31 +70,35 @@ def is_object(text: Column) -> Column:
 
 
 def with_struct(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add the members of a JSON object that ``schema`` declares, as tagged values; null for any other text."""
+    """Add the members of a JSON object that ``schema`` declares, as tagged values; null for any other text.
+
+    A member declared as a map of strings is opened in the same pass, and is null unless it is an object.
+    Its keys may repeat, so hand it to ``with_map``. Only a text that does not fit the schema is read again.
+    """
     declared = f"struct<{schema}, _end string>"
-    keys = StructType.fromDDL(declared).names
+
+    def member(found: Column, field: StructField) -> Column:
+        value = found[field.name]
+        return (_entries(value) if isinstance(field.dataType, MapType) else value).alias(field.name)
 
     def pick(found: Column) -> Column:
-        return F.when(found.isNotNull(), F.struct(*(found[key].alias(key) for key in keys)))
+        return F.when(found.isNotNull(), F.struct(*(member(found, field) for field in StructType.fromDDL(declared))))
 
     read = rows.withColumn("_read", _read_with_end_mark(text, declared))
-    whole = F.coalesce(_checked_object(F.col("_read")), let(outsized_json.members(_tagged(text)), pick))
-    return with_evaluated(read, name, whole).drop("_read")
+    of_any_types = let(let(_read_with_end_mark(text, _MEMBERS), _checked_object), _without_repeats)
+    misfit = let(F.coalesce(of_any_types, outsized_json.members(_tagged(text))), pick)
+    return with_evaluated(read, name, F.coalesce(_checked_object(F.col("_read")), misfit)).drop("_read")
 
 
 def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add all members of a JSON object, as a map of tagged values in written order; null for any other text."""
     read = rows.withColumn("_read", _read_with_end_mark(text, _MEMBERS))
     whole = F.coalesce(_checked_object(F.col("_read")), outsized_json.members(_tagged(text)))
-    return _with_map(read, name, whole).drop("_read")
-
-
-def with_members(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``with_object`` for a value that is tagged already."""
-    return _with_map(rows, name, _entries(value))
+    return with_map(read, name, whole).drop("_read")
 
 
-def _with_map(rows: DataFrame, name: str, entries: Column) -> DataFrame:
+def with_map(rows: DataFrame, name: str, entries: Column) -> DataFrame:
+    """Add the members of an object that has been read, each key once."""
     parsed = rows.withColumn("_entries", entries)
     return with_evaluated(parsed, name, _without_repeats(F.col("_entries"))).drop("_entries")
 

@@ -18,7 +18,7 @@ BLANK = "blank"
 
 def _open_envelopes(lines: DataFrame) -> DataFrame:
     opened = strict_json.with_struct(lines, "envelope", F.col("line"), schemas.ENVELOPE)
-    return strict_json.with_members(opened, "fields", F.col("envelope.raw_payload"))
+    return strict_json.with_map(opened, "fields", F.col("envelope.raw_payload"))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

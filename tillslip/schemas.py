@@ -19,7 +19,7 @@ SCHEMA_REGISTRY = "vendor string, field string, known_type string"
 VENDOR_FEED = "record_id bigint, vendor string, run_date date, fetched_at timestamp, payload string"
 BRONZE_LINES = "vendor string, dt date, file_name string, line_no bigint, line string"
 # The members of a bronze line. Each is read as text, so that one of the wrong type spoils no other.
-ENVELOPE = "vendor string, scraped_at string, raw_payload string"
+ENVELOPE = "vendor string, scraped_at string, raw_payload map<string,string>"
 CRAWL_REQUESTS = "request_id bigint, run_date date, url string, requested_at timestamp"
 ROBOTS_FILES = "host string, run_date date, status int, body string"
 
