@@ -38,9 +38,8 @@ def test_a_huge_group_of_copies_is_sorted_by_many_tasks(chopped):
 def test_repeated_rows_and_null_ids_leave_exactly_one_row(chopped):
     rows = [(None, "a"), (5, "a"), *[(7, "b")] * 20, (None, None), (None, "")]
     documents = frame(chopped, rows, "doc_id bigint, text string")
-    assert tuples(
-        exact_dedup.duplicate_groups(documents).where("kept"), "doc_id", "group_size"
-    ) == [(None, 2), (5, 2), (7, 20)]
+    kept = exact_dedup.duplicate_groups(documents).where("kept")
+    assert tuples(kept, "doc_id", "group_size") == [(None, 2), (5, 2), (7, 20)]
     assert tuples(exact_dedup.drop_exact_duplicates(documents), "doc_id") == [(None,), (5,), (7,)]
 
 

@@ -71,12 +71,12 @@ def test_the_probabilities_after_any_context_add_up_to_one(model, context):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    for text, lang, score in tuples(
-        language.with_language(numbered(spark, ODD_TEXTS), model), "text", "lang_pred", "score"
-    ):
-        assert (
-            lang in SYLLABLES and 1 / 3 <= score <= 1
-        ) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+    predicted = language.with_language(numbered(spark, ODD_TEXTS), model)
+    for text, lang, score in tuples(predicted, "text", "lang_pred", "score"):
+        if any(map(str.isalpha, text or "")):
+            assert lang in SYLLABLES and 1 / 3 <= score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
 
 
 def test_the_whole_of_a_long_text_decides(spark, model):

@@ -52,9 +52,8 @@ def plain_spans(text: str, rules: dict) -> list[tuple[str, int, int]]:
 
 
 def test_the_report_equals_searching_rule_by_rule(corpus):
-    texts, found = tuples(
-        queries.read_table(*corpus, "documents"), "doc_id", "text"
-    ), tuples(queries.secret_findings(*corpus))
+    texts = tuples(queries.read_table(*corpus, "documents"), "doc_id", "text")
+    found = tuples(queries.secret_findings(*corpus))
     for (doc_id, text), row in zip(texts, found, strict=True):
         spans = [":".join(map(str, span)) for span in plain_spans(text or "", PLAIN_RULES)]
         counts = [sum(span.startswith(kind) for span in spans) for kind in PLAIN_RULES]
