@@ -100,9 +100,8 @@ def test_a_failed_test_keeps_the_last_good_marts(spark, lake):
     event = (1, "corner", "price", "new_field", None, "int", at("2025-03-01"))
     good = [silver(spark, observation(1)), frame(spark, [event], schemas.SCHEMA_DRIFT_LOG)]
     for _ in range(2):
-        assert {
-            (result.status, result.row_count) for result in gold.build_gold(lake, *good, connectors)
-        } == {("pass", 1)}
+        rebuilt = gold.build_gold(lake, *good, connectors)
+        assert {(result.status, result.row_count) for result in rebuilt} == {("pass", 1)}
 
     bad = [silver(spark, observation(2, "stranger")), good[1].withColumn("kind", F.lit("type_change"))]
     statuses = {result.model: result.status for result in gold.build_gold(lake, *bad, connectors)}
@@ -170,9 +169,8 @@ def test_a_trend_refresh_prunes_silver_to_the_touched_days(lake, capsys):
     incremental.on_days(everything, [date(2025, 3, 1)]).explain("formatted")
     assert re.search(r"PartitionFilters: .*observed_date#\d+ = 2025-03-01", capsys.readouterr().out)
     spoil(lake, "2025-03-02")
-    assert incremental.refresh_trend(
-        lake, everything, accepted=frame(lake.spark, [("corner",), ("idle",)], "vendor string")
-    ) == 1
+    with_idle = frame(lake.spark, [("corner",), ("idle",)], "vendor string")
+    assert incremental.refresh_trend(lake, everything, accepted=with_idle) == 1
     assert tuples(lake.price_trend.read(), f"avg_{PRICE}") == [(10,), (15,)]
 
 

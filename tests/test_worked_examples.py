@@ -90,9 +90,8 @@ def test_drift_monitor(report):
 def test_missing_days(report):
     rows = [priced("a", None, None), priced("a", "Rice", 1, day=29), priced("stranger", "Rice", 1)]
     landed = [("a", march(day), "a.json", line_no, "") for day in (1, 2, 3) for line_no in (1, 2)]
-    assert report(
-        quality.missing_days, *rows, vendor_connectors=[("a", "formal"), ("idle", "formal")], bronze_lines=landed
-    ) == [
+    connectors = [("a", "formal"), ("idle", "formal")]
+    assert report(quality.missing_days, *rows, vendor_connectors=connectors, bronze_lines=landed) == [
         ("a", date(2025, 1, 1), date(2025, 2, 28), 59, 0),
         ("a", march(2), march(28), 27, 2),
         ("a", march(30), march(31), 2, 0),
