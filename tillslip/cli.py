@@ -135,7 +135,7 @@ def remap(lake: Lake, options: Namespace) -> None:
 
 
 def dedupe(lake: Lake, options: Namespace) -> None:
-    """Remove the rows that a repeated load appended to silver. Follow it with build --full-refresh."""
+    """Remove the rows that a repeated load appended to silver. The next build takes them out of the marts."""
     print(f"{maintenance.remove_repeated_loads(lake)} rows removed")
 
 

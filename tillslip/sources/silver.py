@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillslip import schemas
 from tillslip.functions import utc
-from tillslip.sources.table import NOTE_FILE, Note, Partitioning, Table
+from tillslip.sources.table import NOTE_FILE, Batch, Note, Partitioning, Table
+
+_REWRITES = "silver rewrites"
 
 
 def vendor_folder(vendor: Column) -> Column:
@@ -62,7 +64,7 @@ class SourceTable(Table):
 
 
 class Silver(SourceTable):
-    """The price observations by day and vendor. It knows when each day was last loaded, without a scan."""
+    """The price observations by day and vendor. It knows when each day was last loaded or rewritten."""
 
     def __init__(self, spark: SparkSession, path: str):
         values = [utc.day("observed_at"), vendor_folder(F.col("vendor"))]
@@ -75,7 +77,17 @@ class Silver(SourceTable):
         """For each day, a load time in microseconds that none of its rows exceeds."""
         return {date.fromisoformat(day): loaded_at for day, loaded_at in self._note().get("last_loads", {}).items()}
 
+    def rewrites_unseen_by(self, derived: Table) -> tuple[list[date], Batch | None]:
+        """The days rewritten since a table last caught up with rewrites, and the batch under which it does so next."""
+        versions = self._note().get("rewrites", {})
+        unseen = {version for version in set(versions.values()) if not derived.has_batch(Batch(_REWRITES, version))}
+        days = [date.fromisoformat(day) for day, version in versions.items() if version in unseen]
+        return days, Batch(_REWRITES, max(unseen)) if unseen else None
+
     def _next_note(self, note: Note, measured: dict[str, Any], replaced: Collection[str]) -> Note:
         loads, loaded_at = note.get("last_loads", {}), measured["loaded_at"]
         loads = loads | {str(day): max(loaded_at, loads.get(str(day), loaded_at)) for day in measured["days"]}
-        return super()._next_note(note, measured, replaced) | {"last_loads": loads}
+        note = super()._next_note(note, measured, replaced)
+        day_folders = {folder.partition("/vendor_folder=")[0] for folder in replaced}
+        rewritten = {day: note["version"] for day in loads if day_folders & {"", self.partitioning.folder(day)}}
+        return note | {"last_loads": loads, "rewrites": note.get("rewrites", {}) | rewritten}
