@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -104,3 +105,40 @@ def test_a_long_item_is_located_at_the_end_of_a_long_text(spark):
     documents, benchmark = numbered(spark, [prose(chance, 1000) * 700 + item]), numbered(spark, [item], "item_id")
     found = decontamination.with_benchmark_overlap(documents, benchmark).select("n_hit", "longest_match.*")
     assert tuples(found) == [(5000, 5000, 700_000)]
+
+
+def plain_longest(item: str, documents: list[tuple]) -> tuple:
+    """Look every passage of every document up in the item."""
+    matches = [
+        (start - end, doc_id is None, doc_id or 0, start, doc_id)
+        for doc_id, text in documents
+        for start, end in combinations(range(len((text or "").split()) + 1), 2)
+        if f" {' '.join(text.split()[start:end])} " in f" {item} "
+    ]
+    shortfall, _, _, start, doc_id = min(matches, key=lambda match: match[:4], default=(0, None, None, None, None))
+    return -shortfall, doc_id, start
+
+
+@pytest.mark.parametrize("block_bytes, shard_words", [(9999, 13), (200, 9999)])
+def test_the_longest_match_of_each_item_equals_brute_force(chopped, monkeypatch, block_bytes, shard_words):
+    monkeypatch.setattr(decontamination, "_SHARD_WORDS", shard_words)
+    chance = random.Random(shard_words)
+    texts = [" ".join(chance.choices("aaabbc", k=chance.randrange(30))) for _ in range(50)] + ["a " * 40, "", None]
+    rows = [(chance.choice([None, *range(-3, 20)]), text) for text in texts] + [(None, "x y")] * 2
+    items = [" ".join(chance.choices("aabbcd", k=chance.randint(1, 16))) for _ in range(12)]
+    items += ["a " * 20, texts[5], "y", "z", ""]
+    documents = frame(chopped, rows, "doc_id bigint, text string").selectExpr("*", "1 as length", "2 as item_id")
+    found = decontamination.longest_item_matches(
+        documents, numbered(chopped, items, "item_id"), block_bytes=block_bytes
+    )
+    expected = {str(number): plain_longest(item, rows) for number, item in enumerate(items)}
+    assert {row.item_id: row[1:] for row in found.collect()} == expected
+
+
+def test_items_are_answered_once_each_whatever_is_missing(spark):
+    items = [(1, "one"), (1, "two three"), (2, None), (None, "one two")]
+    documents, benchmark = numbered(spark, ["One, two, three."]), frame(spark, items, "item_id bigint, text string")
+    longest = decontamination.longest_item_matches
+    assert tuples(longest(documents, benchmark)) == [("1", 2, 0, 1), ("2", 0, None, None)]
+    assert tuples(longest(documents.limit(0), benchmark)) == [("1", 0, None, None), ("2", 0, None, None)]
+    assert tuples(longest(documents, benchmark.limit(0))) == []

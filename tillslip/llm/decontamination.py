@@ -2,7 +2,8 @@
 
 Each task cuts its documents into shards of up to a million words, sorts a shard's suffixes and
 binary-searches every suffix of the benchmark in them. That gives the longest verbatim matches and where
-they lie. The search shuffles nothing, so neither copies nor common passages can pile up in one task.
+they lie, by document or by item. The search shuffles nothing, so neither copies nor common passages can
+pile up in one task.
 
 The benchmark goes to the tasks in blocks of measured size. Each further block costs one more scan, of
 which only the matches are stored. One join brings those of all blocks back to their documents.
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillslip.functions.evaluation import with_evaluated
-from tillslip.llm.batches import map_texts
+from tillslip.llm.batches import bound_batches, map_texts
 from tillslip.llm.columns import or_empty, with_looked_up
 from tillslip.llm.suffix_array import STOP, search, sort_suffixes
 from tillslip.sources.scratch import materialize
@@ -76,6 +77,22 @@ def _encode_block(items: pa.Table, window: int) -> _Block:
     return _Block(items["id"].to_pylist(), encoded.dictionary, *(values.astype(np.int32) for values in per_word))
 
 
+def _encode_texts(block: _Block, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as the block's word numbers, each closed by a stop, and the start and length of each."""
+    words, ends = _split(texts)
+    # A word that no item has ends every match, just as the end of a document does.
+    numbers = np.insert(pc.index_in(words, block.vocabulary).fill_null(STOP).to_numpy(), ends, STOP)
+    lengths = np.diff(ends, prepend=0)
+    return numbers, ends - lengths + np.arange(len(ends)), lengths
+
+
+def _shards(block: _Block, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Where each shard begins, and its words. Shards overlap by the longest item."""
+    overlap = np.bincount(block.item_of).max()
+    for begin in range(0, len(words), _SHARD_WORDS):
+        yield begin, np.append(words[begin : begin + _SHARD_WORDS + overlap], STOP)
+
+
 def _shard_matches(block: _Block, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, set[int]]]:
     """The length and places of each shared passage that is a window or more, and the items whose window it is."""
     matches = search(words, sort_suffixes(words), block.words, block.suffixes, block.window_at.max())
@@ -91,10 +108,9 @@ def _shard_matches(block: _Block, words: np.ndarray) -> Iterator[tuple[int, np.n
 
 
 def _match(block: _Block, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, dict[int, set[int]]]:
-    """The length of the match at each word, and the items of each document. Shards overlap by the longest item."""
-    reach, items_in, overlap = np.zeros(len(words), np.int32), defaultdict(set), np.bincount(block.item_of).max()
-    for begin in range(0, len(words), _SHARD_WORDS):
-        shard = np.append(words[begin : begin + _SHARD_WORDS + overlap], STOP)
+    """The length of the match at each word, and the items of each document."""
+    reach, items_in = np.zeros(len(words), np.int32), defaultdict(set)
+    for begin, shard in _shards(block, words):
         for length, places, items in _shard_matches(block, shard):
             np.maximum.at(reach, begin + places, length)
             for following in set(starts.searchsorted(begin + places, "right").tolist()):
@@ -103,11 +119,7 @@ def _match(block: _Block, words: np.ndarray, starts: np.ndarray) -> tuple[np.nda
 
 
 def _overlaps(block: _Block, texts: list[bytes]) -> list[tuple]:
-    words, ends = _split(texts)
-    # A word that no item has ends every match, just as the end of a document does.
-    numbers = np.insert(pc.index_in(words, block.vocabulary).fill_null(STOP).to_numpy(), ends, STOP)
-    lengths = np.diff(ends, prepend=0)
-    starts = ends - lengths + np.arange(len(ends))
+    numbers, starts, lengths = _encode_texts(block, texts)
     reach, items_in = _match(block, numbers, starts)
     overlaps = [(length, [], [], None) for length in lengths.tolist()]
     for document, items in items_in.items():
@@ -121,6 +133,37 @@ def _overlaps(block: _Block, texts: list[bytes]) -> list[tuple]:
     return overlaps
 
 
+def _longest_of_items(block: _Block, words: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each item's longest matches, and the least of the ``labels`` of their first words."""
+    longest, least = np.zeros((2, len(block.item_ids)), np.int64)
+    for begin, shard in _shards(block, words):
+        matches = search(shard, sort_suffixes(shard), block.words, block.suffixes, complete_to=1)
+        for length, queries, suffixes, lows, highs in matches:
+            # Ranges of one length are equal or disjoint, so each suffix is looked at once.
+            _, examples, range_of = np.unique(lows, return_index=True, return_inverse=True)
+            bounds = np.column_stack([lows, highs])[examples].ravel()
+            found = np.minimum.reduceat(np.append(labels[begin + suffixes], 0), bounds)[::2][range_of]
+            items = block.item_of[queries]
+            beats, ties = length > longest[items], length >= longest[items]
+            longest[items[beats]], least[items[beats]] = length, found[beats]
+            np.minimum.at(least, items[ties], found[ties])
+    return longest, least
+
+
+def _item_matches(block: _Block, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's longest match in each batch. Words are labelled in the order of their id and place."""
+    item_ids = pa.array(block.item_ids, pa.string())
+    for batch in filter(len, batches):
+        words, starts, lengths = _encode_texts(block, batch["text"].to_pylist())
+        dense = pc.rank(batch["id"], tiebreaker="dense").to_numpy()
+        _, row_of_rank, ranks = np.unique(dense, return_index=True, return_inverse=True)
+        labels = np.arange(len(words)) + (ranks * len(words) - starts).repeat(lengths + 1)
+        longest, least = _longest_of_items(block, words, labels)
+        rank, start = np.divmod(least, len(words))
+        ids = batch["id"].take(row_of_rank[rank])
+        yield pa.record_batch({"id": ids, "item_id": item_ids, "length": longest, "start": start}).filter(longest > 0)
+
+
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Block]:
     """The blocks of the benchmark. There is at least one, and they are fetched singly."""
     if window < 1:
@@ -230,3 +273,33 @@ def drop_contaminated(
     name = f"overlap_{uuid4().hex}"
     found = _with_overlap(documents, text, _blocks(benchmark, window, block_bytes), name)
     return found.where(F.col(name)["longest_match"].isNull()).drop(name)
+
+
+def longest_item_matches(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    *,
+    block_bytes: int = BLOCK_BYTES,
+    text: str = "text",
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """Per ``item_id`` (string), its longest verbatim match in all documents: ``length``, document id and ``start``.
+
+    Matches of any length count, so this shows how near an item comes to a window, and how much of it is
+    left after a removal. Lengths and starts are in words, from 0. Of tied matches the smallest id wins,
+    null last, and then the first in the text. Each task shuffles at most one row per item.
+
+    An item that shares no word has length 0 and no location, as have null and empty items, and all items
+    if there are no documents. Items without an id are left out, and a repeated id gets the best match of
+    its texts. Long texts are read whole, repeated rows change nothing, and other columns are ignored.
+    """
+    bound_batches(documents.sparkSession)
+    texts = documents.select(F.col(id_column).alias("id"), or_empty(text).cast("binary").alias("text"))
+    schema = texts.select("id").schema.toNullable().add("item_id", "string").add("length", "long").add("start", "long")
+    matches = benchmark.select(F.col("item_id").cast("string"), F.lit(0).alias("length"))
+    for block in _blocks(benchmark, 1, block_bytes):
+        found = texts.mapInArrow(partial(_item_matches, block), schema)
+        matches = matches.unionByName(found, allowMissingColumns=True)
+    best = F.min(F.struct(-F.col("length"), F.isnull("id"), "id", "start", "length")).alias("best")
+    per_item = matches.dropna(subset="item_id").groupBy("item_id").agg(best)
+    return per_item.select("item_id", "best.length", F.col("best.id").alias(id_column), "best.start")
