@@ -107,3 +107,10 @@ def test_shingles_span_the_portions_of_a_text(monkeypatch, portion_bytes):
 def test_every_shingle_of_a_long_text_votes():
     text = "a b " * 40_000 + prose(random.Random(1), 20) * 5000
     assert simhash.fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)
+
+
+def test_an_id_that_two_texts_share_loses_no_component(spark):
+    bread, milk = "a loaf of brown bread", "two litres of fresh milk"
+    rows = [(1, bread), (2, bread), (5, bread), (5, milk), (7, milk), (7, bread)]
+    kept = simhash.drop_near_duplicates(frame(spark, rows, "doc_id bigint, text string"))
+    assert tuples(kept) == [(1, bread), (5, bread), (5, milk)]

@@ -101,10 +101,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, the document with the smallest id of each component.
 
-    Documents are told apart by id: rows that share one stay or go together, and rows without one stay.
+    Documents are told apart by id. Rows that share one all stay if it is the smallest of any component,
+    so no component is lost. Rows without an id stay.
     """
     components = near_duplicate_components(
         documents, shingle_words=shingle_words, max_distance=max_distance, text=text, id_column=id_column
     )
-    surplus = materialize(components.where(F.col(id_column) != F.col("component_id")).select(id_column))
-    return documents.join(broadcast_if_small(surplus), documents[id_column] == surplus[id_column], "left_anti")
+    follows = F.bool_and(F.col(id_column) != F.col("component_id")).alias("follows")
+    surplus = materialize(components.groupBy(F.col(id_column).alias("id")).agg(follows).where("follows").select("id"))
+    return documents.join(broadcast_if_small(surplus), documents[id_column] == surplus["id"], "left_anti")
