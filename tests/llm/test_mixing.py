@@ -88,3 +88,10 @@ def test_unweighted_sources_null_sizes_and_repeated_rows(spark):
 def test_a_volume_beyond_all_ceilings_gives_every_source_its_ceiling(spark):
     mixed = mix(spark, [(1, "a", 3, 1.0), (2, "b", 7, 1.0)], {"a": 1.0, "b": 1.0}, volume=9, max_epochs=2)
     assert tuples(mixed, "target", "copies") == [(6, 2), (14, 2)]
+
+
+def test_writing_the_mix_weighs_each_text_once(spark, capsys):
+    rows = [(number, "plain words ###", f"source {number % 3}") for number in range(30)]
+    documents = frame(spark, rows, "doc_id bigint, text string, source string").repartition(2).checkpoint()
+    mixing.repeat_copies(queries.standard_mix(documents, mixing.word_count(), mixing.plainness())).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1

@@ -122,8 +122,9 @@ def with_copies(
     plan = materialize(targets.join(_cuts(drawn, measured["rows"], budgets.where("budget > 0")), "key", "left"))
 
     def results(own: Column) -> dict[str, Column]:
-        once_more = (draw < own["cut"]) | ((draw == own["cut"]) & own["takes_cut"])
-        copies = own["epochs"] + F.when(once_more, 1).otherwise(0)
+        # The quality may scan the whole text, so the draw is named once, and only a source with a cut needs it.
+        within = F.struct(draw.alias("cut"), F.lit(True).alias("takes_cut")) <= F.struct(own["cut"], own["takes_cut"])
+        copies = own["epochs"] + F.when(own["cut"].isNotNull() & within, 1).otherwise(0)
         return {"source_size": own["source_size"], "target": own["target"], "copies": copies}
 
     return with_looked_up(documents, key, plan, results)
@@ -131,4 +132,6 @@ def with_copies(
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
     """The mix itself: one row per copy that ``with_copies`` takes, numbered by ``epoch`` from 1."""
-    return mixed.where(F.col("copies") > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
+    # Spark would push a filter down with its own copy of the expression behind the number.
+    epochs = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
+    return mixed.withColumn("epoch", F.explode(epochs))
