@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.samples import DAY, at, frame, lines, tuples, wrapped, write_tables
 from tillslip import schemas
@@ -14,6 +15,7 @@ from tillslip.sources import bronze
 from tillslip.sources.files import Files
 from tillslip.sources.inputs import Inputs
 from tillslip.sources.lake import Lake
+from tillslip.sources.table import Batch
 
 NEXT_DAY = DAY + timedelta(days=1)
 # Made-up records, one of them cut off and one with too long a name.
@@ -225,3 +227,32 @@ def test_a_line_that_starts_with_a_byte_order_mark_is_bad_wherever_its_file_star
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     folder = write_tables(tmp_path, bronze_lines=[("corner", DAY, "a.json", number, marked) for number in range(1, 13)])
     assert tuples(read_bronze(session, folder), "seq", "status") == [(number, "bad_json") for number in range(1, 13)]
+
+
+@pytest.mark.parametrize("last", [ingest.Step.SILVER_WRITTEN, ingest.Step.DRIFT_LOGGED])
+def test_a_batch_that_silver_has_is_finished_without_parsing_it_again(spark, lake, field_map, last):
+    # Made-up records, the last of them cut off.
+    delivered, batch = lines(spark, ['{"price": 1}', '{"price": "R2"}', '{"price']), Batch("stream", 0)
+    with pytest.raises(DrillStop):
+        ingest.load_batch(lake, delivered, field_map, batch, stop_after(last))
+    unreadable = delivered.withColumn("line", F.raise_error("read again").cast("string"))
+    assert ingest.load_batch(Lake(spark, lake.root), unreadable, field_map, batch) == 0
+    assert tuples(lake.silver.read(), "line_no", "schema_drift_fields") == [(1, ["price"]), (2, ["price"])]
+    assert tuples(lake.drift_log.read(), "line_no", "old_type", "new_type") == [(1, None, "int"), (2, "int", "str")]
+    assert tuples(lake.quarantine.read(), "line_no", "reason") == [(3, "bad_json")]
+    assert tuples(lake.registry.read()) == [("corner", "price", "str")]
+
+
+@pytest.mark.parametrize("streamed", [True, False])
+def test_a_small_vendor_day_is_one_file_even_if_nothing_is_broadcast(strained, tmp_path, streamed):
+    rows = [
+        (vendor, day, "a.json", number, wrapped('{"price": 1}' if number % 2 else '{"price": 1.5}'))
+        for vendor in "ab"
+        for day in (DAY, NEXT_DAY)
+        for number in range(1, 41)
+    ]
+    lake = Lake(strained, str(tmp_path))
+    load = lake, frame(strained, rows, schemas.BRONZE_LINES), frame(strained, [], schemas.FIELD_MAP)
+    assert (ingest.load_batch(*load, Batch("stream", 0)) if streamed else ingest.load_lines(*load)) == 160
+    assert tuples(lake.silver.read(), "schema_drift_fields") == [(["price"],)] * 160
+    assert len(lake.silver.read().inputFiles()) == 4
